@@ -11,18 +11,15 @@ Pairing each listing with all the recent ones of its place would be quadratic. I
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estateflow.operators.joins import attach
 from estateflow.operators.ordering import over, top_per_group
+from estateflow.operators.tile_search import FRACTION_UNIT, search_tiles
 from estateflow.session import task_count
 from estateflow.workspace import materialize
 
-_FRACTION_UNIT = 10**16
 _BINS_PER_LOG_UNIT = 4096
 _PERIOD = ["place", "period"]
 _RESULT = "id string, comparable_count int, nearest_id string, estimate_vnd double"
@@ -58,7 +55,7 @@ class ComparableSearch:
             tiled = both.selectExpr("*", "0 AS band", "0 AS shard")
 
         # Most tiles are small, so a task searches a bundle of them at once.
-        tasks = task_count(rows.sparkSession)
+        tasks, count, days = task_count(rows.sparkSession), self.count, self.days
         bundles = max(4 * tasks, (total or 0) // self.tile_rows)
         return (
             tiled.selectExpr(
@@ -70,12 +67,12 @@ class ComparableSearch:
                 "concat_ws('/', period, band, shard, place) AS tile",
                 f"day - period * {self.days} AS day",
                 "CAST(exact_area AS BIGINT) AS whole",
-                f"CAST(exact_area % 1 * {_FRACTION_UNIT}BD AS BIGINT) AS fraction",
+                f"CAST(exact_area % 1 * {FRACTION_UNIT}BD AS BIGINT) AS fraction",
             )
             .selectExpr("*", f"pmod(xxhash64(tile), {bundles}) AS bundle")
             .repartition(tasks, "bundle")
             .groupBy("bundle")
-            .applyInArrow(lambda bundle: self._search(bundle), _RESULT)
+            .applyInArrow(lambda bundle: search_tiles(bundle, count, days), _RESULT)
         )
 
     def _split_periods(self, subjects: DataFrame, offers: DataFrame) -> DataFrame:
@@ -127,56 +124,3 @@ class ComparableSearch:
             .withColumn("band", F.expr(f"explode(sequence(band + {direction}, reach))"))
             .select(*offers.columns)
         )
-
-    def _search(self, bundle: pa.Table) -> pa.Table:
-        """Value the subjects of some tiles, all subjects of one day of their period at a time."""
-        tile, title = (pc.dictionary_encode(bundle[name]).combine_chunks().indices.to_numpy() for name in ("tile", "title"))
-        day, whole, fraction = (bundle[name].to_numpy() for name in ("day", "whole", "fraction"))
-        id_rank = pc.rank(bundle["id"], tiebreaker="dense").to_numpy()
-        is_subject = bundle["is_subject"].to_numpy()
-        subjects, offers = np.flatnonzero(is_subject), np.flatnonzero(~is_subject)
-
-        # One axis orders all rows by tile and then area. Offers of equal area count as lying above a subject.
-        axis = np.unique(np.column_stack([tile, whole, fraction]), axis=0, return_inverse=True)[1].ravel()
-        found = np.full((len(subjects), 2, self.count), -1)
-        for side, (position, ties) in enumerate([(axis, "left"), (-axis, "right")]):
-            ranked = offers[np.lexsort((id_rank[offers], -day[offers], position[offers]))]
-            ranked_days, subject_days = day[ranked], day[subjects]
-            for today in np.unique(subject_days):
-                asking = np.flatnonzero(subject_days == today)
-                recent = ranked[(ranked_days < today) & (ranked_days >= today - self.days)]
-                starts = np.searchsorted(position[recent], position[subjects[asking]], ties)
-                found[asking, side] = self._walk(recent, title[recent], starts, title[subjects[asking]])
-
-        found, own = found.reshape(len(subjects), 2 * self.count), subjects[:, None]
-        is_void = (found < 0) | (tile[found] != tile[own])
-        sign = np.repeat([1, -1], self.count)
-        borrow, fraction_gap = np.divmod(sign * (fraction[found] - fraction[own]), _FRACTION_UNIT)
-        whole_gap = sign * (whole[found] - whole[own]) + borrow
-        best = np.lexsort((id_rank[found], -day[found], fraction_gap, whole_gap, is_void))[:, : self.count]
-        return _summarise(bundle, subjects, np.take_along_axis(found, best, 1), np.take_along_axis(is_void, best, 1))
-
-    def _walk(self, offers: np.ndarray, titles: np.ndarray, at: np.ndarray, own_titles: np.ndarray) -> np.ndarray:
-        """From each position ``at``, the next ``count`` offers with another title than its own; -1 past the end."""
-        end = len(offers)
-        title_changes = np.append(np.flatnonzero(np.diff(titles)) + 1, [end, end + 1])
-        offers, titles, steps = np.append(offers, -1), np.append(titles, -1), []
-        for _ in range(self.count):
-            at = np.where(titles[at] == own_titles, title_changes[np.searchsorted(title_changes, at, "right")], at)
-            steps.append(offers[at])
-            at = np.minimum(at + 1, end)
-        return np.column_stack(steps)
-
-
-def _summarise(bundle: pa.Table, subjects: np.ndarray, chosen: np.ndarray, is_void: np.ndarray) -> pa.Table:
-    counts, each = (~is_void).sum(axis=1), np.arange(len(subjects))
-    prices = np.sort(np.where(is_void, np.nan, bundle["unit_price"].to_numpy()[chosen]), axis=1)
-    medians = (prices[each, (counts - 1) // 2] + prices[each, counts // 2]) / 2
-    return pa.table(
-        {
-            "id": bundle["id"].take(subjects),
-            "comparable_count": pa.array(counts, pa.int32()),
-            "nearest_id": bundle["id"].take(pa.array(chosen[:, 0], mask=counts == 0)),
-            "estimate_vnd": pa.array(bundle["area_m2"].to_numpy()[subjects] * medians, mask=counts == 0),
-        }
-    )

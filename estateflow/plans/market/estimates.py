@@ -9,7 +9,6 @@ from estateflow.catalog import job
 from estateflow.operators.listings import ad_posts, market_calendar, with_feed
 from estateflow.operators.numbers import with_numbers
 from estateflow.schemas import AD_KEY, MARKET_KEY
-from estateflow.session import task_count
 from estateflow.sources.tables import read_table, read_tables
 from estateflow.sources.versioned import publish
 from estateflow.workspace import materialize
@@ -90,25 +89,18 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_titles(listings: DataFrame, share: float = 0.002) -> DataFrame:
     """Every title held by at least ``share`` of the titled listings, and none held by less than half of that.
 
-    Each task keeps a frequent-items sketch, sized so that counts are off by under a quarter of ``share``. Only
-    sketches are shuffled. They merge in two steps, so that no task receives one from every other.
+    Each input partition is reduced to the top of a frequent-items sketch, sized so that a title's counts add
+    up to within a quarter of ``share``. The mass of rare titles is never shuffled.
     """
-    tracked, reported = round(16 / share), round(2 / share)
-    return listings.sparkSession.sql(
-        f"""
-        WITH parts AS (
-            SELECT count(*) AS titled, approx_top_k_accumulate(title, {tracked}) AS sketch
-            FROM (SELECT title, spark_partition_id() % {task_count(listings.sparkSession)} AS part
-                  FROM {{listings}} WHERE title <> '')
-            GROUP BY part
-        ), whole AS (
-            SELECT sum(titled) AS titled, approx_top_k_combine(sketch, {tracked}) AS sketch FROM parts
-        )
-        SELECT item AS title, count AS count_estimate
-        FROM whole LATERAL VIEW inline(approx_top_k_estimate(sketch, {reported})) frequent
-        WHERE count >= {0.75 * share} * titled
-        """,
-        listings=listings,
+    top = F.expr(f"approx_top_k(title, {round(8 / share)}, {round(32 / share)}) AS top")
+    titled = listings.where("title <> ''").selectExpr("title", "spark_partition_id() AS part")
+    parts = materialize(titled.groupBy("part").agg(F.expr("count(*) AS titled"), top), "top_titles")
+    (total,) = parts.selectExpr("coalesce(sum(titled), 0)").first()
+    return (
+        parts.selectExpr("inline(top) AS (title, count)")
+        .groupBy("title")
+        .agg(F.expr("sum(count) AS count_estimate"))
+        .where(f"count_estimate >= {0.75 * share * total}D")
     )
 
 

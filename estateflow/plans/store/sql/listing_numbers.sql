@@ -1,53 +1,2 @@
--- Listings with their display text read as numbers, in exact integer fractions.
-WITH squeezed AS (
-    SELECT *, list_transform(
-        [price, area, price_per_m2, bedrooms, toilets],
-        lambda text: regexp_replace(coalesce(text, ''), '[\t-\r\x{85}\pZ]', '', 'g')
-    ) AS texts
-    FROM listings
-), matched AS (
-    SELECT *, list_transform(
-        [
-            regexp_extract(texts[1], '^(\d+|\d{1,3}(?:\.\d{3})+)(?:,(\d+))?(tỷ|triệu|tr|nghìn)(/tháng|/m²)?$',
-                           ['whole', 'decimals', 'unit', 'per']),
-            regexp_extract(texts[2], '^(\d+|\d{1,3}(?:\.\d{3})+)(?:,(\d+))?(m²)()$',
-                           ['whole', 'decimals', 'unit', 'per']),
-            regexp_extract(texts[3], '^(\d+|\d{1,3}(?:\.\d{3})+)(?:,(\d+))?(tỷ|triệu|tr|nghìn)(/m²)$',
-                           ['whole', 'decimals', 'unit', 'per'])
-        ],
-        lambda m: {
-            'top': try(CAST(replace(m.whole, '.', '') || m.decimals AS HUGEINT) * CASE m.unit
-                WHEN 'tỷ' THEN 1000000000 WHEN 'nghìn' THEN 1000 WHEN 'm²' THEN 1 ELSE 1000000 END),
-            'bottom': try_cast('1' || repeat('0', length(m.decimals)) AS HUGEINT),
-            'per': CASE WHEN m.unit <> '' THEN coalesce(m.per, '') END
-        }
-    ) AS parts
-    FROM squeezed
-), fractions AS (
-    SELECT *, parts[1] AS p, parts[3] AS s,
-           CASE WHEN parts[2].top > 0 AND (parts[2].top - 1) // parts[2].bottom < 1000000000000000
-                THEN parts[2] END AS a
-    FROM matched
-), money AS (
-    SELECT *,
-           CASE WHEN p.per = '/m²' THEN try((2 * p.top * a.top + p.bottom * a.bottom) // (2 * p.bottom * a.bottom))
-                ELSE (2 * p.top + p.bottom) // (2 * p.bottom) END AS any_price,
-           CASE WHEN any_price BETWEEN 1 AND 1000000000000000 THEN any_price END AS total,
-           (2 * total * a.bottom + a.top) // (2 * a.top) AS per_area,
-           (2 * s.top + s.bottom) // (2 * s.bottom) AS shown
-    FROM fractions
-)
-SELECT id, feed, coalesce(title, '') AS title, coalesce(address, '') AS address, coalesce(price, '') AS price,
-       coalesce(area, '') AS area, coalesce(price_per_m2, '') AS price_per_m2,
-       coalesce(bedrooms, '') AS bedrooms, coalesce(toilets, '') AS toilets, date, loaded_at,
-       CASE WHEN texts[1] = '' THEN 'missing' WHEN texts[1] = 'Giáthỏathuận' THEN 'negotiable'
-            WHEN p.per = '' THEN 'total' WHEN p.per = '/tháng' THEN 'month' WHEN p.per = '/m²' THEN 'm2'
-            ELSE 'unreadable' END AS price_basis,
-       total::BIGINT AS price_vnd,
-       a.top / a.bottom AS area_m2,
-       CASE WHEN per_area BETWEEN 1 AND 1000000000000000 THEN per_area END::BIGINT AS unit_price,
-       CASE WHEN shown BETWEEN 1 AND 1000000000000000 THEN shown END::BIGINT AS shown_unit_price,
-       try_cast(regexp_extract(texts[4], '^(\d{1,3})Phòngngủ$', 1) AS INTEGER) AS bedroom_count,
-       try_cast(regexp_extract(texts[5], '^(\d{1,3})WC$', 1) AS INTEGER) AS toilet_count,
-       a.top * (10000000000000000 // a.bottom) AS exact_area
-FROM money
+-- uses: displayed_numbers
+SELECT * EXCLUDE (run_date, page_num, card_pos, fetched_at) FROM displayed_numbers WHERE id IS NOT NULL
