@@ -39,13 +39,11 @@ class ComparableSearch:
         Comparables have a price and another title, and rank by difference in area, then later date, then id.
         ``estimate_vnd`` is the listing's area times their median unit price.
         """
-        rows = listings.selectExpr(
-            "id", "place", "unix_date(date) AS day", "unhex(sha2(title, 256)) AS title", "exact_area", "area_m2", "unit_price"
-        )
-        rows = materialize(rows, "sized")
-        served = f"sequence(floor((day + 1) / {self.days}), floor(day / {self.days}) + 1)"
+        compact = ("unix_date(date) AS day", "unhex(sha2(title, 256)) AS title")
+        rows = materialize(listings.selectExpr("id", "place", *compact, "exact_area", "area_m2", "unit_price"), "sized")
+        served = f"explode(sequence(floor((day + 1) / {self.days}), floor(day / {self.days}) + 1)) AS period"
         subjects = rows.selectExpr("*", f"floor(day / {self.days}) AS period", "true AS is_subject")
-        offers = rows.where("unit_price IS NOT NULL").selectExpr("*", f"explode({served}) AS period", "false AS is_subject")
+        offers = rows.where("unit_price IS NOT NULL").selectExpr("*", served, "false AS is_subject")
 
         both = subjects.union(offers)
         largest, total = both.groupBy(*_PERIOD).count().selectExpr("max(count)", "sum(count)").first()

@@ -1,6 +1,6 @@
 """Connected components of a graph of any size and diameter.
 
-Each task first contracts the edges that it happens to hold. Whatever spans tasks is joined up by alternating
+Each task first condenses the edges that it happens to hold. Whatever spans tasks is joined up by alternating
 the large-star and small-star steps of Kiveris et al. (2014), which need a logarithmic number of passes and
 never gather a node's neighbours in one place.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from estateflow.operators.joins import attach
 from estateflow.workspace import materialize
 
-NODES_PER_CONTRACTION = 1_000_000
+MAX_NODES_IN_MEMORY = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,13 +23,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     It is fastest if edges that are likely to be connected lie in the same partition.
     """
     edges = edges.toDF("node", "root")
-    links = materialize(edges.mapInArrow(_contract, edges.schema), "links")
+    links = materialize(edges.mapInArrow(_condense, edges.schema), "links")
     while not _is_forest_of_stars(links):
         links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
     return links
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace edges by links from each node to the least node that these edges connect it with."""
     parents: dict[Hashable, Hashable] = {}
 
@@ -50,7 +50,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lesser, greater = sorted(map(find, ends))
             if lesser != greater:
                 parents[greater] = lesser
-        if len(parents) >= NODES_PER_CONTRACTION:
+        if len(parents) >= MAX_NODES_IN_MEMORY:
             yield flush(batch.schema)
     if parents:
         yield flush(batch.schema)

@@ -49,7 +49,7 @@ class Cutoff:
         flagged = self.flag_stops(cards.where("date IS NOT NULL"))
         return before_stops(flagged, first_stops(flagged)).drop("is_stop")
 
-    def judge(self, cards: DataFrame) -> DataFrame:
+    def decide(self, cards: DataFrame) -> DataFrame:
         """Add ``lane``, ``is_stop`` and an ``outcome`` of 'kept', 'cut' or 'rejected'.
 
         The cards come with their faults flagged and with their run's ``is_initial``. Rejected cards and the

@@ -61,20 +61,18 @@ def _move_centres(assigned: DataFrame, clusters: int) -> DataFrame:
             F.expr("max(spare) AS spare"),
             F.expr(f"count(*) < {clusters} AND count(spare) > 0 AS is_short"),
         )
-        .selectExpr(
-            "group", "by_height", "is_short", "if(is_short, array_append(means, struct(spare.x, spare.y)), means) AS means"
-        )
+        .withColumn("means", F.expr("if(is_short, array_append(means, struct(spare.x, spare.y)), means)"))
     )
 
 
 def _grid_centres(points: DataFrame, clusters: int) -> DataFrame:
     def solve(cells: pd.DataFrame) -> pd.DataFrame:
-        cells = cells.sort_values(["column", "row"])
+        cells = cells.sort_values(["cell_x", "cell_y"])
         centres = _weighted_kmeans(cells[["x", "y"]].to_numpy(), cells["weight"].to_numpy(), clusters)
         return pd.DataFrame({"group": cells["group"].iloc[:1], "centres": [[{"x": x, "y": y} for x, y in centres]]})
 
     schema = points.selectExpr("group", "CAST(NULL AS ARRAY<STRUCT<x: DOUBLE, y: DOUBLE>>) AS centres").schema
-    cell = (F.expr(f"floor(asinh({axis}) * {CELLS_PER_UNIT}) AS {name}") for axis, name in (("x", "column"), ("y", "row")))
+    cell = (F.expr(f"floor(asinh({axis}) * {CELLS_PER_UNIT}) AS cell_{axis}") for axis in "xy")
     return (
         points.groupBy("group", *cell)
         .agg(F.expr("avg(x) AS x"), F.expr("avg(y) AS y"), F.expr("count(*) AS weight"))
@@ -104,4 +102,5 @@ def _weighted_kmeans(cells: np.ndarray, weights: np.ndarray, clusters: int) -> n
                 break
         return centres
 
-    return min((attempt() for _ in range(RESTARTS)), key=lambda centres: (weights * distances(centres).min(axis=0)).sum())
+    attempts = [attempt() for _ in range(RESTARTS)]
+    return min(attempts, key=lambda centres: (weights * distances(centres).min(axis=0)).sum())

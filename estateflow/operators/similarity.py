@@ -23,6 +23,11 @@ from estateflow.workspace import materialize
 _END = "0L"
 
 
+def _part_of(count: str, share: Fraction) -> str:
+    """SQL for the whole part of a share of a count, free of floating-point error."""
+    return f"CAST(({count}) * {share.numerator}L DIV {share.denominator} AS INT)"
+
+
 @dataclass(frozen=True)
 class SetMatcher:
     """Finds the sets whose intersection is at least ``threshold`` of their union.
@@ -95,7 +100,6 @@ class SetMatcher:
         """Each set's rarest words as ``rest``, and as ``slack`` how many of its words a match may lack."""
         words = sets.selectExpr("id", "xxhash64(block) AS bucket", "size(words) AS size", "explode(words) AS word")
         words = words.withColumn("word", F.xxhash64("word"))
-        share = self.threshold
         return (
             attach(words, words.groupBy("word").count(), ["word"])
             .groupBy("id", "bucket", "size")
@@ -103,7 +107,7 @@ class SetMatcher:
                 F.expr(f"array_append(sort_array(collect_list(struct(count, word))).word, {_END}) AS ordered"),
                 F.expr("bit_xor(shiftleft(1L, CAST(word & 63 AS INT))) AS summary"),
             )
-            .selectExpr("*", f"CAST(size * {share.denominator - share.numerator}L DIV {share.denominator} AS INT) AS slack")
+            .selectExpr("*", f"{_part_of('size', 1 - self.threshold)} AS slack")
             .selectExpr(
                 "* EXCEPT (ordered)",
                 f"slice(ordered, 1, slack + {self.max_depth}) AS rest",
@@ -115,8 +119,7 @@ class SetMatcher:
         """The pairs ``(id_a, id_b)`` within buckets that could match, each from its first common bucket only."""
         tiles = f"ceil(members / {self.tile})"
         own, every = f"pmod(xxhash64(id), {tiles})", f"explode(sequence(0, {tiles} - 1))"
-        share = self.threshold
-        most_differences = f"(a.size + b.size) * {share.denominator - share.numerator}L DIV {share.denominator + share.numerator}"
+        most_differences = _part_of("a.size + b.size", (1 - self.threshold) / (1 + self.threshold))
         could_match = f"""
             a.bucket = b.bucket AND a.tile_row = b.tile_row AND a.tile_column = b.tile_column
             AND bit_count(a.summary ^ b.summary) <= {most_differences}
@@ -124,7 +127,7 @@ class SetMatcher:
         """
         left = left.selectExpr("*", f"{own} AS tile_row", f"{every} AS tile_column").alias("a")
         right = right.selectExpr("*", f"{every} AS tile_row", f"{own} AS tile_column").alias("b")
-        return left.join(right.hint("shuffle_hash"), F.expr(could_match)).selectExpr("a.id AS id_a", "b.id AS id_b")
+        return left.join(right.hint("merge"), F.expr(could_match)).selectExpr("a.id AS id_a", "b.id AS id_b")
 
     def _verify(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
         def side(name: str) -> DataFrame:

@@ -58,7 +58,7 @@ def lane_progress(captures: DataFrame, listings: DataFrame, cutoff: Cutoff = DAI
     cards = materialize(cards.drop(*deciding_fields, "address"), "cards")
     runs = with_load_mode(cards.select(*RUN_KEY).distinct(), cards, latest_dates(listings))
     return (
-        cutoff.judge(attach(cards, runs, RUN_KEY))
+        cutoff.decide(attach(cards, runs, RUN_KEY))
         .groupBy(*LANE_KEY)
         .agg(
             F.expr("max(page_num) FILTER (WHERE outcome = 'kept') AS cursor_page"),

@@ -159,8 +159,8 @@ def _stage(
         runs = runs.withColumn("is_initial", F.lit(mode is LoadMode.FULL))
     runs = record(runs, "runs")
 
-    judged = cutoff.judge(attach(cards.drop("capture_id"), runs.where("NOT is_refused"), RUN_KEY))
-    cards = record(judged.where("outcome <> 'cut'").withColumn("id", F.uuid()), "cards")
+    decided = cutoff.decide(attach(cards.drop("capture_id"), runs.where("NOT is_refused"), RUN_KEY))
+    cards = record(decided.where("outcome <> 'cut'").withColumn("id", F.uuid()), "cards")
     mark(spark, folder, _STAGED)
     return _Batch(name, runs, cards)
 

@@ -1,7 +1,6 @@
 """The jobs that add listings to the store. Run again with the same ``output_dir``, each resumes its work."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from estateflow.catalog import job
 from estateflow.operators.cards import interpret_cards

@@ -111,13 +111,10 @@ def measure_feed_overlap(listings: DataFrame) -> DataFrame:
     )
     holdings = materialize(holdings, "posts")
     sizes = holdings.groupBy("holder").count()
-    return (
-        count_shared(holdings)
-        .toDF("feed_a", "feed_b", "shared_posts")
-        .join(sizes.toDF("feed_a", "posts_a"), "feed_a")
-        .join(sizes.toDF("feed_b", "posts_b"), "feed_b")
-        .selectExpr("feed_a", "* EXCEPT (feed_a)", "shared_posts / least(posts_a, posts_b) AS containment")
-    )
+    overlaps = count_shared(holdings).toDF("feed_a", "feed_b", "shared_posts")
+    for side in "ab":
+        overlaps = attach(overlaps, sizes.toDF(f"feed_{side}", f"posts_{side}"), [f"feed_{side}"])
+    return overlaps.selectExpr("*", "shared_posts / least(posts_a, posts_b) AS containment")
 
 
 @job

@@ -33,6 +33,12 @@ SIGNS = {
     "contradictory": (0.4, _ramp("contradictions", 0, 2)),
 }
 
+_CONTRADICTIONS = (
+    CONTRADICTS_SHOWN_PRICE,
+    f"{TITLE_BEDROOMS} <> bedroom_count",
+    f"abs({TITLE_AREA} - area_m2) > 1 + area_m2 / 10",
+)
+
 
 def score_bait(listings: DataFrame, feeds: DataFrame) -> DataFrame:
     """Each listing of a configured feed with the grade of every sign and a ``bait_score`` from 0 to 1.
@@ -42,7 +48,6 @@ def score_bait(listings: DataFrame, feeds: DataFrame) -> DataFrame:
     ``restless``       its ad was posted on many days of that month
     ``contradictory``  its price, area or bedrooms disagree with its displayed unit price or its title
     """
-    checks = (CONTRADICTS_SHOWN_PRICE, f"{TITLE_BEDROOMS} <> bedroom_count", f"abs({TITLE_AREA} - area_m2) > 1 + area_m2 / 10")
     rows = with_numbers(with_feed(listings, feeds), "unit_price", "shown_unit_price", "area_m2", "bedroom_count")
     rows = rows.fillna("", ["address", "area"]).selectExpr(
         "id",
@@ -54,12 +59,13 @@ def score_bait(listings: DataFrame, feeds: DataFrame) -> DataFrame:
         "year(date) AS year",
         "trunc(date, 'month') AS month",
         "unit_price",
-        f"{' + '.join(f'if({check}, 1, 0)' for check in checks)} AS contradictions",
+        f"{' + '.join(f'if({check}, 1, 0)' for check in _CONTRADICTIONS)} AS contradictions",
     )
     rows = materialize(rows, "evidence")
 
     peers = [*PLACE_KEY, "kind", "year"]
-    prices = exact_quantiles(rows.where("address <> '' AND date IS NOT NULL"), peers, "unit_price", {"usual": 0.5}, "peers")
+    placed = rows.where("address <> '' AND date IS NOT NULL")
+    prices = exact_quantiles(placed, peers, "unit_price", {"usual": 0.5}, "peers")
     titles = ad_posts(rows).groupBy("title").agg(F.expr("count(DISTINCT address, area) AS properties_with_title"))
     reposts = ad_posts(rows).groupBy(*AD_KEY, "month").agg(F.expr("count(DISTINCT date) AS posting_days_in_month"))
 

@@ -1,7 +1,6 @@
 """Asking prices: what a listing should ask, what a hidden price may be, and who will come down."""
 
 import datetime
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from estateflow.operators.listings import latest_posts, priced_posts, with_feed
 from estateflow.operators.numbers import with_numbers
 from estateflow.operators.ordering import over
 from estateflow.operators.quantiles import exact_quantiles
-from estateflow.plans.models.token_model import TokenModel, fit_regression, tags, title_words
+from estateflow.plans.models.token_model import TokenModel, fit_linear, fit_logistic, tags, title_words
 from estateflow.schemas import AD_KEY
 from estateflow.sources.tables import read_tables
 from estateflow.workspace import materialize
@@ -39,7 +38,7 @@ def price_features(listings: DataFrame, *keep: str) -> DataFrame:
         F.expr("transform(words, word -> concat(deal, ' ', word))"),
     )
     return described.withColumn("tokens", tokens).selectExpr(
-        "id", "deal", "kind", "date", "area_m2", "unit_price", "tokens", "ln(area_m2 / 100) AS log_area", *keep
+        "id", "deal", "city", "kind", "date", "area_m2", "unit_price", "tokens", "ln(area_m2 / 100) AS log_area", *keep
     )
 
 
@@ -62,7 +61,7 @@ class PriceModel:
 
         train = cls._with_inputs(train, levels, before).selectExpr("*", "ln(unit_price) - level AS label")
         sound = train.where(f"abs(label) < ln({SLIP_FACTOR})")
-        return cls(levels, fit_regression(sound, _PRICE_NUMBERS, penalty=3), before)
+        return cls(levels, fit_linear(sound, _PRICE_NUMBERS, penalty=2), before)
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add the ``expected`` log unit price, which never depends on the row's own price."""
@@ -73,7 +72,10 @@ class PriceModel:
     def _with_inputs(features: DataFrame, levels: DataFrame, before: datetime.date) -> DataFrame:
         # The trend is carried no more than a year ahead, and an undated listing counts as current.
         years = f"greatest(-10, least(1, coalesce(datediff(date, DATE '{before}'), 0) / 365)) AS years"
-        return attach(features, levels, ["deal", "kind"]).fillna(0, ["log_area"]).selectExpr("*", years)
+        # Each market may depart from the trend, quarter by quarter. The future is taken to be like the last one.
+        season = tags(quarter="array(deal, city, string(least(-1, floor(4 * years))))")
+        dated = attach(features, levels, ["deal", "kind"]).fillna(0, ["log_area"]).selectExpr("*", years)
+        return dated.withColumn("tokens", F.concat("tokens", season))
 
 
 def _sized_features(listings: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -103,24 +105,22 @@ def predict_ranges(
 ) -> DataFrame:
     """A price range for each negotiable listing and, as a check, for each priced one from ``before`` on.
 
-    This is split conformal prediction: the model does not see the last ``calibration_days`` of the history,
-    and its errors on those days set the width of each deal's ranges.
+    The width comes from a backtest: a model that has not seen the last ``calibration_days`` of the history is
+    tried on them, and each deal's ranges are made wide enough for ``coverage`` of its errors.
     """
     features = _sized_features(listings, feeds)
     held_from = before - datetime.timedelta(days=calibration_days)
-    scored = PriceModel.fit(features, feeds, held_from).predict(features)
+    held_out = features.where(f"date >= DATE '{held_from}' AND date < DATE '{before}'")
+    backtest = PriceModel.fit(features, feeds, held_from).predict(held_out)
+    margins = exact_quantiles(backtest, ["deal"], "abs(ln(unit_price) - expected)", {"margin": coverage}, "count")
 
-    held_out = scored.where(f"date >= DATE '{held_from}' AND date < DATE '{before}'")
-    tails = {"low": (1 - coverage) / 2, "high": (1 + coverage) / 2}
-    errors = exact_quantiles(held_out, ["deal"], "ln(unit_price) - expected", tails, "count")
-
-    wanted = scored.where(f"price_basis = 'negotiable' OR (price_vnd IS NOT NULL AND date >= DATE '{before}')")
-    unknown = math.log(UNKNOWN_ERROR_FACTOR)
-    return attach(wanted, errors, ["deal"], "left").selectExpr(
+    wanted = features.where(f"price_basis = 'negotiable' OR (price_vnd IS NOT NULL AND date >= DATE '{before}')")
+    margin = f"coalesce(margin, ln({UNKNOWN_ERROR_FACTOR}))"
+    return attach(PriceModel.fit(features, feeds, before).predict(wanted), margins, ["deal"], "left").selectExpr(
         "id",
         "price_vnd AS actual_vnd",
-        f"area_m2 * exp(expected + coalesce(low, {-unknown}D)) AS low_vnd",
-        f"area_m2 * exp(expected + coalesce(high, {unknown}D)) AS high_vnd",
+        f"area_m2 * exp(expected - {margin}) AS low_vnd",
+        f"area_m2 * exp(expected + {margin}) AS high_vnd",
     )
 
 
@@ -150,11 +150,11 @@ def predict_cuts(listings: DataFrame, feeds: DataFrame, before: datetime.date =
     features = materialize(price_features(first_posts, "words", "second_date", "was_cut"), "features")
     reposted = PriceModel.fit(features, feeds, before).predict(features.where("second_date IS NOT NULL"))
     markup = "greatest(-0.5D, least(0.5D, coalesce(ln(unit_price) - expected, 0))) * 10 AS markup"
-    reposted = reposted.selectExpr("id", "date", "second_date", "was_cut", "array_append(words, deal) AS tokens", markup)
-    reposted = materialize(reposted, "reposted")
+    tokens = "array_append(words, deal) AS tokens"
+    reposted = materialize(reposted.selectExpr("id", "date", "second_date", "was_cut", tokens, markup), "reposted")
 
     train = reposted.where(f"second_date < DATE '{before}'").selectExpr("*", "CAST(was_cut AS DOUBLE) AS label")
-    model = fit_regression(train, ["markup"], penalty=200, family="binomial")
+    model = fit_logistic(train, ["markup"], penalty=200)
     scored = model.predict(reposted.where(f"date >= DATE '{before}'"))
     return scored.selectExpr("id", "was_cut", "coalesce(prediction, 0.5D) AS cut_probability")
 

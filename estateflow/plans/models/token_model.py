@@ -3,13 +3,13 @@
 The estimators used here need one pass over the data, or a handful, and their size is fixed by the vocabulary.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +21,9 @@ CLASSIFIER_VOCABULARY = 2000
 # Room counts have at most three digits, and there are far fewer kinds of property.
 MAX_CLASSES = 1000
 
+# The tasks' matrices are summed over this many levels, so that no single process receives many.
+_TREE_DEPTH = 4
+
 
 def tags(**values: str) -> Column:
     """An array of tokens ``name=value`` for SQL expressions; a null value is a token too."""
@@ -55,7 +58,7 @@ class TokenModel:
         return scored.withColumn("prediction", F.get(F.lit(list(self.classes)), F.expr("CAST(prediction AS INT)")))
 
 
-def _fit(train: DataFrame, numbers: Sequence[str], size: int, estimator: Callable[[], Estimator]) -> PipelineModel | None:
+def _fit(train: DataFrame, numbers: Sequence[str], size: int, estimator: Estimator) -> PipelineModel | None:
     vocabulary = _most_common(train.selectExpr("explode(tokens)"), size)
     if not vocabulary:
         return None
@@ -63,19 +66,26 @@ def _fit(train: DataFrame, numbers: Sequence[str], size: int, estimator: Callabl
         CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "token_vector", binary=True),
         VectorAssembler(inputCols=["token_vector", *numbers], outputCol="features"),
     ]
-    return PipelineModel([*encoders, estimator().fit(PipelineModel(encoders).transform(train))])
+    return PipelineModel([*encoders, estimator.fit(PipelineModel(encoders).transform(train))])
 
 
-def fit_regression(train: DataFrame, numbers: Sequence[str], penalty: float, family: str = "gaussian") -> TokenModel:
-    """A ridge regression of the column ``label``; logistic if ``family`` is 'binomial'.
+def fit_linear(train: DataFrame, numbers: Sequence[str], penalty: float) -> TokenModel:
+    """A ridge regression of the column ``label``.
 
     ``penalty`` does not grow with the data, so it holds rare tokens near zero and leaves common ones alone.
     """
+    ridge = LinearRegression(
+        regParam=penalty / max(1, train.count()), solver="normal", standardization=False, aggregationDepth=_TREE_DEPTH
+    )
+    return TokenModel(_fit(train, numbers, REGRESSION_VOCABULARY, ridge))
 
-    def estimator() -> Estimator:
-        return GeneralizedLinearRegression(family=family, regParam=penalty / train.count(), maxIter=8, tol=1e-3)
 
-    return TokenModel(_fit(train, numbers, REGRESSION_VOCABULARY, estimator))
+def fit_logistic(train: DataFrame, numbers: Sequence[str], penalty: float) -> TokenModel:
+    """Like ``fit_linear`` for a ``label`` of 0 or 1, predicting the probability of 1."""
+    logistic = GeneralizedLinearRegression(
+        family="binomial", regParam=penalty / max(1, train.count()), maxIter=8, tol=1e-2, aggregationDepth=_TREE_DEPTH
+    )
+    return TokenModel(_fit(train, numbers, REGRESSION_VOCABULARY, logistic))
 
 
 def fit_classifier(train: DataFrame) -> TokenModel:
@@ -86,4 +96,4 @@ def fit_classifier(train: DataFrame) -> TokenModel:
     if not classes:
         return TokenModel(None)
     numbered = train.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1)
-    return TokenModel(_fit(numbered, [], CLASSIFIER_VOCABULARY, lambda: NaiveBayes(smoothing=0.3)), classes)
+    return TokenModel(_fit(numbered, [], CLASSIFIER_VOCABULARY, NaiveBayes(smoothing=0.3)), classes)

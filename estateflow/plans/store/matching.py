@@ -88,9 +88,9 @@ def match_districts(listings: DataFrame, feeds: DataFrame, districts: DataFrame)
         .where("edits <= 1")
     )
     preference = "struct(edits, city IS DISTINCT FROM feed_city, district_id)"
+    spellings = attach(spellings, feeds.selectExpr("feed", "city AS feed_city"), ["feed"], "left")
     return (
         attach(spellings, candidates, ["written"], "left")
-        .join(feeds.selectExpr("feed", "city AS feed_city"), "feed", "left")
         .groupBy("feed", "address", "listing_count")
         .agg(F.expr(f"min_by(struct(district_id, district, city, edits), {preference}) AS best"))
         .select("feed", "address", "listing_count", "best.*")

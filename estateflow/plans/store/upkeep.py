@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from estateflow.catalog import job
 from estateflow.operators.joins import attach
-from estateflow.schemas import CONTENT_COLUMNS, TEXT_COLUMNS
+from estateflow.schemas import CONTENT_COLUMNS, TEXT_COLUMNS, conform
 from estateflow.session import task_count
 from estateflow.sources.stores import FileStore
 from estateflow.sources.tables import read_table, read_tables, table_path
@@ -38,11 +38,11 @@ def merge_legacy(listings: DataFrame, legacy: DataFrame) -> DataFrame:
 
     ``origin`` says which store a row came from. ``author`` is the least one that the older store names for it.
     """
-    stored = listings.fillna("", TEXT_COLUMNS)
+    stored = conform(listings, "listings").fillna("", TEXT_COLUMNS)
     contents = (
         legacy.fillna("", TEXT_COLUMNS).groupBy(*CONTENT_COLUMNS).agg(F.expr("min(nullif(author, '')) AS author"))
     )
-    kept = attach(stored.drop("author", "origin"), contents, CONTENT_COLUMNS, "left")
+    kept = attach(stored, contents, CONTENT_COLUMNS, "left")
     added = attach(contents, stored.selectExpr(*CONTENT_COLUMNS).distinct(), CONTENT_COLUMNS, "left_anti")
     return kept.selectExpr("*", "'store' AS origin").unionByName(
         added.selectExpr("*", "uuid() AS id", "localtimestamp() AS loaded_at", "'legacy' AS origin")

@@ -20,6 +20,8 @@ from estateflow.session import default_settings
 from estateflow.sources.filesystem import exists, hadoop_path
 
 FILES_PER_CORE_AND_BATCH = 2000
+# By default a file stream passes over a file that arrives with a timestamp a week older than the newest.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -103,6 +105,6 @@ def stream_files(spark: SparkSession, root: str) -> DataFrame:
     _ensure_folder(spark, root)
     per_batch = FILES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
     files = spark.readStream.load(
-        root, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, maxFilesPerTrigger=per_batch
+        root, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, maxFilesPerTrigger=per_batch, **ANY_FILE_AGE
     )
     return _relative(files, root)

@@ -7,10 +7,10 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from estateflow.operators.listings import latest_dates
 from estateflow.schemas import LISTING_COLUMNS, TABLES
-from estateflow.session import task_count
 from estateflow.sources.filesystem import exists
 from estateflow.workspace import materialize
 
@@ -18,6 +18,8 @@ from estateflow.workspace import materialize
 # next append would publish the leftovers of a killed job a second time.
 _COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
+_FILE_SCHEMA = StructType([*TABLES["listings"], StructField("table_name", StringType())])
+
 
 class ListingStore(Protocol):
     """What a load needs from a store."""
@@ -32,11 +34,19 @@ class ListingStore(Protocol):
         """
 
 
+def _not_yet_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows whose ids are not stored, written down before appending them changes the answer."""
+    landed = stored.select("id").join(rows.select("id"), "id", "left_semi")
+    return materialize(rows.join(landed, "id", "left_anti"), "unstored")
+
+
 @dataclass(frozen=True)
 class FileStore:
-    """A store of files in any of Spark's formats, with a folder ``table_name=<name>`` for each feed.
+    """The tables of all feeds in one folder of files, in any of Spark's formats.
 
-    ``history`` holds the listings that the store starts with. They are read in place and never copied.
+    Most feeds add a few rows a day, so by default the tables share their files, in which they are sorted by
+    ``table_name``. ``folder_per_table`` gives each a folder ``table_name=<name>`` instead, which suits a few
+    large feeds. ``history`` holds the listings that the store starts with; they are read in place, not copied.
     """
 
     spark: SparkSession
@@ -44,26 +54,35 @@ class FileStore:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     history: DataFrame | None = None
+    folder_per_table: bool = False
 
     def read(self) -> DataFrame:
         """Every listing of every feed."""
-        schema = TABLES["listings"]
-        if exists(self.spark, self.path):
-            appended = self.spark.read.load(self.path, self.format, schema, **self.options).drop("table_name")
-        else:
-            appended = self.spark.createDataFrame([], schema).limit(0)
-        return appended if self.history is None else self.history.unionByName(appended)
+        return self._named_rows().drop("table_name")
+
+    def read_table(self, name: str) -> DataFrame:
+        """One feed's table."""
+        return self._named_rows().where(F.col("table_name") == name).select(*LISTING_COLUMNS)
 
     def latest_dates(self) -> DataFrame:
         return latest_dates(self.read())
 
     def append(self, rows: DataFrame, batch: str = "", resumed: bool = False) -> None:
-        rows = rows.selectExpr(*TABLES["listings"].names, "table_name")
+        rows = rows.selectExpr(*_FILE_SCHEMA.names)
         if resumed:
-            rows = materialize(rows.join(self.read().select("id"), "id", "left_anti"), "unstored")
-        # Ranges keep a small feed in one file and share a large one among many tasks.
-        ranged = rows.repartitionByRange(task_count(self.spark), "table_name", "id")
-        ranged.write.save(self.path, self.format, "append", "table_name", **{**_COMMIT_PER_TASK, **self.options})
+            rows = _not_yet_in(self.read(), rows)
+        writer = rows.hint("rebalance", "table_name").sortWithinPartitions("table_name").write
+        folders = "table_name" if self.folder_per_table else None
+        writer.save(self.path, self.format, "append", folders, **{**_COMMIT_PER_TASK, **self.options})
+
+    def _named_rows(self) -> DataFrame:
+        if exists(self.spark, self.path):
+            rows = self.spark.read.load(self.path, self.format, _FILE_SCHEMA, **self.options)
+        else:
+            rows = self.spark.createDataFrame([], _FILE_SCHEMA).limit(0)
+        if self.history is not None:
+            rows = self.history.withColumn("table_name", F.col("feed")).unionByName(rows)
+        return rows
 
 
 @dataclass(frozen=True)
@@ -78,6 +97,7 @@ class ConnectorStore:
     tables: Mapping[str, Mapping[str, str]]
 
     def read_table(self, name: str) -> DataFrame:
+        """One feed's table."""
         return self.spark.read.load(format=self.format, **self.tables[name]).select(*LISTING_COLUMNS)
 
     def read(self) -> DataFrame:
@@ -92,7 +112,7 @@ class ConnectorStore:
         if stray := rows.where(~F.col("table_name").isin(*self.tables)).first():
             raise ValueError(f"the store has no table named {stray.table_name!r}")
         if resumed:
-            rows = materialize(rows.join(self.read().select("id"), "id", "left_anti"), "unstored")
+            rows = _not_yet_in(self.read(), rows)
         for name, options in self.tables.items():
             listings = rows.where(F.col("table_name") == name).select(*LISTING_COLUMNS)
             listings.write.save(format=self.format, mode="append", **options)

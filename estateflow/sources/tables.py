@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from estateflow.schemas import TABLES, conform
+from estateflow.sources.files import ANY_FILE_AGE
 
 # A backlog is streamed in batches of about this much input per core.
 STREAM_BYTES_PER_CORE = 256 * 2**20
@@ -45,4 +46,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # The file source takes a plain path for a folder; as a pattern it may also name a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return spark.readStream.load(pattern, "parquet", TABLES[name], maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)

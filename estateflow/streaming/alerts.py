@@ -57,7 +57,9 @@ class PriceDrops(TableStream):
         super().__init__(listings.sparkSession, folder)
         self.listings = listings
         place = "run_date date, page_num int, card_pos int"
-        self.sightings = self.table("priced_cards", f"{_AD}, fetched_at timestamp_ntz, {place}, price_vnd bigint", CARD_KEY)
+        self.sightings = self.table(
+            "priced_cards", f"{_AD}, fetched_at timestamp_ntz, {place}, price_vnd bigint", CARD_KEY
+        )
         self.result = self.table(
             "price_drops", f"feed string, {place}, title string, previous_vnd bigint, price_vnd bigint", CARD_KEY
         )
@@ -67,7 +69,9 @@ class PriceDrops(TableStream):
         return cards.where("price_vnd IS NOT NULL").selectExpr(*self.sightings.schema.names)
 
     def update(self, batch: Batch) -> None:
-        self.sightings.merge(batch.number, batch.rows.join(batch.same_runs(self.sightings), list(CARD_KEY), "left_anti"))
+        unseen = batch.rows.join(batch.same_runs(self.sightings), list(CARD_KEY), "left_anti")
+        self.sightings.merge(batch.number, unseen)
+
         touched = materialize(batch.rows.groupBy(*AD_KEY).agg(F.expr(f"min({_MOMENT}) AS since")), "touched_ads")
         history = attach(self.sightings.read(), touched, AD_KEY)
         settled, unsettled = history.where(f"{_MOMENT} < since"), history.where(f"{_MOMENT} >= since")

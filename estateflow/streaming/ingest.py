@@ -23,7 +23,8 @@ from estateflow.sources.tables import read_table, spread, stream_table
 from estateflow.streaming.runner import Batch, TableStream
 
 _RUN = "feed string, run_date date"
-_CARD = f"{_RUN}, page_num int, card_pos int"
+_PAGE = f"{_RUN}, page_num int"
+_CARD = f"{_PAGE}, card_pos int"
 _LISTING = ", ".join([*(f"{name} string" for name in TEXT_COLUMNS), "date date", "id string"])
 _RAW_FIELDS = ", ".join(f"{name} string" for name in CARD_FIELDS)
 
@@ -35,7 +36,7 @@ class PageIngest(TableStream):
         super().__init__(spark, folder)
         self.result = self.table("page_listings", f"{_CARD}, {_LISTING}", PAGE_KEY)
         self.quarantine = self.table("malformed_cards", f"{_CARD}, {_RAW_FIELDS}, reject_reason string", PAGE_KEY)
-        self.pages = self.table("read_pages", f"{_RUN}, page_num int, fetched_at timestamp_ntz, capture_id bigint", PAGE_KEY)
+        self.pages = self.table("read_pages", f"{_PAGE}, fetched_at timestamp_ntz, capture_id bigint", PAGE_KEY)
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         return read_result_pages(spread(rows))
@@ -74,8 +75,8 @@ class LiveCutoff(TableStream):
 
     def update(self, batch: Batch) -> None:
         known = batch.same_runs(self.stops).withColumnRenamed("stop_ordinal", "known")
-        moved = first_stops(batch.rows).join(known, list(LANE_KEY), "left").where("known IS NULL OR stop_ordinal < known")
-        self.stops.upsert(batch.number, moved)
+        arrived = first_stops(batch.rows).join(known, list(LANE_KEY), "left")
+        self.stops.upsert(batch.number, arrived.where("known IS NULL OR stop_ordinal < known"))
 
         stops, kept = self.stops.read(), batch.same_runs(self.result)
         added = before_stops(batch.rows, stops).join(kept, list(CARD_KEY), "left_anti")

@@ -62,10 +62,26 @@ def stream_hourly_supply(spark: SparkSession, data_dir: str, output_dir: str | N
     return HourlySupply(spark, output_dir).drain(stream_table(spark, data_dir, "raw_cards"))
 
 
-def _fetches(captures: DataFrame) -> DataFrame:
-    """Each capture once, without its document."""
-    facts = captures.selectExpr("capture_id", *PAGE_KEY, "fetched_at", "html IS NULL AS is_timeout")
-    return facts.dropDuplicates(["capture_id"])
+class FetchStream(TableStream):
+    """A stream of captures that looks only at when they were fetched, and keeps a log of those it has seen."""
+
+    def __init__(self, spark: SparkSession, folder: str | None, log_name: str) -> None:
+        super().__init__(spark, folder)
+        schema = f"capture_id bigint, {_PAGE}, fetched_at timestamp_ntz, is_timeout boolean"
+        self.log = self.table(log_name, schema, ("capture_id",))
+
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("capture_id", *PAGE_KEY, "fetched_at", "html IS NULL AS is_timeout").distinct()
+
+    def update(self, batch: Batch) -> None:
+        seen = batch.same_runs(self.log)
+        unseen = batch.rows.join(seen, "capture_id", "left_anti")
+        self.result.upsert(batch.number, self.revise(batch, unseen, seen))
+        self.log.merge(batch.number, unseen)
+
+    def revise(self, batch: Batch, unseen: DataFrame, seen: DataFrame) -> DataFrame:
+        """The rows of the result for all keys that the unseen fetches touch."""
+        raise NotImplementedError
 
 
 def merge_sessions(stretches: DataFrame, pause_seconds: int = SESSION_PAUSE_SECONDS) -> DataFrame:
@@ -93,17 +109,17 @@ def merge_sessions(stretches: DataFrame, pause_seconds: int = SESSION_PAUSE_SECO
     )
 
 
-class CrawlSessions(TableStream):
+class CrawlSessions(FetchStream):
     """Each lane's fetches as stretches of steady work. A late capture can join two of them into one."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "session_fetches")
         schema = """feed string, run_date date, lane int, started_at timestamp_ntz, ended_at timestamp_ntz,
                     fetches bigint, timeouts bigint, max_page int"""
         self.result = self.table("crawl_sessions", schema, LANE_KEY)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return DAILY_CUTOFF.with_lane(_fetches(stream.where("page_num >= 1"))).selectExpr(
+    def revise(self, batch: Batch, unseen: DataFrame, seen: DataFrame) -> DataFrame:
+        moments = DAILY_CUTOFF.with_lane(unseen.where("page_num >= 1")).selectExpr(
             *LANE_KEY,
             "fetched_at AS started_at",
             "fetched_at AS ended_at",
@@ -111,10 +127,8 @@ class CrawlSessions(TableStream):
             "CAST(is_timeout AS BIGINT) AS timeouts",
             "page_num AS max_page",
         )
-
-    def update(self, batch: Batch) -> None:
-        known = batch.same_runs(self.result).join(batch.rows.select(*LANE_KEY).distinct(), list(LANE_KEY))
-        self.result.upsert(batch.number, merge_sessions(batch.rows.unionByName(known)))
+        known = batch.same_runs(self.result).join(moments.select(*LANE_KEY).distinct(), list(LANE_KEY))
+        return merge_sessions(moments.unionByName(known))
 
 
 @job
@@ -141,22 +155,17 @@ def match_recoveries(fetches: DataFrame, within_seconds: int = RECOVERY_SECONDS)
     )
 
 
-class TimeoutRecovery(TableStream):
+class TimeoutRecovery(FetchStream):
     """Every timed-out fetch with the retry that recovered it, revised when either of them arrives late."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
-        super().__init__(spark, folder)
-        capture = f"capture_id bigint, {_PAGE}"
-        self.fetches = self.table("fetches", f"{capture}, fetched_at timestamp_ntz, is_timeout boolean", ("capture_id",))
-        self.result = self.table("timeouts", f"{capture}, recovery_id bigint, recovered_at timestamp_ntz", ("capture_id",))
+        super().__init__(spark, folder, "timeout_fetches")
+        schema = f"capture_id bigint, {_PAGE}, recovery_id bigint, recovered_at timestamp_ntz"
+        self.result = self.table("timeouts", schema, ("capture_id",))
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return _fetches(stream)
-
-    def update(self, batch: Batch) -> None:
-        known = attach(batch.same_runs(self.fetches), batch.rows.select(*PAGE_KEY).distinct(), PAGE_KEY)
-        self.result.upsert(batch.number, match_recoveries(batch.rows.unionByName(known)))
-        self.fetches.merge(batch.number, batch.rows)
+    def revise(self, batch: Batch, unseen: DataFrame, seen: DataFrame) -> DataFrame:
+        same_pages = attach(seen, unseen.select(*PAGE_KEY).distinct(), PAGE_KEY)
+        return match_recoveries(unseen.unionByName(same_pages))
 
 
 @job

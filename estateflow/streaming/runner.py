@@ -5,7 +5,6 @@ changes a table under its own number, from what the table held before that numbe
 after a stop therefore skips the tables it had finished and brings the others to the same point.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 

@@ -9,7 +9,8 @@ WITH captures AS (
     ) AS is_start
     FROM captures
 ), sessions AS (
-    SELECT *, max(fetched_at) FILTER (is_start) OVER (PARTITION BY feed, run_date, lane ORDER BY fetched_at) AS started_at
+    SELECT *,
+           max(fetched_at) FILTER (is_start) OVER (PARTITION BY feed, run_date, lane ORDER BY fetched_at) AS started_at
     FROM pauses
 )
 SELECT feed, run_date, lane, started_at, max(fetched_at) AS ended_at, count(*) AS fetches,

@@ -51,7 +51,8 @@ TITLES = [
     "",
     None,
 ]
-ADDRESSES = [*["Oanh Dược"] * 9, "Giao Trĩ", "Giao Trĩ", "Q. giao\xa0 tri", "Oanh Duok", decomposed("Đằng Khanh"), "Quận", "", None]
+MISSPELLINGS = ["Q. giao\xa0 tri", "Oanh Duok", decomposed("Đằng Khanh"), "Quận"]
+ADDRESSES = [*["Oanh Dược"] * 9, "Giao Trĩ", "Giao Trĩ", *MISSPELLINGS, "", None]
 PRICES = [
     *["5 tỷ", "5,2 tỷ", "4,9\xa0tỷ", "4.800 triệu", "100 triệu/m²", "2,5 tỷ"] * 3,
     "12 triệu/tháng",
@@ -81,7 +82,13 @@ LOCATIONS = [
     None,
 ]
 BAD_DAYS = ["", None, "31/02/2024", "2024-03-08", "08/03/24", "08/03/2024 ", "08/03/2024\n", "1/1/0000", "٨/٣/٢٠٢٤"]
-DISTRICTS = [("Oanh Dược", SAIGON), ("Giao Trĩ", "Hạc Tuyền"), ("Giao Trĩ", HANOI), ("Giao Trì A", SAIGON), ("Huyện Đằng Khanh", HANOI)]
+DISTRICTS = [
+    ("Oanh Dược", SAIGON),
+    ("Giao Trĩ", "Hạc Tuyền"),
+    ("Giao Trĩ", HANOI),
+    ("Giao Trì A", SAIGON),
+    ("Huyện Đằng Khanh", HANOI),
+]
 
 
 def _details(rng):
@@ -131,10 +138,10 @@ def _pages_of_run(rng, run_date):
 
 def _raw_cards(rng):
     rows = [
-        dict(card, feed=name, run_date=run_date, page_num=page_num, card_pos=at * (1 + page_num % 2), fetched_at=fetched_at)
+        dict(card, feed=name, run_date=run_date, page_num=page_num, card_pos=at * (1 + page_num % 2), fetched_at=moment)
         for name in CRAWLED_FEEDS
         for run_date in RUN_DATES
-        for page_num, (fetched_at, cards) in _pages_of_run(rng, run_date).items()
+        for page_num, (moment, cards) in _pages_of_run(rng, run_date).items()
         for at, card in enumerate(cards)
     ]
     rows += rng.sample(rows, 40)
@@ -153,7 +160,8 @@ def card_html(card):
         if name == "title":
             return f'<h3><span class="pr-title js__card-title">\n {text}<!-- note --></span></h3>'
         if name == "location":
-            return f"<div class='re__card-location'>{'' if value is None else f'<SPAN>{text}</SPAN><span>map</span>'}</div>"
+            spans = "" if value is None else f"<SPAN>{text}</SPAN><span>map</span>"
+            return f"<div class='re__card-location'>{spans}</div>"
         if name == "day":
             return "<br>" + labelled("re__card-published-info-published-at", value)
         if name in ("bedrooms", "toilets"):
@@ -171,7 +179,8 @@ def page_html(cards=(), labels=()):
 
 
 def _captures(rng):
-    labels = [["1", "2", "1.030"], ["9", " <b>1</b>&#50;\xa0"], ["7"], ["8"], ["0"], ["3", "»"], ["1 <b>2</b>"], ["1" * 10], []]
+    labels = [["1", "2", "1.030"], ["9", " <b>1</b>&#50;\xa0"], ["7"], ["8"], ["0"]]
+    labels += [["3", "»"], ["1 <b>2</b>"], ["1" * 10], []]
     rows = []
     for name in CRAWLED_FEEDS:
         for run_date in RUN_DATES:
@@ -180,7 +189,8 @@ def _captures(rng):
                 whole = page_html(cards, rng.choice(labels))
                 others = [None, None, None, "", page_html(cards[1:]), whole[: whole.rfind(">", 0, len(whole) // 2) + 1]]
                 for html in [whole, *rng.sample(others, rng.choice([0, 0, 1, 2]))]:
-                    moment = fetched_at + timedelta(seconds=0 if html == whole else rng.choice([-600.001, -600, -5, 0, 5]))
+                    delay = 0 if html == whole else rng.choice([-600.001, -600, -5, 0, 5])
+                    moment = fetched_at + timedelta(seconds=delay)
                     rows.append(dict(feed=name, run_date=run_date, page_num=page_num, fetched_at=moment, html=html))
     rows.append(dict(rows[0], feed="flats", html=page_html(labels=["3"])))
     rows.append(dict(rows[0], feed="houses", page_num=1, html=None))
@@ -219,7 +229,7 @@ def _snapshot_files(rng, listings):
         edits = [{}] * 5 + [{"price": "1 tỷ"}, {"date": None, "title": "x"}, {"id": f"lost-{rng.randrange(12)}"}]
         lines = [CSV_HEADER, *(csv_line(dict(row, **rng.choice(edits))) for row in runs[folder] * rng.randint(1, 2))]
         content = "\n".join([*lines, "", rng.choice(DAMAGED_LINES), ""])
-        files[f"{folder}/part.csv"] = rng.choice([content, content, content, content[: len(content) // 2], CSV_HEADER, ""])
+        files[f"{folder}/part.csv"] = rng.choice([*[content] * 3, content[: len(content) // 2], CSV_HEADER, ""])
         if rng.random() < 0.3:
             files[f"{rng.choice([folder, 'copies 2024-01-01'])}/part {len(files)} (1)%20+é.csv"] = content
     sound = f"{CSV_HEADER}\nt,a,p,a,u,b,w,2024-01-01,misplaced\n"

@@ -99,7 +99,12 @@ def captured_cards(data_dir):
             places = [part.strip() for part in (card["location"] or "").split(",")]
             day = real_date(card["day"], r"(?P<d>\d\d?)/(?P<m>\d\d?)/(?P<y>\d{4})")
             is_malformed = None in key_of(card, CARD_FIELDS)
-            faults = {"location_without_span": card["location"] is None, "missing_aria_label": is_malformed, "bad_date": not day}
+            faults = {
+                "location_without_span": card["location"] is None,
+                "missing_aria_label": is_malformed,
+                "bad_date": not day,
+            }
+            in_main_city = places[-1] in ("Hà Nội", "Hồ Chí Minh")
             card.update(
                 pick(page, *PAGE_KEY, "capture_id"),
                 card_pos=at,
@@ -108,7 +113,7 @@ def captured_cards(data_dir):
                 date=day,
                 reject_reason=next(filter(faults.get, faults), None),
                 rejects_first_load=is_malformed,
-                is_stop=not any(faults.values()) and day != page["run_date"] and places[-1] in ("Hà Nội", "Hồ Chí Minh"),
+                is_stop=not any(faults.values()) and day != page["run_date"] and in_main_city,
             )
             cards.append(card)
     return sorted(cards, key=lambda card: key_of(card, [*PAGE_KEY, "card_pos"]))
@@ -196,5 +201,5 @@ def snapshot_records(files):
 
 def records_by_id(files):
     sound = [row for row in snapshot_records(files) if not row["reject_reason"]]
-    ranked = sorted(sound, key=lambda row: (*key_of(row, ["path", *TEXT_COLUMNS]), row["date"] or date.min), reverse=True)
-    return {row["id"]: pick(row, *RUN_KEY, *LISTING_COLUMNS) for row in ranked}
+    ranked = sorted(sound, key=lambda row: (*key_of(row, ["path", *TEXT_COLUMNS]), row["date"] or date.min))
+    return {row["id"]: pick(row, *RUN_KEY, *LISTING_COLUMNS) for row in reversed(ranked)}

@@ -1,7 +1,7 @@
 """Selectors, the jobs that read captured pages, and the crawl reports built on them."""
 
 from collections import Counter
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 from hypothesis import given, settings
@@ -96,8 +96,9 @@ def test_jobs_that_list_every_card(spark, data_dir, name, columns):
 
 
 def test_union_keeps_the_cards_of_both_origins(spark, data_dir):
-    origins = {"pages": brute_force.captured_cards(data_dir), "rows": records(stated_result(data_dir, "delivered_cards"))}
-    expected = [dict(pick(card, *CARD_KEY, *CARD_FIELDS), origin=name) for name, cards in origins.items() for card in cards]
+    cards = [dict(card, origin="pages") for card in brute_force.captured_cards(data_dir)]
+    cards += [dict(card, origin="rows") for card in records(stated_result(data_dir, "delivered_cards"))]
+    expected = [pick(card, *CARD_KEY, *CARD_FIELDS, "origin") for card in cards]
     assert_same_rows(JOBS["union_batches"](spark, data_dir), expected)
 
 
@@ -159,8 +160,8 @@ def test_pending_pages(spark, data_dir):
 
 
 def test_coverage(spark, data_dir):
-    cards, totals = Counter(key_of(card, PAGE_KEY) for card in brute_force.captured_cards(data_dir)), brute_force.page_totals(data_dir)
-    expected = []
+    cards = Counter(key_of(card, PAGE_KEY) for card in brute_force.captured_cards(data_dir))
+    totals, expected = brute_force.page_totals(data_dir), []
     for run, captures in grouped(table_rows(data_dir, "page_snapshots"), *RUN_KEY).items():
         fetches = {row["capture_id"]: row for row in captures if row["page_num"] >= 1}.values()
         counts = [cards[page] for page in {key_of(row, PAGE_KEY) for row in fetches if row["html"] is not None}]
@@ -219,7 +220,7 @@ def test_moved_fields_are_found_again_and_removed_ones_are_not(spark):
         .replace("pr-title", "headline")
     )
     captures = [
-        dict(capture_id=day, feed="f", run_date=date(2024, 3, day), page_num=1, fetched_at=datetime(2024, 3, day), html=html)
+        dict(capture_id=day, feed="f", run_date=date(2024, 3, day), page_num=1, html=html)
         for day, html in [(1, awkward.page_html(cards)), (2, redesigned), (3, redesigned)]
     ]
     recovered = records(recover_fields(frame(spark, "page_snapshots", captures)))

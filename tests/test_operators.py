@@ -28,7 +28,8 @@ def test_quantiles_are_exact(spark):
         "signed": lambda: rng.randint(-5, 5),
         "wide": lambda: int(10 ** rng.uniform(0, 15)),
     }
-    rows = [(key, size, draw(), rng.randint(1, 3)) for key, draw in draws.items() for size in (1, 2, 5, 400) for _ in range(size)]
+    sizes = [size for size in (1, 2, 5, 400) for _ in range(size)]
+    rows = [(key, size, draw(), rng.randint(1, 3)) for key, draw in draws.items() for size in sizes]
     wanted = {"least": 0.0, "tenth": 0.1, "median": 0.5, "greatest": 1.0}
     values = spark.createDataFrame([*rows, ("wide", 5, None, 9)], "name string, size int, price bigint, times int")
 
@@ -41,7 +42,9 @@ def test_quantiles_are_exact(spark):
 
 
 def test_blocked_windows_equal_whole_ones(spark):
-    rows = spark.range(600).selectExpr("id", "nullif(id % 3, 0) AS key", "nullif(hash(id) % 40, 1) AS block", "-id AS value")
+    rows = spark.range(600).selectExpr(
+        "id", "nullif(id % 3, 0) AS key", "nullif(hash(id) % 40, 1) AS block", "-id AS value"
+    )
     whole = "OVER (PARTITION BY key ORDER BY block DESC NULLS LAST, id)"
     order = (["key"], ["block DESC NULLS LAST"], ["id"])
     assert_same_rows(number_rows(rows, *order, "n"), rows.selectExpr("*", f"row_number() {whole} AS n"))
@@ -52,7 +55,8 @@ def test_blocked_windows_equal_whole_ones(spark):
 def test_shared_items_are_counted_across_chunks(spark):
     rng = random.Random(2)
     holders = [rng.sample(range(30), rng.choice([1, 2, 2, 5, 30])) for _ in range(60)]
-    holdings = spark.createDataFrame([(item, each) for item, some in enumerate(holders) for each in some], ["item", "holder"])
+    rows = [(item, holder) for item, some in enumerate(holders) for holder in some]
+    holdings = spark.createDataFrame(rows, ["item", "holder"])
     expected = [
         dict(holder_a=a, holder_b=b, shared=sum(a in some and b in some for some in holders))
         for a, b in combinations(range(30), 2)
@@ -144,7 +148,7 @@ def test_clusters_are_never_empty_while_points_differ(spark):
         "four": [(0.0, float(n)) for n in range(4)] * 2,
         "one cell": [(0.001 + n * 1e-6, 0.001 - n * 1e-7) for n in range(8)],
     }
-    points = spark.createDataFrame([(name, *each) for name, some in groups.items() for each in some], ["group", "x", "y"])
+    points = spark.createDataFrame([dict(group=name, x=x, y=y) for name, some in groups.items() for x, y in some])
     for (name,), rows in grouped(cluster_points(points, 6), "group").items():
         clusters = [row["cluster"] for row in sorted(rows, key=lambda row: row["y"])]
         assert clusters == sorted(clusters)

@@ -27,7 +27,8 @@ def test_records_are_read_and_damaged_ones_quarantined(spark, data_dir, tmp_path
 def test_any_jumble_of_quotes_and_separators_is_split_like_a_plain_reader_would(spark):
     # The contents are made up for the test, and most are damaged on purpose.
     rng = random.Random(3)
-    pieces = ["", "x", '"q"', '"a,b"', '"l\nf"', '"\\""', '"\\\\"', "\\", 'i"', '""""', " ", "\r"] * 6 + ['"', "\n", ","]
+    pieces = ["", "x", '"q"', '"a,b"', '"l\nf"', '"\\""', '"\\\\"', "\\", 'i"', '""""', " ", "\r"] * 6
+    pieces += ['"', "\n", ","]
     files = [
         dict(
             path=f"a-b 2024-01-01/{number}.csv",
@@ -43,7 +44,7 @@ def test_written_snapshots_come_back_unchanged(spark, tmp_path):
     rng, run_date = random.Random(5), date(2024, 3, 1)
     rows = [
         dict(
-            {name: "".join(rng.choices(['"', "\\", ",", "\n", " ", "ế", "#"], k=rng.randrange(5))) for name in TEXT_COLUMNS},
+            {name: "".join(rng.choices('"\\,\n ế#', k=rng.randrange(5))) for name in TEXT_COLUMNS},
             date=rng.choice([run_date, date(999, 1, 1), None]),
             id=str(number),
             feed="a_b",
@@ -105,7 +106,8 @@ def test_reconciliation(spark, data_dir):
     def comparable(row, name):
         return (row[name] or "").strip(" ") if name in TEXT_COLUMNS else row[name]
 
-    expected = [dict(id=key, feed=saved[key]["feed"], finding="not_stored", differing="") for key in saved.keys() - stored.keys()]
+    lost = saved.keys() - stored.keys()
+    expected = [dict(id=key, feed=saved[key]["feed"], finding="not_stored", differing="") for key in lost]
     for key, row in stored.items():
         if key not in saved:
             if (row["feed"], row["loaded_at"].date()) in surviving:

@@ -11,7 +11,6 @@ from estateflow.catalog import all_jobs
 from estateflow.schemas import CARD_KEY, TEXT_COLUMNS
 from estateflow.sources import versioned
 from estateflow.sources.tables import stream_table
-from estateflow.sources.versioned import VersionedTable
 from estateflow.streaming.ingest import LiveCutoff, PageIngest
 from tests import awkward, brute_force
 from tests.support import arrow_table, assert_same_rows, pick, stated_result, table_rows
@@ -85,8 +84,8 @@ def test_ids_stay_until_a_later_capture_replaces_the_page(spark, tmp_path):
 
     first = ids_after(capture(1, 5, {"title": "kept"}), capture(2, 5, {"title": "withdrawn"}, {"location": None}))
     assert first.keys() == {"kept", "withdrawn"} and ingest.quarantine.read().count() == 1
-    late = [capture(1, 5, {"title": "kept"}), capture(1, 4, {"title": "older"}), capture(1, 9, timed_out=True), capture(2, 6)]
-    assert ids_after(*late) == {"kept": first["kept"]}
+    harmless = [capture(1, 5, {"title": "kept"}), capture(1, 4, {"title": "older"}), capture(1, 9, timed_out=True)]
+    assert ids_after(*harmless, capture(2, 6)) == {"kept": first["kept"]}
     assert ingest.quarantine.read().isEmpty()
 
 
