@@ -1,12 +1,13 @@
 """An exact Jaccard similarity join on sets of words, for blocks of any size.
 
-With words ordered from rare to common, two similar sets must meet a first common word early in both (the
-prefix filter of Chaudhuri, Ganti and Kaushik, 2006), so each set is filed in a bucket under each of its first
-few words. Headlines draw on a small vocabulary, which leaves the buckets of a large block crowded. The same
-argument holds for the second common word, and the third, so crowded buckets are split by those in turn. Sets
-that still share a bucket are screened by a 64-bit summary of their words before the words are compared.
+Input rows are ``(id, block, words)``, with distinct words. Only sets of the same block can match, so a block
+starts as one bucket, and a crowded bucket is split until comparing its members is cheap.
 
-Input rows are ``(id, block, words)``, with distinct words. Only sets of the same block can match.
+With words ordered from rare to common, two similar sets must meet a first common word early in both (the
+prefix filter of Chaudhuri, Ganti and Kaushik, 2006). So a bucket is split by filing each member under each of
+its first few words. Headlines draw on a small vocabulary, which leaves many of those buckets crowded too, but
+the same argument holds for the second common word, and the third. Sets that share a bucket in the end are
+screened by a 64-bit summary of their words, and only the few that pass have their words compared.
 """
 
 from dataclasses import dataclass
@@ -19,8 +20,12 @@ from pyspark.sql import functions as F
 from estateflow.operators.joins import attach
 from estateflow.workspace import materialize
 
+# Each word flips one bit, so two summaries differ in no more bits than their sets do in words.
+_SUMMARY = "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, hash(word) & 63)) AS summary"
 # Stands after every set's last word, so that two sets with no further word in common still share a bucket.
 _END = "0L"
+_NONE_SKIPPED = "CAST(array() AS ARRAY<BIGINT>) AS skipped"
+_MEMBER = ("bucket", "members", "id", "size", "summary", "skipped")
 
 
 def _part_of(count: str, share: Fraction) -> str:
@@ -28,6 +33,11 @@ def _part_of(count: str, share: Fraction) -> str:
     return f"CAST(({count}) * {share.numerator}L DIV {share.denominator} AS INT)"
 
 
+def _summarised(sets: DataFrame) -> DataFrame:
+    described = sets.selectExpr("*", "size(words) AS size", "xxhash64(block) AS bucket", _SUMMARY)
+    return materialize(described, "sets").where("size > 0")
+
+
 @dataclass(frozen=True)
 class SetMatcher:
     """Finds the sets whose intersection is at least ``threshold`` of their union.
@@ -44,7 +54,7 @@ class SetMatcher:
 
     def pairs(self, sets: DataFrame) -> DataFrame:
         """Every matching pair as ``(id_a, id_b, block, shared, total)``, with ``id_a`` the lesser id."""
-        sets = materialize(sets, "sets")
+        sets = _summarised(sets)
         members = self._file_in_buckets(sets)
         return self._verify(self._screen(members, members, "a.id < b.id"), sets)
 
@@ -52,67 +62,78 @@ class SetMatcher:
         """Enough matching pairs ``(id_a, id_b, block)`` to connect all sets that a chain of matches connects.
 
         A crowd of near copies has quadratically many matches but needs only one link each. So equal sets are
-        linked to one of them, the members of a crowded bucket are tried against a central member first, and two
+        linked to one of them, the members of a large bucket are tried against a central member first, and two
         that both match it are not compared with each other.
         """
-        sets = materialize(sets.withColumn("words", F.sort_array("words")), "sets").where("size(words) > 0")
+        sets = materialize(sets.withColumn("words", F.sort_array("words")), "sorted_sets")
         distinct = sets.groupBy("block", "words").agg(F.expr("min(id) AS id"), F.expr("count(*) AS copies"))
-        distinct = materialize(distinct, "distinct_sets")
-        copied = distinct.where("copies > 1").withColumnRenamed("id", "id_a")
+        distinct = _summarised(distinct)
+        copied = distinct.where("copies > 1").selectExpr("block", "words", "id AS id_a")
         equal = attach(sets, copied, ["block", "words"]).where("id <> id_a").withColumnRenamed("id", "id_b")
 
         members = self._file_in_buckets(distinct)
-        to_centre = members.where(f"members > {self.crowd}").selectExpr("centre AS id_a", "id AS id_b")
-        central = materialize(self._verify(to_centre, distinct), "central_links")
+        small, large = members.where(f"members <= {self.tile}"), members.where(f"members > {self.tile}")
+        found = [equal, self._verify(self._screen(small, small, "a.id < b.id"), distinct)]
+        if not large.isEmpty():
+            found.append(self._link_through_centres(large, distinct))
+        return reduce(DataFrame.union, (links.selectExpr("id_a", "id_b", "block") for links in found))
+
+    def _link_through_centres(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        centres = members.groupBy("bucket").agg(F.expr("min(struct(size(skipped), size, id)).id AS centre"))
+        members = attach(members, centres, ["bucket"])
+        central = materialize(self._verify(members.selectExpr("centre AS id_a", "id AS id_b"), sets), "central_links")
         is_linked = central.selectExpr("id_a AS centre", "id_b AS id", "true AS is_linked")
         members = members.join(is_linked, ["centre", "id"], "left")
         others = self._screen(members.where("is_linked IS NULL"), members, "(b.is_linked OR a.id < b.id)")
-        parts = (equal, central, self._verify(others, distinct))
-        return reduce(DataFrame.union, (part.selectExpr("id_a", "id_b", "block") for part in parts))
+        return central.union(self._verify(others, sets))
 
     def _file_in_buckets(self, sets: DataFrame) -> DataFrame:
-        """Rows of ``(bucket, id, ...)`` such that any two matching sets share a bucket."""
-        waiting, settled = self._prefixes(sets), []
-        for depth in range(1, self.max_depth + 1):
-            filed = waiting.selectExpr("*", "posexplode(slice(rest, 1, slack + 1)) AS (at, word)").selectExpr(
-                "id",
-                "size",
-                "summary",
-                "xxhash64(bucket, word) AS bucket",
-                "slack - at AS slack",
-                "concat(skipped, slice(rest, 1, at)) AS skipped",
-                "slice(rest, at + 2, size(rest)) AS rest",
-            )
-            buckets = filed.groupBy("bucket").agg(
-                F.expr("count(*) AS members"),
-                F.expr("avg(least(slack + 1, size(rest))) AS fan_out"),
-                F.expr("min(struct(size(skipped), size, id)).id AS centre"),
-            )
-            filed = materialize(attach(filed, buckets.where("members > 1"), ["bucket"]), "buckets")
-            is_crowded = f"{depth < self.max_depth} AND fan_out > 0 AND members > {self.crowd} * fan_out"
-            settled.append(filed.where(f"NOT ({is_crowded})"))
-            waiting = filed.where(is_crowded)
-            if waiting.isEmpty():
-                break
-        return reduce(DataFrame.union, settled)
-
-    def _prefixes(self, sets: DataFrame) -> DataFrame:
-        """Each set's rarest words as ``rest``, and as ``slack`` how many of its words a match may lack."""
-        words = sets.selectExpr("id", "xxhash64(block) AS bucket", "size(words) AS size", "explode(words) AS word")
-        words = words.withColumn("word", F.xxhash64("word"))
+        """Rows of ``(bucket, id, ...)`` such that any two matching sets share a bucket.
+
+        ``slack`` is how many more of its words a set can pass over and still match, ``skipped`` are those it
+        has passed over on its way to a bucket, and ``rest`` are the next ones in order.
+        """
+        filed = sets.selectExpr("*", f"{_part_of('size', 1 - self.threshold)} AS slack", _NONE_SKIPPED)
+        sizes = materialize(self._bucket_sizes(filed, "slack + 1"), "blocks")
+        settled = [attach(filed, sizes.where("NOT is_crowded"), ["bucket"])]
+        crowded = sizes.where("is_crowded")
+
+        if not crowded.isEmpty():
+            waiting = materialize(self._rarest_first(attach(filed, crowded, ["bucket"])), "prefixes")
+            for depth in range(1, self.max_depth + 1):
+                filed = self._split(waiting)
+                sizes = self._bucket_sizes(filed, "least(slack + 1, size(rest))" if depth < self.max_depth else "0")
+                filed = materialize(attach(filed, sizes, ["bucket"]), "buckets")
+                settled.append(filed.where("NOT is_crowded"))
+                if (waiting := filed.where("is_crowded")).isEmpty():
+                    break
+        return reduce(DataFrame.union, (members.selectExpr(*_MEMBER) for members in settled))
+
+    def _bucket_sizes(self, filed: DataFrame, fan_out: str) -> DataFrame:
+        is_crowded = f"avg({fan_out}) > 0 AND count(*) > {self.crowd} * avg({fan_out}) AS is_crowded"
+        return filed.groupBy("bucket").agg(F.expr("count(*) AS members"), F.expr(is_crowded)).where("members > 1")
+
+    def _rarest_first(self, sets: DataFrame) -> DataFrame:
+        described = ("id", "bucket", "size", "summary", "slack")
+        words = sets.selectExpr(*described, "explode(words) AS word").withColumn("word", F.xxhash64("word"))
         return (
             attach(words, words.groupBy("word").count(), ["word"])
-            .groupBy("id", "bucket", "size")
-            .agg(
-                F.expr(f"array_append(sort_array(collect_list(struct(count, word))).word, {_END}) AS ordered"),
-                F.expr("bit_xor(shiftleft(1L, CAST(word & 63 AS INT))) AS summary"),
-            )
-            .selectExpr("*", f"{_part_of('size', 1 - self.threshold)} AS slack")
-            .selectExpr(
-                "* EXCEPT (ordered)",
-                f"slice(ordered, 1, slack + {self.max_depth}) AS rest",
-                "CAST(array() AS ARRAY<BIGINT>) AS skipped",
-            )
+            .groupBy(*described)
+            .agg(F.expr(f"array_append(sort_array(collect_list(struct(count, word))).word, {_END}) AS ordered"))
+            .selectExpr(*described, f"slice(ordered, 1, slack + {self.max_depth}) AS rest", _NONE_SKIPPED)
+        )
+
+    @staticmethod
+    def _split(members: DataFrame) -> DataFrame:
+        """File each member under every word that could be the next it has in common with a match."""
+        return members.selectExpr("*", "posexplode(slice(rest, 1, slack + 1)) AS (at, word)").selectExpr(
+            "id",
+            "size",
+            "summary",
+            "xxhash64(bucket, word) AS bucket",
+            "slack - at AS slack",
+            "concat(skipped, slice(rest, 1, at)) AS skipped",
+            "slice(rest, at + 2, size(rest)) AS rest",
         )
 
     def _screen(self, left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
@@ -131,12 +152,12 @@ class SetMatcher:
 
     def _verify(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
         def side(name: str) -> DataFrame:
-            return sets.selectExpr(*(f"{column} AS {column}_{name}" for column in ("id", "block", "words")))
+            return sets.selectExpr(*(f"{column} AS {column}_{name}" for column in ("id", "block", "words", "size")))
 
         return (
             attach(attach(candidates.distinct(), side("a"), ["id_a"]), side("b"), ["id_b"])
             .where("block_a <=> block_b")
             .selectExpr("*", "size(array_intersect(words_a, words_b)) AS shared")
-            .selectExpr("id_a", "id_b", "block_a AS block", "shared", "size(words_a) + size(words_b) - shared AS total")
+            .selectExpr("id_a", "id_b", "block_a AS block", "shared", "size_a + size_b - shared AS total")
             .where(f"shared * {self.threshold.denominator}L >= total * {self.threshold.numerator}L")
         )

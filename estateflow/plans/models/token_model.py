@@ -13,7 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estateflow.functions.text import words
+from estateflow.functions.text import normalized_lower
 
 # Regressions keep a matrix of this size squared in every task.
 REGRESSION_VOCABULARY = 1000
@@ -33,7 +33,8 @@ def tags(**values: str) -> Column:
 
 def title_words() -> Column:
     """The distinct words of the title, without house numbers, sizes and other words with digits."""
-    return F.array_distinct(F.filter(words(F.expr("coalesce(title, '')")), lambda word: ~word.rlike(r"\d")))
+    title = normalized_lower(F.expr("coalesce(title, '')"), "NFC")
+    return F.array_distinct(F.regexp_extract_all(title, F.lit(r"(?<![\p{L}\d])\p{L}++(?!\d)"), 0))
 
 
 def _most_common(values: DataFrame, limit: int) -> list:
