@@ -66,20 +66,25 @@ def page_counts(captures: DataFrame) -> DataFrame:
     return links.select(*RUN_KEY, total.alias("total_pages"))
 
 
-def distinct_cards(raw_cards: DataFrame) -> DataFrame:
-    """The crawler's card rows, once each however often they were delivered, with null text as ''."""
-    return raw_cards.dropDuplicates(list(CARD_KEY)).fillna("", CARD_FIELDS)
-
-
 def interpret_cards(cards: DataFrame) -> DataFrame:
     """Add ``address`` and ``city`` from the location, and ``date`` from the day (null if unreadable)."""
     location = F.expr("coalesce(location, '')")
     return cards.withColumns({"address": district(location), "city": city(location), "date": parse_day("day")})
 
 
+def received_cards(raw_cards: DataFrame) -> DataFrame:
+    """The crawler's card rows, interpreted and with null text as '', as often as each was delivered."""
+    return interpret_cards(raw_cards.fillna("", CARD_FIELDS))
+
+
+def once_each(cards: DataFrame) -> DataFrame:
+    """Cards without repeated deliveries. This takes a shuffle, so it is best left until after any cutoff."""
+    return cards.dropDuplicates(list(CARD_KEY))
+
+
 def delivered_cards(raw_cards: DataFrame) -> DataFrame:
-    """The crawler's card rows, distinct and interpreted."""
-    return interpret_cards(distinct_cards(raw_cards))
+    """The crawler's cards, once each, interpreted and with null text as ''."""
+    return received_cards(once_each(raw_cards))
 
 
 def flag_faults(cards: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estateflow.operators.cards import CARD_ORDINAL
-from estateflow.operators.joins import attach
+from estateflow.operators.cards import CARD_ORDINAL, once_each, received_cards
+from estateflow.operators.joins import attach_summary
 from estateflow.schemas import LANE_KEY, RUN_KEY
 
 # The cities whose out-of-date cards end a lane, spelled exactly as the site does.
@@ -44,10 +44,10 @@ class Cutoff:
         out_of_date = F.expr("coalesce(date <> run_date, false)")
         return self.with_lane(cards).withColumn("is_stop", out_of_date & F.col("city").isin(*self.cities))
 
-    def apply(self, cards: DataFrame) -> DataFrame:
-        """The dated cards that lie before their lane's first stop card, with their ``lane``."""
-        flagged = self.flag_stops(cards.where("date IS NOT NULL"))
-        return before_stops(flagged, first_stops(flagged)).drop("is_stop")
+    def apply(self, raw_cards: DataFrame) -> DataFrame:
+        """The crawler's dated cards before their lane's first stop card, interpreted and with their ``lane``."""
+        flagged = self.flag_stops(received_cards(raw_cards).where("date IS NOT NULL"))
+        return once_each(with_first_stop(flagged).where(BEFORE_STOP).drop("is_stop", "stop_ordinal"))
 
     def decide(self, cards: DataFrame) -> DataFrame:
         """Add ``lane``, ``is_stop`` and an ``outcome`` of 'kept', 'cut' or 'rejected'.
@@ -58,7 +58,7 @@ class Cutoff:
         rejected = "if(is_initial, rejects_first_load, reject_reason IS NOT NULL)"
         can_stop = F.expr("is_stop AND NOT is_initial AND reject_reason IS NULL")
         flagged = self.flag_stops(cards).withColumn("is_stop", can_stop)
-        return attach(flagged, first_stops(flagged), LANE_KEY, "left").selectExpr(
+        return with_first_stop(flagged).selectExpr(
             "* EXCEPT (stop_ordinal)",
             f"CASE WHEN {rejected} THEN 'rejected' WHEN {BEFORE_STOP} THEN 'kept' ELSE 'cut' END AS outcome",
         )
@@ -72,9 +72,9 @@ def first_stops(cards: DataFrame, lane_key: Sequence[str] = LANE_KEY) -> DataFra
     return cards.where("is_stop").groupBy(*lane_key).agg(F.expr(f"min({CARD_ORDINAL}) AS stop_ordinal"))
 
 
-def before_stops(cards: DataFrame, stops: DataFrame) -> DataFrame:
-    """The cards that lie strictly before the stop of their lane, or in a lane without one."""
-    return attach(cards, stops, LANE_KEY, "left").where(BEFORE_STOP).drop("stop_ordinal")
+def with_first_stop(cards: DataFrame, lane_key: Sequence[str] = LANE_KEY) -> DataFrame:
+    """Each card beside the ``stop_ordinal`` of its lane, which is null if nothing stops that lane."""
+    return attach_summary(cards, first_stops(cards, lane_key), lane_key, "left")
 
 
 def with_load_mode(runs: DataFrame, cards: DataFrame, latest_dates: DataFrame, loaded: str = "true") -> DataFrame:

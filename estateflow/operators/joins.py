@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estateflow.workspace import materialize
+
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, which has few rows per key, onto ``rows``, where a key may be very frequent.
@@ -17,3 +19,12 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     renamed = {key: f"_fact_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(facts.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``attach``, for an aggregate that usually turns out small.
+
+    Spark would learn that only after shuffling ``rows``. Written down first, the summary has a known size when
+    the join is planned, and if it is small enough to broadcast then ``rows`` stay where they are.
+    """
+    return attach(rows, materialize(summary, "summary"), keys, how)

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estateflow.operators.joins import attach
+from estateflow.operators.joins import attach, attach_summary
 from estateflow.workspace import materialize
 
 # Each word flips one bit, so two summaries differ in no more bits than their sets do in words.
@@ -117,7 +117,7 @@ class SetMatcher:
         described = ("id", "bucket", "size", "summary", "slack")
         words = sets.selectExpr(*described, "explode(words) AS word").withColumn("word", F.xxhash64("word"))
         return (
-            attach(words, words.groupBy("word").count(), ["word"])
+            attach_summary(words, words.groupBy("word").count(), ["word"])
             .groupBy(*described)
             .agg(F.expr(f"array_append(sort_array(collect_list(struct(count, word))).word, {_END}) AS ordered"))
             .selectExpr(*described, f"slice(ordered, 1, slack + {self.max_depth}) AS rest", _NONE_SKIPPED)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estateflow.catalog import job
-from estateflow.operators.cards import CARD_ORDINAL, delivered_cards, distinct_cards, with_page_block
-from estateflow.operators.cutoff import BEFORE_STOP, DAILY_CUTOFF, first_stops
-from estateflow.operators.joins import attach
+from estateflow.operators.cards import CARD_ORDINAL, delivered_cards, with_page_block
+from estateflow.operators.cutoff import BEFORE_STOP, DAILY_CUTOFF, with_first_stop
+from estateflow.operators.joins import attach, attach_summary
 from estateflow.operators.ordering import number_rows, with_neighbours
 from estateflow.schemas import CARD_FIELDS, CARD_KEY, PAGE_KEY, RUN_KEY
 from estateflow.sources.tables import read_table
@@ -17,14 +17,13 @@ from estateflow.workspace import materialize
 
 def compare_lane_counts(cards: DataFrame, lane_counts: Sequence[int] = (1, 2, 4)) -> DataFrame:
     """What the cutoff would keep, wrongly keep and lose in each run with each number of lanes."""
-    lane_key = [*RUN_KEY, "lanes", "lane"]
     trials = (
-        DAILY_CUTOFF.flag_stops(cards)
+        materialize(DAILY_CUTOFF.flag_stops(cards).selectExpr(*CARD_KEY, "date", "is_stop"), "cards")
         .withColumn("lanes", F.explode(F.lit(list(lane_counts))))
         .withColumn("lane", F.expr("pmod(page_num - 1, lanes)"))
     )
     return (
-        attach(trials, first_stops(trials, lane_key), lane_key, "left")
+        with_first_stop(trials, [*RUN_KEY, "lanes", "lane"])
         .groupBy(*RUN_KEY, "lanes")
         .agg(
             F.expr(f"CAST(count_if({CARD_ORDINAL} = stop_ordinal) AS INT) AS stopped_lanes"),
@@ -66,7 +65,7 @@ def find_repeated_cards(cards: DataFrame) -> DataFrame:
 @job
 def repeated_cards_in_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards that one run saw more than once, as when new ads push them onto the next page."""
-    return find_repeated_cards(distinct_cards(read_table(spark, data_dir, "raw_cards")))
+    return find_repeated_cards(delivered_cards(read_table(spark, data_dir, "raw_cards")))
 
 
 def find_repeated_pages(cards: DataFrame) -> DataFrame:
@@ -91,12 +90,13 @@ def find_repeated_pages(cards: DataFrame) -> DataFrame:
 @job
 def repeated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Result pages for which the site served the cards of another page, so they can be fetched again."""
-    return find_repeated_pages(distinct_cards(read_table(spark, data_dir, "raw_cards")))
+    return find_repeated_pages(delivered_cards(read_table(spark, data_dir, "raw_cards")))
 
 
 def find_order_breaks(cards: DataFrame) -> DataFrame:
     """The dated cards that are 'older' or 'newer' than both their dated neighbours in the run."""
-    dated = with_page_block(DAILY_CUTOFF.flag_stops(cards.where("date IS NOT NULL")))
+    flagged = materialize(DAILY_CUTOFF.flag_stops(cards).selectExpr(*CARD_KEY, "date", "is_stop"), "cards")
+    dated = with_page_block(flagged.where("date IS NOT NULL"))
     finding = """CASE WHEN date < previous_date AND date < next_date THEN 'older'
                       WHEN date > previous_date AND date > next_date THEN 'newer' END AS finding"""
     return (
@@ -128,7 +128,7 @@ def compare_runs(raw_cards: DataFrame) -> DataFrame:
     cards = raw_cards.where("title <> ''").fillna("", CARD_FIELDS)
     sides = "stack(2, run_date, run_before, true, run_after, run_date, false) AS (run_date, previous_run, is_new)"
     return (
-        attach(cards, runs, RUN_KEY)
+        attach_summary(cards, runs, RUN_KEY)
         .selectExpr("feed", *ad, "price", f"{CARD_ORDINAL} AS ordinal", sides)
         .where("run_date IS NOT NULL AND previous_run IS NOT NULL")
         .groupBy(*RUN_KEY, *ad, "previous_run")

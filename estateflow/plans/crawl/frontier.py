@@ -7,7 +7,7 @@ from estateflow.catalog import job
 from estateflow.functions.feeds import landing_url, page_url
 from estateflow.operators.cards import captured_cards, flag_faults, interpret_cards, page_counts
 from estateflow.operators.cutoff import DAILY_CUTOFF, Cutoff, with_load_mode
-from estateflow.operators.joins import attach
+from estateflow.operators.joins import attach, attach_summary
 from estateflow.operators.listings import latest_dates
 from estateflow.schemas import LANE_KEY, PAGE_KEY, RUN_KEY
 from estateflow.session import task_count
@@ -58,7 +58,7 @@ def lane_progress(captures: DataFrame, listings: DataFrame, cutoff: Cutoff = DAI
     cards = materialize(cards.drop(*deciding_fields, "address"), "cards")
     runs = with_load_mode(cards.select(*RUN_KEY).distinct(), cards, latest_dates(listings))
     return (
-        cutoff.decide(attach(cards, runs, RUN_KEY))
+        cutoff.decide(attach_summary(cards, runs, RUN_KEY))
         .groupBy(*LANE_KEY)
         .agg(
             F.expr("max(page_num) FILTER (WHERE outcome = 'kept') AS cursor_page"),

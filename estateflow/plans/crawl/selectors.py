@@ -77,6 +77,7 @@ def find_losses(cards: DataFrame) -> DataFrame:
 
 def _look_shares(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Counts by ``keys`` and look, with the ``total`` of their keys and their ``share`` of it."""
+    counts = materialize(counts, "looks")
     totals = counts.groupBy(*keys).agg(F.expr("sum(count) AS total"))
     return attach(counts, totals, keys).selectExpr(*keys, "look", "total", "count / total AS share")
 
@@ -100,7 +101,8 @@ def recover_fields(captures: DataFrame) -> DataFrame:
     )
     candidates = materialize(candidates.where("value <> ''"), "candidates")
 
-    seen = values.where("value <> ''").groupBy("feed", "field", F.expr("run_date AS seen_on"), F.expr(_LOOK)).count()
+    seen = attach(values.where("value <> ''"), losses, ["feed", "field"], "left_semi")
+    seen = seen.groupBy("feed", "field", F.expr("run_date AS seen_on"), F.expr(_LOOK)).count()
     seen = attach(seen, losses, ["feed", "field"]).where("seen_on < run_date")
     known = _look_shares(seen.groupBy(*_LOSS, "look").agg(F.expr("sum(count) AS count")), _LOSS)
     choice = [*_LOSS, "shortfall", "selector"]

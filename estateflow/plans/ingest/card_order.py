@@ -15,8 +15,7 @@ KEPT_CARD_COLUMNS = (*CARD_KEY, "lane", "title", "address", "city", "date")
 @job
 def incremental_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered cards that a daily load keeps: those before the first stop card of their lane."""
-    cards = delivered_cards(read_table(spark, data_dir, "raw_cards"))
-    return DAILY_CUTOFF.apply(cards).selectExpr(*KEPT_CARD_COLUMNS)
+    return DAILY_CUTOFF.apply(read_table(spark, data_dir, "raw_cards")).selectExpr(*KEPT_CARD_COLUMNS)
 
 
 def newest_first(cards: DataFrame) -> DataFrame:

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estateflow.functions.feeds import feed_slug, snapshot_name, table_name, template_slug
-from estateflow.operators.cards import captured_cards, delivered_cards, flag_faults, interpret_cards
+from estateflow.operators.cards import captured_cards, flag_faults, interpret_cards, once_each, received_cards
 from estateflow.operators.cutoff import DAILY_CUTOFF, Cutoff, with_load_mode
 from estateflow.operators.joins import attach
 from estateflow.schemas import CARD_FIELDS, CARD_KEY, RUN_KEY, conform
 from estateflow.sources.files import is_present
-from estateflow.sources.filesystem import mark, marked_folders
+from estateflow.sources.filesystem import exists, mark, numbered_folders
 from estateflow.sources.snapshots import write_snapshots
 from estateflow.sources.stores import FileStore, ListingStore
 from estateflow.sources.versioned import VersionedTable
@@ -74,6 +74,8 @@ class LoadResult(NamedTuple):
 
 
 class _Batch(NamedTuple):
+    """One entry of the journal. Its name starts with its number."""
+
     name: str
     runs: DataFrame
     cards: DataFrame
@@ -94,10 +96,12 @@ def load_pages(
 
     A run whose snapshot folder exists already has been loaded before, and is refused.
     """
-    captures = conform(captures, "page_snapshots")
-    with short_lived_tables(captures.sparkSession):
-        cards = materialize(flag_faults(interpret_cards(captured_cards(captures))), "cards")
-        return _load(cards, list_runs(captures, feeds), target, mode, cutoff)
+    spark, captures = captures.sparkSession, conform(captures, "page_snapshots")
+    load = _Load(spark, target, mode, cutoff)
+    with short_lived_tables(spark):
+        runs = load.screen(list_runs(captures, feeds))
+        cards = flag_faults(interpret_cards(captured_cards(load.skip_refused_days(captures, runs))))
+        return load.run(materialize(cards.drop("capture_id"), "cards"), runs, has_repeats=False)
 
 
 def load_cards(
@@ -108,8 +112,12 @@ def load_cards(
     cutoff: Cutoff = DAILY_CUTOFF,
 ) -> LoadResult:
     """Like ``load_pages``, for cards that the crawler has extracted itself."""
-    raw_cards = conform(raw_cards, "raw_cards")
-    return _load(flag_faults(delivered_cards(raw_cards)), list_runs(raw_cards, feeds), target, mode, cutoff)
+    spark, raw_cards = raw_cards.sparkSession, conform(raw_cards, "raw_cards")
+    load = _Load(spark, target, mode, cutoff)
+    with short_lived_tables(spark):
+        runs = load.screen(list_runs(raw_cards, feeds))
+        cards = flag_faults(received_cards(load.skip_refused_days(raw_cards, runs)))
+        return load.run(cards, runs, has_repeats=True)
 
 
 def list_runs(rows: DataFrame, feeds: DataFrame | None = None) -> DataFrame:
@@ -122,54 +130,72 @@ def list_runs(rows: DataFrame, feeds: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _load(cards: DataFrame, runs: DataFrame, target: LoadTarget, mode: LoadMode, cutoff: Cutoff) -> LoadResult:
-    spark = cards.sparkSession
-    staged = marked_folders(spark, target.journal_dir, _STAGED)
-    batches = []
-    for name in sorted(set(staged) - set(marked_folders(spark, target.journal_dir, _DONE))):
-        folder = f"{target.journal_dir}/{name}"
-        batches.append(_Batch(name, spark.read.parquet(f"{folder}/runs"), spark.read.parquet(f"{folder}/cards")))
-        _deliver(batches[-1], target, resumed=True)
-        runs = runs.join(batches[-1].runs, list(RUN_KEY), "left_anti")
-
-    batches.append(_stage(f"{len(staged):08d}-{uuid.uuid4().hex}", cards, runs, target, mode, cutoff))
-    _deliver(batches[-1], target, resumed=False)
-    return LoadResult(
-        reduce(DataFrame.unionByName, (batch.runs for batch in batches)),
-        reduce(DataFrame.unionByName, (batch.listings for batch in batches)),
-    )
-
-
-def _stage(
-    name: str, cards: DataFrame, runs: DataFrame, target: LoadTarget, mode: LoadMode, cutoff: Cutoff
-) -> _Batch:
-    """Decide the fate of every run and card, and record it in the journal."""
-    spark, folder = cards.sparkSession, f"{target.journal_dir}/{name}"
-
-    def record(rows: DataFrame, table: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{table}")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{table}")
-
-    runs = runs.withColumns(
-        {"is_refused": is_present(spark, target.snapshot_dir, "snapshot_name"), "loaded_at": F.localtimestamp()}
-    )
-    if mode is LoadMode.AUTO:
-        runs = with_load_mode(runs, cards, target.store.latest_dates(), loaded="NOT is_refused")
-    else:
-        runs = runs.withColumn("is_initial", F.lit(mode is LoadMode.FULL))
-    runs = record(runs, "runs")
-
-    decided = cutoff.decide(attach(cards.drop("capture_id"), runs.where("NOT is_refused"), RUN_KEY))
-    cards = record(decided.where("outcome <> 'cut'").withColumn("id", F.uuid()), "cards")
-    mark(spark, folder, _STAGED)
-    return _Batch(name, runs, cards)
-
-
-def _deliver(batch: _Batch, target: LoadTarget, resumed: bool) -> None:
-    """Copy a staged batch to the outputs. Snapshots precede the append, as they are what bars a second load."""
-    spark = batch.cards.sparkSession
-    rejected = batch.cards.where("outcome = 'rejected'").selectExpr(*QUARANTINE_COLUMNS)
-    VersionedTable(spark, target.quarantine_dir, rejected.schema).merge(int(batch.name.split("-")[0]), rejected)
-    write_snapshots(batch.listings, batch.runs.where("NOT is_refused"), target.snapshot_dir)
-    target.store.append(batch.listings, batch.name, resumed)
-    mark(spark, f"{target.journal_dir}/{batch.name}", _DONE)
+class _Load:
+    """One call to load into a target."""
+
+    def __init__(self, spark: SparkSession, target: LoadTarget, mode: LoadMode, cutoff: Cutoff) -> None:
+        self.spark, self.target, self.mode, self.cutoff = spark, target, mode, cutoff
+        self.batches: list[_Batch] = []
+        self.journal = numbered_folders(spark, target.journal_dir)
+
+    def screen(self, runs: DataFrame) -> DataFrame:
+        """Finish the previous load if it was stopped, and add ``is_refused`` to the runs that it didn't hold."""
+        previous = next((name for name in self.journal if self._has(name, _STAGED)), None)
+        if previous and not self._has(previous, _DONE):
+            tables = (self.spark.read.parquet(f"{self._folder(previous)}/{table}") for table in ("runs", "cards"))
+            self._deliver(_Batch(previous, *tables), resumed=True)
+            runs = runs.join(self.batches[0].runs, list(RUN_KEY), "left_anti")
+
+        if not exists(self.spark, self.target.snapshot_dir):
+            return runs.withColumn("is_refused", F.lit(False))
+        is_refused = is_present(self.spark, self.target.snapshot_dir, "snapshot_name")
+        return materialize(runs.withColumn("is_refused", is_refused), "runs")
+
+    def skip_refused_days(self, rows: DataFrame, runs: DataFrame) -> DataFrame:
+        """Spare the scan, and the parser, the days before the first run that is still to be loaded."""
+        if not exists(self.spark, self.target.snapshot_dir):
+            return rows
+        (first_day,) = runs.where("NOT is_refused").selectExpr("min(run_date)").first()
+        return rows.where(F.col("run_date") >= F.lit(first_day))
+
+    def run(self, cards: DataFrame, runs: DataFrame, has_repeats: bool) -> LoadResult:
+        """Decide the fate of every run and card, record it in the journal, and deliver it."""
+        name = f"{_number(self.journal[0]) + 1 if self.journal else 0:08d}-{uuid.uuid4().hex}"
+        if self.mode is LoadMode.AUTO:
+            runs = with_load_mode(runs, cards, self.target.store.latest_dates(), loaded="NOT is_refused")
+        else:
+            runs = runs.withColumn("is_initial", F.lit(self.mode is LoadMode.FULL))
+        runs = self._record(runs.withColumn("loaded_at", F.localtimestamp()), name, "runs")
+
+        cards = self.cutoff.decide(attach(cards, runs.where("NOT is_refused"), RUN_KEY)).where("outcome <> 'cut'")
+        cards = self._record((once_each(cards) if has_repeats else cards).withColumn("id", F.uuid()), name, "cards")
+        mark(self.spark, self._folder(name), _STAGED)
+
+        self._deliver(_Batch(name, runs, cards), resumed=False)
+        return LoadResult(
+            reduce(DataFrame.unionByName, (batch.runs for batch in self.batches)),
+            reduce(DataFrame.unionByName, (batch.listings for batch in self.batches)),
+        )
+
+    def _deliver(self, batch: _Batch, resumed: bool) -> None:
+        """Copy a batch to the outputs. Snapshots precede the append, as they are what bars a second load."""
+        rejected = batch.cards.where("outcome = 'rejected'").selectExpr(*QUARANTINE_COLUMNS)
+        VersionedTable(self.spark, self.target.quarantine_dir, rejected.schema).merge(_number(batch.name), rejected)
+        write_snapshots(batch.listings, batch.runs.where("NOT is_refused"), self.target.snapshot_dir)
+        self.target.store.append(batch.listings, batch.name, resumed)
+        mark(self.spark, self._folder(batch.name), _DONE)
+        self.batches.append(batch)
+
+    def _record(self, rows: DataFrame, name: str, table: str) -> DataFrame:
+        rows.write.parquet(f"{self._folder(name)}/{table}")
+        return self.spark.read.schema(rows.schema).parquet(f"{self._folder(name)}/{table}")
+
+    def _folder(self, name: str) -> str:
+        return f"{self.target.journal_dir}/{name}"
+
+    def _has(self, name: str, marker: str) -> bool:
+        return exists(self.spark, f"{self._folder(name)}/{marker}")
+
+
+def _number(batch_name: str) -> int:
+    return int(batch_name.partition("-")[0])

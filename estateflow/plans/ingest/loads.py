@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from estateflow.catalog import job
-from estateflow.operators.cards import interpret_cards
-from estateflow.operators.joins import attach
+from estateflow.operators.cards import received_cards
+from estateflow.operators.joins import attach_summary
 from estateflow.operators.listings import early_in_year, latest_dates
 from estateflow.operators.ordering import first_per_group
 from estateflow.plans.ingest.loader import LoadMode, LoadTarget, load_cards, load_pages
-from estateflow.schemas import CARD_FIELDS, CARD_KEY, CONTENT_COLUMNS, RUN_KEY, TEXT_COLUMNS
+from estateflow.schemas import CARD_KEY, CONTENT_COLUMNS, RUN_KEY, TEXT_COLUMNS
 from estateflow.sources.snapshots import restore_snapshots
 from estateflow.sources.stores import FileStore
 from estateflow.sources.tables import read_captures, read_checked, read_table, read_tables
@@ -88,8 +88,8 @@ def load_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_cards(raw_cards: DataFrame, stored_dates: DataFrame) -> DataFrame:
     """The first card of each listing that was published after its feed's latest stored date."""
-    cards = interpret_cards(raw_cards.fillna("", CARD_FIELDS)).where("date <= run_date")
-    missed = attach(cards, stored_dates, ["feed"], "left").where("max_date IS NULL OR date > max_date")
+    cards = received_cards(raw_cards).where("date <= run_date")
+    missed = attach_summary(cards, stored_dates, ["feed"], "left").where("max_date IS NULL OR date > max_date")
     firsts = first_per_group(missed, CONTENT_COLUMNS, ["run_date", "page_num", "card_pos"])
     return firsts.selectExpr(*CARD_KEY, *TEXT_COLUMNS, "date")
 

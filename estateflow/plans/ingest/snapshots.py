@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from estateflow.catalog import job
-from estateflow.operators.joins import attach
+from estateflow.operators.joins import attach_summary
 from estateflow.schemas import CONTENT_COLUMNS, RUN_KEY, TEXT_COLUMNS
 from estateflow.sources.files import read_files
 from estateflow.sources.snapshots import (
@@ -67,7 +67,7 @@ def compare_with_store(files: DataFrame, listings: DataFrame) -> DataFrame:
     surviving_runs = with_run(files).selectExpr(*RUN_KEY, "true AS is_expected").distinct()
     stored = listings.selectExpr("id", "feed", "CAST(loaded_at AS DATE) AS run_date", f"{content} AS stored")
     return (
-        attach(stored, surviving_runs, RUN_KEY, "left")
+        attach_summary(stored, surviving_runs, RUN_KEY, "left")
         .join(saved, "id", "full")
         .selectExpr(
             "id",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estateflow.catalog import job
-from estateflow.operators.joins import attach
+from estateflow.operators.joins import attach_summary
 from estateflow.operators.listings import ad_posts, latest_dates, latest_posts, priced_posts
 from estateflow.operators.ordering import over
 from estateflow.schemas import AD_KEY
@@ -55,7 +55,7 @@ def market_spells(listings: DataFrame, max_pause_days: int = 30) -> DataFrame:
         .groupBy(*AD_KEY, "spell")
         .agg(F.expr("min(date) AS first_date"), F.expr("max(date) AS last_date"), F.expr("count(*) AS posts"))
     )
-    return attach(spells, latest_dates(listings), ["feed"]).selectExpr(
+    return attach_summary(spells, latest_dates(listings), ["feed"]).selectExpr(
         *AD_KEY,
         "first_date",
         "last_date",

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from estateflow.catalog import job
 from estateflow.functions.text import phrases, words
-from estateflow.operators.joins import attach
+from estateflow.operators.joins import attach_summary
 from estateflow.operators.listings import ad_posts, early_in_year, latest_posts, priced, with_feed
 from estateflow.operators.numbers import with_numbers
 from estateflow.operators.ordering import over, top_per_group
 from estateflow.operators.quantiles import exact_quantiles
 from estateflow.schemas import PLACE_KEY
-from estateflow.sources.tables import read_tables
+from estateflow.sources.tables import read_market, read_tables
 from estateflow.workspace import materialize
 
 # A price this many times above or below its district's is taken for a slip, in districts with enough listings.
@@ -30,7 +30,7 @@ def with_district_median(listings: DataFrame, keep: Sequence[str]) -> DataFrame:
     group = [*PLACE_KEY, "year"]
     rows = materialize(listings.selectExpr(*PLACE_KEY, "date", "year(date) AS year", "unit_price", *keep), "priced")
     medians = exact_quantiles(rows, group, "unit_price", {"group_median": 0.5}, "group_size")
-    return attach(rows, medians, group).selectExpr(
+    return attach_summary(rows, medians, group).selectExpr(
         "*",
         f"""CASE WHEN group_size < {OUTLIER_MIN_GROUP} THEN NULL
                  WHEN unit_price > {OUTLIER_FACTOR} * group_median THEN 'high'
@@ -144,4 +144,4 @@ def phrase_premiums(listings: DataFrame, feeds: DataFrame, min_listings: int = 2
 @job
 def title_phrase_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which headline phrases, such as street frontage or river view, go with higher or lower prices."""
-    return phrase_premiums(*read_tables(spark, data_dir, "listings", "feeds"))
+    return phrase_premiums(*read_market(spark, data_dir))

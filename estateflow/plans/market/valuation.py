@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from estateflow.catalog import job
-from estateflow.operators.cards import delivered_cards
 from estateflow.operators.comparables import ComparableSearch
 from estateflow.operators.cutoff import DAILY_CUTOFF
-from estateflow.operators.joins import attach
+from estateflow.operators.joins import attach, attach_summary
 from estateflow.operators.listings import located, priced
 from estateflow.operators.numbers import with_numbers
 from estateflow.operators.quantiles import exact_quantiles
@@ -43,7 +42,7 @@ def rate_cards(cards: DataFrame, listings: DataFrame, feeds: DataFrame, days: in
     recent = priced(listings.where(listings["date"].between(first, last)), feeds)
     prices = attach(recent.groupBy(*PLACE_KEY, "date", "unit_price").count(), market_days, [*PLACE_KEY, "date"])
     medians = exact_quantiles(prices, market, "unit_price", {"market_median": 0.5}, "market_count", weight="count")
-    return attach(cards, medians, market, "left").selectExpr(
+    return attach_summary(cards, medians, market, "left").selectExpr(
         *CARD_KEY,
         "unit_price",
         "coalesce(market_count, 0) AS market_count",
@@ -56,4 +55,4 @@ def rate_cards(cards: DataFrame, listings: DataFrame, feeds: DataFrame, days: in
 def new_card_market_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each newly loaded card against its district's median price over the 90 days before the run."""
     raw_cards, listings, feeds = read_tables(spark, data_dir, "raw_cards", "listings", "feeds")
-    return rate_cards(DAILY_CUTOFF.apply(delivered_cards(raw_cards)), listings, feeds)
+    return rate_cards(DAILY_CUTOFF.apply(raw_cards), listings, feeds)

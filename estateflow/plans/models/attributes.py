@@ -10,7 +10,7 @@ from estateflow.operators.listings import with_feed
 from estateflow.operators.numbers import with_numbers
 from estateflow.plans.models.pricing import TRAIN_BEFORE
 from estateflow.plans.models.token_model import fit_classifier, tags, title_words
-from estateflow.sources.tables import read_tables
+from estateflow.sources.tables import read_market
 from estateflow.workspace import materialize
 
 HOME_KINDS = ("flat", "house", "villa")
@@ -36,7 +36,7 @@ def predict_bedrooms(listings: DataFrame, feeds: DataFrame, before: datetime.dat
 @job
 def impute_bedrooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in the number of bedrooms where a home's card didn't show it, from its size, toilets and title."""
-    return predict_bedrooms(*read_tables(spark, data_dir, "listings", "feeds"))
+    return predict_bedrooms(*read_market(spark, data_dir))
 
 
 def predict_kinds(listings: DataFrame, feeds: DataFrame, before: datetime.date = TRAIN_BEFORE) -> DataFrame:
@@ -59,4 +59,4 @@ def predict_kinds(listings: DataFrame, feeds: DataFrame, before: datetime.date =
 @job
 def classify_property_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the kind of property from single-kind feeds and label the listings of the feeds that mix all."""
-    return predict_kinds(*read_tables(spark, data_dir, "listings", "feeds"))
+    return predict_kinds(*read_market(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estateflow.catalog import job
-from estateflow.operators.joins import attach
+from estateflow.operators.joins import attach_summary
 from estateflow.operators.listings import ad_posts, with_feed
 from estateflow.operators.numbers import with_numbers
 from estateflow.operators.quantiles import exact_quantiles
@@ -16,7 +16,7 @@ from estateflow.plans.market.prices import OUTLIER_FACTOR, OUTLIER_MIN_GROUP
 from estateflow.plans.models.attributes import TITLE_AREA, TITLE_BEDROOMS
 from estateflow.plans.store.quality import CONTRADICTS_SHOWN_PRICE
 from estateflow.schemas import AD_KEY, PLACE_KEY
-from estateflow.sources.tables import read_tables
+from estateflow.sources.tables import read_market
 from estateflow.workspace import materialize
 
 
@@ -69,9 +69,9 @@ def score_bait(listings: DataFrame, feeds: DataFrame) -> DataFrame:
     titles = ad_posts(rows).groupBy("title").agg(F.expr("count(DISTINCT address, area) AS properties_with_title"))
     reposts = ad_posts(rows).groupBy(*AD_KEY, "month").agg(F.expr("count(DISTINCT date) AS posting_days_in_month"))
 
-    rows = attach(rows, prices.where(f"peers >= {OUTLIER_MIN_GROUP}"), peers, "left")
-    rows = attach(rows, titles.where("properties_with_title > 1"), ["title"], "left")
-    rows = attach(rows, reposts.where("posting_days_in_month > 1"), [*AD_KEY, "month"], "left")
+    rows = attach_summary(rows, prices.where(f"peers >= {OUTLIER_MIN_GROUP}"), peers, "left")
+    rows = attach_summary(rows, titles.where("properties_with_title > 1"), ["title"], "left")
+    rows = attach_summary(rows, reposts.where("posting_days_in_month > 1"), [*AD_KEY, "month"], "left")
     innocent = " * ".join(f"(1 - {chance}D * {name})" for name, (chance, _) in SIGNS.items())
     graded = rows.selectExpr("id", "feed", *(f"{grade} AS {name}" for name, (_, grade) in SIGNS.items()))
     return graded.selectExpr("*", f"1 - {innocent} AS bait_score")
@@ -80,4 +80,4 @@ def score_bait(listings: DataFrame, feeds: DataFrame) -> DataFrame:
 @job
 def bait_listing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score listings by how likely they are bait: too cheap, stock wording, restless or contradictory."""
-    return score_bait(*read_tables(spark, data_dir, "listings", "feeds"))
+    return score_bait(*read_market(spark, data_dir))

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from estateflow.catalog import job
 from estateflow.functions.text import folded_place
-from estateflow.operators.joins import attach
+from estateflow.operators.joins import attach, attach_summary
 from estateflow.operators.listings import latest_posts, priced_posts, with_feed
 from estateflow.operators.numbers import with_numbers
 from estateflow.operators.ordering import over
 from estateflow.operators.quantiles import exact_quantiles
 from estateflow.plans.models.token_model import TokenModel, fit_linear, fit_logistic, tags, title_words
 from estateflow.schemas import AD_KEY
-from estateflow.sources.tables import read_tables
+from estateflow.sources.tables import read_market
 from estateflow.workspace import materialize
 
 TRAIN_BEFORE = datetime.date(2024, 1, 1)
@@ -93,7 +93,7 @@ def predict_prices(listings: DataFrame, feeds: DataFrame, before: datetime.date
 @job
 def asking_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn asking prices from the listings before 2024 and predict those of the later ones."""
-    return predict_prices(*read_tables(spark, data_dir, "listings", "feeds"))
+    return predict_prices(*read_market(spark, data_dir))
 
 
 def predict_ranges(
@@ -116,7 +116,8 @@ def predict_ranges(
 
     wanted = features.where(f"price_basis = 'negotiable' OR (price_vnd IS NOT NULL AND date >= DATE '{before}')")
     margin = f"coalesce(margin, ln({UNKNOWN_ERROR_FACTOR}))"
-    return attach(PriceModel.fit(features, feeds, before).predict(wanted), margins, ["deal"], "left").selectExpr(
+    scored = PriceModel.fit(features, feeds, before).predict(wanted)
+    return attach_summary(scored, margins, ["deal"], "left").selectExpr(
         "id",
         "price_vnd AS actual_vnd",
         f"area_m2 * exp(expected - {margin}) AS low_vnd",
@@ -127,7 +128,7 @@ def predict_ranges(
 @job
 def hidden_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """An 80% price range for listings marked negotiable, and for the priced listings of 2024 as a check."""
-    return predict_ranges(*read_tables(spark, data_dir, "listings", "feeds"))
+    return predict_ranges(*read_market(spark, data_dir))
 
 
 def predict_cuts(listings: DataFrame, feeds: DataFrame, before: datetime.date = CUTS_TRAIN_BEFORE) -> DataFrame:
@@ -162,4 +163,4 @@ def predict_cuts(listings: DataFrame, feeds: DataFrame, before: datetime.date =
 @job
 def price_cut_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from an ad's first post whether its next one will be cheaper, for ads since July 2023."""
-    return predict_cuts(*read_tables(spark, data_dir, "listings", "feeds"))
+    return predict_cuts(*read_market(spark, data_dir))

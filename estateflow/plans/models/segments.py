@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estateflow.catalog import job
-from estateflow.operators.joins import attach
+from estateflow.operators.joins import attach_summary
 from estateflow.operators.kmeans import cluster_points
 from estateflow.operators.listings import with_feed
 from estateflow.operators.numbers import with_numbers
@@ -19,7 +19,7 @@ def segment_listings(listings: DataFrame, feeds: DataFrame, segments: int = 6) -
     scales = logs.groupBy("deal").agg(
         *(F.expr(f"struct(avg({axis}) AS mean, stddev_pop({axis}) AS spread) AS {axis}_scale") for axis in "xy")
     )
-    points = attach(logs, materialize(scales, "scales"), ["deal"]).selectExpr(
+    points = attach_summary(logs, scales, ["deal"]).selectExpr(
         "id",
         "deal AS group",
         *(f"coalesce(try_divide({axis} - {axis}_scale.mean, {axis}_scale.spread), 0) AS {axis}" for axis in "xy"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from estateflow.catalog import job
-from estateflow.operators.cards import CARD_ORDINAL, delivered_cards
+from estateflow.operators.cards import CARD_ORDINAL
 from estateflow.operators.cutoff import DAILY_CUTOFF
 from estateflow.operators.listings import ad_posts
 from estateflow.schemas import AD_KEY
@@ -89,5 +89,5 @@ def upsert_current_ads(spark: SparkSession, data_dir: str, output_dir: str | Non
     listings, raw_cards = read_tables(spark, data_dir, "listings", "raw_cards")
     ads = CurrentAds(spark, f"{output_dir or new_folder(spark, 'ads')}/current_ads")
     ads.start_from(listings)
-    ads.merge_runs(DAILY_CUTOFF.apply(delivered_cards(raw_cards)))
+    ads.merge_runs(DAILY_CUTOFF.apply(raw_cards))
     return ads.read()

@@ -59,7 +59,7 @@ TABLES = {
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Select the declared columns of ``table``, or raise ``ValueError`` if one is absent or mistyped."""
-    found = {field.name: field.dataType.simpleString() for field in rows.schema}
+    found = dict(rows.dtypes)
     faults = [
         f"{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'absent')}"
         for field in TABLES[table]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from estateflow.session import default_settings
-from estateflow.sources.filesystem import exists, hadoop_path
+from estateflow.sources.filesystem import exists, hadoop_path, make_folder
 
 FILES_PER_CORE_AND_BATCH = 2000
 # By default a file stream passes over a file that arrives with a timestamp a week older than the newest.
@@ -73,7 +73,7 @@ def is_present(spark: SparkSession, root: str, name: Column | str) -> Column:
         entries = filesystem.get_file_info([_below(base, each) for each in names])
         return pd.Series([entry.type != fs.FileType.NotFound for entry in entries], dtype=bool)
 
-    return present.asNondeterministic()(name) if exists(spark, root) else F.lit(False)
+    return present.asNondeterministic()(name)
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:
@@ -87,11 +87,6 @@ def _relative(files: DataFrame, root: str) -> DataFrame:
     return files.selectExpr(f"substr(path, {len(path.toString()) + 2}) AS path", "CAST(content AS STRING)")
 
 
-def _ensure_folder(spark: SparkSession, root: str) -> None:
-    filesystem, path = hadoop_path(spark, root)
-    filesystem.mkdirs(path)
-
-
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root``, whole. As always in Spark, empty files and hidden ones are left out."""
     if not exists(spark, root):
@@ -102,9 +97,8 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_files(spark: SparkSession, root: str) -> DataFrame:
     """Like ``read_files``, but following the files as they appear."""
-    _ensure_folder(spark, root)
-    per_batch = FILES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-    files = spark.readStream.load(
-        root, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, maxFilesPerTrigger=per_batch, **ANY_FILE_AGE
-    )
+    make_folder(spark, root)
+    options = {"maxFilesPerTrigger": FILES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism, **ANY_FILE_AGE}
+    with default_settings(spark, listing_settings(spark)):
+        files = spark.readStream.load(root, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, **options)
     return _relative(files, root)

@@ -1,5 +1,6 @@
 """Bookkeeping on whichever file system Spark itself is configured to reach."""
 
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -17,13 +18,21 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.mkdirs(path)
+
+
 def mark(spark: SparkSession, folder: str, marker: str) -> None:
     """Put an empty marker file in a folder. Unlike a folder of data, it appears in one step."""
     filesystem, path = hadoop_path(spark, f"{folder}/{marker}")
     filesystem.createNewFile(path)
 
 
-def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` that hold the marker file."""
-    filesystem, pattern = hadoop_path(spark, f"{parent}/*/{marker}")
-    return sorted(status.getPath().getParent().getName() for status in filesystem.globStatus(pattern) or [])
+def numbered_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The names in ``parent`` that start with a number of eight digits, highest first."""
+    filesystem, pattern = hadoop_path(spark, f"{parent}/*")
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.globStatus(pattern))
+    # The paths cross to Python as the one string "{path,path}", since every call into the JVM is a slow one.
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(re.findall(r"/([0-9]{8}-[\w-]+)[,}]", listing), reverse=True)

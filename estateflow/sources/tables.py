@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estateflow.schemas import TABLES, conform
+from estateflow.schemas import TABLES
 from estateflow.sources.files import ANY_FILE_AGE
 
 # A backlog is streamed in batches of about this much input per core.
@@ -24,13 +24,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table that another team delivers, failing if it lacks a declared column instead of reading null."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), name)
+    delivered = spark.read.parquet(table_path(data_dir, name)).columns
+    if absent := [column for column in TABLES[name].names if column not in delivered]:
+        raise ValueError(f"{name} lacks the columns {', '.join(absent)}")
+    return read_table(spark, data_dir, name)
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Share a file scan among all cores if it is too small for Spark to split; a larger one is left alone.
 
-    HTML compresses so well that a few megabytes of Parquet hold seconds of parsing.
+    Pages and listings compress so well that a few megabytes of Parquet hold seconds of parsing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
@@ -41,6 +44,11 @@ def read_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "page_snapshots"))
 
 
+def read_market(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The listings, ready to have their text analysed on all cores, and the feeds."""
+    return spread(read_table(spark, data_dir, "listings")), read_table(spark, data_dir, "feeds")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a table's files as they appear, with its declared schema."""
     batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

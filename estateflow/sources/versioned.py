@@ -1,10 +1,12 @@
 """Result tables that change in whole steps, kept as plain Parquet folders.
 
-Every change goes to a new numbered folder and counts once a marker file is in it. Readers therefore never see
-half a change, a job that stops leaves the table as it was, and no file is ever overwritten or removed. A table
-has one writer at a time.
+Every change goes to a new folder ``<number>-<first>-<kind>-<attempt>`` and counts once a marker file is in it.
+Readers therefore never see half a change, a job that stops leaves the table as it was, and no file is ever
+overwritten or removed. A folder stands for all versions from ``first`` to ``number``, so one that starts at 0
+is the whole table. A table has one writer at a time.
 """
 
+import math
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -13,43 +15,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from estateflow.sources.filesystem import mark, marked_folders
+from estateflow.sources.filesystem import exists, mark, numbered_folders
 from estateflow.workspace import new_folder
 
-# After this many merges a keyed table is written out whole again, which keeps reading it cheap.
-MERGES_PER_REWRITE = 16
+# Every 16th merge takes in the 15 before it, every 256th the 255 before it, and so on. A table thus stays a few
+# dozen folders, and a row is rewritten only a few times however long a stream runs.
+FOLD_EVERY = 16
 
 _COMMITTED = "_COMMITTED"
 _FOLDER_NAME = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1) AS _folder"
 
 
 class _Version(NamedTuple):
+    """A folder of ``rows`` alone, or of ``changes``: rows whose ``_change`` may 'replace' or 'remove' others."""
+
     number: int
+    first: int
     kind: str
     folder: str
 
 
 class VersionedTable:
-    """A table at ``path``. Its folders hold the ``full`` table, rows to ``append``, or changes to ``merge``.
-
-    ``schema`` is needed to merge and to read before the first version, and ``keys`` to remove rows.
-    """
+    """A table at ``path``. It needs a ``schema`` to merge or be read while empty, and ``keys`` to lose rows."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | None = None, keys: Sequence[str] = ()
     ) -> None:
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
+        self._committed: set[str] = set()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the table had before the version numbered ``before``."""
-        return self._combine(self._live_versions(before))
+        if versions := self._live_versions(before):
+            return self._rows(versions)
+        if self.schema is None:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return self.spark.createDataFrame([], self.schema).limit(0)
 
     def next_version(self) -> int:
         return max((version.number + 1 for version in self._live_versions()), default=0)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        folder = self._commit(self.next_version(), "full", rows, partition_by)
+        folder = self._commit(self.next_version(), 0, rows, partition_by)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def merge(self, number: int, added: DataFrame, removed: DataFrame | None = None) -> None:
@@ -59,65 +67,75 @@ class VersionedTable:
         that is repeated after a stop takes effect once.
         """
         versions = self._live_versions()
-        if versions and versions[-1].number >= number:
+        if versions and versions[0].number >= number:
             return
+        folded = [version for version in versions if version.number > number - _fold_span(number)]
+        is_whole = len(folded) == len(versions)
+
         rows = added.selectExpr(*self.schema.names)
-        if not versions:
-            self._commit(number, "full", rows)
-        elif self.keys and len(versions) > MERGES_PER_REWRITE:
-            kept = self._combine(versions)
-            if removed is not None:
-                kept = kept.join(removed.select(*self.keys), self.keys, "left_anti")
-            self._commit(number, "full", rows.unionByName(kept))
-        elif removed is None:
-            self._commit(number, "append", rows)
-        elif removed is added:
-            self._commit(number, "merge", rows.selectExpr("*", "'replace' AS _change"))
-        else:
-            removals = removed.selectExpr(*self.keys, "'remove' AS _change")
-            self._commit(number, "merge", rows.unionByName(removals, allowMissingColumns=True))
+        if removed is added and not is_whole:
+            rows = rows.selectExpr("*", "'replace' AS _change")
+        elif removed is not None and not is_whole:
+            rows = self._with_removals(rows, removed)
+        if folded:
+            kept = self._rows(folded)
+            kept = kept if removed is None else kept.join(removed.select(*self.keys), self.keys, "left_anti")
+            rows = rows.unionByName(kept, allowMissingColumns=True)
+            if self.keys and not is_whole:
+                rows = self._with_removals(rows, self._scan(folded).where("_change IS NOT NULL"))
+        self._commit(number, 0 if is_whole else min([number, *(version.first for version in folded)]), rows)
 
     def upsert(self, number: int, rows: DataFrame) -> None:
         """As version ``number``, let ``rows`` take the place of those with the same keys."""
         self.merge(number, rows, rows)
 
-    def _commit(self, number: int, kind: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex}"
+    def _with_removals(self, rows: DataFrame, removed: DataFrame) -> DataFrame:
+        return rows.unionByName(removed.selectExpr(*self.keys, "'remove' AS _change"), allowMissingColumns=True)
+
+    def _commit(self, number: int, first: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        kind = "changes" if "_change" in rows.columns else "rows"
+        folder = f"{self.path}/{number:08d}-{first:08d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)
         mark(self.spark, folder, _COMMITTED)
         return folder
 
     def _live_versions(self, before: int | None = None) -> list[_Version]:
-        """The last full version and the changes that follow it."""
-        live: list[_Version] = []
-        for name in marked_folders(self.spark, self.path, _COMMITTED):
-            number, kind, _ = name.split("-")
-            if before is not None and int(number) >= before:
-                break
-            if kind == "full":
-                live.clear()
-            live.append(_Version(int(number), kind, f"{self.path}/{name}"))
+        """The committed versions that no later one stands for, newest first."""
+        live, limit = [], math.inf if before is None else before
+        for name in numbered_folders(self.spark, self.path):
+            number, first, kind, _ = name.split("-")
+            folder = f"{self.path}/{name}"
+            if int(number) < limit and (folder in self._committed or exists(self.spark, f"{folder}/{_COMMITTED}")):
+                self._committed.add(folder)
+                live.append(_Version(int(number), int(first), kind, folder))
+                limit = int(first)
         return live
 
-    def _combine(self, versions: list[_Version]) -> DataFrame:
-        if not versions:
-            if self.schema is None:
-                raise FileNotFoundError(f"no table has been written to {self.path}")
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        schema = self.schema or self.spark.read.parquet(versions[0].folder).schema
-        if all(version.kind != "merge" for version in versions):
-            return self.spark.read.schema(schema).parquet(*(version.folder for version in versions))
-
-        def scan(some: list[_Version]) -> DataFrame:
-            reader = self.spark.read.schema(StructType(list(schema)).add("_change", "string"))
-            return reader.parquet(*(version.folder for version in some)).selectExpr("*", _FOLDER_NAME)
-
-        rows = scan(versions).where("_change IS DISTINCT FROM 'remove'")
-        changes = scan([version for version in versions if version.kind == "merge"]).where("_change IS NOT NULL")
-        changes = changes.selectExpr(*(f"{key} AS _changed_{key}" for key in self.keys), "_folder AS _changed_in")
-        same_key = " AND ".join(f"{key} = _changed_{key}" for key in self.keys)
-        current = rows.join(changes, F.expr(f"{same_key} AND _folder < _changed_in"), "left_anti")
-        return current.drop("_change", "_folder")
+    def _scan(self, versions: list[_Version]) -> DataFrame:
+        reader = self.spark.read.schema(StructType(list(self.schema)).add("_change", "string"))
+        return reader.parquet(*(version.folder for version in versions)).selectExpr("*", _FOLDER_NAME)
+
+    def _rows(self, versions: list[_Version]) -> DataFrame:
+        """The rows of some versions that no later one among them has replaced or removed."""
+        changing = [version for version in versions if version.kind == "changes"]
+        if not changing:
+            return self.spark.read.load([version.folder for version in versions], "parquet", self.schema)
+        if not (self.schema and self.keys):
+            raise ValueError(f"{self.path} holds changes, which cannot be applied without its schema and keys")
+
+        renamed = [f"{column} AS _changed_{column}" for column in (*self.keys, "_folder")]
+        changes = self._scan(changing).where("_change IS NOT NULL").selectExpr(*renamed)
+        is_outdated = " AND ".join([*(f"{key} = _changed_{key}" for key in self.keys), "_folder < _changed__folder"])
+        rows = self._scan(versions).where("_change IS DISTINCT FROM 'remove'")
+        return rows.join(changes, F.expr(is_outdated), "left_anti").drop("_change", "_folder")
+
+
+def _fold_span(number: int) -> int:
+    """How many versions, its own included, the version of this number takes in."""
+    span = 1
+    while (number + 1) % (span * FOLD_EVERY) == 0:
+        span *= FOLD_EVERY
+    return span
 
 
 def publish(rows: DataFrame, output_dir: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

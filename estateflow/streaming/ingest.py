@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from estateflow.catalog import job
 from estateflow.operators.cards import delivered_cards, flag_faults, interpret_cards, read_result_pages
-from estateflow.operators.cutoff import BEFORE_STOP, DAILY_CUTOFF, Cutoff, before_stops, first_stops
+from estateflow.operators.cutoff import BEFORE_STOP, DAILY_CUTOFF, Cutoff, first_stops
 from estateflow.operators.extraction import explode_records
 from estateflow.operators.joins import attach
 from estateflow.plans.ingest.card_order import KEPT_CARD_COLUMNS
@@ -79,7 +79,7 @@ class LiveCutoff(TableStream):
         self.stops.upsert(batch.number, arrived.where("known IS NULL OR stop_ordinal < known"))
 
         stops, kept = self.stops.read(), batch.same_runs(self.result)
-        added = before_stops(batch.rows, stops).join(kept, list(CARD_KEY), "left_anti")
+        added = attach(batch.rows, stops, LANE_KEY, "left").where(BEFORE_STOP).join(kept, list(CARD_KEY), "left_anti")
         withdrawn = attach(kept, stops, LANE_KEY).where(f"NOT {BEFORE_STOP}")
         self.result.merge(batch.number, added, withdrawn)
 

@@ -5,7 +5,6 @@ from datetime import date
 import pytest
 from pyspark.sql.types import StructType
 
-from estateflow.operators.cards import delivered_cards
 from estateflow.operators.cutoff import DAILY_CUTOFF
 from estateflow.plans.ingest.card_order import sort_newest_first
 from estateflow.plans.store.current_ads import CurrentAds
@@ -26,22 +25,25 @@ def rows_of(table, **values):
     return table.spark.createDataFrame(list(values.items()), table.schema)
 
 
-@pytest.mark.parametrize("merges_per_rewrite", [1, 16])
-def test_each_version_is_applied_once_and_stays_readable(table, monkeypatch, merges_per_rewrite):
-    monkeypatch.setattr(versioned, "MERGES_PER_REWRITE", merges_per_rewrite)
+@pytest.mark.parametrize("fold_every", [2, 16])
+def test_each_version_is_applied_once_and_stays_readable(table, monkeypatch, fold_every):
+    monkeypatch.setattr(versioned, "FOLD_EVERY", fold_every)
     table.merge(0, rows_of(table, a=1, b=1))
     table.upsert(1, rows_of(table, b=2, c=2))
     table.upsert(1, rows_of(table, b=99))
-    table.merge(2, rows_of(table, d=3), removed=rows_of(table, a=0, z=0))
-    table.merge(5, rows_of(table, a=4))
+    table.merge(4, rows_of(table, d=3, e=3), removed=rows_of(table, a=0, z=0))
+    table.upsert(5, rows_of(table, c=4, d=4))
+    table.merge(6, rows_of(table, a=5))
+    table.merge(7, rows_of(table), removed=rows_of(table, e=0))
 
-    states = [sorted(table.read(before).collect()) for before in (0, 1, 2, 5, None)]
+    states = [sorted(table.read(before).collect()) for before in (0, 1, 4, 5, 7, None)]
     assert [" ".join(f"{key}{value}" for key, value in state) for state in states] == [
         "",
         "a1 b1",
         "a1 b2 c2",
-        "b2 c2 d3",
-        "a4 b2 c2 d3",
+        "b2 c2 d3 e3",
+        "a5 b2 c4 d4 e3",
+        "a5 b2 c4 d4",
     ]
 
 
@@ -77,7 +79,7 @@ def test_migrating_twice_adds_nothing(spark, awkward_dir):
 
 def test_runs_can_be_merged_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     listings, raw_cards = read_tables(spark, awkward_dir, "listings", "raw_cards")
-    ads, kept = CurrentAds(spark, str(tmp_path)), DAILY_CUTOFF.apply(delivered_cards(raw_cards))
+    ads, kept = CurrentAds(spark, str(tmp_path)), DAILY_CUTOFF.apply(raw_cards)
     for some_runs in ("run_date = '2024-03-11' AND feed < 'p'", "true"):
         ads.start_from(listings)
         ads.merge_runs(kept.where(some_runs))
