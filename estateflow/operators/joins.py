@@ -14,7 +14,7 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     Null keys match each other. Spark broadcasts ``facts`` only if it measures them as small enough, and
     otherwise splits the partitions of a hot key. It cannot split them where one side already lies partitioned
     by the join key, as a fresh aggregate does; a null-safe join hashes its keys differently, so both sides
-    always get a shuffle of their own.
+    get a shuffle of their own. For the same reason, join several facts about one key with each other first.
     """
     renamed = {key: f"_fact_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))

@@ -22,23 +22,35 @@ MAX_PASSES = 100
 
 
 def cluster_points(points: DataFrame, clusters: int) -> DataFrame:
-    """Add a ``cluster``, numbered from 1 by ascending mean ``y``, to rows with ``group``, ``x`` and ``y``.
+    """Standardise ``x`` and ``y`` within each ``group``, and add a ``cluster`` numbered from 1 by mean ``y``.
 
-    Coordinates should be standardised. A group gets fewer than ``clusters`` only if it has fewer distinct points.
+    A group gets fewer than ``clusters`` only if it has fewer distinct points.
     """
-    centres = materialize(_grid_centres(points, clusters), "centres")
+    spreads = (F.expr(f"struct(avg({axis}) AS mean, stddev_pop({axis}) AS spread) AS {axis}_scale") for axis in "xy")
+    scales = materialize(points.groupBy("group").agg(*spreads), "scales")
+    # All that is known of a group stays in one row, so that each pass over the points needs one join.
+    model = materialize(_grid_centres(_standardised(points, scales), clusters).join(scales, "group"), "centres")
     for _ in range(MAX_PASSES):
-        assigned = attach(points, centres, ["group"]).selectExpr("*", f"{_nearest('centres')} AS nearest")
-        moved = materialize(_move_centres(assigned, clusters), "centres")
-        checked = attach(assigned, moved, ["group"])
-        changed = checked.groupBy("group").agg(
-            F.expr(f"avg(CAST({_nearest('means')}.at <> nearest.at AS INT)) AS share"),
-            F.expr("bool_or(is_short) AS is_short"),
+        model = materialize(_move_centres(_assigned(points, model), clusters).join(model, "group"), "centres")
+        assigned = _assigned(points, model)
+        changes = assigned.groupBy("group", "is_short").agg(
+            F.expr(f"avg(CAST({_nearest('means')}.at <> nearest.at AS INT)) AS share")
         )
-        if changed.where(f"is_short OR share > {SETTLED_SHARE}").isEmpty():
+        if changes.where(f"is_short OR share > {SETTLED_SHARE}").isEmpty():
             break
-        centres = moved.selectExpr("group", "means AS centres")
-    return checked.selectExpr(*points.columns, "CAST(array_position(by_height, nearest.at) AS INT) AS cluster")
+        model = model.selectExpr(*scales.columns, "means AS centres")
+    return assigned.selectExpr(*points.columns, "CAST(array_position(by_height, nearest.at) AS INT) AS cluster")
+
+
+def _standardised(points: DataFrame, model: DataFrame) -> DataFrame:
+    """Points beside their group's row of ``model``; a coordinate that never varies becomes 0."""
+    return attach(points, model, ["group"]).withColumns(
+        {axis: F.expr(f"coalesce(try_divide({axis} - {axis}_scale.mean, {axis}_scale.spread), 0)") for axis in "xy"}
+    )
+
+
+def _assigned(points: DataFrame, model: DataFrame) -> DataFrame:
+    return _standardised(points, model).selectExpr("*", f"{_nearest('centres')} AS nearest")
 
 
 def _nearest(centres: str) -> str:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from estateflow.catalog import job
 from estateflow.operators.joins import attach_summary
-from estateflow.operators.listings import ad_posts, latest_dates, latest_posts, priced_posts
+from estateflow.operators.listings import ad_posts, latest_dates, latest_posts, priced_posts, with_feed
 from estateflow.operators.ordering import over
-from estateflow.schemas import AD_KEY
-from estateflow.sources.tables import read_table
+from estateflow.schemas import AD_KEY, MARKET_KEY
+from estateflow.sources.tables import read_table, read_tables
 from estateflow.sources.versioned import publish
 
 _BY_DATE = over(AD_KEY, ["date"])
@@ -69,3 +69,27 @@ def market_spells(listings: DataFrame, max_pause_days: int = 30) -> DataFrame:
 def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's reposts grouped into spells on the market, with their length and whether they are still open."""
     return market_spells(read_table(spark, data_dir, "listings"))
+
+
+def survival_curves(spells: DataFrame, feeds: DataFrame) -> DataFrame:
+    """For each market and length at which spells ended, the share of spells that last longer (Kaplan-Meier).
+
+    An average length would be too short, because open spells have not ended yet. Here they count as
+    ``at_risk`` for as long as they have been seen, and never as ``ended``.
+    """
+    longest_first, shortest_first = (over(MARKET_KEY, [order]) for order in ("days_listed DESC", "days_listed"))
+    return (
+        with_feed(spells, feeds)
+        .groupBy(*MARKET_KEY, "days_listed")
+        .agg(F.expr("count(*) AS spells"), F.expr("count_if(NOT is_open) AS ended"))
+        .selectExpr(*MARKET_KEY, "days_listed", f"sum(spells) {longest_first} AS at_risk", "ended")
+        .where("ended > 0")
+        .selectExpr("*", f"if(ended = at_risk, 0, exp(sum(log1p(-ended / at_risk)) {shortest_first})) AS survival")
+    )
+
+
+@job
+def ad_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly ads leave each market: the share that is still listed after each number of days."""
+    listings, feeds = read_tables(spark, data_dir, "listings", "feeds")
+    return survival_curves(market_spells(listings), feeds)

@@ -45,6 +45,31 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.where("side IS NOT NULL").selectExpr("id", "side", "unit_price", "group_median", "group_size")
 
 
+def explain_outliers(listings: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The outliers that a ``shift`` of up to three decimal places puts right, with the ``evidence`` for it.
+
+    The shifted price must be within 5% of the unit price that the card displays or, if it displays none, within
+    a factor of two of the district's median. An outlier that its own card confirms is left alone.
+    """
+    rated = with_district_median(priced(listings, feeds, "shown_unit_price"), ["id", "shown_unit_price"])
+    fits = """coalesce(20 * abs(corrected_unit_price - shown_unit_price) <= shown_unit_price,
+                       corrected_unit_price BETWEEN group_median / 2 AND group_median * 2)"""
+    evidence = "if(shown_unit_price IS NULL, 'district_median', 'shown_unit_price') AS evidence"
+    return (
+        rated.where("side IS NOT NULL")
+        .selectExpr("*", "CAST(round(log10(coalesce(shown_unit_price, group_median) / unit_price)) AS INT) AS shift")
+        .selectExpr("*", "unit_price * pow(10, shift) AS corrected_unit_price")
+        .where(f"abs(shift) BETWEEN 1 AND 3 AND {fits}")
+        .selectExpr("id", "unit_price", "shift", "corrected_unit_price", evidence)
+    )
+
+
+@job
+def correct_unit_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose the right price per square metre for outliers that are off by a power of ten."""
+    return explain_outliers(*read_tables(spark, data_dir, "listings", "feeds"))
+
+
 def monthly_quartiles(listings: DataFrame, feeds: DataFrame) -> DataFrame:
     """Exact quartiles of the unit price by place and month, and the median's ratio to the month before."""
     rows = priced(listings, feeds).selectExpr("*", "trunc(date, 'month') AS month")

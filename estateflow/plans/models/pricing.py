@@ -27,7 +27,7 @@ SLIP_FACTOR = 5
 UNKNOWN_UNIT_PRICE = 1_000_000
 UNKNOWN_ERROR_FACTOR = 2
 
-_PRICE_NUMBERS = ("log_area", "years")
+_PRICE_NUMBERS = ("log_area", "months")
 
 
 def price_features(listings: DataFrame, *keep: str) -> DataFrame:
@@ -66,16 +66,16 @@ class PriceModel:
     def predict(self, features: DataFrame) -> DataFrame:
         """Add the ``expected`` log unit price, which never depends on the row's own price."""
         scored = self.shifts.predict(self._with_inputs(features, self.levels, self.before))
-        return scored.selectExpr("* EXCEPT (level, years, prediction)", "level + coalesce(prediction, 0) AS expected")
+        return scored.selectExpr("* EXCEPT (level, months, prediction)", "level + coalesce(prediction, 0) AS expected")
 
     @staticmethod
     def _with_inputs(features: DataFrame, levels: DataFrame, before: datetime.date) -> DataFrame:
         # The trend is carried no more than a year ahead, and an undated listing counts as current.
-        years = f"greatest(-10, least(1, coalesce(datediff(date, DATE '{before}'), 0) / 365)) AS years"
+        months = f"greatest(-120, least(12, coalesce(datediff(date, DATE '{before}'), 0) / 30)) AS months"
         # Each market may depart from the trend, quarter by quarter. The future is taken to be like the last one.
-        season = tags(quarter="array(deal, city, string(least(-1, floor(4 * years))))")
-        dated = attach(features, levels, ["deal", "kind"]).fillna(0, ["log_area"]).selectExpr("*", years)
-        return dated.withColumn("tokens", F.concat("tokens", season))
+        quarter = tags(quarter="array(deal, city, string(least(-1, floor(months / 3))))")
+        dated = attach(features, levels, ["deal", "kind"]).fillna(0, ["log_area"]).selectExpr("*", months)
+        return dated.withColumn("tokens", F.concat("tokens", quarter))
 
 
 def _sized_features(listings: DataFrame, feeds: DataFrame) -> DataFrame:

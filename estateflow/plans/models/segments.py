@@ -1,10 +1,8 @@
 """Segments of the sale and rent markets."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from estateflow.catalog import job
-from estateflow.operators.joins import attach_summary
 from estateflow.operators.kmeans import cluster_points
 from estateflow.operators.listings import with_feed
 from estateflow.operators.numbers import with_numbers
@@ -15,15 +13,7 @@ from estateflow.workspace import materialize
 def segment_listings(listings: DataFrame, feeds: DataFrame, segments: int = 6) -> DataFrame:
     """Cluster each deal's priced listings by standardised log area and log unit price, cheapest segment first."""
     typed = with_numbers(with_feed(listings, feeds), "area_m2", "unit_price").where("unit_price IS NOT NULL")
-    logs = materialize(typed.selectExpr("id", "deal", "ln(area_m2) AS x", "ln(unit_price) AS y"), "points")
-    scales = logs.groupBy("deal").agg(
-        *(F.expr(f"struct(avg({axis}) AS mean, stddev_pop({axis}) AS spread) AS {axis}_scale") for axis in "xy")
-    )
-    points = attach_summary(logs, scales, ["deal"]).selectExpr(
-        "id",
-        "deal AS group",
-        *(f"coalesce(try_divide({axis} - {axis}_scale.mean, {axis}_scale.spread), 0) AS {axis}" for axis in "xy"),
-    )
+    points = materialize(typed.selectExpr("id", "deal AS group", "ln(area_m2) AS x", "ln(unit_price) AS y"), "points")
     return cluster_points(points, segments).selectExpr("id", "group AS deal", "cluster AS segment")
 
 

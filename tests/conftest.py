@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         # This zone skips an hour on one of the awkward tables' run dates; no result may depend on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
