@@ -16,8 +16,8 @@ from estateflow.workspace import materialize
 HOME_KINDS = ("flat", "house", "villa")
 
 # Headlines abbreviate rooms and size, as in "3PN" and "76m2".
-TITLE_BEDROOMS = r"try_cast(regexp_substr(title, r'(?i)(?<![0-9])[0-9]{1,3}(?= ?pn\b)') AS INT)"
-TITLE_AREA = r"try_cast(regexp_substr(title, r'(?i)(?<![0-9.,])[0-9]{1,6}(?= ?m[2²](?![0-9]))') AS INT)"
+TITLE_BEDROOMS = r"try_cast(regexp_extract(title, r'([0-9]{1,9}+) ?[Pp][Nn]\b') AS INT)"
+TITLE_AREA = r"try_cast(regexp_extract(title, r'([0-9][0-9.,]{0,9}+) ?[Mm][2²](?![0-9])') AS INT)"
 
 
 def predict_bedrooms(listings: DataFrame, feeds: DataFrame, before: datetime.date = TRAIN_BEFORE) -> DataFrame:

@@ -8,6 +8,7 @@ from estateflow.catalog import job
 from estateflow.operators.cards import CARD_ORDINAL
 from estateflow.operators.cutoff import DAILY_CUTOFF
 from estateflow.operators.listings import ad_posts
+from estateflow.operators.ordering import over
 from estateflow.schemas import AD_KEY
 from estateflow.sources.tables import read_tables
 from estateflow.sources.versioned import VersionedTable
@@ -54,33 +55,39 @@ class CurrentAds:
         self._table.merge(0, ads)
 
     def merge_runs(self, cards: DataFrame) -> None:
-        """Count the kept cards of some runs as sightings, committing one run date at a time."""
+        """Count the kept cards of some runs as sightings: update known ads and insert new ones, a day at a time.
+
+        Each run date is committed by itself, so a stop leaves a table that the next call carries on from.
+        """
+        with short_lived_tables(cards.sparkSession):
+            changes = materialize(self._rows_after_each_day(cards).sortWithinPartitions("run_date"), "changed_ads")
+            for (run_date,) in sorted(changes.select("run_date").distinct().collect()):
+                self._table.upsert(self._table.next_version(), changes.where(f"run_date = DATE '{run_date}'"))
+
+    def _rows_after_each_day(self, cards: DataFrame) -> DataFrame:
+        """An ad's row as it stands after each of its runs not merged yet. One look at the table serves all days."""
         latest = f"max(struct(date, run_date, -({CARD_ORDINAL}) AS priority, price)) AS day_latest"
-        by_day = (
+        days = (
             ad_posts(cards)
-            .groupBy("run_date", *AD_KEY)
+            .groupBy(*AD_KEY, "run_date")
             .agg(F.expr("min(date) AS day_first"), F.expr("count(*) AS day_sightings"), F.expr(latest))
         )
-        with short_lived_tables(cards.sparkSession):
-            by_day = materialize(by_day, "sightings")
-            for (run_date,) in sorted(by_day.select("run_date").distinct().collect()):
-                self._merge_day(by_day.where(f"run_date = DATE '{run_date}'"))
-
-    def _merge_day(self, sightings: DataFrame) -> None:
-        # Narrowing the table to the day's ads first spares it a shuffle whenever those are few.
-        known = self._table.read().join(sightings.selectExpr(*AD_KEY), list(AD_KEY), "left_semi")
-        changed = (
-            sightings.join(known, list(AD_KEY), "left")
+        days = materialize(days, "sightings")
+        # Narrowing the table to the sighted ads first spares it a shuffle whenever those are few.
+        known = self._table.read().join(days.selectExpr(*AD_KEY), list(AD_KEY), "left_semi")
+        so_far = over(AD_KEY, ["run_date"])
+        return (
+            days.join(known, list(AD_KEY), "left")
             .where("array_contains(merged_runs, run_date) IS NOT TRUE")
             .selectExpr(
                 *AD_KEY,
-                "least(first_date, day_first) AS first_date",
-                "coalesce(sightings, 0) + day_sightings AS sightings",
-                "greatest(latest, day_latest) AS latest",
-                "array_append(coalesce(merged_runs, array()), run_date) AS merged_runs",
+                "run_date",
+                f"least(first_date, min(day_first) {so_far}) AS first_date",
+                f"coalesce(sightings, 0) + sum(day_sightings) {so_far} AS sightings",
+                f"greatest(latest, max(day_latest) {so_far}) AS latest",
+                f"concat(coalesce(merged_runs, array()), collect_list(run_date) {so_far}) AS merged_runs",
             )
         )
-        self._table.upsert(self._table.next_version(), changed)
 
 
 @job

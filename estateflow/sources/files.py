@@ -24,6 +24,7 @@ FILES_PER_CORE_AND_BATCH = 2000
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_SPLITS_PER_TASK = 16
 
 
 def _arrow_uri(spark: SparkSession, root: str) -> str:
@@ -92,7 +93,10 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
     if not exists(spark, root):
         return spark.createDataFrame([], "path string, content string").limit(0)
     with default_settings(spark, listing_settings(spark)):
-        return _relative(spark.read.load(root, "binaryFile", recursiveFileLookup=True), root)
+        files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
+    # Spark gives a task at most 32 files however small they are, and every task would write a file of its own.
+    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    return _relative(files, root).coalesce(tasks)
 
 
 def stream_files(spark: SparkSession, root: str) -> DataFrame:

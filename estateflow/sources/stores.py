@@ -89,7 +89,8 @@ class FileStore:
 class ConnectorStore:
     """Existing tables of the nine listing columns behind any Spark connector, such as Cassandra's.
 
-    ``tables`` maps the name of each feed's table to the connector options that reach it.
+    ``tables`` maps the name of each feed's table to the connector options that reach it. Make ``id`` the primary
+    key of a database table, so that a retried task writes over its own rows.
     """
 
     spark: SparkSession
