@@ -30,8 +30,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _print_jobs(jobs: dict[str, Job]) -> None:
     width = max(map(len, jobs))
-    for name in sorted(jobs):
-        print(f"{name:{width}}  {inspect.getdoc(jobs[name]).splitlines()[0]}")
+    print("\n".join(f"{name:{width}}  {inspect.getdoc(jobs[name]).splitlines()[0]}" for name in sorted(jobs)))
 
 
 def _database(spark: SparkSession, path: Path) -> Database:

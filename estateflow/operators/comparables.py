@@ -1,12 +1,13 @@
 """For every listing, the recent listings of its place that are nearest to it in size, found exactly.
 
-Pairing each listing with all the recent ones of its place would be quadratic. Instead the work is cut into
-*tiles* of bounded size that hold everything their listings can need, and each tile is searched in sorted order.
+Every listing is a *subject* to be valued, and one with a price is also an *offer* to value others by. Pairing each
+subject with all recent offers of its place would be quadratic. Instead the work is cut into *tiles* of bounded size
+that hold everything their subjects can need, and each tile is searched in sorted order.
 
 * Time is cut into periods as long as the look-back, so an offer is copied to at most two.
 * A crowded period is cut into bands of area. Each band also receives a *halo*: for every day, the few nearest
   offers on either side of it.
-* A band with too many listings to value is cut into shards, each with a copy of the band's offers.
+* A band with too many subjects is cut into shards, each with a copy of the band's offers.
 """
 
 from dataclasses import dataclass

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from itertools import islice
 from typing import NamedTuple
 
 from estateflow.functions.text import WHITE_SPACE
@@ -121,11 +122,18 @@ class Scanner:
         selected: list[list[int]] = [[] for _ in self._selectors]
         open_elements: list[int] = []
         open_names: list[str] = []
+        last_stray: dict[str, int] = {}
         for number, (nesting, name, selected_by, _) in enumerate(tags):
             if nesting > 0:
                 open_elements.append(number)
                 open_names.append(name)
-            elif nesting < 0 and open_names and (open_names[-1] == name or name in open_names):
+            elif nesting < 0:
+                if not open_names or open_names[-1] != name:
+                    # Elements that an earlier stray tag of this name has looked at need no second look.
+                    unchecked = len(open_elements) - bisect_right(open_elements, last_stray.get(name, -1))
+                    if name not in islice(reversed(open_names), unchecked):
+                        last_stray[name] = number
+                        continue
                 while True:
                     ends[open_elements.pop()] = number
                     if open_names.pop() == name:

@@ -1,6 +1,6 @@
 """Finding where a field has moved after the site changed its layout.
 
-A field's values keep their look when its markup changes: areas still read like '9,9m²' and days like '9/9/9'.
+A field's values keep their look when its markup changes: areas still read like '9m²' and days like '9/9/9'.
 So in runs that lost a field, every text and attribute inside the cards is a candidate, and the one whose values
 look most like those of the feed's earlier runs is taken.
 """
@@ -12,7 +12,7 @@ from pyspark.sql.types import MapType, StringType, StructField, StructType
 from estateflow.catalog import job
 from estateflow.operators.cards import CARD, captured_cards, latest_captures, result_captures
 from estateflow.operators.extraction import explode_records, read_documents
-from estateflow.operators.joins import attach
+from estateflow.operators.joins import attach, attach_summary
 from estateflow.operators.markup import Document, Scanner
 from estateflow.operators.ordering import first_per_group
 from estateflow.plans.crawl.coverage import measure_fill
@@ -24,6 +24,7 @@ from estateflow.workspace import materialize
 MIN_CONFIDENCE = 0.5
 
 _LOSS = [*RUN_KEY, "field"]
+_CHOICE = [*_LOSS, "shortfall", "selector"]
 
 # Short values with digits are known by their exact pattern, others by their rough length and having commas.
 _LOOK = r"""
@@ -75,6 +76,19 @@ def find_losses(cards: DataFrame) -> DataFrame:
     )
 
 
+def _list_candidates(captures: DataFrame, values: DataFrame, losses: DataFrame) -> DataFrame:
+    """For each card that lacks a lost field, every ``selector`` that finds a ``value`` in it."""
+    affected = attach(result_captures(captures), losses, RUN_KEY, "left_semi")
+    record = StructType([StructField("candidates", MapType(StringType(), StringType()))])
+    inspected = explode_records(latest_captures(read_documents(affected, _CandidateReader, record)), "card_pos")
+    return (
+        attach(values.where("coalesce(value, '') = ''").drop("value"), losses, _LOSS)
+        .join(inspected, list(CARD_KEY))
+        .selectExpr(*CARD_KEY, "field", "shortfall", "explode(candidates) AS (selector, value)")
+        .where("value <> ''")
+    )
+
+
 def _look_shares(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Counts by ``keys`` and look, with the ``total`` of their keys and their ``share`` of it."""
     counts = materialize(counts, "looks")
@@ -82,6 +96,30 @@ def _look_shares(counts: DataFrame, keys: list[str]) -> DataFrame:
     return attach(counts, totals, keys).selectExpr(*keys, "look", "total", "count / total AS share")
 
 
+def _earlier_looks(values: DataFrame, losses: DataFrame) -> DataFrame:
+    """For each loss, the ``known_share`` of every look among the field's values in the feed's earlier runs."""
+    seen = attach(values.where("value <> ''"), losses, ["feed", "field"], "left_semi")
+    by_run = seen.groupBy("feed", "field", F.expr("run_date AS seen_on"), F.expr(_LOOK)).count()
+    earlier = attach(by_run, losses, ["feed", "field"]).where("seen_on < run_date")
+    shares = _look_shares(earlier.groupBy(*_LOSS, "look").agg(F.expr("sum(count) AS count")), _LOSS)
+    return shares.selectExpr(*_LOSS, "look", "share AS known_share")
+
+
+def _pick_selectors(candidates: DataFrame, earlier_looks: DataFrame) -> DataFrame:
+    """The most convincing selector for each loss, if any is convincing enough."""
+    rated = (
+        _look_shares(candidates.groupBy(*_CHOICE, F.expr(_LOOK)).count(), _CHOICE)
+        .join(earlier_looks, [*_LOSS, "look"])
+        .groupBy(*_CHOICE, "total")
+        .agg(F.expr("round(sum(least(share, known_share)) * least(1, total / shortfall), 6) AS confidence"))
+        .where(f"confidence >= {MIN_CONFIDENCE}")
+        .join(candidates.groupBy(*_CHOICE).agg(F.expr("avg(length(value)) AS length")), _CHOICE)
+    )
+    # A wrapper holds the same text as the element, or more. Of equal texts, an own class is the surer handle.
+    specific_first = ["length", "contains(selector, ' ')", "length(selector) DESC", "selector"]
+    return first_per_group(rated, _LOSS, ["confidence DESC", *specific_first])
+
+
 def recover_fields(captures: DataFrame) -> DataFrame:
     """The values that extraction lost, one row per card and field, with the ``selector`` that now holds them.
 
@@ -91,33 +129,10 @@ def recover_fields(captures: DataFrame) -> DataFrame:
     cards = materialize(captured_cards(captures), "cards")
     losses = materialize(find_losses(cards), "losses")
     values = cards.unpivot(list(CARD_KEY), list(CARD_FIELDS), "field", "value")
-
-    affected = attach(result_captures(captures), losses, RUN_KEY, "left_semi")
-    record = StructType([StructField("candidates", MapType(StringType(), StringType()))])
-    inspected = explode_records(latest_captures(read_documents(affected, _CandidateReader, record)), "card_pos")
-    gaps = attach(values.where("coalesce(value, '') = ''"), losses, _LOSS).drop("value")
-    candidates = gaps.join(inspected, list(CARD_KEY)).selectExpr(
-        *CARD_KEY, "field", "shortfall", "explode(candidates) AS (selector, value)"
-    )
-    candidates = materialize(candidates.where("value <> ''"), "candidates")
-
-    seen = attach(values.where("value <> ''"), losses, ["feed", "field"], "left_semi")
-    seen = seen.groupBy("feed", "field", F.expr("run_date AS seen_on"), F.expr(_LOOK)).count()
-    seen = attach(seen, losses, ["feed", "field"]).where("seen_on < run_date")
-    known = _look_shares(seen.groupBy(*_LOSS, "look").agg(F.expr("sum(count) AS count")), _LOSS)
-    choice = [*_LOSS, "shortfall", "selector"]
-    rated = (
-        _look_shares(candidates.groupBy(*choice, F.expr(_LOOK)).count(), choice)
-        .join(known.selectExpr(*_LOSS, "look", "share AS known_share"), [*_LOSS, "look"])
-        .groupBy(*choice, "total")
-        .agg(F.expr("round(sum(least(share, known_share)) * least(1, total / shortfall), 6) AS confidence"))
-        .where(f"confidence >= {MIN_CONFIDENCE}")
-    )
-    # A wrapper holds the same text as the element, or more. Of equal texts, an own class is the surer handle.
-    rated = rated.join(candidates.groupBy(*choice).agg(F.expr("avg(length(value)) AS length")), choice)
-    specific_first = ["length", "contains(selector, ' ')", "length(selector) DESC", "selector"]
-    best = first_per_group(rated, _LOSS, ["confidence DESC", *specific_first])
-    return attach(candidates, best, choice).selectExpr(*CARD_KEY, "field", "selector", "confidence", "value")
+    candidates = materialize(_list_candidates(captures, values, losses), "candidates")
+    selectors = _pick_selectors(candidates, _earlier_looks(values, losses))
+    recovered = attach_summary(candidates, selectors, _CHOICE)
+    return recovered.selectExpr(*CARD_KEY, "field", "selector", "confidence", "value")
 
 
 @job

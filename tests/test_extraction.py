@@ -49,6 +49,11 @@ def test_a_tag_that_the_text_breaks_off_in_is_no_element():
     assert RecordReader(Selector("li"), [Field()])('<li>whole<li class="cu') == [("whole",)]
 
 
+def test_a_page_of_unclosed_and_stray_tags_is_read_whole():
+    html = "<li>" + "<div>" * 200_000 + "</p>" * 200_000 + "<p><b>last</p>"
+    assert RecordReader(Selector("li"), [Field(), Field((Selector("p"),))])(html) == [("last", "last")]
+
+
 FRAGMENTS = [
     *"<div> </div> <p> </p> <b> </B> <br> </br> <b/> <a> </a> text &amp; &#7871; &nbsp; >".split(),
     '<div class="r">',
