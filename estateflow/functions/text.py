@@ -45,9 +45,9 @@ def words(text: Column | str) -> Column:
 
 def phrases(word_array: Column | str) -> Column:
     """The distinct pairs of successive words in an array, each joined by one space."""
-    following = F.slice(word_array, 2, F.size(word_array))
-    pairs = F.zip_with(word_array, following, lambda first, second: F.concat(first, F.lit(" "), second))
-    return F.array_distinct(F.array_compact(pairs))
+    overlapping_pair = F.lit("(?=([^ ]++ [^ ]++))[^ ]++ |[^ ]++")
+    pairs = F.regexp_extract_all(F.array_join(word_array, " "), overlapping_pair, 1)
+    return F.array_remove(F.array_distinct(pairs), "")
 
 
 def folded_place(name: Column | str) -> Column:

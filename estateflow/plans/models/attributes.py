@@ -9,7 +9,8 @@ from estateflow.catalog import job
 from estateflow.operators.listings import with_feed
 from estateflow.operators.numbers import with_numbers
 from estateflow.plans.models.pricing import TRAIN_BEFORE
-from estateflow.plans.models.token_model import fit_classifier, tags, title_words
+from estateflow.plans.models.token_model import fit_classifier, tags, title_words, without_copies
+from estateflow.schemas import AD_KEY
 from estateflow.sources.tables import read_market
 from estateflow.workspace import materialize
 
@@ -25,9 +26,11 @@ def predict_bedrooms(listings: DataFrame, feeds: DataFrame, before: datetime.dat
     homes = with_feed(listings, feeds.where(F.col("kind").isin(*HOME_KINDS)))
     homes = with_numbers(homes, "area_m2", "bedroom_count", "toilet_count").where("area_m2 IS NOT NULL")
     tokens = tags(size="array(kind, string(round(6 * ln(area_m2))))", toilets="toilet_count", title=TITLE_BEDROOMS)
-    homes = materialize(homes.select("id", "date", F.expr("bedroom_count AS label"), tokens.alias("tokens")), "homes")
+    ad = F.xxhash64(*AD_KEY).alias("ad")
+    homes = homes.select("id", ad, "date", F.expr("bedroom_count AS label"), tokens.alias("tokens"))
+    homes = materialize(homes, "homes")
 
-    model = fit_classifier(homes.where(f"label IS NOT NULL AND date < DATE '{before}'"))
+    model = fit_classifier(without_copies(homes.where(f"label IS NOT NULL AND date < DATE '{before}'")))
     return model.predict(homes.where(f"label IS NULL OR date >= DATE '{before}'")).selectExpr(
         "id", "label AS actual_bedrooms", "greatest(1, CAST(prediction AS INT)) AS predicted_bedrooms"
     )
@@ -50,7 +53,7 @@ def predict_kinds(listings: DataFrame, feeds: DataFrame, before: datetime.date =
     tokens = F.concat(details, title_words()).alias("tokens")
     rows = materialize(rows.select("id", "date", F.expr("kind AS label"), tokens), "described")
 
-    model = fit_classifier(rows.where(f"label IS NOT NULL AND date < DATE '{before}'"))
+    model = fit_classifier(without_copies(rows.where(f"label IS NOT NULL AND date < DATE '{before}'")))
     return model.predict(rows.where(f"label IS NULL OR date >= DATE '{before}'")).selectExpr(
         "id", "label AS feed_kind", "coalesce(CAST(prediction AS STRING), 'unknown') AS predicted_kind"
     )

@@ -14,6 +14,8 @@ FORECAST_FROM = datetime.date(2024, 2, 1)
 # The level follows recent weeks; the weekly rhythm changes slowly and is learned from far more.
 LEVEL_HALF_LIFE_DAYS = 42
 RHYTHM_HALF_LIFE_DAYS = 365
+# A bulk load can put any number of listings on one date. It counts as no more than this many busy days.
+SPIKE_FACTOR = 2
 
 
 def forecast_counts(counts: DataFrame, start: datetime.date, days: int = 28) -> DataFrame:
@@ -27,11 +29,15 @@ def forecast_counts(counts: DataFrame, start: datetime.date, days: int = 28) ->
         WITH calendar AS (
             SELECT deal, city, explode(sequence(min(date), DATE '{start}' + {days - 1})) AS date
             FROM {{counts}} WHERE date < DATE '{start}' GROUP BY deal, city
+        ), days AS (
+            SELECT deal, city, date, coalesce(listing_count, 0) AS actual_count, datediff(DATE '{start}', date) AS age
+            FROM calendar LEFT JOIN {{counts}} USING (deal, city, date)
         ), series AS (
-            SELECT deal, city, date, coalesce(listing_count, 0) AS n, datediff(DATE '{start}', date) AS age,
+            SELECT *, least(actual_count, {SPIKE_FACTOR} * (1 + busy_day)) AS n,
                    if(age > 0, pow(0.5, age / {LEVEL_HALF_LIFE_DAYS}), 0) AS recent,
                    if(age > 0, pow(0.5, age / {RHYTHM_HALF_LIFE_DAYS}), 0) AS lasting
-            FROM calendar LEFT JOIN {{counts}} USING (deal, city, date)
+            FROM (SELECT *, percentile(if(age > 0, actual_count, NULL), 0.95) OVER (PARTITION BY deal, city) AS busy_day
+                  FROM days)
         ), rhythm AS (
             SELECT *, (sum(lasting * n) OVER weekday + 1)
                       / (sum(lasting) OVER weekday * sum(lasting * n) OVER market / sum(lasting) OVER market + 1)
@@ -39,7 +45,7 @@ def forecast_counts(counts: DataFrame, start: datetime.date, days: int = 28) ->
             FROM series
             WINDOW market AS (PARTITION BY deal, city), weekday AS (PARTITION BY deal, city, dayofweek(date))
         )
-        SELECT deal, city, date, n AS actual_count, factor * level AS forecast_count
+        SELECT deal, city, date, actual_count, factor * level AS forecast_count
         FROM (SELECT *, sum(recent * n) OVER market / sum(recent * factor) OVER market AS level
               FROM rhythm WINDOW market AS (PARTITION BY deal, city))
         WHERE age <= 0

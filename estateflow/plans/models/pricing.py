@@ -13,7 +13,7 @@ from estateflow.operators.listings import latest_posts, priced_posts, with_feed
 from estateflow.operators.numbers import with_numbers
 from estateflow.operators.ordering import over
 from estateflow.operators.quantiles import exact_quantiles
-from estateflow.plans.models.token_model import TokenModel, fit_linear, fit_logistic, tags, title_words
+from estateflow.plans.models.token_model import TokenModel, fit_linear, fit_logistic, tags, title_words, without_copies
 from estateflow.schemas import AD_KEY
 from estateflow.sources.tables import read_market
 from estateflow.workspace import materialize
@@ -53,7 +53,8 @@ class PriceModel:
     @classmethod
     def fit(cls, features: DataFrame, feeds: DataFrame, before: datetime.date) -> "PriceModel":
         """Learn from the priced rows of ``price_features`` that are dated ``before`` a day."""
-        train = features.where(f"date < DATE '{before}' AND unit_price IS NOT NULL")
+        known = features.where(f"date < DATE '{before}' AND unit_price IS NOT NULL")
+        train = without_copies(known.select("deal", "city", "kind", "date", "unit_price", "tokens", "log_area"))
         medians = exact_quantiles(train, ["deal", "kind"], "unit_price", {"median": 0.5}, "count")
         level = f"coalesce(ln(median), avg(ln(median)) OVER (PARTITION BY deal), ln({UNKNOWN_UNIT_PRICE})) AS level"
         levels = attach(feeds.select("deal", "kind").distinct(), medians, ["deal", "kind"], "left")
@@ -110,7 +111,7 @@ def predict_ranges(
     """
     features = _sized_features(listings, feeds)
     held_from = before - datetime.timedelta(days=calibration_days)
-    held_out = features.where(f"date >= DATE '{held_from}' AND date < DATE '{before}'")
+    held_out = without_copies(features.where(f"date >= DATE '{held_from}' AND date < DATE '{before}'"))
     backtest = PriceModel.fit(features, feeds, held_from).predict(held_out)
     margins = exact_quantiles(backtest, ["deal"], "abs(ln(unit_price) - expected)", {"margin": coverage}, "count")
 
@@ -131,6 +132,18 @@ def hidden_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_ranges(*read_market(spark, data_dir))
 
 
+def _with_markup(scored: DataFrame) -> DataFrame:
+    """Add how far a post asks above the model, in steps of about 10%, beyond what was usual the month before.
+
+    The market moves on after the model is fitted, and without that correction every later ad would look dear.
+    """
+    excess = "10 * greatest(-0.5D, least(0.5D, ln(unit_price) - expected))"
+    posts = scored.selectExpr("*", f"if(unit_price IS NULL, NULL, {excess}) AS excess", "trunc(date, 'month') AS month")
+    usual = posts.groupBy("deal", F.expr("add_months(month, 1) AS month")).agg(F.expr("avg(excess) AS usual"))
+    compared = attach_summary(posts, usual, ["deal", "month"], "left")
+    return compared.selectExpr("*", "coalesce(excess - coalesce(usual, 0), 0) AS markup")
+
+
 def predict_cuts(listings: DataFrame, feeds: DataFrame, before: datetime.date = CUTS_TRAIN_BEFORE) -> DataFrame:
     """For each reposted ad that began on or after a day, the chance that its second post would be cheaper.
 
@@ -149,10 +162,9 @@ def predict_cuts(listings: DataFrame, feeds: DataFrame, before: datetime.date =
         .where("post = 1")
     )
     features = materialize(price_features(first_posts, "words", "second_date", "was_cut"), "features")
-    reposted = PriceModel.fit(features, feeds, before).predict(features.where("second_date IS NOT NULL"))
-    markup = "greatest(-0.5D, least(0.5D, coalesce(ln(unit_price) - expected, 0))) * 10 AS markup"
+    reposted = _with_markup(PriceModel.fit(features, feeds, before).predict(features)).where("second_date IS NOT NULL")
     tokens = "array_append(words, deal) AS tokens"
-    reposted = materialize(reposted.selectExpr("id", "date", "second_date", "was_cut", tokens, markup), "reposted")
+    reposted = materialize(reposted.selectExpr("id", "date", "second_date", "was_cut", tokens, "markup"), "reposted")
 
     train = reposted.where(f"second_date < DATE '{before}'").selectExpr("*", "CAST(was_cut AS DOUBLE) AS label")
     model = fit_logistic(train, ["markup"], penalty=200)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estateflow.functions.text import normalized_lower
+from estateflow.workspace import materialize
 
 # Regressions keep a matrix of this size squared in every task.
 REGRESSION_VOCABULARY = 1000
@@ -37,6 +38,11 @@ def title_words() -> Column:
     return F.array_distinct(F.regexp_extract_all(title, F.lit(r"(?<![\p{L}\d])\p{L}++(?!\d)"), 0))
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Rows that differ in more than their id. A listing that was stored a million times is still one example."""
+    return materialize(rows.drop("id").distinct(), "examples")
+
+
 def _most_common(values: DataFrame, limit: int) -> list:
     counts = values.toDF("value").groupBy("value").count()
     return [row.value for row in counts.orderBy(F.desc("count"), "value").limit(limit).collect()]

@@ -73,7 +73,7 @@ class PriceDrops(TableStream):
         self.sightings.merge(batch.number, unseen)
 
         touched = materialize(batch.rows.groupBy(*AD_KEY).agg(F.expr(f"min({_MOMENT}) AS since")), "touched_ads")
-        history = attach(self.sightings.read(), touched, AD_KEY)
+        history = materialize(attach(self.sightings.read(), touched, AD_KEY), "ad_history")
         settled, unsettled = history.where(f"{_MOMENT} < since"), history.where(f"{_MOMENT} >= since")
 
         stored = latest_posts(priced_posts(attach(ad_posts(self.listings), touched, AD_KEY, "left_semi")))

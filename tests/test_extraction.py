@@ -1,4 +1,7 @@
-"""Selectors, the jobs that read captured pages, and the crawl reports built on them."""
+"""Selectors, the jobs that read captured pages, and the crawl reports built on them.
+
+The markup in this file is made up for the tests, and much of it is broken on purpose.
+"""
 
 from collections import Counter
 from datetime import date

@@ -147,6 +147,41 @@ def test_predictions_do_not_see_their_answers(spark, awkward_dir, tmp_path, name
     np.testing.assert_allclose(after.loc[before.index], before, rtol=1e-9)
 
 
+@pytest.fixture(scope="module")
+def flooded_dir(sample_dir, tmp_path_factory):
+    """The sample with so many copies of one mispriced listing that they are a third of all rows."""
+    listings, flats = table_rows(sample_dir, "listings"), market(sample_dir).query("kind == 'flat'").dropna()
+    original = next(row for row in listings if row["id"] == flats.index[0])
+    copy = dict(original, price="900 tỷ", bedrooms="9 Phòng ngủ", date=date(2023, 12, 30))
+    copies = [dict(copy, id=f"copy {number}") for number in range(len(listings) // 2)]
+    feeds = table_rows(sample_dir, "feeds")
+    return write_tables(tmp_path_factory.mktemp("flooded"), listings=listings + copies, feeds=feeds)
+
+
+@pytest.mark.parametrize(
+    "is_accurate",
+    [
+        test_predicted_prices_beat_the_median_of_the_deal,
+        test_ranges_hold_about_four_in_five_prices_and_are_narrow,
+        test_predicted_bedrooms_beat_the_median,
+        test_most_kinds_are_right,
+        test_forecasts_beat_repeating_the_last_week,
+    ],
+)
+def test_a_flood_of_copies_does_not_spoil_the_models(spark, flooded_dir, is_accurate):
+    is_accurate(spark, flooded_dir)
+
+
+def test_later_listings_do_not_affect_the_chance_of_a_cut(spark, sample_dir, tmp_path):
+    last_day, listings = date(2023, 9, 15), table_rows(sample_dir, "listings")
+    altered = [dict(row, price="1 tỷ") if row["date"] and row["date"] > last_day else row for row in listings]
+    altered_dir = write_tables(tmp_path, listings=altered, feeds=table_rows(sample_dir, "feeds"))
+    before, after = (result(spark, each, "price_cut_propensity").cut_probability for each in (sample_dir, altered_dir))
+    earlier = before[market(sample_dir).date.dt.date[before.index] <= last_day]
+    assert len(earlier) > 50
+    np.testing.assert_allclose(after[earlier.index], earlier, rtol=1e-9)
+
+
 def test_each_sign_of_bait_raises_the_score(spark):
     plain = dict(feed="flats", address="A", price="5 tỷ", area="50 m²", date=date(2024, 1, 1))
     listings = [

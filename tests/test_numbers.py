@@ -7,7 +7,7 @@ from estateflow.operators.numbers import NUMBER_COLUMNS, with_numbers
 from tests.awkward import decomposed
 from tests.support import frame, key_of, records
 
-# Displayed price and area, then basis, price, area and unit price.
+# Made-up display text, much of it junk on purpose: price and area, then the basis, price, area and unit price.
 CASES = [
     ("5,2 tỷ", "64,5 m²", "total", 5_200_000_000, 64.5, 80_620_155),
     ("1.250\xa0triệu", "1.250 m²", "total", 1_250_000_000, 1250.0, 1_000_000),
