@@ -6,8 +6,13 @@ starts as one bucket, and a crowded bucket is split until comparing its members
 With words ordered from rare to common, two similar sets must meet a first common word early in both (the
 prefix filter of Chaudhuri, Ganti and Kaushik, 2006). So a bucket is split by filing each member under each of
 its first few words. Headlines draw on a small vocabulary, which leaves many of those buckets crowded too, but
-the same argument holds for the second common word, and the third. Sets that share a bucket in the end are
-screened by a 64-bit summary of their words, and only the few that pass have their words compared.
+the same argument holds for the second common word, and the third.
+
+Every word that a set passes over on its way to a bucket is one that the others there lack. Each set brings an
+allowance of such differences to a pair, and its ``credit`` is what is left of that. Two sets can match only if
+their credits add up to zero or more, so two in debt are never compared; that disposes of a stock phrase with a
+serial number. The remaining pairs are screened by a 64-bit summary, and only the few that pass have their words
+compared.
 """
 
 from dataclasses import dataclass
@@ -25,7 +30,7 @@ _SUMMARY = "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, hash(word)
 # Stands after every set's last word, so that two sets with no further word in common still share a bucket.
 _END = "0L"
 _NONE_SKIPPED = "CAST(array() AS ARRAY<BIGINT>) AS skipped"
-_MEMBER = ("bucket", "members", "id", "size", "summary", "skipped")
+_MEMBER = ("bucket", "members", "creditors", "id", "size", "summary", "skipped", "credit")
 
 
 def _part_of(count: str, share: Fraction) -> str:
@@ -43,8 +48,8 @@ class SetMatcher:
     """Finds the sets whose intersection is at least ``threshold`` of their union.
 
     The other settings change the cost and never the result. A bucket is crowded if it has over ``crowd``
-    members for each bucket that splitting would send a member to. Buckets are split up to ``max_depth`` common
-    words, and are compared in tiles of at most about ``tile`` members a side.
+    members in credit for each bucket that splitting would send one to. Buckets are split up to ``max_depth``
+    common words, and are compared in tiles of at most about ``tile`` members a side.
     """
 
     threshold: Fraction = Fraction(4, 5)
@@ -55,8 +60,7 @@ class SetMatcher:
     def pairs(self, sets: DataFrame) -> DataFrame:
         """Every matching pair as ``(id_a, id_b, block, shared, total)``, with ``id_a`` the lesser id."""
         sets = _summarised(sets)
-        members = self._file_in_buckets(sets)
-        return self._verify(self._screen(members, members, "a.id < b.id"), sets)
+        return self._verify(self._screen_buckets(self._file_in_buckets(sets)), sets)
 
     def links(self, sets: DataFrame) -> DataFrame:
         """Enough matching pairs ``(id_a, id_b, block)`` to connect all sets that a chain of matches connects.
@@ -73,7 +77,7 @@ class SetMatcher:
 
         members = self._file_in_buckets(distinct)
         small, large = members.where(f"members <= {self.tile}"), members.where(f"members > {self.tile}")
-        found = [equal, self._verify(self._screen(small, small, "a.id < b.id"), distinct)]
+        found = [equal, self._verify(self._screen_buckets(small), distinct)]
         if not large.isEmpty():
             found.append(self._link_through_centres(large, distinct))
         return reduce(DataFrame.union, (links.selectExpr("id_a", "id_b", "block") for links in found))
@@ -83,8 +87,12 @@ class SetMatcher:
         members = attach(members, centres, ["bucket"])
         central = materialize(self._verify(members.selectExpr("centre AS id_a", "id AS id_b"), sets), "central_links")
         is_linked = central.selectExpr("id_a AS centre", "id_b AS id", "true AS is_linked")
-        members = members.join(is_linked, ["centre", "id"], "left")
-        others = self._screen(members.where("is_linked IS NULL"), members, "(b.is_linked OR a.id < b.id)")
+        members = materialize(members.join(is_linked, ["centre", "id"], "left"), "tried")
+
+        creditors, debtors = members.where("credit >= 0"), members.where("credit < 0")
+        others = self._screen_sides(creditors.where("is_linked IS NULL"), members).union(
+            self._screen_sides(creditors.where("is_linked"), debtors.where("is_linked IS NULL"))
+        )
         return central.union(self._verify(others, sets))
 
     def _file_in_buckets(self, sets: DataFrame) -> DataFrame:
@@ -93,7 +101,8 @@ class SetMatcher:
         ``slack`` is how many more of its words a set can pass over and still match, ``skipped`` are those it
         has passed over on its way to a bucket, and ``rest`` are the next ones in order.
         """
-        filed = sets.selectExpr("*", f"{_part_of('size', 1 - self.threshold)} AS slack", _NONE_SKIPPED)
+        slack = f"{_part_of('size', 1 - self.threshold)} AS slack"
+        filed = self._with_credit(sets.selectExpr("*", slack, _NONE_SKIPPED))
         sizes = materialize(self._bucket_sizes(filed, "slack + 1"), "blocks")
         settled = [attach(filed, sizes.where("NOT is_crowded"), ["bucket"])]
         crowded = sizes.where("is_crowded")
@@ -101,17 +110,36 @@ class SetMatcher:
         if not crowded.isEmpty():
             waiting = materialize(self._rarest_first(attach(filed, crowded, ["bucket"])), "prefixes")
             for depth in range(1, self.max_depth + 1):
-                filed = self._split(waiting)
+                filed = self._with_credit(self._split(waiting))
                 sizes = self._bucket_sizes(filed, "least(slack + 1, size(rest))" if depth < self.max_depth else "0")
-                filed = materialize(attach(filed, sizes, ["bucket"]), "buckets")
+                filed = materialize(attach(filed, sizes, ["bucket"]).where("credit + most_credit >= 0"), "buckets")
                 settled.append(filed.where("NOT is_crowded"))
                 if (waiting := filed.where("is_crowded")).isEmpty():
                     break
         return reduce(DataFrame.union, (members.selectExpr(*_MEMBER) for members in settled))
 
+    @property
+    def _allowance(self) -> Fraction:
+        """The share of all the words of two matching sets that can be in only one of them."""
+        return (1 - self.threshold) / (1 + self.threshold)
+
+    def _with_credit(self, filed: DataFrame) -> DataFrame:
+        """Add ``credit``, in fractions of a word so that it is a whole number."""
+        per_word, per_difference = self._allowance.as_integer_ratio()
+        return filed.selectExpr("*", f"size * {per_word}L - size(skipped) * {per_difference}L AS credit")
+
     def _bucket_sizes(self, filed: DataFrame, fan_out: str) -> DataFrame:
-        is_crowded = f"avg({fan_out}) > 0 AND count(*) > {self.crowd} * avg({fan_out}) AS is_crowded"
-        return filed.groupBy("bucket").agg(F.expr("count(*) AS members"), F.expr(is_crowded)).where("members > 1")
+        return (
+            filed.groupBy("bucket")
+            .agg(
+                F.expr("count(*) AS members"),
+                F.expr("count_if(credit >= 0) AS creditors"),
+                F.expr("max(credit) AS most_credit"),
+                F.expr(f"avg({fan_out}) AS fan_out"),
+            )
+            .where("members > 1 AND creditors > 0")
+            .selectExpr("* EXCEPT (fan_out)", f"fan_out > 0 AND creditors > {self.crowd} * fan_out AS is_crowded")
+        )
 
     def _rarest_first(self, sets: DataFrame) -> DataFrame:
         described = ("id", "bucket", "size", "summary", "slack")
@@ -136,19 +164,28 @@ class SetMatcher:
             "slice(rest, at + 2, size(rest)) AS rest",
         )
 
+    def _screen_buckets(self, members: DataFrame) -> DataFrame:
+        members = members.withColumnsRenamed({"creditors": "lefts", "members": "rights"})
+        return self._screen(members.where("credit >= 0"), members, "(b.credit < 0 OR a.id < b.id)")
+
+    def _screen_sides(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        lefts, rights = (side.groupBy("bucket").count() for side in (left, right))
+        sizes = materialize(lefts.toDF("bucket", "lefts").join(rights.toDF("bucket", "rights"), "bucket"), "sides")
+        return self._screen(attach(left, sizes, ["bucket"]), attach(right, sizes, ["bucket"]), "a.id <> b.id")
+
     def _screen(self, left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
-        """The pairs ``(id_a, id_b)`` within buckets that could match, each from its first common bucket only."""
-        tiles = f"ceil(members / {self.tile})"
-        own, every = f"pmod(xxhash64(id), {tiles})", f"explode(sequence(0, {tiles} - 1))"
-        most_differences = _part_of("a.size + b.size", (1 - self.threshold) / (1 + self.threshold))
+        """The pairs that could match between a bucket's ``lefts`` and ``rights``, from their first bucket only."""
+        rows, columns = (f"ceil({side} / {self.tile})" for side in ("lefts", "rights"))
+        own, every = "pmod(xxhash64(id), {})", "explode(sequence(0, {} - 1))"
+        left = left.selectExpr("*", f"{own.format(rows)} AS tile_row", f"{every.format(columns)} AS tile_column")
+        right = right.selectExpr("*", f"{every.format(rows)} AS tile_row", f"{own.format(columns)} AS tile_column")
         could_match = f"""
             a.bucket = b.bucket AND a.tile_row = b.tile_row AND a.tile_column = b.tile_column
-            AND bit_count(a.summary ^ b.summary) <= {most_differences}
+            AND bit_count(a.summary ^ b.summary) <= {_part_of("a.size + b.size", self._allowance)}
             AND {condition} AND NOT arrays_overlap(a.skipped, b.skipped)
         """
-        left = left.selectExpr("*", f"{own} AS tile_row", f"{every} AS tile_column").alias("a")
-        right = right.selectExpr("*", f"{every} AS tile_row", f"{own} AS tile_column").alias("b")
-        return left.join(right.hint("merge"), F.expr(could_match)).selectExpr("a.id AS id_a", "b.id AS id_b")
+        pairs = left.alias("a").join(right.alias("b").hint("merge"), F.expr(could_match))
+        return pairs.selectExpr("least(a.id, b.id) AS id_a", "greatest(a.id, b.id) AS id_b")
 
     def _verify(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
         def side(name: str) -> DataFrame:

@@ -120,6 +120,12 @@ def test_a_crowd_of_near_copies_needs_one_link_each(spark):
     assert SetMatcher().links(crowd).where("id_a <> id_b").count() == 2999
 
 
+def test_a_stock_phrase_with_serial_numbers_matches_only_the_bare_phrase(spark):
+    words = "array_compact(array_append(split('a b c d e', ' '), string(nullif(id, 0)))) AS words"
+    numbered = spark.range(100_000).selectExpr("string(id) AS id", "'one' AS block", words)
+    assert SetMatcher().pairs(numbered).groupBy("id_a", "shared", "total").count().collect() == [("0", 5, 6, 99_999)]
+
+
 @pytest.fixture(scope="module")
 def dense_dir(tmp_path_factory):
     """One place with many areas a day, where a single title holds long stretches of them."""
