@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 Job = Callable[..., DataFrame]
 
 _PACKAGE_DIR = Path(__file__).parent
+_JOB_PACKAGES = ("plans", "streaming")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _jobs: dict[str, Job] = {}
 
@@ -22,10 +23,11 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
-    package = importlib.import_module(__package__)
-    for module in pkgutil.walk_packages(package.__path__, f"{__package__}."):
-        importlib.import_module(module.name)
+    """Every job on listings, by name."""
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"{__package__}.{name}")
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(_jobs)
 
 
@@ -35,7 +37,8 @@ def result_statements() -> dict[str, str]:
     Each lies in a ``sql`` folder beside the code it describes. Statements named on its ``-- uses:`` line are
     put in front of it as common table expressions, so every value here runs on the input tables alone.
     """
-    texts = {path.stem: path.read_text(encoding="utf-8") for path in _PACKAGE_DIR.rglob("sql/*.sql")}
+    paths = (path for name in _JOB_PACKAGES for path in (_PACKAGE_DIR / name).rglob("sql/*.sql"))
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
     def needs(name: str) -> list[str]:
         direct = [used for line in _USES.findall(texts[name]) for used in line.split(", ")]

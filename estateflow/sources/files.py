@@ -8,6 +8,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 import pyarrow as pa
@@ -25,9 +26,11 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SPLITS_PER_TASK = 16
+_BUFFER_BYTES = 2**16
 
 
-def _arrow_uri(spark: SparkSession, root: str) -> str:
+def arrow_uri(spark: SparkSession, root: str) -> str:
+    """A location as ``pyarrow.fs`` names it."""
     _, path = hadoop_path(spark, root)
     return re.sub(r"^s3[an]:", "s3:", path.toUri().toASCIIString())
 
@@ -38,26 +41,32 @@ def _below(base: str, relative: str) -> str:
     return f"{base}/{relative}"
 
 
+@contextmanager
+def complete_file(filesystem: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream to a file that gets its name only when the block has ended well."""
+    folder = posixpath.dirname(path)
+    partial = f"{folder}/.{uuid.uuid4().hex}.partial"
+    filesystem.create_dir(folder)
+    with filesystem.open_output_stream(partial, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+        yield stream
+    filesystem.move(partial, path)
+
+
 def write_files(files: DataFrame, root: str) -> None:
     """Write each row as a UTF-8 file below ``root``, unless a file of that name is there already.
 
     A file gets its name only when it is complete, so retried tasks and restarted jobs simply skip it.
     """
-    uri = _arrow_uri(files.sparkSession, root)
+    uri = arrow_uri(files.sparkSession, root)
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             targets = [_below(base, path) for path in batch["path"].to_pylist()]
             for target, content in zip(filesystem.get_file_info(targets), batch["content"]):
-                if target.type != fs.FileType.NotFound:
-                    continue
-                folder = posixpath.dirname(target.path)
-                partial = f"{folder}/.{uuid.uuid4().hex}.partial"
-                filesystem.create_dir(folder)
-                with filesystem.open_output_stream(partial, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                filesystem.move(partial, target.path)
+                if target.type == fs.FileType.NotFound:
+                    with complete_file(filesystem, target.path) as stream:
+                        stream.write(content.as_buffer())
             yield batch.select(["path"])
 
     written = files.select("path", "content").mapInArrow(write_batches, "path string")
@@ -66,7 +75,7 @@ def write_files(files: DataFrame, root: str) -> None:
 
 def is_present(spark: SparkSession, root: str, name: Column | str) -> Column:
     """Whether ``root`` holds an entry of this name. Tasks ask name by name, so ``root`` is never listed."""
-    uri = _arrow_uri(spark, root)
+    uri = arrow_uri(spark, root)
 
     @F.pandas_udf(BooleanType())
     def present(names: pd.Series) -> pd.Series:
