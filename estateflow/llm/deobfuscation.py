@@ -7,6 +7,7 @@ of two surprisals: that of the disguises, and that of the letters under a charac
 
 import unicodedata
 from string import ascii_lowercase
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +89,14 @@ def _surprisals(counts: np.ndarray) -> np.ndarray:
     return surprisals.astype(np.float32)
 
 
+class _Lattice(NamedTuple):
+    """A row for each character: its readings, their costs within a word, and their costs at the start of one."""
+
+    readings: np.ndarray
+    costs: np.ndarray
+    opening_costs: np.ndarray
+
+
 class Decoder:
     """The character model as a worker holds it."""
 
@@ -103,14 +112,14 @@ class Decoder:
     def _restore_units(self, units: pa.Array) -> pa.Array:
         plain = [unicodedata.normalize("NFKC", unit).lower().strip() + " " for unit in units.to_pylist()]
         codes, offsets = code_points("".join(plain)).astype(np.int32), offsets_of([len(unit) for unit in plain])
-        readings, costs = _lattices(codes, offsets)
+        lattice = _lattice(codes, offsets)
 
         # Only units with a choice need decoding. An overlong one is decoded in stretches.
-        has_choice = np.logical_or.reduceat(np.isfinite(costs[:, 1:]).any(axis=1), offsets[:-1])
+        has_choice = np.logical_or.reduceat(np.isfinite(lattice.costs[:, 1:]).any(axis=1), offsets[:-1])
         lengths = np.diff(offsets)
         is_first = (np.arange(len(codes)) - np.repeat(offsets[:-1], lengths)) % _MAX_LATTICE == 0
         starts = np.flatnonzero(is_first & np.repeat(has_choice, lengths))
-        chosen = readings[np.arange(len(codes)), self._viterbi(readings, costs, starts, np.roll(is_first, -1))]
+        chosen = lattice.readings[np.arange(len(codes)), self._viterbi(lattice, starts, np.roll(is_first, -1))]
 
         written = np.flatnonzero(chosen != _NOTHING)
         is_letter = chosen[written] != WORD_END
@@ -119,12 +128,13 @@ class Decoder:
         bounds = np.searchsorted(written, offsets).tolist()
         return pa.array([text[start:stop] for start, stop in zip(bounds, bounds[1:])], pa.string())
 
-    def _viterbi(self, readings: np.ndarray, costs: np.ndarray, starts: np.ndarray, is_last: np.ndarray) -> np.ndarray:
-        """The number of the best path's reading at each position, for all lattices at once.
+    def _viterbi(self, lattice: _Lattice, starts: np.ndarray, is_last: np.ndarray) -> np.ndarray:
+        """The number of the best path's reading at each position, for all stretches at once.
 
         A path's state is its last few symbols. Each step extends the paths by every reading of their next
         character, and keeps the cheapest of those that arrive at the same position in the same state.
         """
+        readings, costs, opening_costs = lattice
         place, state, cost = starts, np.zeros(len(starts), np.int64), np.zeros(len(starts))
         alive, steps = np.arange(len(starts)), []
         while len(place):
@@ -132,7 +142,8 @@ class Decoder:
             place, state = place[parent], state[parent]
             code = readings[place, reading]
             gram = state * SYMBOLS + self._symbols.take(code, mode="clip")
-            cost = cost[parent] + costs[place, reading] + self._surprisals[gram] * (code != _NOTHING)
+            disguise = np.where(state == 0, opening_costs[place, reading], costs[place, reading])
+            cost = cost[parent] + disguise + self._surprisals[gram] * (code != _NOTHING)
             state = np.where(code == _NOTHING, state, gram % _STATES) * ((code != WORD_END) & ~is_last[place])
             arrival = place * _STATES + state
             order = np.lexsort((cost, arrival))
@@ -163,11 +174,11 @@ def _split_units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return divided(data, cuts[kept], pa.string()), np.searchsorted(kept, offsets)
 
 
-def _lattices(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _lattice(codes: np.ndarray, offsets: np.ndarray) -> _Lattice:
     """Four readings of each character, and their costs: as written, as nothing, and as up to two letters.
 
-    As written, anything but a letter ends the word. A reading that is not on offer has an infinite cost, and a
-    unit without a letter, such as a number, is only read as written. Each unit ends in a space.
+    As written, anything but a letter ends the word. A reading that is not on offer has an infinite cost. No word
+    is made out of a number alone, so a disguise can open one only if a letter follows. Each unit ends in a space.
     """
     lookalikes = np.full((128, 2), _NOTHING, np.int32)
     for sign, letters in LOOKALIKES.items():
@@ -197,4 +208,5 @@ def _lattices(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     as_nothing = np.select([is_spacing | is_stretched, is_gap | is_repeat], [LIKELY, UNLIKELY], np.inf)
     as_letter = np.where(is_disguise[:, None] & (alike != _NOTHING), LIKELY, np.inf)
     readings = np.column_stack((codes * is_letter, np.full_like(codes, _NOTHING), alike))
-    return readings, np.column_stack((as_written, as_nothing, as_letter))
+    as_first_letter = np.where(has_letter_after[:, None], as_letter, np.inf)
+    return _Lattice(readings, *(np.column_stack((as_written, as_nothing, each)) for each in (as_letter, as_first_letter)))

@@ -1,13 +1,14 @@
 """Toxicity scores for deobfuscated text.
 
 Labelled documents show which words and word stems are *cues*: found in toxic documents far more often than chance
-allows. A logistic regression turns a document's strongest cues and their density into a score. Cues are looked
-for in the whole text, so a few insults are not lost in a long and otherwise harmless document.
+allows, either at all or when a document dwells on them. A logistic regression turns a document's strongest cues
+and their density into a score. Cues are looked for in the whole text, so a few insults are not lost in a long and
+otherwise harmless document.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,11 @@ THRESHOLD = 0.5
 MAX_ROWS_PER_LABEL = 20_000
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 MAX_CUES = 2_000_000
+# A document dwells on a cue if it has it more than once, and once more for every so many of its words.
+DWELLING_WORDS = 400
 
 # A cue's share of toxic documents is taken at this many standard errors below what was seen.
-_CAUTION = 3.0
+_CAUTION = 2.5
 _FEATURES = 3
 _RIDGE = 1.0
 
@@ -65,36 +68,38 @@ def fit_toxicity_model(
     deobfuscator = Deobfuscator(documents)
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = materialize(known.join(documents.select("doc_id"), "doc_id", "left_semi"), "labels")
-    chosen = _of_both_labels(
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_rows_per_label) for label in (0, 1)
-    )
+    labelled = _label_counts(known)
+
+    def drawn(label: int) -> DataFrame:
+        # Thinning by hash first leaves the exact cut only a few more rows than it keeps.
+        lot = F.pmod(F.xxhash64("doc_id"), max(int(labelled[label]), 1))
+        thinned = known.where((F.col("toxic") == label) & (lot < 2 * max_rows_per_label))
+        return thinned.orderBy(lot, "doc_id").limit(max_rows_per_label)
+
+    chosen = drawn(0).union(drawn(1))
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = _without_copies(texts.select("doc_id", "toxic", deobfuscator.restore("text").alias("words")))
 
-    labelled, sampled = _label_counts(known), _label_counts(sample)
+    sampled = _label_counts(sample)
     if not sampled.all():
-        certainty = np.inf if sampled[1] else -np.inf
-        return ToxicityModel(deobfuscator, pa.array([], pa.string()), np.empty(0), np.pad([certainty], (0, _FEATURES)))
+        certain = np.pad([np.inf if sampled[1] else -np.inf], (0, _FEATURES))
+        return ToxicityModel(deobfuscator, pa.array([], pa.string()), np.empty((0, 2)), certain)
     rate = sampled[1] / sampled.sum()
     cues, toxic, clean = _find_cues(sample, rate)
 
     # Each document is judged as if it had not been counted, or its own rare words would seem to give it away.
     def unseen(label: int) -> DataFrame:
-        strengths = _strengths(toxic - label, np.maximum(clean - (1 - label), 0), rate)
+        strengths = _strengths(np.maximum(toxic - label, 0), np.maximum(clean - (1 - label), 0), rate)
         evidence = summarise_texts("words", partial(_evidence_lists, cues=cues, strengths=strengths), "array<double>")
         return sample.where(F.col("toxic") == label).select("doc_id", "toxic", evidence.alias("evidence"))
 
-    examples = _of_both_labels(map(unseen, (0, 1))).toArrow().sort_by("doc_id")
+    examples = unseen(0).union(unseen(1)).toArrow().sort_by("doc_id")
     evidence, outcomes = pc.list_flatten(examples["evidence"]).to_numpy(), examples["toxic"].to_numpy()
     weights = (labelled / labelled.sum() * sampled.sum() / sampled)[outcomes]
     coefficients = _logistic_regression(evidence.reshape(-1, _FEATURES), outcomes, weights)
     return ToxicityModel(deobfuscator, cues, _strengths(toxic, clean, rate), coefficients)
 
 
-def _of_both_labels(parts: Iterator[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, parts)
-
-
 def _label_counts(rows: DataFrame) -> np.ndarray:
     return np.array(rows.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first())
 
@@ -125,36 +130,45 @@ def _split(restored: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
     return words.value_parent_indices().to_numpy(), coded.indices.to_numpy(), cues
 
 
+def _dwells(occurrences: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return occurrences > 1 + words // DWELLING_WORDS
+
+
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a slice's documents of one label each possible cue occurs."""
+    """How many of a slice's documents of one label are ``holding`` each possible cue, and ``dwelling`` on it."""
     for batch in batches:
         for label in (0, 1):
             for restored in slices(batch["words"].filter(pc.equal(batch["toxic"], label))):
                 texts, words, forms = _split(restored)
                 for form in forms:
                     coded = form.dictionary_encode("encode")
-                    sightings = np.sort(texts << 32 | coded.indices.to_numpy()[words])
-                    counts = np.bincount(sightings[np.diff(sightings, prepend=-1) != 0] & 2**32 - 1)
-                    yield pa.record_batch({"cue": coded.dictionary, "toxic": counts * label, "n": counts}).drop_null()
+                    sightings, occurrences = np.unique(texts << 32 | coded.indices.to_numpy()[words], return_counts=True)
+                    holders, cues = np.divmod(sightings, 2**32)
+                    dwelling = np.bincount(cues, _dwells(occurrences, np.bincount(texts)[holders])).astype(np.int64)
+                    counts = {"toxic": np.full_like(dwelling, label), "holding": np.bincount(cues), "dwelling": dwelling}
+                    yield pa.record_batch({"cue": coded.dictionary, **counts}).drop_null()
 
 
 def _find_cues(sample: DataFrame, rate: float) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Every cue, with the numbers of toxic and of clean documents that hold it. None is left out for lack of room."""
-    counts = sample.select("toxic", "words").mapInArrow(_count_cues, "cue string, toxic bigint, n bigint")
-    toxic, n = F.col("toxic"), F.col("n")
-    totals = counts.groupBy("cue").agg(F.sum(toxic).alias("toxic"), F.sum(n).alias("n"))
-    telling = totals.where((toxic > 1) & (toxic - n * rate > _CAUTION * F.sqrt(n * (rate * (1 - rate)))))
-    found = telling.limit(MAX_CUES + 1).toArrow()
+    """Every cue, and for toxic and for clean documents a row of how many hold it and how many dwell on it."""
+    counts = sample.select("toxic", "words").mapInArrow(_count_cues, "cue string, toxic long, holding long, dwelling long")
+    totals = counts.groupBy("cue").agg(
+        F.expr("array(sum(toxic * holding), sum(toxic * dwelling)) AS toxic"),
+        F.expr("array(sum(holding), sum(dwelling)) AS total"),
+    )
+    is_telling = f"(t, n) -> t > 1 AND t - n * {rate}D > {_CAUTION} * sqrt(n * {rate * (1 - rate)}D)"
+    found = totals.where(f"array_contains(zip_with(toxic, total, {is_telling}), true)").limit(MAX_CUES + 1).toArrow()
     if found.num_rows > MAX_CUES:
         raise ValueError(f"the sample holds more than {MAX_CUES} cues; lower max_rows_per_label")
-    return found["cue"].combine_chunks(), found["toxic"].to_numpy(), found["n"].to_numpy() - found["toxic"].to_numpy()
+    toxic, total = (pc.list_flatten(found[name]).to_numpy().reshape(-1, 2) for name in ("toxic", "total"))
+    return found["cue"].combine_chunks(), toxic, total - toxic
 
 
 def _strengths(toxic: np.ndarray, clean: np.ndarray, rate: float) -> np.ndarray:
     """By how much each cue at least raises the log odds of toxicity, from Wilson's lower bound on its share."""
-    spread = _CAUTION * np.sqrt(toxic * clean / (toxic + clean) + _CAUTION**2 / 4)
+    spread = _CAUTION * np.sqrt(toxic * clean / np.maximum(toxic + clean, 1) + _CAUTION**2 / 4)
     share = (toxic + _CAUTION**2 / 2 - spread) / (toxic + clean + _CAUTION**2)
-    return np.maximum(np.log(share / (1 - share) * (1 - rate) / rate), 0)
+    return np.maximum.accumulate(np.log(np.maximum(share / (1 - share) * (1 - rate) / rate, 1)), axis=1)
 
 
 def _evidence(restored: pa.Array, cues: pa.Array, strengths: np.ndarray) -> np.ndarray:
@@ -163,8 +177,13 @@ def _evidence(restored: pa.Array, cues: pa.Array, strengths: np.ndarray) -> np.n
     A word is as strong as the strongest of its cues.
     """
     texts, words, forms = _split(restored)
-    matches = pc.index_in(pa.concat_arrays(forms), cues).fill_null(len(cues)).to_numpy()
-    word_strengths = np.append(strengths, 0)[matches].reshape(len(forms), -1).max(axis=0)[words]
+    lengths, word_strengths = np.bincount(texts), np.zeros(len(words))
+    for matches in pc.index_in(pa.concat_arrays(forms), cues).fill_null(-1).to_numpy().reshape(len(forms), -1):
+        hits = np.flatnonzero((matches >= 0)[words])
+        matched = matches[words[hits]]
+        _, sighting, occurrences = np.unique(texts[hits] << 32 | matched, return_inverse=True, return_counts=True)
+        manner = _dwells(occurrences[sighting], lengths[texts[hits]]).astype(np.intp)
+        word_strengths[hits] = np.maximum(word_strengths[hits], strengths[matched, manner])
     hits = np.flatnonzero(word_strengths)
     hits = hits[np.lexsort((-word_strengths[hits], texts[hits]))]
     owners, found = texts[hits], word_strengths[hits]
@@ -172,7 +191,7 @@ def _evidence(restored: pa.Array, cues: pa.Array, strengths: np.ndarray) -> np.n
     evidence = np.zeros((len(restored), _FEATURES))
     evidence[owners[ranks < 2], ranks[ranks < 2]] = found[ranks < 2]
     odds = np.bincount(owners, np.expm1(found), len(restored))
-    evidence[:, 2] = np.log1p(100 * odds / (np.bincount(texts) + 10))
+    evidence[:, 2] = np.log1p(100 * odds / (lengths + 10))
     return evidence
 
 
