@@ -56,7 +56,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     repeated = surplus.where("kept").select("doc_id")
     if not repeated.isEmpty():
         single = single.unionByName(with_keys(documents, repeated).dropDuplicates(["doc_id"]))
-    return single.select([documents[f"`{name}`"] for name in documents.columns])
+    return single.select([f"`{name.replace('`', '``')}`" for name in documents.columns])
 
 
 def _equal_sets(signed: DataFrame) -> DataFrame:
