@@ -24,7 +24,8 @@ MAX_PASSES = 100
 def cluster_points(points: DataFrame, clusters: int) -> DataFrame:
     """Standardise ``x`` and ``y`` within each ``group``, and add a ``cluster`` numbered from 1 by mean ``y``.
 
-    A group gets fewer than ``clusters`` only if it has fewer distinct points.
+    A group gets fewer than ``clusters`` only if it has fewer distinct points. Raises ``RuntimeError`` rather than
+    return clusters that have not settled within ``MAX_PASSES``.
     """
     spreads = (F.expr(f"struct(avg({axis}) AS mean, stddev_pop({axis}) AS spread) AS {axis}_scale") for axis in "xy")
     scales = materialize(points.groupBy("group").agg(*spreads), "scales")
@@ -37,9 +38,9 @@ def cluster_points(points: DataFrame, clusters: int) -> DataFrame:
             F.expr(f"avg(CAST({_nearest('means')}.at <> nearest.at AS INT)) AS share")
         )
         if changes.where(f"is_short OR share > {SETTLED_SHARE}").isEmpty():
-            break
+            return assigned.selectExpr(*points.columns, "CAST(array_position(by_height, nearest.at) AS INT) AS cluster")
         model = model.selectExpr(*scales.columns, "means AS centres")
-    return assigned.selectExpr(*points.columns, "CAST(array_position(by_height, nearest.at) AS INT) AS cluster")
+    raise RuntimeError(f"the clusters have not settled after {MAX_PASSES} passes")
 
 
 def _standardised(points: DataFrame, model: DataFrame) -> DataFrame:

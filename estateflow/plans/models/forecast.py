@@ -14,16 +14,22 @@ FORECAST_FROM = datetime.date(2024, 2, 1)
 # The level follows recent weeks; the weekly rhythm changes slowly and is learned from far more.
 LEVEL_HALF_LIFE_DAYS = 42
 RHYTHM_HALF_LIFE_DAYS = 365
-# A bulk load can put any number of listings on one date. It counts as no more than this many busy days.
+# A bulk load can put any number of listings on one date. It counts as no more than this many times the busiest
+# other day within a week of it, so a surge that lasts is left whole.
 SPIKE_FACTOR = 2
+# The last week replaces the level if it departs from it both by this share and by this many standard errors.
+STEP_SHARE = 0.4
+STEP_ERRORS = 5
 
 
 def forecast_counts(counts: DataFrame, start: datetime.date, days: int = 28) -> DataFrame:
     """Forecast each market's ``listing_count`` for some ``days`` from ``start``, from the days before it.
 
     A forecast is an exponentially weighted level times a factor for the day of the week. Days without listings
-    count as 0, and the factors of a thin market are drawn towards 1.
+    count as 0, and the factors of a thin market are drawn towards 1. After a clear step up or down, the level is
+    that of the last week.
     """
+    in_date_order = "PARTITION BY deal, city ORDER BY date"
     return counts.sparkSession.sql(
         f"""
         WITH calendar AS (
@@ -33,11 +39,14 @@ def forecast_counts(counts: DataFrame, start: datetime.date, days: int = 28) ->
             SELECT deal, city, date, coalesce(listing_count, 0) AS actual_count, datediff(DATE '{start}', date) AS age
             FROM calendar LEFT JOIN {{counts}} USING (deal, city, date)
         ), series AS (
-            SELECT *, least(actual_count, {SPIKE_FACTOR} * (1 + busy_day)) AS n,
+            SELECT *, least(actual_count, {SPIKE_FACTOR} * (1 + busiest_nearby)) AS n,
                    if(age > 0, pow(0.5, age / {LEVEL_HALF_LIFE_DAYS}), 0) AS recent,
                    if(age > 0, pow(0.5, age / {RHYTHM_HALF_LIFE_DAYS}), 0) AS lasting
-            FROM (SELECT *, percentile(if(age > 0, actual_count, NULL), 0.95) OVER (PARTITION BY deal, city) AS busy_day
-                  FROM days)
+            FROM (SELECT *, greatest(max(known_count) OVER week_before, max(known_count) OVER week_after)
+                            AS busiest_nearby
+                  FROM (SELECT *, if(age > 0, actual_count, NULL) AS known_count FROM days)
+                  WINDOW week_before AS ({in_date_order} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING),
+                         week_after AS ({in_date_order} ROWS BETWEEN 1 FOLLOWING AND 7 FOLLOWING))
         ), rhythm AS (
             SELECT *, (sum(lasting * n) OVER weekday + 1)
                       / (sum(lasting) OVER weekday * sum(lasting * n) OVER market / sum(lasting) OVER market + 1)
@@ -45,8 +54,12 @@ def forecast_counts(counts: DataFrame, start: datetime.date, days: int = 28) ->
             FROM series
             WINDOW market AS (PARTITION BY deal, city), weekday AS (PARTITION BY deal, city, dayofweek(date))
         )
-        SELECT deal, city, date, actual_count, factor * level AS forecast_count
-        FROM (SELECT *, sum(recent * n) OVER market / sum(recent * factor) OVER market AS level
+        SELECT deal, city, date, actual_count,
+               factor * if(abs(last_week - level) > greatest({STEP_SHARE} * level, {STEP_ERRORS} * sqrt(level / 7)),
+                           last_week, level) AS forecast_count
+        FROM (SELECT *, sum(recent * n) OVER market / sum(recent * factor) OVER market AS level,
+                     sum(if(age BETWEEN 1 AND 7, n, 0)) OVER market
+                     / sum(if(age BETWEEN 1 AND 7, factor, 0)) OVER market AS last_week
               FROM rhythm WINDOW market AS (PARTITION BY deal, city))
         WHERE age <= 0
         """,

@@ -13,7 +13,15 @@ from estateflow.operators.listings import latest_posts, priced_posts, with_feed
 from estateflow.operators.numbers import with_numbers
 from estateflow.operators.ordering import over
 from estateflow.operators.quantiles import exact_quantiles
-from estateflow.plans.models.token_model import TokenModel, fit_linear, fit_logistic, tags, title_words, without_copies
+from estateflow.plans.models.token_model import (
+    LOGISTIC,
+    LinearModel,
+    fit_linear,
+    huber,
+    tags,
+    title_words,
+    without_copies,
+)
 from estateflow.schemas import AD_KEY
 from estateflow.sources.tables import read_market
 from estateflow.workspace import materialize
@@ -21,12 +29,13 @@ from estateflow.workspace import materialize
 TRAIN_BEFORE = datetime.date(2024, 1, 1)
 CUTS_TRAIN_BEFORE = datetime.date(2023, 7, 1)
 
-# A unit price this many times above or below that of its deal and kind is a slip, and teaches nothing.
-SLIP_FACTOR = 5
+# A log unit price further than this from what its place and wording suggest may be a slip, and weighs less.
+TRUSTED_ERROR = 0.3
 # Stand-ins for a deal without any history: a unit price in đồng, and how many times off that may be.
 UNKNOWN_UNIT_PRICE = 1_000_000
 UNKNOWN_ERROR_FACTOR = 2
 
+_PRICE_FAMILIES = ("market", "kind", "place", "word", "quarter")
 _PRICE_NUMBERS = ("log_area", "months")
 
 
@@ -35,7 +44,7 @@ def price_features(listings: DataFrame, *keep: str) -> DataFrame:
     described = listings.withColumns({"place": folded_place("address"), "words": title_words()})
     tokens = F.concat(
         tags(market="array(deal, city)", kind="array(deal, kind)", place="array(city, place)"),
-        F.expr("transform(words, word -> concat(deal, ' ', word))"),
+        F.expr("transform(words, word -> concat('word=', deal, ' ', word))"),
     )
     return described.withColumn("tokens", tokens).selectExpr(
         "id", "deal", "city", "kind", "date", "area_m2", "unit_price", "tokens", "ln(area_m2 / 100) AS log_area", *keep
@@ -47,7 +56,7 @@ class PriceModel:
     """A hedonic model: the log unit price of a deal and kind, shifted by place, size, time and title words."""
 
     levels: DataFrame
-    shifts: TokenModel
+    shifts: LinearModel
     before: datetime.date
 
     @classmethod
@@ -61,13 +70,13 @@ class PriceModel:
         levels = materialize(levels.selectExpr("deal", "kind", level), "price_levels")
 
         train = cls._with_inputs(train, levels, before).selectExpr("*", "ln(unit_price) - level AS label")
-        sound = train.where(f"abs(label) < ln({SLIP_FACTOR})")
-        return cls(levels, fit_linear(sound, _PRICE_NUMBERS, penalty=2), before)
+        shifts = fit_linear(train, _PRICE_FAMILIES, _PRICE_NUMBERS, huber(TRUSTED_ERROR), penalty=1, steps=4)
+        return cls(levels, shifts, before)
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add the ``expected`` log unit price, which never depends on the row's own price."""
         scored = self.shifts.predict(self._with_inputs(features, self.levels, self.before))
-        return scored.selectExpr("* EXCEPT (level, months, prediction)", "level + coalesce(prediction, 0) AS expected")
+        return scored.selectExpr("* EXCEPT (level, months, score)", "level + score AS expected")
 
     @staticmethod
     def _with_inputs(features: DataFrame, levels: DataFrame, before: datetime.date) -> DataFrame:
@@ -162,14 +171,15 @@ def predict_cuts(listings: DataFrame, feeds: DataFrame, before: datetime.date =
         .where("post = 1")
     )
     features = materialize(price_features(first_posts, "words", "second_date", "was_cut"), "features")
-    reposted = _with_markup(PriceModel.fit(features, feeds, before).predict(features)).where("second_date IS NOT NULL")
-    tokens = "array_append(words, deal) AS tokens"
+    priced = materialize(PriceModel.fit(features, feeds, before).predict(features).drop("tokens"), "priced")
+    reposted = _with_markup(priced).where("second_date IS NOT NULL")
+    tokens = "array_append(transform(words, word -> 'word=' || word), 'deal=' || deal) AS tokens"
     reposted = materialize(reposted.selectExpr("id", "date", "second_date", "was_cut", tokens, "markup"), "reposted")
 
     train = reposted.where(f"second_date < DATE '{before}'").selectExpr("*", "CAST(was_cut AS DOUBLE) AS label")
-    model = fit_logistic(train, ["markup"], penalty=200)
+    model = fit_linear(train, ["word", "deal"], ["markup"], LOGISTIC, penalty=200, steps=2)
     scored = model.predict(reposted.where(f"date >= DATE '{before}'"))
-    return scored.selectExpr("id", "was_cut", "coalesce(prediction, 0.5D) AS cut_probability")
+    return scored.selectExpr("id", "was_cut", "1 / (1 + exp(-score)) AS cut_probability")
 
 
 @job

@@ -1,33 +1,31 @@
-"""MLlib models on rows that describe themselves by an array of ``tokens`` and a few numbers.
+"""Models on rows that describe themselves by a unique ``id``, an array of ``tokens`` and a few numbers.
 
-The estimators used here need one pass over the data, or a handful, and their size is fixed by the vocabulary.
+What a model knows of each token lies in a table keyed by token, and rows are scored by a join with it. So the
+vocabulary can grow with the data: no token is dropped, and none is collected.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estateflow.functions.text import normalized_lower
+from estateflow.operators.joins import attach
 from estateflow.workspace import materialize
 
-# Regressions keep a matrix of this size squared in every task.
-REGRESSION_VOCABULARY = 1000
-CLASSIFIER_VOCABULARY = 2000
-# Room counts have at most three digits, and there are far fewer kinds of property.
-MAX_CLASSES = 1000
+# This share of a class's tokens is taken to be drawn from those of all classes.
+CLASS_SMOOTHING = 0.02
 
-# The tasks' matrices are summed over this many levels, so that no single process receives many.
-_TREE_DEPTH = 4
+_ANY_ROW = "*"
+_DAMPING = 1e-5
 
 
 def tags(**values: str) -> Column:
-    """An array of tokens ``name=value`` for SQL expressions; a null value is a token too."""
+    """An array of tokens ``family=value`` for SQL expressions; a null value is a token too."""
     tokens = (f"concat_ws('=', '{name}', CAST({value} AS STRING))" for name, value in values.items())
     return F.expr(f"array({', '.join(tokens)})")
 
@@ -39,68 +37,138 @@ def title_words() -> Column:
 
 
 def without_copies(rows: DataFrame) -> DataFrame:
-    """Rows that differ in more than their id. A listing that was stored a million times is still one example."""
-    return materialize(rows.drop("id").distinct(), "examples")
+    """Rows that differ in more than their id, under new ids. A listing stored a million times is one example."""
+    return materialize(rows.drop("id").distinct().withColumn("id", F.monotonically_increasing_id()), "examples")
 
 
-def _most_common(values: DataFrame, limit: int) -> list:
-    counts = values.toDF("value").groupBy("value").count()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").limit(limit).collect()]
+def _known_tokens(rows: DataFrame, table: DataFrame) -> DataFrame:
+    return attach(rows.selectExpr("id", "explode(tokens) AS token"), table, ["token"])
+
+
+class Loss(NamedTuple):
+    """In SQL on ``label`` and ``score``: how hard a row pulls the score up, and how firmly it holds it."""
+
+    pull: str
+    firmness: str
+
+
+LOGISTIC = Loss("label - 1 / (1 + exp(-score))", "1 / (2 + 2 * cosh(score))")
+
+
+def huber(bend: float) -> Loss:
+    """Squared error up to ``bend`` and linear beyond it, so that a row far from its like weighs little."""
+    firmness = f"{bend}D / greatest({bend}D, abs(label - score))"
+    return Loss(f"(label - score) * {firmness}", firmness)
 
 
 @dataclass(frozen=True)
-class TokenModel:
-    """A fitted model. With nothing to learn from it has no pipeline, and predicts null."""
+class LinearModel:
+    """A ``weight`` for each ``token``, and a slope for each SQL expression on a row's numbers."""
 
-    pipeline: PipelineModel | None
-    classes: Sequence = ()
+    weights: DataFrame
+    slopes: Mapping[str, float]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``prediction``. Tokens that training never saw are ignored."""
-        if self.pipeline is None:
-            return rows.withColumn("prediction", F.lit(None).cast("double"))
-        scored = self.pipeline.transform(rows).select(*rows.columns, "prediction")
-        if not self.classes:
-            return scored
-        return scored.withColumn("prediction", F.get(F.lit(list(self.classes)), F.expr("CAST(prediction AS INT)")))
-
-
-def _fit(train: DataFrame, numbers: Sequence[str], size: int, estimator: Estimator) -> PipelineModel | None:
-    vocabulary = _most_common(train.selectExpr("explode(tokens)"), size)
-    if not vocabulary:
-        return None
-    encoders = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "token_vector", binary=True),
-        VectorAssembler(inputCols=["token_vector", *numbers], outputCol="features"),
-    ]
-    return PipelineModel([*encoders, estimator.fit(PipelineModel(encoders).transform(train))])
-
-
-def fit_linear(train: DataFrame, numbers: Sequence[str], penalty: float) -> TokenModel:
-    """A ridge regression of the column ``label``.
-
-    ``penalty`` does not grow with the data, so it holds rare tokens near zero and leaves common ones alone.
+        """Add the column ``score``. Tokens that training never saw count for nothing."""
+        sums = _known_tokens(rows, self.weights).groupBy("id").agg(F.expr("sum(weight) AS weight"))
+        score = f"coalesce(weight, 0) + {_combination(self.slopes)} AS score"
+        return rows.join(sums, "id", "left").selectExpr("* EXCEPT (weight)", score)
+
+
+def fit_linear(
+    train: DataFrame, families: Sequence[str], numbers: Sequence[str], loss: Loss, penalty: float, steps: int
+) -> LinearModel:
+    """Fit the column ``label`` under a ridge ``penalty``, which holds rare tokens near zero, in so many ``steps``.
+
+    A step proposes for every token the shrunken mean residual of its rows. Tokens of different ``families`` explain
+    the same residuals, so a small Newton system decides how far to follow each family's proposals, how to rescale
+    what the family has learned so far, and how to change the slopes. Only that system is collected.
     """
-    ridge = LinearRegression(
-        regParam=penalty / max(1, train.count()), solver="normal", standardization=False, aggregationDepth=_TREE_DEPTH
+    slopes = dict.fromkeys(["1", *numbers], 0.0)
+    parts = {f"{name}_{part}": f"if(family = '{name}', {part}, 0)" for name in families for part in ("old", "new")}
+    weights = train.selectExpr("'' AS token", "0D AS weight").limit(0)
+    scored = train.withColumn("score", F.lit(0.0))
+    for _ in range(0 if train.isEmpty() else steps):
+        proposals = materialize(_proposals(scored, weights, loss, penalty), "proposals")
+        proposals = proposals.selectExpr("token", "old", *(f"{value} AS {name}" for name, value in parts.items()))
+        sums = _known_tokens(train, proposals).groupBy("id").agg(*(F.sum(name).alias(name) for name in parts))
+        rows = train.select("id", "label", "tokens", *numbers).join(sums, "id", "left").fillna(0, list(parts))
+        so_far = _combination(slopes | {f"{family}_old": 1.0 for family in families})
+        rows = materialize(rows.withColumn("score", F.expr(so_far)), "examples")
+
+        # The penalty acts like one more row for each token, which pulls that token's weight towards zero.
+        fit = rows.selectExpr(*parts, *slopes, loss.pull, loss.firmness)
+        ridge = proposals.selectExpr(*parts, *["0"] * len(slopes), f"-{penalty}D * old", f"{penalty}D")
+        moves = dict(zip([*parts, *slopes], _newton_step(fit.union(ridge))))
+        slopes = {name: slope + moves[name] for name, slope in slopes.items()}
+        shares = {name: moves[name] + name.endswith("_old") for name in parts}
+        weights = proposals.selectExpr("token", f"{_combination(shares)} AS weight")
+        scored = rows.withColumn("score", F.expr(_combination(slopes | shares)))
+    return LinearModel(weights, slopes)
+
+
+def _proposals(scored: DataFrame, weights: DataFrame, loss: Loss, penalty: float) -> DataFrame:
+    """Each token's ``family``, its ``old`` weight, and the change, ``new``, that would be best if it moved alone."""
+    forces = scored.selectExpr("tokens", f"{loss.pull} AS pull", f"{loss.firmness} AS firmness")
+    totals = (
+        forces.selectExpr("explode(tokens) AS token", "pull", "firmness", "0D AS weight")
+        .unionByName(weights, allowMissingColumns=True)
+        .groupBy("token")
+        .agg(F.expr("sum(weight) AS old"), F.expr("sum(pull) AS pull"), F.expr("sum(firmness) AS firmness"))
     )
-    return TokenModel(_fit(train, numbers, REGRESSION_VOCABULARY, ridge))
+    change = f"(pull - {penalty}D * old) / (firmness + {penalty}D) AS new"
+    return totals.selectExpr("token", "substring_index(token, '=', 1) AS family", "old", change)
 
 
-def fit_logistic(train: DataFrame, numbers: Sequence[str], penalty: float) -> TokenModel:
-    """Like ``fit_linear`` for a ``label`` of 0 or 1, predicting the probability of 1."""
-    logistic = GeneralizedLinearRegression(
-        family="binomial", regParam=penalty / max(1, train.count()), maxIter=8, tol=1e-2, aggregationDepth=_TREE_DEPTH
-    )
-    return TokenModel(_fit(train, numbers, REGRESSION_VOCABULARY, logistic))
-
-
-def fit_classifier(train: DataFrame) -> TokenModel:
-    """A naive Bayes classifier of the column ``label``, which predicts values of that column."""
-    classes = _most_common(train.select("label"), MAX_CLASSES + 1)
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"the label has more than {MAX_CLASSES} distinct values")
-    if not classes:
-        return TokenModel(None)
-    numbered = train.withColumn("label", F.array_position(F.lit(classes), F.col("label")) - 1)
-    return TokenModel(_fit(numbered, [], CLASSIFIER_VOCABULARY, NaiveBayes(smoothing=0.3)), classes)
+def _newton_step(rows: DataFrame) -> list[float]:
+    """The best move along each column, given the rows' pull and firmness in the last two columns."""
+    size = len(rows.columns) - 2
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((size, size + 1))
+        for batch in batches:
+            *columns, pull, firmness = (column.to_numpy() for column in batch.columns)
+            totals += np.array(columns) @ np.vstack((np.array(columns) * firmness, pull)).T
+        yield pa.record_batch({"cell": np.arange(totals.size), "total": totals.ravel()})
+
+    partial = rows.toDF(*(f"x{at}" for at in range(size + 2))).mapInArrow(products, "cell bigint, total double")
+    system = np.reshape([total for _, total in sorted(partial.groupBy("cell").sum("total").collect())], (size, -1))
+    curvature, pull = system[:, :-1], system[:, -1]
+    return np.linalg.solve(curvature + _DAMPING * np.diag(curvature.diagonal() + 1), pull).tolist()
+
+
+def _combination(factors: Mapping[str, float]) -> str:
+    return " + ".join(f"{factor!r}D * {term}" for term, factor in factors.items())
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """Naive Bayes: the ``evidence`` of each ``token`` for each ``label`` that it was seen with."""
+
+    evidence: DataFrame
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the likeliest label as ``prediction``; null if there was nothing to learn from."""
+        seen = _known_tokens(rows.withColumn("tokens", F.array_append("tokens", _ANY_ROW)), self.evidence)
+        totals = seen.groupBy("id", "label").agg(F.expr("sum(evidence) AS evidence"))
+        best = totals.groupBy("id").agg(F.expr("max(struct(evidence, label)).label AS prediction"))
+        return rows.join(best, "id", "left")
+
+
+def fit_classifier(train: DataFrame) -> Classifier:
+    """Count tokens by ``label``.
+
+    Each class is smoothed towards all classes together, so a token is no evidence for a class that never had it,
+    and such pairs need no row. A token that every row has carries the priors. Evidence is kept in whole millionths,
+    whose sum does not depend on their order: equal rows always get the same label.
+    """
+    held = train.select("label", F.explode(F.array_append("tokens", _ANY_ROW)).alias("token"))
+    counts = materialize(held.groupBy("token", "label").count(), "token_counts")
+    by_token = counts.groupBy("token").agg(F.expr("sum(count) AS of_token"))
+    by_label = counts.groupBy("label").agg(F.expr("sum(count) AS of_label"))
+    (total,) = counts.selectExpr("coalesce(sum(count), 0)").first()
+    lift = f"count / of_label * {total} / of_token"
+    evidence = f"if(token = '{_ANY_ROW}', ln(count), log1p({1 / CLASS_SMOOTHING - 1}D * {lift}))"
+    rated = attach(attach(counts, by_token, ["token"]), by_label, ["label"])
+    rated = rated.selectExpr("token", "label", f"bigint(1e6 * {evidence}) AS evidence")
+    return Classifier(materialize(rated, "evidence"))

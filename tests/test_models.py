@@ -1,13 +1,17 @@
 """Models: accuracy on held-out listings, independence from what they predict, and sanity on awkward rows."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import cache
 
 import numpy as np
 import pytest
 
 from estateflow.catalog import all_jobs
+from estateflow.operators import kmeans
 from estateflow.plans.models.bait import SIGNS, score_bait
+from estateflow.plans.models.forecast import forecast_counts
+from estateflow.plans.models.pricing import predict_prices
+from estateflow.plans.models.token_model import fit_classifier
 from estateflow.schemas import TEXT_COLUMNS
 from tests import awkward
 from tests.support import frame, stated_result, table_rows, write_tables
@@ -182,6 +186,46 @@ def test_later_listings_do_not_affect_the_chance_of_a_cut(spark, sample_dir, tmp
     np.testing.assert_allclose(after[earlier.index], earlier, rtol=1e-9)
 
 
+def test_thousands_of_places_and_a_very_dear_one_are_learned_despite_slips(spark):
+    # The listings are made up for the test: the price depends on the place alone, and one in fifty is a slip.
+    rng = np.random.default_rng(0)
+    levels = {f"place {number}": 5000 * np.exp(rng.normal(0, 0.4)) for number in range(3000)} | {"dear": 8 * 5000}
+    places = [*list(levels) * 5, *["dear"] * 20]
+
+    def listing(number, place, year, slip=1):
+        price = round(levels[place] * np.exp(rng.normal(0, 0.1)) * slip)
+        shown = dict(address=place, price=f"{price} triệu", area="50 m²", title="Bán nhà")
+        return dict(shown, id=f"{place}/{year}/{number}", feed="flats", date=date(year, 1 + number % 12, 1))
+
+    history = [listing(number, place, 2023, 1000 if number % 50 == 0 else 1) for number, place in enumerate(places)]
+    listings = frame(spark, "listings", [*history, *(listing(0, place, 2024) for place in levels)])
+    rows = predict_prices(listings, frame(spark, "feeds", awkward.FEEDS)).toPandas().set_index("id")
+    error, plain_error = (np.log(guess / rows.actual_vnd).abs().median() for guess in (rows.predicted_vnd, 5000e6))
+    assert error < 0.45 * plain_error
+    assert rows.predicted_vnd["dear/2024/0"] == pytest.approx(levels["dear"] * 1e6, rel=0.15)
+
+
+def test_the_rarest_of_many_tokens_still_tell_the_class(spark):
+    rows = spark.range(5000).selectExpr("id", "id % 3 AS label", "array('common', string(id)) AS tokens")
+    assert fit_classifier(rows).predict(rows).where("prediction <> label").isEmpty()
+
+
+@pytest.mark.parametrize(("surge_days", "expected"), [(range(1, 11), 1000), ([1], 100), ([4], 100)])
+def test_a_lasting_step_is_forecast_and_a_single_bulk_load_is_not(spark, surge_days, expected):
+    start = date(2024, 2, 1)
+    days = [("sale", "A", start - timedelta(age), 1000 if age in surge_days else 100) for age in range(1, 400)]
+    counts = spark.createDataFrame(days, "deal string, city string, date date, listing_count bigint")
+    forecasts = [row.forecast_count for row in forecast_counts(counts, start).collect()]
+    assert np.mean(forecasts) == pytest.approx(expected, rel=0.05)
+
+
+def test_clusters_that_do_not_settle_are_not_returned(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    monkeypatch.setattr(kmeans, "SETTLED_SHARE", -1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        kmeans.cluster_points(spark.range(9).selectExpr("0 AS group", "double(id) AS x", "double(id % 3) AS y"), 2)
+
+
 def test_each_sign_of_bait_raises_the_score(spark):
     plain = dict(feed="flats", address="A", price="5 tỷ", area="50 m²", date=date(2024, 1, 1))
     listings = [
