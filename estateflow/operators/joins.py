@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estateflow.workspace import materialize
 
+MAX_BROADCAST_KEYS = 500_000
+MAX_FILTER_VALUES = 1000
+
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, which has few rows per key, onto ``rows``, where a key may be very frequent.
@@ -28,3 +31,22 @@ def attach_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how
     the join is planned, and if it is small enough to broadcast then ``rows`` stay where they are.
     """
     return attach(rows, materialize(summary, "summary"), keys, how)
+
+
+def narrow(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Leave out, where they are scanned, the rows that match no row of ``keys``, a table that is cheap to count.
+
+    This only saves work. With more keys than may be broadcast all rows stay, so a later step must still match them.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if keys.count() <= MAX_BROADCAST_KEYS else rows
+
+
+def may_occur_in(rows: DataFrame, column: str) -> Column:
+    """A filter that holds for every value that ``rows`` have in a column, and by which scans can skip files.
+
+    It names the values if they are few, and otherwise their range.
+    """
+    values = [value for (value,) in rows.select(column).distinct().limit(MAX_FILTER_VALUES + 1).collect()]
+    if len(values) <= MAX_FILTER_VALUES:
+        return F.col(column).isin(values)
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())

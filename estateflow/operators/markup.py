@@ -6,12 +6,12 @@ the text between them; an element is then just a range of tag numbers. Pages of
 tags, so each distinct tag is parsed and matched against the selectors only once per task.
 """
 
+import html
 import re
 from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from html import unescape
 from itertools import islice
 from typing import NamedTuple
 
@@ -32,22 +32,30 @@ _MARKUP = re.compile(
 )
 _TAG = re.compile(r"(/?)([a-zA-Z][^\s/>]*+)(.*)>", re.ASCII | re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_LONG_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _REMEMBERED_TAGS = 4096
 
 
+def unescape(text: str) -> str:
+    """Decode entities. A number too long for Python to read is cut to one that is just as far out of range."""
+    return html.unescape(_LONG_ENTITY.sub(r"&#\1", text)) if "&" in text else text
+
+
 @dataclass(frozen=True)
 class Selector:
     """Matches elements by tag name, by class or by both.
 
-    One class matches any element that has it. Several must be the element's whole class list, in order.
+    One class matches any element that has it. Several must be the element's whole class list, in order, unless
+    they may stand ``among_others``.
     """
 
     tag: str | None = None
     classes: str = ""
+    among_others: bool = False
 
     def matches(self, tag: str, classes: list[str]) -> bool:
         wanted = self.classes.split()
-        by_class = classes == wanted if len(wanted) > 1 else set(wanted) <= set(classes)
+        by_class = classes == wanted if len(wanted) > 1 and not self.among_others else set(wanted) <= set(classes)
         return by_class and (self.tag is None or self.tag.lower() == tag)
 
 
@@ -115,8 +123,8 @@ class Scanner:
         self._selectors = selectors
         self._tag = lru_cache(_REMEMBERED_TAGS)(lambda markup: _parse_tag(markup, selectors))
 
-    def scan(self, html: str) -> Document:
-        pieces = _MARKUP.split(html)
+    def scan(self, page: str) -> Document:
+        pieces = _MARKUP.split(page)
         tags = list(map(self._tag, pieces[1::2]))
         ends = list(range(len(tags)))
         selected: list[list[int]] = [[] for _ in self._selectors]
@@ -150,15 +158,15 @@ class RecordReader:
 
     def __init__(self, record: Selector, fields: Sequence[Field]) -> None:
         selectors = list(dict.fromkeys([record, *(step for field in fields for step in field.path)]))
-        self._scanner = Scanner(selectors)
+        self.scanner = Scanner(selectors)
         self._fields = [(field, [selectors.index(step) for step in field.path]) for field in fields]
 
-    def __call__(self, html: str) -> list[tuple[str | None, ...]]:
-        document = self._scanner.scan(html)
-        return [
-            tuple([self._value(document, record, field, path) for field, path in self._fields])
-            for record in document.selected[0]
-        ]
+    def __call__(self, page: str) -> list[tuple[str | None, ...]]:
+        document = self.scanner.scan(page)
+        return [self.values(document, record) for record in document.selected[0]]
+
+    def values(self, document: Document, record: int) -> tuple[str | None, ...]:
+        return tuple([self._value(document, record, field, path) for field, path in self._fields])
 
     @staticmethod
     def _value(document: Document, record: int, field: Field, path: list[int]) -> str | None:

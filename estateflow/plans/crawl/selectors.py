@@ -2,18 +2,21 @@
 
 A field's values keep their look when its markup changes: areas still read like '9m²' and days like '9/9/9'.
 So in runs that lost a field, every text and attribute inside the cards is a candidate, and the one whose values
-look most like those of the feed's earlier runs is taken.
+look most like those of earlier runs is taken: the feed's own or, if it has none, those of all feeds. If the card's
+own class has changed, the cards are found again as the elements that gather the fields.
 """
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from estateflow.catalog import job
-from estateflow.operators.cards import CARD, captured_cards, latest_captures, result_captures
+from estateflow.operators.cards import CARD, CARD_LAYOUT, latest_captures, result_captures
 from estateflow.operators.extraction import explode_records, read_documents
-from estateflow.operators.joins import attach, attach_summary
-from estateflow.operators.markup import Document, Scanner
+from estateflow.operators.joins import attach, attach_summary, narrow
+from estateflow.operators.markup import Document, RecordReader
 from estateflow.operators.ordering import first_per_group
 from estateflow.plans.crawl.coverage import measure_fill
 from estateflow.schemas import CARD_FIELDS, CARD_KEY, RUN_KEY
@@ -22,6 +25,8 @@ from estateflow.workspace import materialize
 
 # Below this, no candidate is trusted and the field counts as removed from the site.
 MIN_CONFIDENCE = 0.5
+# An element with fewer filled fields than this is not taken for a card of a new class.
+MIN_CARD_FIELDS = 2
 
 _LOSS = [*RUN_KEY, "field"]
 _CHOICE = [*_LOSS, "shortfall", "selector"]
@@ -34,18 +39,47 @@ _LOOK = r"""
 """
 
 
-class _CandidateReader:
-    """Lists, for each card of a page, its values by a selector written ``tag.class.class tag@attribute``."""
+class _CardReader(RecordReader):
+    """Reads the fields of each card, followed by the card's class if that is not the known one."""
 
     def __init__(self) -> None:
-        self._scanner = Scanner([CARD])
+        super().__init__(CARD, [CARD_LAYOUT[name] for name in CARD_FIELDS])
+
+    def __call__(self, page: str) -> list[tuple]:
+        document = self.scanner.scan(page)
+        cards, card_class = self.find_cards(document)
+        return [(*self.values(document, card), card_class) for card in cards]
+
+    def find_cards(self, document: Document) -> tuple[list[int], str | None]:
+        """The known card elements or, failing those, the elements of the class that holds most fields most tightly.
+
+        An element counts each field once, so one around all the cards scores as little as one inside a card.
+        """
+        if document.selected[0]:
+            return document.selected[0], None
+        elements: dict[str, list[int]] = {}
+        fields, spans = Counter(), Counter()
+        for element, tag in enumerate(document.tags):
+            classes = tag.attributes.get("class", "").split()
+            held = sum(map(bool, self.values(document, element))) if classes else 0
+            for name in classes if held >= MIN_CARD_FIELDS else ():
+                if name not in elements or document.ends[elements[name][-1]] <= element:
+                    elements.setdefault(name, []).append(element)
+                    fields[name] += held
+                    spans[name] += document.ends[element] - element
+        best = min(elements, key=lambda name: (-fields[name], spans[name], name), default=None)
+        return elements.get(best, []), best
+
+
+class _CandidateReader(_CardReader):
+    """Lists, for each card of a page, its values by a selector written ``tag.class.class tag@attribute``."""
 
-    def __call__(self, html: str) -> list[tuple]:
-        document = self._scanner.scan(html)
-        return [(list(self._values(document, card).items()),) for card in document.selected[0]]
+    def __call__(self, page: str) -> list[tuple]:
+        document = self.scanner.scan(page)
+        return [(list(self._candidates(document, card).items()),) for card in self.find_cards(document)[0]]
 
     @staticmethod
-    def _values(document: Document, card: int) -> dict[str, str]:
+    def _candidates(document: Document, card: int) -> dict[str, str]:
         values: dict[str, str] = {}
         classed_ancestors = [(document.ends[card], "")]
         for element in range(card + 1, document.ends[card]):
@@ -66,11 +100,15 @@ class _CandidateReader:
 
 
 def find_losses(cards: DataFrame) -> DataFrame:
-    """The fields that a run fills less than half as often as the best of its feed's earlier runs."""
-    earlier = "OVER (PARTITION BY feed, field ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    """The fields that a run fills less than half as often as its feed, or the whole site, did on an earlier day."""
+    fill = materialize(measure_fill(cards), "fill")
+    earlier = "ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    daily = fill.groupBy("field", "run_date").agg(F.expr("sum(filled) / sum(cards) AS rate"))
+    site = daily.selectExpr("field", "run_date", f"max(rate) OVER (PARTITION BY field {earlier}) AS site_rate")
+    own_rate = f"max(filled / cards) OVER (PARTITION BY feed, field {earlier})"
     return (
-        measure_fill(cards)
-        .selectExpr("*", f"cards * max(filled / cards) {earlier} AS expected")
+        attach(fill, site, ["field", "run_date"])
+        .selectExpr("*", f"cards * greatest({own_rate}, site_rate) AS expected")
         .where("2 * filled < expected")
         .selectExpr(*_LOSS, "expected - filled AS shortfall")
     )
@@ -78,7 +116,7 @@ def find_losses(cards: DataFrame) -> DataFrame:
 
 def _list_candidates(captures: DataFrame, values: DataFrame, losses: DataFrame) -> DataFrame:
     """For each card that lacks a lost field, every ``selector`` that finds a ``value`` in it."""
-    affected = attach(result_captures(captures), losses, RUN_KEY, "left_semi")
+    affected = narrow(result_captures(captures), losses.select(*RUN_KEY))
     record = StructType([StructField("candidates", MapType(StringType(), StringType()))])
     inspected = explode_records(latest_captures(read_documents(affected, _CandidateReader, record)), "card_pos")
     return (
@@ -97,12 +135,22 @@ def _look_shares(counts: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _earlier_looks(values: DataFrame, losses: DataFrame) -> DataFrame:
-    """For each loss, the ``known_share`` of every look among the field's values in the feed's earlier runs."""
-    seen = attach(values.where("value <> ''"), losses, ["feed", "field"], "left_semi")
-    by_run = seen.groupBy("feed", "field", F.expr("run_date AS seen_on"), F.expr(_LOOK)).count()
-    earlier = attach(by_run, losses, ["feed", "field"]).where("seen_on < run_date")
-    shares = _look_shares(earlier.groupBy(*_LOSS, "look").agg(F.expr("sum(count) AS count")), _LOSS)
-    return shares.selectExpr(*_LOSS, "look", "share AS known_share")
+    """For each loss, the ``known_share`` of every look among the field's earlier values.
+
+    Those of its own feed count if there are any, and otherwise those of all feeds.
+    """
+    seen = values.where("value <> ''").groupBy("feed", "field", F.expr("run_date AS seen_on"), F.expr(_LOOK)).count()
+    seen = materialize(seen, "looks")
+
+    def shares(keys: list[str]) -> DataFrame:
+        by_day = seen.groupBy(*keys, "seen_on", "look").agg(F.expr("sum(count) AS count"))
+        earlier = attach(by_day, losses.select(*keys, "run_date").distinct(), keys).where("seen_on < run_date")
+        counts = earlier.groupBy(*keys, "run_date", "look").agg(F.expr("sum(count) AS count"))
+        return _look_shares(counts, [*keys, "run_date"]).selectExpr(*keys, "run_date", "look", "share AS known_share")
+
+    own = shares(["feed", "field"])
+    without_history = losses.select(*_LOSS).join(own, _LOSS, "left_anti")
+    return own.unionByName(attach(without_history, shares(["field"]), ["field", "run_date"]))
 
 
 def _pick_selectors(candidates: DataFrame, earlier_looks: DataFrame) -> DataFrame:
@@ -124,15 +172,19 @@ def recover_fields(captures: DataFrame) -> DataFrame:
     """The values that extraction lost, one row per card and field, with the ``selector`` that now holds them.
 
     ``confidence`` is the overlap between the looks of the candidate's values and of the earlier ones, times the
-    part of the shortfall that the candidate makes up.
+    part of the shortfall that the candidate makes up. The unmoved fields of a card that was itself lost come with
+    the card's new class as their selector, and with confidence 1.
     """
-    cards = materialize(captured_cards(captures), "cards")
+    record = StructType([StructField(name, StringType()) for name in (*CARD_FIELDS, "card_class")])
+    pages = latest_captures(read_documents(result_captures(captures), _CardReader, record))
+    cards = materialize(explode_records(pages, "card_pos"), "cards")
     losses = materialize(find_losses(cards), "losses")
-    values = cards.unpivot(list(CARD_KEY), list(CARD_FIELDS), "field", "value")
+    values = cards.unpivot([*CARD_KEY, "card_class"], list(CARD_FIELDS), "field", "value")
     candidates = materialize(_list_candidates(captures, values, losses), "candidates")
     selectors = _pick_selectors(candidates, _earlier_looks(values, losses))
-    recovered = attach_summary(candidates, selectors, _CHOICE)
-    return recovered.selectExpr(*CARD_KEY, "field", "selector", "confidence", "value")
+    moved = attach_summary(candidates, selectors, _CHOICE).select(*CARD_KEY, "field", "selector", "confidence", "value")
+    of_lost_cards = values.where("card_class IS NOT NULL AND value <> ''")
+    return moved.union(of_lost_cards.selectExpr(*CARD_KEY, "field", "'.' || card_class", "1D", "value"))
 
 
 @job

@@ -6,11 +6,26 @@ from functools import cache
 from html.parser import HTMLParser
 from itertools import takewhile
 
-from estateflow.operators.cards import CARD, CARD_LAYOUT, PAGE_LINK
-from estateflow.operators.markup import VOID_TAGS, Field
+from estateflow.operators.markup import VOID_TAGS, Field, Selector
 from estateflow.schemas import CARD_FIELDS, LISTING_COLUMNS, PAGE_KEY, RUN_KEY, TEXT_COLUMNS
 from tests.support import grouped, key_of, pick, table_rows
 
+# The site's layout, stated a second time so that a slip in the library's selectors shows.
+CARD, PAGE_LINK = Selector(None, "re__card-info"), Selector(None, "re__pagination-number")
+DETAILS = dict(price="price", area="area", price_per_m2="price_per_m2", bedrooms="bedroom", toilets="toilet")
+CARD_LAYOUT = {
+    "title": Field((Selector("span", "pr-title js__card-title"),)),
+    "location": Field((Selector("div", "re__card-location"), Selector("span"))),
+    **{
+        name: Field(
+            (Selector(None, f"re__card-config-{suffix} js__card-config-item"),),
+            "aria-label" if name in ("bedrooms", "toilets") else None,
+        )
+        for name, suffix in DETAILS.items()
+    },
+    "day": Field((Selector("span", "re__card-published-info-published-at"),), "aria-label"),
+}
+
 
 class Element:
     def __init__(self, tag, attributes):
@@ -26,6 +41,7 @@ class Element:
             if isinstance(child, Element):
                 classes = child.attributes.get("class", "").split()
                 by_class = selector.classes in ("", " ".join(classes), *classes)
+                by_class |= selector.among_others and all(word in classes for word in selector.classes.split())
                 if by_class and selector.tag in (None, child.tag):
                     yield child
                 yield from child.select(selector)
@@ -106,7 +122,7 @@ def captured_cards(data_dir):
             }
             in_main_city = places[-1] in ("Hà Nội", "Hồ Chí Minh")
             card.update(
-                pick(page, *PAGE_KEY, "capture_id"),
+                pick(page, *PAGE_KEY, "capture_id", "fetched_at"),
                 card_pos=at,
                 lane=(page["page_num"] - 1) % 2,
                 address=places[0],

@@ -3,6 +3,7 @@
 The markup in this file is made up for the tests, and much of it is broken on purpose.
 """
 
+import re
 from collections import Counter
 from datetime import date
 
@@ -207,8 +208,8 @@ def test_fill_drift(spark, data_dir):
     assert_same_rows(JOBS["field_fill_drift"](spark, data_dir), expected)
 
 
-def test_moved_fields_are_found_again_and_removed_ones_are_not(spark):
-    cards = [
+def plain_cards():
+    return [
         dict(
             title=f"Bán nhà số {n}, gần chợ, sổ riêng, hẻm xe hơi",
             location="Oanh Dược, Hà Nội",
@@ -220,6 +221,10 @@ def test_moved_fields_are_found_again_and_removed_ones_are_not(spark):
         )
         for n in range(12)
     ]
+
+
+def test_moved_fields_are_found_again_and_removed_ones_are_not(spark):
+    cards = plain_cards()
     redesigned = (
         awkward.page_html([dict(card, price="") for card in cards])
         .replace("re__card-config-area js__card-config-item", "size")
@@ -248,9 +253,41 @@ def test_moved_fields_are_found_again_and_removed_ones_are_not(spark):
     assert_same_rows([pick(row, *expected[0]) for row in recovered], expected)
 
 
-def test_lost_areas_of_the_sample_are_recovered(spark, sample_dir):
+def test_a_new_feed_is_recovered_even_if_the_cards_own_class_moved_too(spark):
+    cards = plain_cards()
+    page = awkward.page_html(cards)
+    redesigned = re.sub("re__card-info(-content)?", "ad", page)
+    redesigned = redesigned.replace("re__card-config-area js__card-config-item", "size")
+    captures = [
+        dict(capture_id=1, feed="old", run_date=date(2024, 3, 1), page_num=1, html=page),
+        dict(capture_id=2, feed="new", run_date=date(2024, 3, 2), page_num=1, html=f'<p class="all">{redesigned}'),
+    ]
+    recovered = recover_fields(frame(spark, "page_snapshots", captures))
+    expected = [
+        dict(feed="new", card_pos=at, field=field, selector="span.size" if field == "area" else ".ad", value=value)
+        for at, card in enumerate(cards)
+        for field, value in card.items()
+    ]
+    assert_same_rows(recovered.select(*expected[0]), expected)
+
+
+def test_every_moved_area_of_the_sample_is_recovered(spark, sample_dir):
     recovered = records(JOBS["relearn_card_selectors"](spark, sample_dir))
-    lost = {key_of(card, CARD_KEY) for card in brute_force.captured_cards(sample_dir) if card["area"] == ""}
-    assert {row["field"] for row in recovered} == {"area"}
-    assert {key_of(row, CARD_KEY) for row in recovered} <= lost
-    assert len(recovered) > len(lost) / 2
+    ((field, selector),) = {key_of(row, ["field", "selector"]) for row in recovered}
+    tag, *classes = selector.split(".")
+    moved = {"value": Field((Selector(tag, " ".join(classes)),))}
+    expected = [
+        dict(pick(page, *PAGE_KEY), card_pos=at, **card)
+        for page in brute_force.latest_pages(sample_dir)
+        for at, card in enumerate(brute_force.read_records(page["html"], brute_force.CARD, moved))
+        if card["value"] and page["page_num"]
+    ]
+    assert field == "area" and sum(row["value"].endswith("m²") for row in expected) > 0.9 * len(expected)
+    assert_same_rows([pick(row, *CARD_KEY, "value") for row in recovered], expected)
+
+
+def test_a_numeric_entity_of_any_length_is_decoded():
+    # The page is made up for the test.
+    page = f'<li title="&#{"9" * 5000};">&#{"9" * 5000};&#{"0" * 5000}65;&#{"0" * 5000};</li>'
+    read = RecordReader(Selector("li"), [Field(), Field((), "title")])
+    assert read(page) == [("\ufffdA\ufffd", "\ufffd")]
