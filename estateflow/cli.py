@@ -1,6 +1,7 @@
 """The command line: ``python -m estateflow list`` and ``python -m estateflow run <job> <data_dir>``."""
 
 import argparse
+import datetime
 import inspect
 import json
 from collections.abc import Sequence
@@ -11,6 +12,19 @@ from pyspark.sql import SparkSession
 from estateflow.catalog import Job, all_jobs
 from estateflow.session import build_session
 from estateflow.sources.database import Database
+from estateflow.sources.feed_tables import FeedTables
+from estateflow.sources.stores import ConnectorStore, FileStore, ListingStore
+
+_JOB_OPTIONS = ("output_dir", "database", "store", "snapshot_dir", "run_date", "lanes", "batch")
+
+
+def _day(text: str) -> datetime.date:
+    return datetime.date.today() if text == "today" else datetime.date.fromisoformat(text)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -22,6 +36,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="folder that holds the input tables as <name>.parquet")
     run.add_argument("--output-dir", help="where the job keeps its tables; give the same one again to resume")
     run.add_argument("--database", type=Path, help="JSON file with a JDBC 'url' and its 'properties'")
+    run.add_argument(
+        "--store",
+        help="a folder of listing files, or a JSON file: the options of each table behind a connector or, "
+        "with --store-format jdbc, the settings of a database with one table per feed",
+    )
+    run.add_argument("--store-format", default="parquet", help="the store's format (default: %(default)s)")
+    run.add_argument("--store-option", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+    run.add_argument("--snapshot-dir", help="where the dated CSV snapshots go")
+    run.add_argument("--run-date", type=_day, help="load only the runs of this day: yyyy-mm-dd or 'today'")
+    run.add_argument("--lanes", type=int, help="how many lanes the crawler read each feed in")
+    run.add_argument("--batch", help="a name for this delivery, under which it is appended once")
     run.add_argument("--save", metavar="PATH", help="write the result to this new folder instead of showing its head")
     run.add_argument("--format", default="parquet", help="format for --save (default: %(default)s)")
     run.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -37,6 +62,14 @@ def _database(spark: SparkSession, path: Path) -> Database:
     return Database(spark, **json.loads(path.read_text(encoding="utf-8")))
 
 
+def _store(spark: SparkSession, args: argparse.Namespace) -> ListingStore:
+    if args.store_format == "jdbc":
+        return FeedTables(_database(spark, Path(args.store)))
+    if args.store.endswith(".json"):
+        return ConnectorStore(spark, args.store_format, json.loads(Path(args.store).read_text(encoding="utf-8")))
+    return FileStore(spark, args.store, args.store_format, dict(args.store_option))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser, jobs = _parser(), all_jobs()
     args = parser.parse_args(argv)
@@ -46,13 +79,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     if args.job not in jobs:
         parser.error(f"there is no job {args.job!r}; 'estateflow list' names them all")
-    options = {name: getattr(args, name) for name in ("output_dir", "database") if getattr(args, name)}
+    options = {name: getattr(args, name) for name in _JOB_OPTIONS if getattr(args, name) is not None}
     for name in options.keys() - inspect.signature(jobs[args.job]).parameters.keys():
         parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
 
     spark = build_session(args.master)
     if args.database:
         options["database"] = _database(spark, args.database)
+    if args.store:
+        options["store"] = _store(spark, args)
     result = jobs[args.job](spark, args.data_dir, **options)
     if args.save:
         result.write.save(args.save, args.format, header=True)

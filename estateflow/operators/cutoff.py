@@ -50,7 +50,7 @@ class Cutoff:
         return once_each(with_first_stop(flagged).where(BEFORE_STOP).drop("is_stop", "stop_ordinal"))
 
     def decide(self, cards: DataFrame) -> DataFrame:
-        """Add ``lane``, ``is_stop`` and an ``outcome`` of 'kept', 'cut' or 'rejected'.
+        """Add ``lane``, ``is_stop``, ``is_before_stop`` and an ``outcome`` of 'kept', 'cut' or 'rejected'.
 
         The cards come with their faults flagged and with their run's ``is_initial``. Rejected cards and the
         cards of a first load stop nothing.
@@ -60,6 +60,7 @@ class Cutoff:
         flagged = self.flag_stops(cards).withColumn("is_stop", can_stop)
         return with_first_stop(flagged).selectExpr(
             "* EXCEPT (stop_ordinal)",
+            f"{BEFORE_STOP} AS is_before_stop",
             f"CASE WHEN {rejected} THEN 'rejected' WHEN {BEFORE_STOP} THEN 'kept' ELSE 'cut' END AS outcome",
         )
 
@@ -77,20 +78,20 @@ def with_first_stop(cards: DataFrame, lane_key: Sequence[str] = LANE_KEY) -> Dat
     return attach_summary(cards, first_stops(cards, lane_key), lane_key, "left")
 
 
-def with_load_mode(runs: DataFrame, cards: DataFrame, latest_dates: DataFrame, loaded: str = "true") -> DataFrame:
+def with_load_mode(runs: DataFrame, cards: DataFrame, dated_feeds: DataFrame, loaded: str = "true") -> DataFrame:
     """Add ``is_initial`` to runs: whether the feed's table holds no date yet when the run's turn comes.
 
-    Runs are loaded in date order, so the first one to bring a dated card ends the feed's first loads. Runs
-    that fail the condition ``loaded`` bring nothing. The window is over a feed's runs, one per day at most.
+    ``dated_feeds`` are those whose table holds one already. Runs are loaded in date order, so the first one that
+    ``brings_date`` ends the feed's first loads; runs that fail the condition ``loaded`` bring nothing. The window
+    is over a feed's runs, one per day at most. ``card_rows`` counts each run's rows of ``cards``.
     """
-    dated_runs = cards.where("reject_reason IS NULL").selectExpr(*RUN_KEY, "true AS brings_date").distinct()
+    has_sound_card = F.expr("bool_or(reject_reason IS NULL) AS sound")
+    tallies = cards.groupBy(*RUN_KEY).agg(F.expr("count(*) AS cards"), has_sound_card)
+    earlier = "OVER (PARTITION BY feed ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        runs.join(dated_runs, list(RUN_KEY), "left")
-        .join(latest_dates.select("feed", "max_date"), "feed", "left")
-        .selectExpr(
-            "* EXCEPT (brings_date, max_date)",
-            f"""max_date IS NULL AND count_if(brings_date AND {loaded}) OVER (
-                    PARTITION BY feed ORDER BY run_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-                ) = 0 AS is_initial""",
-        )
+        runs.join(tallies, list(RUN_KEY), "left")
+        .join(dated_feeds.selectExpr("feed", "true AS was_dated"), "feed", "left")
+        .selectExpr("*", "coalesce(cards, 0) AS card_rows", f"sound IS TRUE AND {loaded} AS brings_date")
+        .selectExpr("*", f"was_dated IS NULL AND count_if(brings_date) {earlier} = 0 AS is_initial")
+        .drop("cards", "sound", "was_dated")
     )

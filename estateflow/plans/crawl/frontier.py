@@ -7,7 +7,7 @@ from estateflow.catalog import job
 from estateflow.functions.feeds import landing_url, page_url
 from estateflow.operators.cards import captured_cards, flag_faults, interpret_cards, page_counts
 from estateflow.operators.cutoff import DAILY_CUTOFF, Cutoff, with_load_mode
-from estateflow.operators.joins import attach, attach_summary
+from estateflow.operators.joins import attach
 from estateflow.operators.listings import latest_dates
 from estateflow.schemas import LANE_KEY, PAGE_KEY, RUN_KEY
 from estateflow.session import task_count
@@ -52,18 +52,24 @@ def page_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lane_progress(captures: DataFrame, listings: DataFrame, cutoff: Cutoff = DAILY_CUTOFF) -> DataFrame:
-    """For each lane with cards, the last page that gives a listing and whether a stop card has ended it."""
-    deciding_fields = ["location", "bedrooms", "toilets", "day"]
-    cards = flag_faults(interpret_cards(captured_cards(captures, deciding_fields)))
-    cards = materialize(cards.drop(*deciding_fields, "address"), "cards")
-    runs = with_load_mode(cards.select(*RUN_KEY).distinct(), cards, latest_dates(listings))
-    return (
-        cutoff.decide(attach_summary(cards, runs, RUN_KEY))
-        .groupBy(*LANE_KEY)
-        .agg(
-            F.expr("max(page_num) FILTER (WHERE outcome = 'kept') AS cursor_page"),
-            F.expr("bool_or(is_stop) AS is_finished"),
-        )
+    """For each lane with cards, whether a stop card has ended it and, if not, the last page that gives a listing.
+
+    A lane that goes on keeps every card that its mode does not reject. So one aggregate over the cards serves both
+    modes, and the modes are then worked out on the lanes alone.
+    """
+    cards = flag_faults(interpret_cards(captured_cards(captures, ["location", "bedrooms", "toilets", "day"])))
+    lanes = cutoff.flag_stops(cards).groupBy(*LANE_KEY).agg(
+        F.expr("max(page_num) FILTER (WHERE NOT rejects_first_load) AS first_load_cursor"),
+        F.expr("max(page_num) FILTER (WHERE reject_reason IS NULL) AS later_load_cursor"),
+        F.expr("bool_or(is_stop AND reject_reason IS NULL) AS has_stop"),
+        F.expr("if(bool_or(reject_reason IS NULL), NULL, 'no_sound_card') AS reject_reason"),
+    )
+    lanes = materialize(lanes, "lanes")
+    dated_feeds = latest_dates(listings).where("max_date IS NOT NULL")
+    return lanes.join(with_load_mode(lanes.select(*RUN_KEY).distinct(), lanes, dated_feeds), list(RUN_KEY)).selectExpr(
+        *LANE_KEY,
+        "if(is_initial, first_load_cursor, later_load_cursor) AS cursor_page",
+        "has_stop AND NOT is_initial AS is_finished",
     )
 
 

@@ -1,34 +1,24 @@
 """The load itself: from checked cards to a quarantine, dated CSV snapshots and the store.
 
-The three outputs cannot be written in one step. A load therefore first writes everything it has decided,
-random ids included, to a journal, and then copies from there to each output in a way that is safe to repeat.
-Every load begins by finishing whatever an earlier one left open in the journal.
+Its cost follows the runs that it loads. Pages of other runs are not parsed, and the store is read only for feeds
+that are not yet known to hold a date.
 """
 
-import uuid
-from dataclasses import dataclass
 from enum import Enum
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estateflow.functions.feeds import feed_slug, snapshot_name, table_name, template_slug
 from estateflow.operators.cards import captured_cards, flag_faults, interpret_cards, once_each, received_cards
 from estateflow.operators.cutoff import DAILY_CUTOFF, Cutoff, with_load_mode
-from estateflow.operators.joins import attach
-from estateflow.schemas import CARD_FIELDS, CARD_KEY, RUN_KEY, conform
+from estateflow.operators.joins import attach, may_occur_in, narrow
+from estateflow.plans.ingest.journal import LOAD, Entry, Journal, LoadTarget, read_entries
+from estateflow.schemas import RUN_KEY, conform
 from estateflow.sources.files import is_present
-from estateflow.sources.filesystem import exists, mark, numbered_folders
-from estateflow.sources.snapshots import write_snapshots
-from estateflow.sources.stores import FileStore, ListingStore
-from estateflow.sources.versioned import VersionedTable
-from estateflow.workspace import materialize, new_folder, short_lived_tables
-
-QUARANTINE_COLUMNS = (*CARD_KEY, *CARD_FIELDS, "fetched_at", "reject_reason")
-
-_STAGED, _DONE = "_STAGED", "_DONE"
+from estateflow.sources.filesystem import exists
+from estateflow.workspace import materialize, short_lived_tables
 
 
 class LoadMode(Enum):
@@ -39,52 +29,17 @@ class LoadMode(Enum):
     INCREMENTAL = "incremental"
 
 
-@dataclass(frozen=True)
-class LoadTarget:
-    """Where a load writes. ``work_dir`` holds its journal and quarantine, and belongs to this store alone."""
-
-    store: ListingStore
-    snapshot_dir: str
-    work_dir: str
-
-    @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str | None, history: DataFrame | None = None) -> "LoadTarget":
-        """A Parquet store that starts as ``history``, and all else, in one folder; by default a new one."""
-        folder = folder or new_folder(spark, "load")
-        return cls(FileStore(spark, f"{folder}/store", history=history), f"{folder}/snapshots", folder)
-
-    @property
-    def journal_dir(self) -> str:
-        return f"{self.work_dir}/journal"
-
-    @property
-    def quarantine_dir(self) -> str:
-        return f"{self.work_dir}/quarantine"
-
-
 class LoadResult(NamedTuple):
-    """What one call loaded, earlier loads that it finished included.
+    """What one call loaded, an earlier load that it finished included.
 
-    ``runs`` has each run's ``snapshot_name``, ``is_refused`` and ``is_initial``. ``listings`` are the appended
-    rows, with the key of the card that each came from.
+    ``runs`` has each run's ``snapshot_name``, ``is_initial``, ``is_refused`` and the reason as ``refusal``.
+    ``listings`` are the appended rows, with the key of the card that each came from.
     """
 
     runs: DataFrame
     listings: DataFrame
 
 
-class _Batch(NamedTuple):
-    """One entry of the journal. Its name starts with its number."""
-
-    name: str
-    runs: DataFrame
-    cards: DataFrame
-
-    @property
-    def listings(self) -> DataFrame:
-        return self.cards.where("outcome = 'kept'")
-
-
 def load_pages(
     captures: DataFrame,
     target: LoadTarget,
@@ -94,14 +49,15 @@ def load_pages(
 ) -> LoadResult:
     """Load every run in a table of captured pages; with ``feeds``, only the runs of those feeds.
 
-    A run whose snapshot folder exists already has been loaded before, and is refused.
+    A run is refused as 'loaded_before' if its snapshot folder exists. It is refused with 'no_table' if the store
+    lacks its table, and a later load takes it once the table is there.
     """
     spark, captures = captures.sparkSession, conform(captures, "page_snapshots")
-    load = _Load(spark, target, mode, cutoff)
     with short_lived_tables(spark):
-        runs = load.screen(list_runs(captures, feeds))
-        cards = flag_faults(interpret_cards(captured_cards(load.skip_refused_days(captures, runs))))
-        return load.run(materialize(cards.drop("capture_id"), "cards"), runs, has_repeats=False)
+        journal = Journal.open(spark, target)
+        runs, captures = _open_runs(journal, captures, feeds)
+        cards = materialize(flag_faults(interpret_cards(captured_cards(captures))), "cards")
+        return _load(journal, cards, runs, mode, cutoff, has_repeats=False)
 
 
 def load_cards(
@@ -113,11 +69,11 @@ def load_cards(
 ) -> LoadResult:
     """Like ``load_pages``, for cards that the crawler has extracted itself."""
     spark, raw_cards = raw_cards.sparkSession, conform(raw_cards, "raw_cards")
-    load = _Load(spark, target, mode, cutoff)
     with short_lived_tables(spark):
-        runs = load.screen(list_runs(raw_cards, feeds))
-        cards = flag_faults(received_cards(load.skip_refused_days(raw_cards, runs)))
-        return load.run(cards, runs, has_repeats=True)
+        journal = Journal.open(spark, target)
+        runs, raw_cards = _open_runs(journal, raw_cards, feeds)
+        cards = flag_faults(received_cards(raw_cards)).selectExpr("*", "bigint(NULL) AS capture_id")
+        return _load(journal, cards, runs, mode, cutoff, has_repeats=True)
 
 
 def list_runs(rows: DataFrame, feeds: DataFrame | None = None) -> DataFrame:
@@ -130,72 +86,48 @@ def list_runs(rows: DataFrame, feeds: DataFrame | None = None) -> DataFrame:
     )
 
 
-class _Load:
-    """One call to load into a target."""
-
-    def __init__(self, spark: SparkSession, target: LoadTarget, mode: LoadMode, cutoff: Cutoff) -> None:
-        self.spark, self.target, self.mode, self.cutoff = spark, target, mode, cutoff
-        self.batches: list[_Batch] = []
-        self.journal = numbered_folders(spark, target.journal_dir)
-
-    def screen(self, runs: DataFrame) -> DataFrame:
-        """Finish the previous load if it was stopped, and add ``is_refused`` to the runs that it didn't hold."""
-        previous = next((name for name in self.journal if self._has(name, _STAGED)), None)
-        if previous and not self._has(previous, _DONE):
-            tables = (self.spark.read.parquet(f"{self._folder(previous)}/{table}") for table in ("runs", "cards"))
-            self._deliver(_Batch(previous, *tables), resumed=True)
-            runs = runs.join(self.batches[0].runs, list(RUN_KEY), "left_anti")
-
-        if not exists(self.spark, self.target.snapshot_dir):
-            return runs.withColumn("is_refused", F.lit(False))
-        is_refused = is_present(self.spark, self.target.snapshot_dir, "snapshot_name")
-        return materialize(runs.withColumn("is_refused", is_refused), "runs")
-
-    def skip_refused_days(self, rows: DataFrame, runs: DataFrame) -> DataFrame:
-        """Spare the scan, and the parser, the days before the first run that is still to be loaded."""
-        if not exists(self.spark, self.target.snapshot_dir):
-            return rows
-        (first_day,) = runs.where("NOT is_refused").selectExpr("min(run_date)").first()
-        return rows.where(F.col("run_date") >= F.lit(first_day))
-
-    def run(self, cards: DataFrame, runs: DataFrame, has_repeats: bool) -> LoadResult:
-        """Decide the fate of every run and card, record it in the journal, and deliver it."""
-        name = f"{_number(self.journal[0]) + 1 if self.journal else 0:08d}-{uuid.uuid4().hex}"
-        if self.mode is LoadMode.AUTO:
-            runs = with_load_mode(runs, cards, self.target.store.latest_dates(), loaded="NOT is_refused")
-        else:
-            runs = runs.withColumn("is_initial", F.lit(self.mode is LoadMode.FULL))
-        runs = self._record(runs.withColumn("loaded_at", F.localtimestamp()), name, "runs")
-
-        cards = self.cutoff.decide(attach(cards, runs.where("NOT is_refused"), RUN_KEY)).where("outcome <> 'cut'")
-        cards = self._record((once_each(cards) if has_repeats else cards).withColumn("id", F.uuid()), name, "cards")
-        mark(self.spark, self._folder(name), _STAGED)
-
-        self._deliver(_Batch(name, runs, cards), resumed=False)
-        return LoadResult(
-            reduce(DataFrame.unionByName, (batch.runs for batch in self.batches)),
-            reduce(DataFrame.unionByName, (batch.listings for batch in self.batches)),
-        )
-
-    def _deliver(self, batch: _Batch, resumed: bool) -> None:
-        """Copy a batch to the outputs. Snapshots precede the append, as they are what bars a second load."""
-        rejected = batch.cards.where("outcome = 'rejected'").selectExpr(*QUARANTINE_COLUMNS)
-        VersionedTable(self.spark, self.target.quarantine_dir, rejected.schema).merge(_number(batch.name), rejected)
-        write_snapshots(batch.listings, batch.runs.where("NOT is_refused"), self.target.snapshot_dir)
-        self.target.store.append(batch.listings, batch.name, resumed)
-        mark(self.spark, self._folder(batch.name), _DONE)
-        self.batches.append(batch)
-
-    def _record(self, rows: DataFrame, name: str, table: str) -> DataFrame:
-        rows.write.parquet(f"{self._folder(name)}/{table}")
-        return self.spark.read.schema(rows.schema).parquet(f"{self._folder(name)}/{table}")
-
-    def _folder(self, name: str) -> str:
-        return f"{self.target.journal_dir}/{name}"
-
-    def _has(self, name: str, marker: str) -> bool:
-        return exists(self.spark, f"{self._folder(name)}/{marker}")
-
-
-def _number(batch_name: str) -> int:
-    return int(batch_name.partition("-")[0])
+def _open_runs(journal: Journal, rows: DataFrame, feeds: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The runs that a stopped load did not hold, each with its ``refusal``, and the rows that are worth reading."""
+    spark, target, runs = journal.spark, journal.target, list_runs(rows, feeds)
+    if inherited := _loads(journal):
+        runs = runs.join(read_entries(inherited, "runs"), list(RUN_KEY), "left_anti")
+    refusal = F.when(~target.store.has_table(F.col("table_name")), "no_table")
+    if exists(spark, target.snapshot_dir):
+        refusal = refusal.when(is_present(spark, target.snapshot_dir, "snapshot_name"), "loaded_before")
+    runs = materialize(runs.withColumn("refusal", refusal), "runs").selectExpr("*", "refusal IS NOT NULL AS is_refused")
+    accepted = runs.where("NOT is_refused").select(*RUN_KEY)
+    return runs, narrow(rows.where(may_occur_in(accepted, "run_date")), accepted)
+
+
+def _load(
+    journal: Journal, cards: DataFrame, runs: DataFrame, mode: LoadMode, cutoff: Cutoff, has_repeats: bool
+) -> LoadResult:
+    """Decide the fate of every run and card, record it in the journal, and deliver it."""
+    entry, runs = journal.new_entry(LOAD), runs.withColumn("loaded_at", F.localtimestamp())
+    if mode is LoadMode.AUTO:
+        runs = _record_modes(journal, entry, runs, cards)
+    else:
+        modes = {"is_initial": F.lit(mode is LoadMode.FULL), "card_rows": F.lit(None).cast("bigint")}
+        runs = entry.record("runs", runs.withColumns(modes))
+
+    accepted = runs.where("NOT is_refused").select(*RUN_KEY, "table_name", "snapshot_name", "is_initial", "loaded_at")
+    cards = cutoff.decide(attach(cards, accepted, RUN_KEY)).where("outcome <> 'cut'")
+    entry.record("cards", (once_each(cards) if has_repeats else cards).withColumn("id", F.uuid()))
+    journal.commit(entry)
+    loads = _loads(journal)
+    return LoadResult(read_entries(loads, "runs"), read_entries(loads, "cards").where("outcome = 'kept'"))
+
+
+def _record_modes(journal: Journal, entry: Entry, runs: DataFrame, cards: DataFrame) -> DataFrame:
+    """Record the runs with their modes, and the feeds that turn out to hold a date or get their first one."""
+    known = journal.dated_feeds.read()
+    in_doubt = runs.where("NOT is_refused").select("feed", "table_name").distinct().join(known, "feed", "left_anti")
+    dated = known.union(journal.target.store.dated_feeds(in_doubt).select("feed"))
+    runs = entry.record("runs", with_load_mode(runs, cards, dated, loaded="NOT is_refused"))
+    now_dated = runs.where("brings_date OR NOT is_initial").select("feed")
+    entry.record("dated_feeds", now_dated.subtract(known))
+    return runs
+
+
+def _loads(journal: Journal) -> list[Entry]:
+    return [entry for entry in journal.delivered if entry.kind == LOAD]

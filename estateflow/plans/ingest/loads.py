@@ -1,50 +1,96 @@
-"""The jobs that add listings to the store. Run again with the same ``output_dir``, each resumes its work."""
+"""The jobs that add listings to the store. Run again with the same ``output_dir``, each resumes its work.
+
+By default the store and the snapshots lie in ``output_dir``; ``store`` and ``snapshot_dir`` put them elsewhere.
+``run_date`` limits a load to the runs of one day, and ``lanes`` is the number that the crawler used.
+"""
+
+import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from estateflow.catalog import job
 from estateflow.operators.cards import received_cards
+from estateflow.operators.cutoff import Cutoff
 from estateflow.operators.joins import attach_summary
 from estateflow.operators.listings import early_in_year, latest_dates
 from estateflow.operators.ordering import first_per_group
-from estateflow.plans.ingest.loader import LoadMode, LoadTarget, load_cards, load_pages
+from estateflow.plans.ingest.journal import LoadTarget
+from estateflow.plans.ingest.loader import LoadMode, load_cards, load_pages
 from estateflow.schemas import CARD_KEY, CONTENT_COLUMNS, RUN_KEY, TEXT_COLUMNS
 from estateflow.sources.snapshots import restore_snapshots
-from estateflow.sources.stores import FileStore
+from estateflow.sources.stores import FileStore, ListingStore
 from estateflow.sources.tables import read_captures, read_checked, read_table, read_tables
 from estateflow.sources.versioned import VersionedTable
 from estateflow.workspace import new_folder
 
 
+def _of_day(rows: DataFrame, run_date: datetime.date | None) -> DataFrame:
+    return rows.where(F.col("run_date") == run_date) if run_date else rows
+
+
 @job
-def ingest_all_feeds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_all_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store: ListingStore | None = None,
+    snapshot_dir: str | None = None,
+    run_date: datetime.date | None = None,
+    lanes: int = 2,
+) -> DataFrame:
     """Load the captured pages of every configured feed, each run in the mode that its table calls for."""
     feeds, listings = read_tables(spark, data_dir, "feeds", "listings")
-    result = load_pages(read_captures(spark, data_dir), LoadTarget.in_folder(spark, output_dir, listings), feeds)
+    target = LoadTarget.in_folder(spark, output_dir, listings, store, snapshot_dir)
+    result = load_pages(_of_day(read_captures(spark, data_dir), run_date), target, feeds, cutoff=Cutoff(lanes))
     return result.listings.selectExpr(*CARD_KEY, "is_initial", *TEXT_COLUMNS, "date")
 
 
 @job
-def ingest_full(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_full(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store: ListingStore | None = None,
+    snapshot_dir: str | None = None,
+    run_date: datetime.date | None = None,
+) -> DataFrame:
     """Fill an empty store with every well-formed card of every captured result page."""
-    target = LoadTarget.in_folder(spark, output_dir)
-    result = load_pages(read_captures(spark, data_dir), target, mode=LoadMode.FULL)
+    target = LoadTarget.in_folder(spark, output_dir, None, store, snapshot_dir)
+    result = load_pages(_of_day(read_captures(spark, data_dir), run_date), target, mode=LoadMode.FULL)
     return result.listings.selectExpr(*CARD_KEY, *TEXT_COLUMNS, "date")
 
 
 @job
-def ingest_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_incremental(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store: ListingStore | None = None,
+    snapshot_dir: str | None = None,
+    run_date: datetime.date | None = None,
+    lanes: int = 2,
+) -> DataFrame:
     """Load from each captured run only the cards before the first stop card of their lane."""
-    target = LoadTarget.in_folder(spark, output_dir)
-    result = load_pages(read_captures(spark, data_dir), target, mode=LoadMode.INCREMENTAL)
+    target = LoadTarget.in_folder(spark, output_dir, None, store, snapshot_dir)
+    captures = _of_day(read_captures(spark, data_dir), run_date)
+    result = load_pages(captures, target, mode=LoadMode.INCREMENTAL, cutoff=Cutoff(lanes))
     return result.listings.selectExpr(*CARD_KEY, *TEXT_COLUMNS, "date")
 
 
 @job
-def load_card_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_card_batches(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store: ListingStore | None = None,
+    snapshot_dir: str | None = None,
+    run_date: datetime.date | None = None,
+    lanes: int = 2,
+) -> DataFrame:
     """Load the card rows that the crawler delivers, each run in the mode that its table calls for."""
-    target = LoadTarget.in_folder(spark, output_dir, read_table(spark, data_dir, "listings"))
-    result = load_cards(read_checked(spark, data_dir, "raw_cards"), target)
+    target = LoadTarget.in_folder(spark, output_dir, read_table(spark, data_dir, "listings"), store, snapshot_dir)
+    result = load_cards(_of_day(read_checked(spark, data_dir, "raw_cards"), run_date), target, cutoff=Cutoff(lanes))
     return result.listings.selectExpr(*CARD_KEY, "is_initial", *TEXT_COLUMNS, "date")
 
 
@@ -68,13 +114,10 @@ def ingest_then_early_year(spark: SparkSession, data_dir: str, output_dir: str |
     """Load all feeds, then list the January and February rows of the updated store by feed and date."""
     feeds, listings = read_tables(spark, data_dir, "feeds", "listings")
     target = LoadTarget.in_folder(spark, output_dir, listings)
-    appended = load_pages(read_captures(spark, data_dir), target, feeds).listings
-    return (
-        early_in_year(target.store.read())
-        .join(early_in_year(appended).selectExpr("id", "true AS is_new"), "id", "left")
-        .orderBy("feed", "date", "id")
-        .selectExpr(*CONTENT_COLUMNS, "is_new IS NOT NULL AS is_new")
-    )
+    load_pages(read_captures(spark, data_dir), target, feeds)
+    appended = target.store.read_appended().withColumn("is_new", F.lit(True))
+    stored = target.store.history.withColumn("is_new", F.lit(False)).unionByName(appended)
+    return early_in_year(stored).orderBy("feed", "date", "id").selectExpr(*CONTENT_COLUMNS, "is_new")
 
 
 @job

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from estateflow.catalog import job
 from estateflow.operators.cards import captured_cards, flag_faults, interpret_cards, latest_captures
 from estateflow.operators.extraction import extract_records
+from estateflow.operators.joins import attach_summary
 from estateflow.operators.markup import Field, Selector
 from estateflow.schemas import CARD_FIELDS, CARD_KEY, PAGE_KEY
 from estateflow.sources.page_files import read_page_files, write_page_files
@@ -29,11 +30,18 @@ def scan_page_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_captures(captures.selectExpr(*PAGE_KEY, "capture_id", "fetched_at", *_FINGERPRINT))
 
 
+def _without_superseded(captures: DataFrame) -> DataFrame:
+    """Each page's latest capture, as often as it was delivered. The few others are found from the keys alone."""
+    keys = captures.select(*PAGE_KEY, "capture_id", "fetched_at")
+    superseded = keys.select("capture_id").subtract(latest_captures(keys).select("capture_id"))
+    return attach_summary(captures, superseded, ["capture_id"], "left_anti")
+
+
 @job
 def import_page_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save each page as an HTML file, import that tree as a page table, and fingerprint what arrived."""
     folder = output_dir or new_folder(spark, "pages")
-    latest = latest_captures(read_table(spark, data_dir, "page_snapshots").where("html IS NOT NULL"))
+    latest = _without_superseded(read_table(spark, data_dir, "page_snapshots").where("html IS NOT NULL"))
     write_page_files(latest.where("html <> ''"), f"{folder}/page_files")
     pages = publish(read_page_files(spark, f"{folder}/page_files"), folder, "pages")
     return pages.selectExpr(*PAGE_KEY, *_FINGERPRINT)

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from estateflow.catalog import job
 from estateflow.operators.joins import attach_summary
 from estateflow.schemas import CONTENT_COLUMNS, RUN_KEY, TEXT_COLUMNS
-from estateflow.sources.files import read_files
 from estateflow.sources.snapshots import (
     accepted_records,
+    lay_out_snapshots,
     parse_snapshots,
+    read_snapshots,
     rejected_records,
-    restore_snapshots,
     with_run,
 )
 from estateflow.sources.stores import FileStore
@@ -32,8 +32,8 @@ def screen_snapshots(files: DataFrame, work_dir: str) -> DataFrame:
 def read_csv_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore the archived snapshots as files and read every record, marking the damaged ones."""
     folder = output_dir or new_folder(spark, "snapshots")
-    restore_snapshots(read_table(spark, data_dir, "snapshot_files"), f"{folder}/snapshots")
-    return screen_snapshots(read_files(spark, f"{folder}/snapshots"), folder).drop("record")
+    lay_out_snapshots(read_table(spark, data_dir, "snapshot_files"), f"{folder}/snapshots")
+    return screen_snapshots(read_snapshots(spark, f"{folder}/snapshots"), folder).drop("record")
 
 
 def repair_store(files: DataFrame, store: FileStore, work_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from estateflow.operators.cutoff import DAILY_CUTOFF
 from estateflow.operators.joins import attach
 from estateflow.plans.ingest.loader import list_runs
 from estateflow.schemas import CARD_FIELDS, CARD_KEY, CONTENT_COLUMNS, PAGE_KEY, RUN_KEY, TEXT_COLUMNS
-from estateflow.sources.files import read_files
+from estateflow.sources.files import is_present, read_files
 from estateflow.sources.snapshots import parse_snapshots, write_snapshots
-from estateflow.sources.stores import FileStore
+from estateflow.sources.stores import ConnectorStore, FileStore
 from estateflow.sources.tables import read_captures, read_table, read_tables
 from estateflow.workspace import materialize, new_folder
 
@@ -137,17 +137,22 @@ def row_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def sink_csv_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every delivered run as a trial CSV snapshot, with no cutoff, and read the snapshots back."""
-    folder, cards = new_folder(spark, "snapshots"), _identified(spark, data_dir)
-    runs = list_runs(cards)
+def sink_csv_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Write every delivered run as a CSV snapshot, with no cutoff, and read all snapshots in that place back.
+
+    Raises ``FileExistsError``, before anything is written, if one of the runs has a folder there already.
+    """
+    folder, cards = snapshot_dir or new_folder(spark, "snapshots"), _identified(spark, data_dir)
+    runs = materialize(list_runs(cards), "runs")
+    if taken := runs.where(is_present(spark, folder, "snapshot_name")).first():
+        raise FileExistsError(f"{folder}/{taken.snapshot_name}")
     write_snapshots(attach(cards, runs, RUN_KEY), runs, folder)
-    return parse_snapshots(read_files(spark, folder)).selectExpr(*RUN_KEY, *TEXT_COLUMNS, "date")
+    return parse_snapshots(read_files(spark, folder, depth=1)).selectExpr(*RUN_KEY, *TEXT_COLUMNS, "date")
 
 
 @job
-def sink_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every delivered card to a trial store on top of the listings, with no cutoff, and read it back."""
-    store = FileStore(spark, new_folder(spark, "store"), history=read_table(spark, data_dir, "listings"))
+def sink_table_append(spark: SparkSession, data_dir: str, store: FileStore | ConnectorStore | None = None) -> DataFrame:
+    """Append every delivered card to a store, by default a trial one on top of the listings, and read it back."""
+    store = store or FileStore(spark, new_folder(spark, "store"), history=read_table(spark, data_dir, "listings"))
     store.append(_identified(spark, data_dir).selectExpr("*", "fetched_at AS loaded_at", "feed AS table_name"))
     return store.read().selectExpr(*CONTENT_COLUMNS)

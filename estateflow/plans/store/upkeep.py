@@ -1,4 +1,7 @@
-"""Jobs that rewrite the store as a whole. Each publishes a new table and leaves its input as it is."""
+"""Jobs that rewrite the store as a whole. Each writes a plain folder and leaves its input as it is.
+
+A second call with the same ``output_dir`` replaces that folder, and keeps the earlier one under ``_replaced``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,9 +10,19 @@ from estateflow.catalog import job
 from estateflow.operators.joins import attach
 from estateflow.schemas import CONTENT_COLUMNS, TEXT_COLUMNS, conform
 from estateflow.session import task_count
+from estateflow.sources.filesystem import replacing
 from estateflow.sources.stores import FileStore
 from estateflow.sources.tables import read_table, read_tables, table_path
-from estateflow.sources.versioned import publish
+from estateflow.workspace import materialize, new_folder
+
+
+def write_store(listings: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """Write listings as a new ``FileStore``, which loads can go on with, and return them as written."""
+    spark, rows = listings.sparkSession, listings.withColumn("table_name", F.col("feed"))
+    parent = output_dir or new_folder(spark, name)
+    with replacing(spark, parent, name) as folder:
+        FileStore(spark, folder).write(rows)
+    return spark.read.schema(listings.schema).parquet(f"{parent}/{name}")
 
 
 def export_by_month(store: FileStore, output_dir: str | None) -> DataFrame:
@@ -17,7 +30,10 @@ def export_by_month(store: FileStore, output_dir: str | None) -> DataFrame:
     rows = store.read().selectExpr("*", "coalesce(date_format(date, 'yyyy-MM'), 'undated') AS month")
     # Ranges give few, large files in which each feed lies together, and share a busy month among many tasks.
     clustered = rows.repartitionByRange(task_count(store.spark), "month", "feed", "id")
-    copy = publish(clustered.sortWithinPartitions("month", "feed"), output_dir, "export", ["month"])
+    parent = output_dir or new_folder(store.spark, "export")
+    with replacing(store.spark, parent, "export") as folder:
+        clustered.sortWithinPartitions("month", "feed").write.parquet(folder, partitionBy="month")
+    copy = store.spark.read.schema(rows.schema).parquet(f"{parent}/export")
     return copy.groupBy("feed", "month").agg(
         F.expr("count(*) AS row_count"),
         F.expr("coalesce(sum(length(title)), 0) AS title_chars"),
@@ -28,9 +44,11 @@ def export_by_month(store: FileStore, output_dir: str | None) -> DataFrame:
 
 
 @job
-def export_listing_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_listing_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, store: FileStore | None = None
+) -> DataFrame:
     """Rewrite the store's many small appends as monthly folders, and return a manifest by feed and month."""
-    return export_by_month(FileStore(spark, table_path(data_dir, "listings")), output_dir)
+    return export_by_month(store or FileStore(spark, table_path(data_dir, "listings")), output_dir)
 
 
 def merge_legacy(listings: DataFrame, legacy: DataFrame) -> DataFrame:
@@ -54,7 +72,7 @@ def migrate_legacy_store(spark: SparkSession, data_dir: str, output_dir: str | N
     """Merge the older SQL store into the current one without doubling the rows that both hold."""
     merged = merge_legacy(*read_tables(spark, data_dir, "listings", "legacy_listings"))
     stored_id = "if(origin = 'store', id, NULL) AS stored_id"
-    return publish(merged, output_dir, "merged_store").selectExpr("origin", stored_id, *CONTENT_COLUMNS, "author")
+    return write_store(merged, output_dir, "merged_store").selectExpr("origin", stored_id, *CONTENT_COLUMNS, "author")
 
 
 def drop_copies(listings: DataFrame) -> DataFrame:
@@ -80,7 +98,11 @@ def drop_copies(listings: DataFrame) -> DataFrame:
 
 
 @job
-def dedupe_listing_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dedupe_listing_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, store: FileStore | None = None
+) -> DataFrame:
     """Rewrite the store without the copies that append-only loads left in it, keeping the first of each."""
-    survivors = publish(drop_copies(read_table(spark, data_dir, "listings")), output_dir, "deduplicated_store")
+    listings = store.read() if store else read_table(spark, data_dir, "listings")
+    survivors = materialize(drop_copies(listings), "survivors")
+    write_store(survivors.drop("copies"), output_dir, "deduplicated_store")
     return survivors.selectExpr("id", "feed", "date", "loaded_at", "copies")

@@ -1,7 +1,7 @@
 """Whole text files as rows of ``(path, content)``, with paths relative to a root folder.
 
-Spark's writers choose their own file names. Where the name carries meaning, the tasks write the files
-themselves through ``pyarrow.fs``, which reaches local and mounted disks, HDFS, S3, GCS and Azure.
+Spark's writers choose their own file names. Where the name carries meaning, the tasks write, list and read the
+files themselves through ``pyarrow.fs``, which reaches local and mounted disks, HDFS, S3, GCS and Azure.
 """
 
 import posixpath
@@ -9,6 +9,8 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
+from itertools import batched, filterfalse
 
 import pandas as pd
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from estateflow.session import default_settings
+from estateflow.session import default_settings, task_count
 from estateflow.sources.filesystem import exists, hadoop_path, make_folder
 
 FILES_PER_CORE_AND_BATCH = 2000
@@ -25,7 +27,9 @@ FILES_PER_CORE_AND_BATCH = 2000
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_SPLITS_PER_TASK = 16
+_UNFINISHED = re.compile(r"\.[0-9a-f]{32}\.partial")
+_ESCAPES = {"%": "%25", ":": "%3A", r"\x00": "%00", r"(?<![^/])\.": "%2E", r"(?<![^/])_|_\z": "%5F"}
+_FILES_AT_ONCE = 64
 _BUFFER_BYTES = 2**16
 
 
@@ -45,11 +49,11 @@ def _below(base: str, relative: str) -> str:
 def complete_file(filesystem: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """A stream to a file that gets its name only when the block has ended well."""
     folder = posixpath.dirname(path)
-    partial = f"{folder}/.{uuid.uuid4().hex}.partial"
+    unfinished = f"{folder}/.{uuid.uuid4().hex}.partial"
     filesystem.create_dir(folder)
-    with filesystem.open_output_stream(partial, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+    with filesystem.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         yield stream
-    filesystem.move(partial, path)
+    filesystem.move(unfinished, path)
 
 
 def write_files(files: DataFrame, root: str) -> None:
@@ -97,19 +101,58 @@ def _relative(files: DataFrame, root: str) -> DataFrame:
     return files.selectExpr(f"substr(path, {len(path.toString()) + 2}) AS path", "CAST(content AS STRING)")
 
 
-def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root``, whole. As always in Spark, empty files and hidden ones are left out."""
+def read_files(spark: SparkSession, root: str, depth: int) -> DataFrame:
+    """Every complete file that lies ``depth`` folders below ``root``, whole, whatever its name.
+
+    Tasks list the tree level by level, and each level's entries are dealt out anew, so no process holds them all.
+    """
     if not exists(spark, root):
         return spark.createDataFrame([], "path string, content string").limit(0)
-    with default_settings(spark, listing_settings(spark)):
-        files = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-    # Spark gives a task at most 32 files however small they are, and every task would write a file of its own.
-    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_TASK)
-    return _relative(files, root).coalesce(tasks)
+    uri = arrow_uri(spark, root)
+
+    def list_entries(batches: Iterator[pa.RecordBatch], kind: fs.FileType) -> Iterator[pa.RecordBatch]:
+        filesystem, base = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for folder in batch["path"].to_pylist():
+                entries = filesystem.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
+                names = filterfalse(_UNFINISHED.fullmatch, (entry.base_name for entry in entries if entry.type == kind))
+                yield pa.record_batch({"path": pa.array([posixpath.join(folder, name) for name in names], pa.string())})
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = fs.FileSystem.from_uri(uri)
+
+        def content(path: str) -> bytes:
+            with filesystem.open_input_stream(_below(base, path), compression=None) as stream:
+                return stream.read()
+
+        for batch in batches:
+            for paths in batched(batch["path"].to_pylist(), _FILES_AT_ONCE):
+                yield pa.record_batch({"path": paths, "content": pa.array(map(content, paths), pa.binary())})
+
+    paths = spark.sql("SELECT '' AS path")
+    for kind in [*[fs.FileType.Directory] * depth, fs.FileType.File]:
+        paths = paths.mapInArrow(partial(list_entries, kind=kind), "path string").repartition(task_count(spark), "path")
+    files = paths.mapInArrow(read_batches, "path string, content binary")
+    return files.selectExpr("path", "CAST(content AS STRING) AS content")
+
+
+def escaped(path: Column | str) -> Column:
+    """A relative path with percent escapes for what a file system, or Spark's listing of one, would trip over.
+
+    Spark hides names that start with ``_`` or ``.``, or end in ``._COPYING_``, and cannot open one with a colon.
+    """
+    for awkward, escape in _ESCAPES.items():
+        path = F.regexp_replace(path, awkward, escape)
+    return path
+
+
+def unescaped(path: Column | str) -> Column:
+    """The inverse of ``escaped``. A path with a percent sign that escapes nothing stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
 
 
 def stream_files(spark: SparkSession, root: str) -> DataFrame:
-    """Like ``read_files``, but following the files as they appear."""
+    """The files below ``root`` as they appear. Spark lists them, so their paths should be ``escaped``."""
     make_folder(spark, root)
     options = {"maxFilesPerTrigger": FILES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism, **ANY_FILE_AGE}
     with default_settings(spark, listing_settings(spark)):

@@ -1,6 +1,9 @@
 """Bookkeeping on whichever file system Spark itself is configured to reach."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,6 +32,27 @@ def mark(spark: SparkSession, folder: str, marker: str) -> None:
     filesystem.createNewFile(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new name, at which nothing may lie yet."""
+    filesystem, new = hadoop_path(spark, target)
+    filesystem.mkdirs(new.getParent())
+    if filesystem.exists(new) or not filesystem.rename(hadoop_path(spark, source)[1], new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """A new folder to write in, which takes the place of ``parent/name`` if the block ends well.
+
+    What lay there before is kept under ``parent/_replaced``.
+    """
+    attempt = f"{name}-{uuid.uuid4().hex}"
+    yield f"{parent}/_unfinished/{attempt}"
+    if exists(spark, f"{parent}/{name}"):
+        move(spark, f"{parent}/{name}", f"{parent}/_replaced/{attempt}")
+    move(spark, f"{parent}/_unfinished/{attempt}", f"{parent}/{name}")
+
+
 def numbered_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names in ``parent`` that start with a number of eight digits, highest first."""
     filesystem, pattern = hadoop_path(spark, f"{parent}/*")

@@ -22,7 +22,7 @@ def write_page_files(pages: DataFrame, root: str) -> None:
 def read_page_files(spark: SparkSession, root: str) -> DataFrame:
     """The saved pages as rows of ``(feed, run_date, page_num, html)``. Files named otherwise are ignored."""
     feed, run_date, page_num = (F.regexp_extract("path", _PAGE_PATH, group) for group in (1, 2, 3))
-    pages = read_files(spark, root).select(
+    pages = read_files(spark, root, depth=2).select(
         F.try_url_decode(feed).alias("feed"),
         parse_iso_date(run_date).alias("run_date"),
         page_num.try_cast("int").alias("page_num"),

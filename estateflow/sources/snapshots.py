@@ -5,7 +5,7 @@ Snapshots get cut short and edited by hand, and Spark's CSV reader would quietly
 closes, so records are told apart and checked with regular expressions.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estateflow.functions.dates import parse_iso_date
@@ -14,7 +14,7 @@ from estateflow.operators.cards import with_page_block
 from estateflow.operators.ordering import first_per_group
 from estateflow.schemas import LISTING_COLUMNS, RUN_KEY, SNAPSHOT_RECORD, TEXT_COLUMNS
 from estateflow.session import task_count
-from estateflow.sources.files import write_files
+from estateflow.sources.files import escaped, read_files, stream_files, unescaped, write_files
 
 # Of several records with one id, the least in this order counts.
 RECORD_ORDER = ("path", *TEXT_COLUMNS, "date")
@@ -60,6 +60,21 @@ def restore_snapshots(files: DataFrame, root: str) -> None:
     write_files(files.where(F.col("path").rlike(in_dated_folder)), root)
 
 
+def lay_out_snapshots(files: DataFrame, root: str) -> None:
+    """Write an archive's snapshot files under names that ``read_snapshots`` and ``stream_snapshots`` can follow."""
+    write_files(with_run(files).withColumn("path", escaped("path")), root)
+
+
+def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The files in the snapshot folders below ``root``, as ``(path, content)``."""
+    return read_files(spark, root, depth=1).withColumn("path", unescaped("path"))
+
+
+def stream_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Like ``read_snapshots``, but following the files as they appear."""
+    return stream_files(spark, root).withColumn("path", unescaped("path"))
+
+
 def with_run(files: DataFrame) -> DataFrame:
     """The files that lie directly in a snapshot folder, with the ``feed`` and ``run_date`` that it names."""
     slug, day = (F.regexp_extract("path", _SNAPSHOT_PATH, group) for group in (1, 2))

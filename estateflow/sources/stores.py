@@ -1,31 +1,50 @@
 """Listing stores: the append-only tables, one per feed, that loads write to."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Protocol
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from estateflow.operators.joins import may_occur_in
 from estateflow.operators.listings import latest_dates
 from estateflow.schemas import LISTING_COLUMNS, TABLES
-from estateflow.sources.filesystem import exists
+from estateflow.sources.filesystem import exists, move, replacing
 from estateflow.workspace import materialize
 
 # The first commit algorithm parks finished tasks in a folder that all writers to a path share, from where the
 # next append would publish the leftovers of a killed job a second time.
 _COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
+# Spark's own CSV defaults would split records at line breaks in a title, trim text, and confuse '' with null.
+_FORMAT_DEFAULTS = {
+    "csv": {
+        "multiLine": "true",
+        "lineSep": "\n",
+        "escape": '"',
+        "nullValue": r"\N",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    },
+}
+
 _FILE_SCHEMA = StructType([*TABLES["listings"], StructField("table_name", StringType())])
 
 
 class ListingStore(Protocol):
     """What a load needs from a store."""
 
-    def latest_dates(self) -> DataFrame:
-        """``feed`` and ``max_date`` of every feed that has rows."""
+    def has_table(self, name: Column) -> Column:
+        """Whether rows can be appended to the table of this name."""
+
+    def dated_feeds(self, feeds: DataFrame) -> DataFrame:
+        """Of rows ``(feed, table_name)``, those whose table holds a listing with a date."""
 
     def append(self, rows: DataFrame, batch: str, resumed: bool = False) -> None:
         """Add listings, which come with their ``table_name`` and read the same every time.
@@ -67,19 +86,60 @@ class FileStore:
     def latest_dates(self) -> DataFrame:
         return latest_dates(self.read())
 
+    def read_appended(self) -> DataFrame:
+        """The listings that have been added to the ``history``."""
+        return self._files().drop("table_name")
+
+    def has_table(self, name: Column) -> Column:
+        return F.lit(True)
+
+    def dated_feeds(self, feeds: DataFrame) -> DataFrame:
+        dated = self.read().where(may_occur_in(feeds, "feed") & F.col("date").isNotNull())
+        return feeds.join(dated.select("feed").distinct(), "feed", "left_semi")
+
     def append(self, rows: DataFrame, batch: str = "", resumed: bool = False) -> None:
         rows = rows.selectExpr(*_FILE_SCHEMA.names)
-        if resumed:
-            rows = _not_yet_in(self.read(), rows)
+        self.write(_not_yet_in(self.read(), rows) if resumed else rows)
+
+    def write(self, rows: DataFrame) -> None:
+        """Add listings with their ``table_name``. Further columns go into the files too, for other readers."""
         writer = rows.hint("rebalance", "table_name").sortWithinPartitions("table_name").write
         folders = "table_name" if self.folder_per_table else None
-        writer.save(self.path, self.format, "append", folders, **{**_COMMIT_PER_TASK, **self.options})
+        writer.save(self.path, self.format, "append", folders, **{**_COMMIT_PER_TASK, **self._options})
 
-    def _named_rows(self) -> DataFrame:
+    def update(self, values: DataFrame, batch: str) -> None:
+        """Give appended listings the ``values`` that are not null, by ``id``. Repeating a ``batch`` is safe.
+
+        Only the files that hold those ids are written anew. The old ones are kept under ``_updates``, where
+        readers of the store do not look.
+        """
+        folder, columns = f"{self.path}/_updates/{batch}", StructType([*_FILE_SCHEMA]).add("file", "string")
+        if not exists(self.spark, f"{folder}/rows"):
+            stored = self._files().selectExpr("*", "_metadata.file_path AS file")
+            touched = materialize(stored.join(values, "id", "left_semi").select("file").distinct(), "files")
+            new = {name: F.coalesce(values[name], stored[name]) for name in values.columns if name != "id"}
+            rows = stored.join(touched, "file", "left_semi").join(values, "id", "left")
+            rows = rows.select([new.get(name, F.col(name)).alias(name) for name in columns.names])
+            with replacing(self.spark, folder, "rows") as unfinished:
+                rows.write.parquet(unfinished)
+
+        rows = self.spark.read.schema(columns).parquet(f"{folder}/rows")
+        for number, (uri,) in enumerate(rows.select("file").distinct().orderBy("file").toLocalIterator()):
+            if exists(self.spark, unquote(uri)):
+                move(self.spark, unquote(uri), f"{folder}/replaced/{number}-{unquote(uri).rpartition('/')[2]}")
+        self.append(rows, resumed=True)
+
+    @property
+    def _options(self) -> dict[str, str]:
+        return {**_FORMAT_DEFAULTS.get(self.format.lower(), {}), **self.options}
+
+    def _files(self) -> DataFrame:
         if exists(self.spark, self.path):
-            rows = self.spark.read.load(self.path, self.format, _FILE_SCHEMA, **self.options)
-        else:
-            rows = self.spark.createDataFrame([], _FILE_SCHEMA).limit(0)
+            return self.spark.read.load(self.path, self.format, _FILE_SCHEMA, **self._options)
+        return self.spark.createDataFrame([], _FILE_SCHEMA).limit(0)
+
+    def _named_rows(self) -> DataFrame:
+        rows = self._files()
         if self.history is not None:
             rows = self.history.withColumn("table_name", F.col("feed")).unionByName(rows)
         return rows
@@ -96,24 +156,45 @@ class ConnectorStore:
     spark: SparkSession
     format: str
     tables: Mapping[str, Mapping[str, str]]
+    tables_at_once: int = 8
 
     def read_table(self, name: str) -> DataFrame:
         """One feed's table."""
         return self.spark.read.load(format=self.format, **self.tables[name]).select(*LISTING_COLUMNS)
 
-    def read(self) -> DataFrame:
-        """The rows of all tables, each with its table's name as ``feed``."""
-        tables = (self.read_table(name).withColumn("feed", F.lit(name)) for name in self.tables)
+    def read(self, names: Iterable[str] | None = None) -> DataFrame:
+        """The rows of some tables, by default all, each with its table's name as ``feed``."""
+        tables = (self.read_table(name).withColumn("feed", F.lit(name)) for name in names or self.tables)
         return reduce(DataFrame.unionByName, tables)
 
-    def latest_dates(self) -> DataFrame:
-        return latest_dates(self.read())
+    def has_table(self, name: Column) -> Column:
+        return name.isin(*self.tables)
+
+    def dated_feeds(self, feeds: DataFrame) -> DataFrame:
+        names = self._tables_in(feeds)
+        is_undated = self._for_each(names, lambda name: self.read_table(name).where("date IS NOT NULL").isEmpty())
+        return feeds.where(F.col("table_name").isin([name for name, empty in zip(names, is_undated) if not empty]))
 
     def append(self, rows: DataFrame, batch: str = "", resumed: bool = False) -> None:
-        if stray := rows.where(~F.col("table_name").isin(*self.tables)).first():
-            raise ValueError(f"the store has no table named {stray.table_name!r}")
-        if resumed:
-            rows = _not_yet_in(self.read(), rows)
-        for name, options in self.tables.items():
+        names = self._tables_in(rows)
+        if resumed and names:
+            rows = _not_yet_in(self.read(names), rows)
+        # Sorted by table, the rows are read about once in all, although each table is a job of its own.
+        rows = materialize(rows.hint("rebalance", "table_name").sortWithinPartitions("table_name"), "by_table")
+
+        def append_table(name: str) -> None:
             listings = rows.where(F.col("table_name") == name).select(*LISTING_COLUMNS)
-            listings.write.save(format=self.format, mode="append", **options)
+            listings.write.save(format=self.format, mode="append", **self.tables[name])
+
+        self._for_each(names, append_table)
+
+    def _tables_in(self, rows: DataFrame) -> list[str]:
+        """The tables that rows name. A load touches these alone."""
+        names = [name for (name,) in rows.select("table_name").distinct().limit(len(self.tables) + 1).collect()]
+        if strays := set(names) - self.tables.keys():
+            raise ValueError(f"the store has no table named {min(strays)!r}")
+        return names
+
+    def _for_each[T](self, names: list[str], action: Callable[[str], T]) -> list[T]:
+        with ThreadPoolExecutor(self.tables_at_once) as pool:
+            return list(pool.map(action, names))

@@ -36,12 +36,20 @@ class _Version(NamedTuple):
 
 
 class VersionedTable:
-    """A table at ``path``. It needs a ``schema`` to merge or be read while empty, and ``keys`` to lose rows."""
+    """A table at ``path``. It needs a ``schema`` to merge or be read while empty, and ``keys`` to lose rows.
+
+    Each version is sorted by ``order``, so that a reader that filters on those columns skips most of its files.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, keys: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        keys: Sequence[str] = (),
+        order: Sequence[str] = (),
     ) -> None:
-        self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
+        self.spark, self.path, self.schema, self.keys, self.order = spark, path, schema, list(keys), order
         self._committed: set[str] = set()
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -55,9 +63,9 @@ class VersionedTable:
     def next_version(self) -> int:
         return max((version.number + 1 for version in self._live_versions()), default=0)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        folder = self._commit(self.next_version(), 0, rows, partition_by)
+        folder = self._commit(self.next_version(), 0, rows)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def merge(self, number: int, added: DataFrame, removed: DataFrame | None = None) -> None:
@@ -92,10 +100,10 @@ class VersionedTable:
     def _with_removals(self, rows: DataFrame, removed: DataFrame) -> DataFrame:
         return rows.unionByName(removed.selectExpr(*self.keys, "'remove' AS _change"), allowMissingColumns=True)
 
-    def _commit(self, number: int, first: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _commit(self, number: int, first: int, rows: DataFrame) -> str:
         kind = "changes" if "_change" in rows.columns else "rows"
         folder = f"{self.path}/{number:08d}-{first:08d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        (rows.orderBy(*self.order) if self.order else rows).write.parquet(folder)
         mark(self.spark, folder, _COMMITTED)
         return folder
 
@@ -138,7 +146,7 @@ def _fold_span(number: int) -> int:
     return span
 
 
-def publish(rows: DataFrame, output_dir: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Replace the table ``name`` in ``output_dir``, or in a new workspace folder, and return it as written."""
     spark = rows.sparkSession
-    return VersionedTable(spark, f"{output_dir or new_folder(spark, name)}/{name}").replace(rows, partition_by)
+    return VersionedTable(spark, f"{output_dir or new_folder(spark, name)}/{name}").replace(rows)

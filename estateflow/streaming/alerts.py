@@ -20,12 +20,30 @@ _SIGHTING_ORDER = ("fetched_at", "run_date", "page_num", "card_pos")
 _MOMENT = f"struct({', '.join(_SIGHTING_ORDER)})"
 
 
-class NewAds(TableStream):
-    """One row for each streamed ad that is not among ``listings``, with the time and price of its first card."""
+class _AdStream(TableStream):
+    """A stream that compares cards with the ads in ``listings``, as they were when it first started."""
 
     def __init__(self, listings: DataFrame, folder: str | None = None) -> None:
         super().__init__(listings.sparkSession, folder)
-        self.stored_ads = ad_posts(listings).selectExpr(*AD_KEY)
+        self._listings, self._index = listings, self.table("stored_ads", f"{_AD}, stored_vnd bigint")
+
+    def stored_ads(self, batch: Batch) -> DataFrame:
+        """The stored ads of the batch's feeds, each with its latest price as ``stored_vnd`` if it has one.
+
+        The store is read once, into an index that is sorted by ad, of which each batch reads only its part.
+        """
+        if self._index.next_version() == 0:
+            prices = latest_posts(priced_posts(self._listings)).selectExpr(*AD_KEY, "price_vnd")
+            ads = prices.unionByName(ad_posts(self._listings).select(*AD_KEY), allowMissingColumns=True)
+            self._index.replace(ads.groupBy(*AD_KEY).agg(F.expr("max(price_vnd) AS stored_vnd")).orderBy(*AD_KEY))
+        return batch.same_feeds(self._index.read())
+
+
+class NewAds(_AdStream):
+    """One row for each streamed ad that is not among ``listings``, with the time and price of its first card."""
+
+    def __init__(self, listings: DataFrame, folder: str | None = None) -> None:
+        super().__init__(listings, folder)
         self.result = self.table("new_ads", f"{_AD}, first_seen timestamp_ntz, price string", AD_KEY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -34,8 +52,8 @@ class NewAds(TableStream):
         return ads.selectExpr(*AD_KEY, "first.moment.fetched_at AS first_seen", "first.price")
 
     def update(self, batch: Batch) -> None:
-        # Narrowing the store to the batch's ads first spares it a shuffle whenever those are few.
-        stored = attach(self.stored_ads, batch.rows, AD_KEY, "left_semi").distinct()
+        # Narrowing the index to the batch's ads first spares it a shuffle whenever those are few.
+        stored = attach(self.stored_ads(batch), batch.rows, AD_KEY, "left_semi")
         self.result.upsert(batch.number, batch.rows.join(stored, list(AD_KEY), "left_anti"))
 
 
@@ -46,7 +64,7 @@ def stream_new_ads(spark: SparkSession, data_dir: str, output_dir: str | None =
     return alerts.drain(stream_table(spark, data_dir, "raw_cards"))
 
 
-class PriceDrops(TableStream):
+class PriceDrops(_AdStream):
     """One alert for each card that is cheaper than its ad's card before, or else than its latest listing.
 
     A late card can raise or cancel the alert of the card after it. So all priced cards are remembered, and each
@@ -54,11 +72,10 @@ class PriceDrops(TableStream):
     """
 
     def __init__(self, listings: DataFrame, folder: str | None = None) -> None:
-        super().__init__(listings.sparkSession, folder)
-        self.listings = listings
+        super().__init__(listings, folder)
         place = "run_date date, page_num int, card_pos int"
         self.sightings = self.table(
-            "priced_cards", f"{_AD}, fetched_at timestamp_ntz, {place}, price_vnd bigint", CARD_KEY
+            "priced_cards", f"{_AD}, fetched_at timestamp_ntz, {place}, price_vnd bigint", CARD_KEY, order=AD_KEY
         )
         self.result = self.table(
             "price_drops", f"feed string, {place}, title string, previous_vnd bigint, price_vnd bigint", CARD_KEY
@@ -73,14 +90,14 @@ class PriceDrops(TableStream):
         self.sightings.merge(batch.number, unseen)
 
         touched = materialize(batch.rows.groupBy(*AD_KEY).agg(F.expr(f"min({_MOMENT}) AS since")), "touched_ads")
-        history = materialize(attach(self.sightings.read(), touched, AD_KEY), "ad_history")
+        history = materialize(attach(batch.same_feeds(self.sightings.read()), touched, AD_KEY), "ad_history")
         settled, unsettled = history.where(f"{_MOMENT} < since"), history.where(f"{_MOMENT} >= since")
 
-        stored = latest_posts(priced_posts(attach(ad_posts(self.listings), touched, AD_KEY, "left_semi")))
+        stored = attach(self.stored_ads(batch), touched, AD_KEY, "left_semi")
         openings = (
             settled.groupBy(*AD_KEY)
             .agg(F.expr(f"max_by(price_vnd, {_MOMENT}) AS settled_vnd"))
-            .join(stored.selectExpr(*AD_KEY, "price_vnd AS stored_vnd"), list(AD_KEY), "full")
+            .join(stored, list(AD_KEY), "full")
         )
         timed = unsettled.withColumn("second", slot_start("fetched_at", 1))
         alerts = (
@@ -88,7 +105,7 @@ class PriceDrops(TableStream):
             .selectExpr("*", "coalesce(previous_price_vnd, settled_vnd, stored_vnd) AS previous_vnd")
             .where("price_vnd < previous_vnd")
         )
-        outdated = batch.before(self.result).join(unsettled, list(CARD_KEY), "left_semi")
+        outdated = batch.same_feeds(batch.before(self.result)).join(unsettled, list(CARD_KEY), "left_semi")
         self.result.merge(batch.number, alerts, outdated)
 
 

@@ -11,13 +11,12 @@ from estateflow.operators.joins import attach
 from estateflow.plans.ingest.card_order import KEPT_CARD_COLUMNS
 from estateflow.plans.ingest.snapshots import RESTORED_COLUMNS
 from estateflow.schemas import CARD_FIELDS, CARD_KEY, LANE_KEY, PAGE_KEY, TEXT_COLUMNS
-from estateflow.sources.files import stream_files
 from estateflow.sources.snapshots import (
     RECORD_ORDER,
-    accepted_records,
+    lay_out_snapshots,
     parse_snapshots,
     rejected_records,
-    restore_snapshots,
+    stream_snapshots,
 )
 from estateflow.sources.tables import read_table, spread, stream_table
 from estateflow.streaming.runner import Batch, TableStream
@@ -74,11 +73,12 @@ class LiveCutoff(TableStream):
         return self.cutoff.flag_stops(dated).selectExpr(*KEPT_CARD_COLUMNS, "is_stop")
 
     def update(self, batch: Batch) -> None:
-        known = batch.same_runs(self.stops).withColumnRenamed("stop_ordinal", "known")
-        arrived = first_stops(batch.rows).join(known, list(LANE_KEY), "left")
+        earlier, own = batch.same_runs(self.stops), first_stops(batch.rows)
+        arrived = own.join(earlier.withColumnRenamed("stop_ordinal", "known"), list(LANE_KEY), "left")
         self.stops.upsert(batch.number, arrived.where("known IS NULL OR stop_ordinal < known"))
 
-        stops, kept = self.stops.read(), batch.same_runs(self.result)
+        stops = earlier.unionByName(own).groupBy(*LANE_KEY).agg(F.expr("min(stop_ordinal) AS stop_ordinal"))
+        kept = batch.same_runs(self.result)
         added = attach(batch.rows, stops, LANE_KEY, "left").where(BEFORE_STOP).join(kept, list(CARD_KEY), "left_anti")
         withdrawn = attach(kept, stops, LANE_KEY).where(f"NOT {BEFORE_STOP}")
         self.result.merge(batch.number, added, withdrawn)
@@ -91,7 +91,10 @@ def stream_incremental_cutoff(spark: SparkSession, data_dir: str, output_dir: st
 
 
 class SnapshotMerge(TableStream):
-    """A store of one listing per id, built from snapshot files alone, whichever of them arrives first."""
+    """A store of one listing per id, built from snapshot files alone, whichever of them arrives first.
+
+    Each id's best record so far is kept in Spark's keyed state, so a batch never reads the store.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         super().__init__(spark, folder)
@@ -99,14 +102,15 @@ class SnapshotMerge(TableStream):
         self.quarantine = self.table("damaged_arrivals", f"path string, {_RUN}, reject_reason string, record string")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_snapshots(stream)
+        # A damaged record has no id. It is keyed by its file and text, which no later batch can bring again.
+        damage = F.expr("if(id IS NULL, struct(path, feed, run_date, reject_reason, record), NULL) AS damage")
+        best = F.expr(f"min(struct({', '.join(RECORD_ORDER)}, feed, run_date)) AS best")
+        return parse_snapshots(stream).groupBy("id", damage).agg(best, F.expr("count(*) AS copies"))
 
     def update(self, batch: Batch) -> None:
-        self.quarantine.merge(batch.number, rejected_records(batch.rows))
-        precedence = f"struct({', '.join(RECORD_ORDER)})"
-        stored = batch.before(self.result).join(batch.rows.select("id"), "id", "left_semi")
-        arrived = accepted_records(batch.rows).join(stored.selectExpr("id", f"{precedence} AS stored"), "id", "left")
-        self.result.upsert(batch.number, arrived.where(f"stored IS NULL OR {precedence} < stored"))
+        damaged = batch.rows.where("id IS NULL").selectExpr("damage.*", "explode(sequence(1L, copies))")
+        self.quarantine.merge(batch.number, rejected_records(damaged))
+        self.result.upsert(batch.number, batch.rows.where("id IS NOT NULL").select("id", "best.*"))
 
 
 @job
@@ -114,5 +118,5 @@ def stream_snapshots_to_store(spark: SparkSession, data_dir: str, output_dir: st
     """Restore the archived snapshots into a watched folder, and rebuild a store from the files as they appear."""
     merge = SnapshotMerge(spark, output_dir)
     watched = f"{merge.folder}/snapshots"
-    restore_snapshots(read_table(spark, data_dir, "snapshot_files"), watched)
-    return merge.drain(stream_files(spark, watched)).selectExpr(*RESTORED_COLUMNS)
+    lay_out_snapshots(read_table(spark, data_dir, "snapshot_files"), watched)
+    return merge.drain(stream_snapshots(spark, watched)).selectExpr(*RESTORED_COLUMNS)

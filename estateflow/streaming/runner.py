@@ -8,10 +8,11 @@ after a stop therefore skips the tables it had finished and brings the others to
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from estateflow.operators.joins import may_occur_in
 from estateflow.session import default_settings
 from estateflow.sources.files import listing_settings
 from estateflow.sources.versioned import VersionedTable
@@ -41,6 +42,14 @@ class Batch:
         """Like ``before``, but only in this batch's range of run dates, so that older files are skipped."""
         return self.before(table).where(self._run_dates if self.number else "true")
 
+    def same_feeds(self, rows: DataFrame) -> DataFrame:
+        """At least the rows of this batch's feeds. Where the rows lie sorted by feed, the others are not read."""
+        return rows.where(self._feeds)
+
+    @cached_property
+    def _feeds(self) -> Column:
+        return may_occur_in(self.rows, "feed")
+
     @cached_property
     def _run_dates(self) -> str:
         first, last = self.rows.selectExpr("min(run_date)", "max(run_date)").first()
@@ -59,8 +68,8 @@ class TableStream:
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark, self.folder = spark, folder or new_folder(spark, "stream")
 
-    def table(self, name: str, schema: str, keys: tuple[str, ...] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", StructType.fromDDL(schema), keys)
+    def table(self, name: str, schema: str, keys: tuple[str, ...] = (), order: tuple[str, ...] = ()) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", StructType.fromDDL(schema), keys, order)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream

@@ -2,10 +2,10 @@
 
 import re
 
-from estateflow.operators.cards import captured_cards
 from estateflow.operators.joins import attach
 from estateflow.operators.numbers import with_numbers
 from estateflow.operators.ordering import top_per_group
+from estateflow.plans.ingest.pages import extract_cards
 from estateflow.plans.market.prices import district_monthly_prices
 from estateflow.plans.store.lookups import early_year_listings
 from estateflow.sources.tables import read_table
@@ -40,8 +40,9 @@ def test_top_rows_are_picked_before_the_shuffle(spark):
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
 
 
-def test_documents_are_parsed_once_and_never_shuffled(spark, awkward_dir):
-    plan = final_plan(captured_cards(read_table(spark, awkward_dir, "page_snapshots")))
+def test_documents_are_parsed_once_and_never_shuffled(spark, awkward_dir, tmp_path):
+    read_table(spark, awkward_dir, "page_snapshots").repartition(8).write.parquet(f"{tmp_path}/page_snapshots.parquet")
+    plan = final_plan(extract_cards(spark, str(tmp_path)))
     assert plan.count("MapInArrow") == 1 and "Exchange" not in plan.split("MapInArrow")[1]
 
 

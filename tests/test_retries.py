@@ -24,7 +24,7 @@ def flaky(rows):
 def test_files(spark, awkward_dir, tmp_path):
     files = read_table(spark, awkward_dir, "listings").selectExpr("feed || '/' || md5(id) AS path", "id AS content")
     write_files(flaky(files), str(tmp_path))
-    assert_same_rows(read_files(spark, str(tmp_path)), files)
+    assert_same_rows(read_files(spark, str(tmp_path), depth=1), files)
 
 
 def test_file_store_and_result_table(spark, awkward_dir, tmp_path):

@@ -12,8 +12,9 @@ from estateflow.sources.page_files import read_page_files, write_page_files
 from estateflow.sources.snapshots import parse_snapshots, write_snapshots
 from estateflow.sources.stores import FileStore
 from estateflow.sources.versioned import VersionedTable
+from estateflow.streaming.ingest import stream_snapshots_to_store
 from tests import awkward, brute_force
-from tests.support import assert_same_rows, frame, pick, table_rows
+from tests.support import assert_same_rows, frame, pick, table_rows, write_tables
 
 
 def test_records_are_read_and_damaged_ones_quarantined(spark, data_dir, tmp_path):
@@ -59,7 +60,7 @@ def test_written_snapshots_come_back_unchanged(spark, tmp_path):
     write_snapshots(spark.createDataFrame(rows), runs, str(root))
 
     expected = [pick(row, *LISTING_COLUMNS) for row in rows]
-    assert_same_rows(parse_snapshots(read_files(spark, str(root))).select(*LISTING_COLUMNS), expected)
+    assert_same_rows(parse_snapshots(read_files(spark, str(root), depth=1)).select(*LISTING_COLUMNS), expected)
     by_spark = spark.read.csv(f"{root}/a-b 2024-03-01", SNAPSHOT_RECORD, header=True, multiLine=True, lineSep="\n")
     assert_same_rows(by_spark.fillna(""), expected)
 
@@ -116,3 +117,19 @@ def test_reconciliation(spark, data_dir):
             expected.append(dict(id=key, feed=row["feed"], finding="differs", differing=",".join(names)))
     assert len({row["finding"] for row in expected}) == 3
     assert_same_rows(reconcile_snapshots(spark, data_dir), expected)
+
+
+def test_every_snapshot_job_reads_files_of_any_name(spark, tmp_path):
+    names = ["part.csv", "_copy.csv", ".old.csv", "copy 10:30.csv", "%41+[x]*.csv", "a._COPYING_", ".."]
+    paths = [*(f"s 2024-01-01/{name}" for name in names), "_s 2024-01-01/part.csv", "a=b 2024-01-01/part.csv"]
+    files = [dict(path=path, content=f"{awkward.CSV_HEADER}\n,,,,,,,,{number}") for number, path in enumerate(paths)]
+    data_dir = write_tables(tmp_path, snapshot_files=[*files, dict(files[0], path=f"{paths[0]}/below a file")])
+    assert_same_rows(read_csv_snapshots(spark, data_dir), brute_force.snapshot_records(files))
+    for job in (stream_snapshots_to_store, repair_failed_appends, reconcile_snapshots):
+        assert sorted(int(row.id) for row in job(spark, data_dir).collect()) == list(range(len(paths)))
+
+
+def test_a_file_that_is_still_being_written_is_not_read(spark, tmp_path):
+    (tmp_path / "whole").write_text("a")
+    (tmp_path / f".{'0' * 32}.partial").write_text("b")
+    assert read_files(spark, str(tmp_path), depth=0).collect() == [("whole", "a")]

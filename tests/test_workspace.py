@@ -1,5 +1,6 @@
 """The shared workspace and the command line."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -47,6 +48,16 @@ def test_the_command_line_runs_a_job(spark, awkward_dir, tmp_path):
     assert Path(tmp_path, "tables", "ad_price_history").is_dir()
 
 
+def test_the_command_line_loads_one_day_into_the_callers_store(spark, awkward_dir, tmp_path):
+    store = ["--store", f"{tmp_path}/store", "--store-format", "json", "--store-option", "compression=gzip"]
+    run = ["--snapshot-dir", f"{tmp_path}/csv", "--run-date", "2024-03-10", "--lanes", "3"]
+    main(["run", "load_card_batches", awkward_dir, *store, *run, "--save", f"{tmp_path}/result"])
+    loaded = spark.read.parquet(f"{tmp_path}/result").collect()
+    assert {row.run_date for row in loaded} == {date(2024, 3, 10)}
+    assert {path.name.split()[1] for path in (tmp_path / "csv").iterdir()} == {"2024-03-10"}
+    assert spark.read.json(f"{tmp_path}/store", pathGlobFilter="*.gz").count() == len(loaded)
+
+
 @pytest.mark.parametrize("arguments", [["no_such_job", "data"], ["load_mode", "data", "--output-dir", "tables"]])
 def test_the_command_line_refuses_what_it_cannot_do(arguments):
     with pytest.raises(SystemExit):
