@@ -15,8 +15,8 @@ from estateflow.sources.tables import read_table
 RELATIVE_DAYS = {"Hôm nay": 0, "Hôm qua": 1}
 
 
-def infer_dates(cards: DataFrame) -> DataFrame:
-    """Each undated card with its likely ``date`` and the ``evidence`` for it, both null if there is none.
+def with_inferred_dates(cards: DataFrame) -> DataFrame:
+    """Give each card that ``was_undated`` its likely ``date`` and the ``evidence``, both null if there is none.
 
     The evidence is 'other_format' (padded, yyyy-MM-dd or a two-digit year), 'relative_day', or 'neighbours' if
     the nearest dated cards before and after it on its page agree, since pages are served newest first.
@@ -33,12 +33,14 @@ def infer_dates(cards: DataFrame) -> DataFrame:
     return (
         cards.withColumn("written", strip("day"))
         .withColumns(clues)
-        .where("date IS NULL")
-        .selectExpr(*CARD_KEY, "day", f"coalesce({', '.join(clues)}) AS date", f"CASE {evidence} END AS evidence")
+        .selectExpr("*", "date IS NULL AS was_undated", f"if(date IS NULL, CASE {evidence} END, NULL) AS evidence")
+        .withColumn("date", F.coalesce("date", *clues))
+        .drop("written", *clues)
     )
 
 
 @job
 def recover_card_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the dates of cards whose day is unreadable, so that they can be let out of quarantine."""
-    return infer_dates(delivered_cards(read_table(spark, data_dir, "raw_cards")))
+    cards = with_inferred_dates(delivered_cards(read_table(spark, data_dir, "raw_cards")))
+    return cards.where("was_undated").select(*CARD_KEY, "day", "date", "evidence")
