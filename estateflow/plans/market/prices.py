@@ -46,21 +46,28 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_outliers(listings: DataFrame, feeds: DataFrame) -> DataFrame:
-    """The outliers that a ``shift`` of up to three decimal places puts right, with the ``evidence`` for it.
+    """Every outlier with the ``power`` of ten, from -3 to 3, that puts it right, and the ``evidence`` for that.
 
-    The shifted price must be within 5% of the unit price that the card displays or, if it displays none, within
-    a factor of two of the district's median. An outlier that its own card confirms is left alone.
+    The corrected price, rounded half up, must be within 5% of the unit price that the card displays or, if it
+    displays none, within a factor of two of the district's median. So power 0 means that the card confirms the
+    price. If no power fits, the evidence is 'none'.
     """
     rated = with_district_median(priced(listings, feeds, "shown_unit_price"), ["id", "shown_unit_price"])
-    fits = """coalesce(20 * abs(corrected_unit_price - shown_unit_price) <= shown_unit_price,
-                       corrected_unit_price BETWEEN group_median / 2 AND group_median * 2)"""
-    evidence = "if(shown_unit_price IS NULL, 'district_median', 'shown_unit_price') AS evidence"
+    nearest = "int(round(log10(coalesce(shown_unit_price, group_median) / unit_price)))"
+    fits = """coalesce(20BD * abs(shifted - shown_unit_price) <= shown_unit_price,
+                       shifted BETWEEN group_median / 2 AND group_median * 2) AS fits"""
     return (
         rated.where("side IS NOT NULL")
-        .selectExpr("*", "CAST(round(log10(coalesce(shown_unit_price, group_median) / unit_price)) AS INT) AS shift")
-        .selectExpr("*", "unit_price * pow(10, shift) AS corrected_unit_price")
-        .where(f"abs(shift) BETWEEN 1 AND 3 AND {fits}")
-        .selectExpr("id", "unit_price", "shift", "corrected_unit_price", evidence)
+        .selectExpr("*", f"greatest(-3, least(3, {nearest})) AS shift")
+        .selectExpr("*", "bigint(round(unit_price * CAST(pow(10, shift) AS DECIMAL(7, 3)))) AS shifted")
+        .selectExpr("*", fits)
+        .selectExpr(
+            "id",
+            "unit_price",
+            "if(fits, shift, NULL) AS power",
+            "if(fits, shifted, NULL) AS corrected_unit_price",
+            "if(fits, if(shown_unit_price IS NULL, 'district_median', 'shown_unit_price'), 'none') AS evidence",
+        )
     )
 
 

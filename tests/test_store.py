@@ -7,10 +7,19 @@ from pyspark.sql.types import StructType
 
 from estateflow.operators.cutoff import DAILY_CUTOFF
 from estateflow.plans.ingest.card_order import sort_newest_first
+from estateflow.plans.ingest.loads import load_card_batches
 from estateflow.plans.store.current_ads import CurrentAds
 from estateflow.plans.store.lookups import early_year_listings, sort_by_date
-from estateflow.plans.store.upkeep import drop_copies, export_listing_store, merge_legacy
+from estateflow.plans.store.upkeep import (
+    dedupe_listing_store,
+    drop_copies,
+    export_listing_store,
+    merge_legacy,
+    migrate_legacy_store,
+)
+from estateflow.plans.store.warehouse import build_price_warehouse, build_warehouse
 from estateflow.sources import versioned
+from estateflow.sources.stores import FileStore
 from estateflow.sources.tables import read_table, read_tables
 from estateflow.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, records, stated_result, table_rows
@@ -59,9 +68,36 @@ def test_a_second_export_replaces_the_first(spark, awkward_dir, tmp_path):
     for _ in range(2):
         manifest = export_listing_store(spark, awkward_dir, str(tmp_path))
     assert_same_rows(manifest, stated_result(awkward_dir, "export_listing_store"))
-    exported = VersionedTable(spark, f"{tmp_path}/export").read()
+    exported = spark.read.parquet(f"{tmp_path}/export")
     assert_same_rows(exported.drop("month"), table_rows(awkward_dir, "listings"))
-    assert {"month=2023-01", "month=undated"} <= {path.name for path in tmp_path.glob("export/*/*")}
+    assert {"month=2023-01", "month=undated"} <= {path.name for path in tmp_path.glob("export/*")}
+
+
+@pytest.mark.parametrize(
+    ("rewrite", "name"), [(dedupe_listing_store, "deduplicated_store"), (migrate_legacy_store, "merged_store")]
+)
+def test_loads_go_on_with_a_rewritten_store(spark, awkward_dir, tmp_path, rewrite, name):
+    size = [rewrite(spark, awkward_dir, str(tmp_path)).count() for _ in range(2)][-1]
+    store = FileStore(spark, f"{tmp_path}/{name}")
+    assert store.read().count() == size and not store.read_table("flats").isEmpty()
+
+    expected = stated_result(awkward_dir, "load_card_batches")
+    assert_same_rows(load_card_batches(spark, awkward_dir, store=store), expected)
+    manifest = export_listing_store(spark, awkward_dir, store=store)
+    assert sum(row.row_count for row in manifest.collect()) == size + expected.num_rows
+
+
+def test_a_warehouse_is_replaced_whole_and_only_by_a_sound_one(spark, awkward_dir, tmp_path):
+    (tmp_path / "warehouse" / "earlier").mkdir(parents=True)
+    build_price_warehouse(spark, awkward_dir, str(tmp_path))
+    listings, feeds, districts = read_tables(spark, awkward_dir, "listings", "feeds", "districts")
+    with pytest.raises(ValueError, match="districts does not have exactly one row"):
+        build_warehouse(listings, feeds, districts.union(districts), str(tmp_path))
+
+    tables = {path.name: spark.read.parquet(str(path)) for path in (tmp_path / "warehouse").iterdir()}
+    assert tables.keys() == {"facts", "rejects", "feeds", "districts", "calendar"}
+    assert_same_rows(tables["rejects"].drop("status"), listings.join(tables["facts"], "id", "left_anti"))
+    assert len(list(tmp_path.glob("_replaced/*/earlier"))) == 1
 
 
 def test_survivors_are_unchanged_and_stay_when_deduplicated_again(spark, awkward_dir):
