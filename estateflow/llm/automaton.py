@@ -112,8 +112,9 @@ class _Positions:
                 parts = [self._sequence(items, flags) for items in alternatives]
                 return _Fragment(*(reduce(or_, field) for field in zip(*parts)))
             case syntax.MAX_REPEAT, (least, most, items):
-                copies = [self._sequence(items, flags) for _ in range(max(least, 1) if most == syntax.MAXREPEAT else most)]
-                if most == syntax.MAXREPEAT:
+                is_endless = most == syntax.MAXREPEAT
+                copies = [self._sequence(items, flags) for _ in range(max(least, 1) if is_endless else most)]
+                if is_endless:
                     self._join(copies[-1], copies[-1])
                 copies[least:] = [copy._replace(optional=True) for copy in copies[least:]]
                 return reduce(self._join, copies, _Fragment())

@@ -1,4 +1,4 @@
-"""Best-fit decreasing on a histogram of lengths (after Ding et al., 2024, "Fewer Truncations Improve Language Modeling").
+"""Best-fit decreasing on a histogram of lengths (after the packing of Ding et al., 2024).
 
 Pieces of one length are interchangeable, and so are windows that were filled alike. Both are handled as runs, so
 the work and the plan depend on the size of a window, not on the number of pieces. Each length starts at most two

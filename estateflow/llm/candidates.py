@@ -136,14 +136,15 @@ def _tiles(mixed: DataFrame, tile_rows: int) -> DataFrame:
         "if(label = main, outer + pmod(xxhash64(doc_id), inner), pmod(xxhash64(doc_id), outer)) AS block",
         "explode(sequence(0, outer - 1 + if(label = main, 0, inner))) AS facing",
     )
-    member = F.struct(
-        "n_shingles", "doc_id", "label", F.expr("block <= facing AS asks"), F.expr("block >= facing AS answers"), "parity"
-    )
+    roles = F.expr("block <= facing AS asks"), F.expr("block >= facing AS answers")
+    member = F.struct("n_shingles", "doc_id", "label", *roles, "parity")
     tiles = blocked.groupBy("bucket", F.least("block", "facing"), F.greatest("block", "facing"))
     return tiles.agg(F.sort_array(F.collect_list(member)).alias("members")).select("members").where("size(members) > 1")
 
 
-def _compare_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity, spanning: bool) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity, spanning: bool
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns = [column.to_numpy(False) for column in batch["members"].flatten().flatten()]
         stops = np.cumsum(batch["members"].value_lengths().to_numpy()).tolist()
@@ -162,7 +163,7 @@ def _compare_tile(
     answers: np.ndarray,
     sketches: np.ndarray,
 ) -> Iterator[np.ndarray]:
-    """The plausible pairs among members sorted by size. If ``spanning``, classes that a pair has joined count as one."""
+    """The plausible pairs among members sorted by size. If ``spanning``, classes once joined count as one."""
     classes, matrices = labels.copy(), {}
     for one in np.flatnonzero(asks):
         fits = similarity.suffices(np.minimum(sizes, sizes[one]), sizes + sizes[one])

@@ -11,7 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -209,4 +208,5 @@ def _lattice(codes: np.ndarray, offsets: np.ndarray) -> _Lattice:
     as_letter = np.where(is_disguise[:, None] & (alike != _NOTHING), LIKELY, np.inf)
     readings = np.column_stack((codes * is_letter, np.full_like(codes, _NOTHING), alike))
     as_first_letter = np.where(has_letter_after[:, None], as_letter, np.inf)
-    return _Lattice(readings, *(np.column_stack((as_written, as_nothing, each)) for each in (as_letter, as_first_letter)))
+    costs = (np.column_stack((as_written, as_nothing, each)) for each in (as_letter, as_first_letter))
+    return _Lattice(readings, *costs)

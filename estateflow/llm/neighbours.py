@@ -111,7 +111,8 @@ class ProjectionIndex:
         boxes = F.expr(corner("min")).alias("low"), F.expr(corner("max")).alias("high")
         cells = self._rows.groupBy("cell").agg(F.count("*").alias("size"), *boxes).toArrow()
         self._cells = cells["cell"].to_numpy()
-        self._low, self._high = (_matrix(cells[side].combine_chunks(), settings.projections) for side in ("low", "high"))
+        self._low = _matrix(cells["low"].combine_chunks(), settings.projections)
+        self._high = _matrix(cells["high"].combine_chunks(), settings.projections)
         # No cut parts copies of one vector, so a cell well above the usual size is dealt into shards by id.
         shard_rows = min(settings.shard_rows, 1.5 * size / (len(self._splits.axes) + 1))
         self._shards = np.ceil(cells["size"].to_numpy() / shard_rows).astype(np.int64)

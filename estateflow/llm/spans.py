@@ -34,7 +34,8 @@ def of_kinds(spans: Column | str, kinds: Iterable[str]) -> Column:
 
 def listing(spans: Column | str) -> Column:
     """The spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -58,7 +59,9 @@ def _replace(text: Column, ordered: Column) -> Column:
         wide, ends = parts["wide"], parts["covered"]
 
         def between(start: Column, stop: Column) -> Column:
-            return F.decode(F.concat(F.lit(BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * (stop - start))), "UTF-32")
+            # The decoder swallows a leading byte order mark, which must not be one of the text's own.
+            piece = F.substring(wide, 4 * start + 1, 4 * (stop - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
 
         def up_to(span: Column, at: Column) -> Column:
             placeholder = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))

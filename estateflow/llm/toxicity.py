@@ -135,23 +135,28 @@ def _dwells(occurrences: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a slice's documents of one label are ``holding`` each possible cue, and ``dwelling`` on it."""
     for batch in batches:
         for label in (0, 1):
             for restored in slices(batch["words"].filter(pc.equal(batch["toxic"], label))):
-                texts, words, forms = _split(restored)
-                for form in forms:
-                    coded = form.dictionary_encode("encode")
-                    sightings, occurrences = np.unique(texts << 32 | coded.indices.to_numpy()[words], return_counts=True)
-                    holders, cues = np.divmod(sightings, 2**32)
-                    dwelling = np.bincount(cues, _dwells(occurrences, np.bincount(texts)[holders])).astype(np.int64)
-                    counts = {"toxic": np.full_like(dwelling, label), "holding": np.bincount(cues), "dwelling": dwelling}
-                    yield pa.record_batch({"cue": coded.dictionary, **counts}).drop_null()
+                yield from _count_slice(restored, label)
+
+
+def _count_slice(restored: pa.Array, label: int) -> Iterator[pa.RecordBatch]:
+    """How many of some documents of one label are ``holding`` each possible cue, and ``dwelling`` on it."""
+    texts, words, forms = _split(restored)
+    for form in forms:
+        coded = form.dictionary_encode("encode")
+        sightings, occurrences = np.unique(texts << 32 | coded.indices.to_numpy()[words], return_counts=True)
+        holders, cues = np.divmod(sightings, 2**32)
+        dwelling = np.bincount(cues, _dwells(occurrences, np.bincount(texts)[holders])).astype(np.int64)
+        counts = {"toxic": np.full_like(dwelling, label), "holding": np.bincount(cues), "dwelling": dwelling}
+        yield pa.record_batch({"cue": coded.dictionary, **counts}).drop_null()
 
 
 def _find_cues(sample: DataFrame, rate: float) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Every cue, and for toxic and for clean documents a row of how many hold it and how many dwell on it."""
-    counts = sample.select("toxic", "words").mapInArrow(_count_cues, "cue string, toxic long, holding long, dwelling long")
+    columns = "cue string, toxic bigint, holding bigint, dwelling bigint"
+    counts = sample.select("toxic", "words").mapInArrow(_count_cues, columns)
     totals = counts.groupBy("cue").agg(
         F.expr("array(sum(toxic * holding), sum(toxic * dwelling)) AS toxic"),
         F.expr("array(sum(holding), sum(dwelling)) AS total"),

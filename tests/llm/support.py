@@ -3,7 +3,8 @@
 import pyarrow as pa
 
 LONG_TEXT = " ".join(f"wörd{number % 9973} and{number}." for number in range(40_000))
-ODD_TEXTS = [None, "", " \t\n", "x", "1234 !!", "😀 İstanbul\x00\xa0 ΟΔΟΣ\r\n", "same text", "same text", "z" * 70_000, LONG_TEXT]
+ODD_TEXTS = [None, "", " \t\n", "x", "1234 !!", "😀 İstanbul\x00\xa0 ΟΔΟΣ\r\n", "same text", "same text"]
+ODD_TEXTS += ["z" * 70_000, LONG_TEXT]
 
 # Names that the operators give to columns of their own.
 CLASHING = """block bucket cell count cut digest found group guess ids kept label length number offset other piece

@@ -30,7 +30,7 @@ def test_the_plan_fills_windows_like_best_fit_decreasing(lengths):
 
 @pytest.mark.parametrize("by_word", [True, False])
 def test_every_token_can_be_read_back_from_the_sequences(spark, by_word):
-    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, "It's é ́<|endoftext|>x\x1c y　 z"]
+    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, "It's e\u0301 \u0301<|endoftext|>x\x1c y\u3000 z"]
     ids = [None, *range(1, len(texts))]
     pieces = cut_pieces(documents(spark, texts, ids), tokenizer_file("word_bpe_49k.json"), 1, 64, by_word)
     packed = pack_pieces(pieces, 64)
@@ -43,7 +43,8 @@ def test_every_token_can_be_read_back_from_the_sequences(spark, by_word):
         assert [token for part in parts for token in part] == expected
         assert all(len(part) == 64 for part in parts[:-1]) and by_document[key,][0]["doc_tokens"] == len(expected)
     for key, row in sequences.items():
-        assert tokens[key][row["n_tokens"] :] == ([] if row["n_tokens"].bit_count() == 1 else [7] * (64 - row["n_tokens"]))
+        used = row["n_tokens"]
+        assert tokens[key][used:] == ([] if used.bit_count() == 1 else [7] * (64 - used))
 
 
 def test_a_hot_length_and_repeated_rows_are_packed_without_gaps(spark):

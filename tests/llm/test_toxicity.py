@@ -39,7 +39,7 @@ def test_disguises_are_undone_and_plain_words_left_alone(spark, model):
         "s t u p 1 d l o s e r": "stupid loser ",
         "stuuuuupid iiidiooot": "stupid idiot ",
         f"lo{'o' * 100}ser": "loser ",
-        "id​iot ｔｒａｓｈ": "idiot trash ",
+        "id\u200biot ｔｒａｓｈ": "idiot trash ",
         "I will call a good, well-known friend!": "i will call a good well known friend ",
         "2024 3.14 !!!": "",
         None: "",
