@@ -29,14 +29,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_layout(read_corpus(spark, data_dir, "documents"), tokenizer_dir)
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    return pack_pieces(token_pieces(read_corpus(spark, data_dir, "documents"), tokenizer_dir).drop("ids"))
 
 
-def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into sequences of 2048 tokens. Each piece carries a checksum in place of its ids."""
+def token_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of at most 2048 word-level tokens, each with its ``ids`` and their checksum."""
     pieces = cut_pieces(documents, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT, by_word=True)
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
