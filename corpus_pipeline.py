@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estateflow.llm.corpus import read_corpus
-from estateflow.llm.jobs import packing_layout
+from estateflow.llm.jobs import token_pieces
 from estateflow.llm.language import fit_language_model, keep_identified
 from estateflow.llm.near_duplicates import drop_near_duplicates
+from estateflow.llm.packing import pack_pieces
 from estateflow.llm.pii import redact_pii
 from estateflow.llm.toxicity import drop_toxic, fit_toxicity_model
 from estateflow.workspace import materialize
@@ -37,8 +38,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document, with its place in a sequence of at most 2048 tokens."""
-    return packing_layout(docs)
+    """One row for each piece of a document, with its token ids and its place in a sequence of at most 2048.
+
+    A null or empty text is one piece of just the end token. ``assemble_sequences`` joins the pieces up.
+    """
+    return pack_pieces(token_pieces(docs))
 
 
 STAGES = [
