@@ -7,9 +7,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from estateflow.llm.batches import (
     chained,
@@ -38,7 +39,8 @@ class BytePairCodec:
     """Column expressions that encode and decode by one vocabulary, which is broadcast. Nothing is shuffled.
 
     There are no special tokens. Null and empty texts have no ids, and texts of any length are encoded whole.
-    Of equal pairs the leftmost is merged first. Every row is coded on its own, whatever else the table holds.
+    Of equal pairs the leftmost is merged first. Every row is coded on its own, so repeated rows get equal ids,
+    other columns play no part, and an empty table gives no rows.
     """
 
     def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]) -> None:
@@ -80,7 +82,8 @@ class _Coder:
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         self._merges = MergeTable(ranks)
-        self._pattern = regex.compile(SPLIT_PATTERN)
+        # Only the pattern engine is borrowed: Python's ``regex`` counts newer characters as letters than tiktoken.
+        self._split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         self._word_ids = WordMemo(self._encode_words, pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -96,7 +99,8 @@ class _Coder:
         return divided(data, ends[offsets_of(lists.value_lengths().fill_null(0).to_numpy())], pa.binary())
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        pieces = pa.array([self._pattern.findall(word) for word in words.to_pylist()], pa.list_(pa.binary()))
+        matches = [[piece for piece, _ in self._split(word)] for word in words.to_pylist()]
+        pieces = pa.array(matches, pa.list_(pa.binary()))
         return chained(self._encode_pieces(pieces.values), pieces.offsets.to_numpy())
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:

@@ -25,6 +25,7 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, codec):
     rng = random.Random(0)
     parts = [*"aaéß中😀01'.=   \n\t\x1c\x85\xa0\u1680\u2009\u2028\u205f\u3000\u0301", "'s", "'ll", "the", "<|endoftext|>"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(3000))]
+    texts += [f"{chr(code)}'s" for code in range(0xE000, 0x34000, 97)]
     texts += [piece * length for piece in ("a", "=", "ab", "0") for length in range(1, 70)]
     encode = brute_force.byte_encoding().encode_ordinary
     expected = [dict(ids=encode(text or ""), decoded=(text or "").encode()) for text in texts]
