@@ -18,7 +18,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager
 from datetime import UTC, datetime
-from itertools import batched, chain, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from estateflow.llm.batches import SLICE_BYTES
 from estateflow.llm.warc_format import Record, new_record, parse_records, payload_digest, split_http
 from estateflow.operators.joins import attach
 from estateflow.sources.files import arrow_uri, complete_file
@@ -55,7 +56,8 @@ def write_archives(
 
     The payload is the HTML in UTF-8, empty for null. Of pages with equal payloads of at least ``min_revisit_bytes``,
     that with the smallest id is a response and the others are revisits of it. Every row gets a record, repeated
-    ones too; one without an id is always a response. A null URL becomes ``about:blank``. Other columns are ignored.
+    ones too; one without an id is always a response. A null URL becomes ``about:blank``. Other columns are ignored,
+    and an empty table gives no archive.
     """
     spark = pages.sparkSession
     if exists(spark, folder):
@@ -134,18 +136,22 @@ def _normalise(path: str, target: str) -> dict:
     # The hash keeps apart archives of one name from different folders.
     name = f"{hashlib.sha256(path.encode()).hexdigest()[:16]}-{''.join(filter(str.isalnum, quote(stem)))}.warc.gz"
     report, offset = {"path": path, "archive": name, "records": 0}, 0
-    with _new_file(f"{target}/{name}{INDEX_SUFFIX}") as index, _new_file(f"{target}/{name}") as archive:
+
+    def sound_records() -> Iterator[Record]:
         try:
             with _open_file(path) as file:
-                for record in parse_records(gzip.open(file) if file.peek(2).startswith(_GZIP_MAGIC) else file):
-                    member = gzip.compress(record.encode(), COMPRESSION_LEVEL, mtime=0)
-                    entry = {"archive": name, "offset": offset, "length": len(member), **_identity(record.headers)}
-                    archive.write(member)
-                    index.write(json.dumps(entry).encode() + b"\n")
-                    offset += len(member)
-                    report["records"] += 1
+                yield from parse_records(gzip.open(file) if file.peek(2).startswith(_GZIP_MAGIC) else file)
         except (ValueError, EOFError, FileNotFoundError, gzip.BadGzipFile, zlib.error) as damage:
             report["error"] = str(damage)
+
+    with _new_file(f"{target}/{name}{INDEX_SUFFIX}") as index, _new_file(f"{target}/{name}") as archive:
+        for record in sound_records():
+            member = gzip.compress(record.encode(), COMPRESSION_LEVEL, mtime=0)
+            entry = {"archive": name, "offset": offset, "length": len(member), **_identity(record.headers)}
+            archive.write(member)
+            index.write(json.dumps(entry).encode() + b"\n")
+            offset += len(member)
+            report["records"] += 1
     return report
 
 
@@ -198,7 +204,15 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    return (pa.RecordBatch.from_pylist(list(part), schema) for part in batched(rows, _ROWS_AT_ONCE))
+    """Batches that are bounded both in rows and in bytes of payload."""
+    part, size = [], 0
+    for row in rows:
+        part.append(row)
+        size += len(row.get("payload", b""))
+        if len(part) == _ROWS_AT_ONCE or size >= SLICE_BYTES:
+            yield pa.RecordBatch.from_pylist(part, schema)
+            part, size = [], 0
+    yield pa.RecordBatch.from_pylist(part, schema)
 
 
 def _open_file(uri: str) -> io.BufferedReader:
