@@ -42,7 +42,8 @@ class Chunking:
 def fingerprint(text: Column | str, chunking: Chunking = Chunking()) -> Column:
     """The set of the whole text's chunks, as ``array<bigint>``.
 
-    It depends on the text alone, so equal texts have equal fingerprints. That of a null or empty text is empty.
+    It depends on the text alone, so equal texts have equal fingerprints and other columns play no part. That of a
+    null or empty text is empty, and an empty table gives no rows.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:

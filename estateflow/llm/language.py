@@ -37,7 +37,7 @@ class LanguageModel:
 
         Evenly spread n-grams compete in the posterior as "none of these", so a script that was never learned
         scores near 0. Ties go to the first language by name. A text that is null or has no letter is ``und``
-        with score 0, as is every text if nothing was learned.
+        with score 0, as is every text if nothing was learned. No other row or column affects a prediction.
         """
         return summarise_texts(text, self._predict, "struct<lang: string, score: double>")
 
@@ -79,8 +79,9 @@ def _hashed_ngrams(stream: np.ndarray, bits: int) -> np.ndarray:
 def fit_language_model(documents: DataFrame, bucket_bits: int = 18) -> LanguageModel:
     """Learn from the whole ``text`` of every row with a ``lang``; other columns are ignored.
 
-    Repeated rows count each time, and a null text counts only towards the prior. Raises ``ValueError`` if the
-    matrix would outgrow ``MAX_MATRIX_CELLS``, which is 64 languages at the default; use fewer bits for more.
+    Repeated rows count each time, a null text counts only towards the prior, and an empty table teaches no
+    language. Raises ``ValueError`` if the matrix would outgrow ``MAX_MATRIX_CELLS``, which is 64 languages at the
+    default; use fewer bits for more.
     """
     labelled = documents.select("lang", "text").where("lang IS NOT NULL")
     most = MAX_MATRIX_CELLS >> bucket_bits

@@ -21,7 +21,8 @@ def duplicate_classes(
 
     Alike documents are linked. ``component_id`` is the smallest ``doc_id`` that links lead to, and that document
     is ``kept``. A null or blank text is linked with nothing, and neither is a row without ``doc_id``; both are
-    kept. Rows that repeat a ``doc_id`` are one document and get the same class.
+    kept. Rows that repeat a ``doc_id`` are one document and get the same class. Texts of any length are
+    compared whole, and an empty table gives no rows.
     """
     texts = documents.select("doc_id", "text")
     signed = materialize(texts.select("doc_id", similarity.sign("text").alias("s")).select("doc_id", "s.*"), "signed")

@@ -94,7 +94,7 @@ class ProjectionIndex:
     """An index of the ``vec_id`` and ``embedding`` columns of a table.
 
     Rows that ``usable_vectors`` leaves out take no part, neither here nor as queries. A vector shorter than
-    another counts as padded with zeros. Other columns are ignored.
+    another counts as padded with zeros. Other columns are ignored. An empty index finds nothing.
     """
 
     def __init__(self, vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> None:

@@ -177,7 +177,8 @@ def find_pii(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_
     """The spans ``(kind, start, end, score)`` of personal data in the whole text, by recognizer and then by start.
 
     Matches of one kind are leftmost and do not overlap; one that fails its validator is dropped without a retry.
-    Different kinds may overlap. Null and empty texts have no spans, and each row is judged on its own.
+    Different kinds may overlap. Null and empty texts have no spans. Each row is judged on its own, so repeated
+    rows get equal spans, other columns play no part, and an empty table gives no rows.
     """
     found = F.concat(*(_recognize(text, recognizer) for recognizer in recognizers))
     return F.filter(found, lambda span: span["score"] >= min_score)

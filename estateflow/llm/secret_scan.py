@@ -55,7 +55,8 @@ def find_secrets(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
     """The spans ``(kind, start, end)`` of secrets in the whole text, by start and then by rule.
 
     Matches of one rule are leftmost, longest and do not overlap; one that is too short is dropped without a retry.
-    Different rules may overlap. Null and empty texts have no spans, and each row is scanned on its own.
+    Different rules may overlap. Null and empty texts have no spans. Each row is scanned on its own, so repeated
+    rows get equal spans, other columns play no part, and an empty table gives no rows.
     """
     patterns = [rule.pattern for rule in rules]
     forwards = matcher(patterns)

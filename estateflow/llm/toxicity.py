@@ -42,7 +42,10 @@ class ToxicityModel:
     coefficients: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, how likely the whole text is toxic. Null and empty texts score like any text without cues."""
+        """From 0 to 1, how likely the whole text is toxic.
+
+        Null and empty texts score like any text without cues. No other row or column affects a score.
+        """
 
         def scores(texts: pa.Array) -> pa.Array:
             evidence = _evidence(self.deobfuscator.decoder().restore(texts), self.cues, self.strengths)
@@ -63,7 +66,8 @@ def fit_toxicity_model(
 
     The character model covers all documents. The classifier is fitted on a sample of at most
     ``max_rows_per_label`` documents of each label, in which a group of copies counts about once. Null labels are
-    ignored, and a document with several labels is toxic if any says so. Without a toxic example all texts score 0.
+    ignored, and a document with several labels is toxic if any says so. Without a toxic example, as with empty
+    tables, all texts score 0.
     """
     deobfuscator = Deobfuscator(documents)
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
