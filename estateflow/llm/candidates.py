@@ -20,6 +20,8 @@ from estateflow.llm.minmax import Similarity, folded
 from estateflow.operators.joins import attach
 from estateflow.workspace import materialize
 
+# Before any pairs are listed, buckets with more outsiders than this lose the members that cannot link.
+_FEW_OUTSIDERS = 4
 _PAIR_COLUMNS = ("doc_id", "other", "label", "other_label", "difference")
 
 
@@ -68,18 +70,18 @@ class CandidateSearch:
         """From ``bucket, doc_id, label``, just enough pairs to join all the classes that may hold alike members."""
         classes = F.least("label", "other_label"), F.greatest("label", "other_label")
         closest = F.min(F.struct("difference", "doc_id", "other")).alias("pair")
-        pairs = self._pairs_across_classes(members, spanning=True).groupBy(*classes).agg(closest)
+        pairs = self._pairs_across_classes(members, self.tile_rows, spanning=True).groupBy(*classes).agg(closest)
         return materialize(pairs.select("pair.doc_id", "pair.other"), "pairs")
 
     def remaining_pairs(self, members: DataFrame) -> DataFrame:
-        """From ``bucket, doc_id, label``, every pair of different classes that the sketches do not rule out."""
-        pairs = self._pairs_across_classes(members, spanning=False)
+        """From ``bucket, doc_id, label``, the pairs of different classes that only their whole sets can decide."""
+        pairs = self._pairs_across_classes(members, _FEW_OUTSIDERS, spanning=False)
         ordered = pairs.selectExpr("greatest(doc_id, other) AS doc_id", "least(doc_id, other) AS other")
         return materialize(ordered.distinct(), "pairs")
 
-    def _pairs_across_classes(self, members: DataFrame, spanning: bool) -> DataFrame:
+    def _pairs_across_classes(self, members: DataFrame, crowd: int, spanning: bool) -> DataFrame:
         mixed = _mixed_buckets(members)
-        is_crowded = F.col("outsiders") > self.tile_rows
+        is_crowded = F.col("outsiders") > crowd
         if not mixed.where(is_crowded).isEmpty():
             mixed = mixed.where(~is_crowded).unionByName(_mixed_buckets(self._able_to_link(mixed.where(is_crowded))))
         compare = partial(_compare_tiles, similarity=self.similarity, spanning=spanning)

@@ -63,6 +63,14 @@ def test_documents_that_share_only_a_passage_are_not_compared_in_crowds(spark, m
     assert all(row.outsiders <= 8 for row in crowds)
 
 
+def test_a_crowd_of_near_misses_is_not_confirmed_pair_by_pair(spark, monkeypatch):
+    confirm, compared = near_duplicates._confirm, []
+    monkeypatch.setattr(near_duplicates, "_confirm", lambda *args: compared.append(args[0].count()) or confirm(*args))
+    passage = " ".join(f"w{number}" for number in range(117))
+    assert_exact(spark, [passage + "".join(f" {key}/{own}" for own in range(10)) for key in range(200)])
+    assert 0 < sum(compared) < 3 * 200
+
+
 def test_one_row_of_each_class_stays_as_it_was(spark):
     rows = documents(spark, ["a b", "A B", "a b", "c", "c", None, None, "a b"], ids=[5, 2, 2, 7, 7, 8, 9, None])
     kept = drop_near_duplicates(rows.select(rows.columns[::-1]))
