@@ -99,8 +99,8 @@ def fit_toxicity_model(
 
     examples = unseen(0).union(unseen(1)).toArrow().sort_by("doc_id")
     evidence, outcomes = pc.list_flatten(examples["evidence"]).to_numpy(), examples["toxic"].to_numpy()
-    weights = (labelled / labelled.sum() * sampled.sum() / sampled)[outcomes]
-    coefficients = _logistic_regression(evidence.reshape(-1, _FEATURES), outcomes, weights)
+    stands_for = np.maximum(labelled / max_rows_per_label, 1)[outcomes]
+    coefficients = _logistic_regression(evidence.reshape(-1, _FEATURES), outcomes, stands_for / stands_for.mean())
     return ToxicityModel(deobfuscator, cues, _strengths(toxic, clean, rate), coefficients)
 
 
@@ -213,18 +213,24 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _logistic_regression(features: np.ndarray, outcomes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The intercept and the slopes, by Newton's method with a ridge penalty.
+    """The intercept and the slopes, by damped Newton steps under a ridge penalty.
 
     A feature that would get a negative slope is left out: no evidence of toxicity may lower a score.
     """
     design = np.column_stack((np.ones(len(features)), features))
     penalty = _RIDGE * np.diag(np.arange(design.shape[1]) > 0)
-    coefficients, step = np.zeros(design.shape[1]), np.inf
-    while np.abs(step).max() > 1e-8:
+
+    def loss(candidate: np.ndarray) -> float:
+        logits = design @ candidate
+        return weights @ (np.logaddexp(0, logits) - outcomes * logits) + candidate @ penalty @ candidate / 2
+
+    coefficients, gain = np.zeros(design.shape[1]), np.inf
+    while gain > 1e-9:
         predicted = _sigmoid(design @ coefficients)
         gradient = design.T @ (weights * (outcomes - predicted)) - penalty @ coefficients
         step = np.linalg.solve(design.T * (weights * predicted * (1 - predicted)) @ design + penalty, gradient)
-        coefficients += step / max(1, np.abs(step).max())
+        best = min((coefficients + step / 2**halvings for halvings in range(20)), key=loss)
+        coefficients, gain = best, loss(coefficients) - loss(best)
     if coefficients[1:].min() < 0:
         return _logistic_regression(features * (coefficients[1:] > coefficients[1:].min()), outcomes, weights)
     return coefficients
