@@ -80,7 +80,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.job not in jobs:
         parser.error(f"there is no job {args.job!r}; 'estateflow list' names them all")
     options = {name: getattr(args, name) for name in _JOB_OPTIONS if getattr(args, name) is not None}
-    for name in options.keys() - inspect.signature(jobs[args.job]).parameters.keys():
+    parameters = inspect.signature(jobs[args.job]).parameters
+    for name in options.keys() - parameters.keys():
         parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
 
     spark = build_session(args.master)
@@ -88,6 +89,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["database"] = _database(spark, args.database)
     if args.store:
         options["store"] = _store(spark, args)
+        if not isinstance(options["store"], parameters["store"].annotation):
+            parser.error(f"{args.job} cannot work on that kind of store")
     result = jobs[args.job](spark, args.data_dir, **options)
     if args.save:
         result.write.save(args.save, args.format, header=True)

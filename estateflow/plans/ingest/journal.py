@@ -9,6 +9,7 @@ Finished entries stay: they say which card of which capture each stored listing
 
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -143,11 +144,15 @@ class Journal:
         """Snapshots precede the append, as they are what bars a second load."""
         runs, cards = entry.read("runs"), entry.read("cards")
         rejected, kept = cards.where("outcome = 'rejected'"), cards.where("outcome = 'kept'")
-        self.quarantine.merge(entry.number, rejected.withColumn("status", F.lit("quarantined")))
-        write_snapshots(kept, runs.where("NOT is_refused"), self.target.snapshot_dir)
+        additions = {self.quarantine: rejected.withColumn("status", F.lit("quarantined"))}
+        if "is_newly_dated" in runs.columns:
+            additions[self.dated_feeds] = runs.where("is_newly_dated").select("feed").distinct()
+        with ThreadPoolExecutor() as alongside:
+            merges = [alongside.submit(table.merge, entry.number, rows) for table, rows in additions.items()]
+            write_snapshots(kept, runs.where("NOT is_refused"), self.target.snapshot_dir)
+        for merge in merges:
+            merge.result()
         self.target.store.append(kept, entry.name, resumed)
-        if exists(self.spark, f"{entry.folder}/dated_feeds"):
-            self.dated_feeds.merge(entry.number, entry.read("dated_feeds"))
 
     def _release(self, entry: Entry, resumed: bool) -> None:
         cards = entry.read("cards")

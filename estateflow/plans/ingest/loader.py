@@ -92,11 +92,14 @@ def _open_runs(journal: Journal, rows: DataFrame, feeds: DataFrame | None) -> tu
     if inherited := _loads(journal):
         runs = runs.join(read_entries(inherited, "runs"), list(RUN_KEY), "left_anti")
     refusal = F.when(~target.store.has_table(F.col("table_name")), "no_table")
-    if exists(spark, target.snapshot_dir):
+    if has_snapshots := exists(spark, target.snapshot_dir):
         refusal = refusal.when(is_present(spark, target.snapshot_dir, "snapshot_name"), "loaded_before")
-    runs = materialize(runs.withColumn("refusal", refusal), "runs").selectExpr("*", "refusal IS NOT NULL AS is_refused")
+    runs = runs.withColumn("refusal", refusal).selectExpr("*", "refusal IS NOT NULL AS is_refused")
+    if feeds is None and not has_snapshots:
+        return runs, rows
+    runs = materialize(runs, "runs")
     accepted = runs.where("NOT is_refused").select(*RUN_KEY)
-    return runs, narrow(rows.where(may_occur_in(accepted, "run_date")), accepted)
+    return runs, narrow(rows.where(may_occur_in(accepted, "run_date")) if has_snapshots else rows, accepted)
 
 
 def _load(
@@ -105,10 +108,10 @@ def _load(
     """Decide the fate of every run and card, record it in the journal, and deliver it."""
     entry, runs = journal.new_entry(LOAD), runs.withColumn("loaded_at", F.localtimestamp())
     if mode is LoadMode.AUTO:
-        runs = _record_modes(journal, entry, runs, cards)
+        runs = _with_modes(journal, runs, cards)
     else:
-        modes = {"is_initial": F.lit(mode is LoadMode.FULL), "card_rows": F.lit(None).cast("bigint")}
-        runs = entry.record("runs", runs.withColumns(modes))
+        runs = runs.withColumns({"is_initial": F.lit(mode is LoadMode.FULL), "card_rows": F.lit(None).cast("bigint")})
+    runs = entry.record("runs", runs)
 
     accepted = runs.where("NOT is_refused").select(*RUN_KEY, "table_name", "snapshot_name", "is_initial", "loaded_at")
     cards = cutoff.decide(attach(cards, accepted, RUN_KEY)).where("outcome <> 'cut'")
@@ -118,15 +121,15 @@ def _load(
     return LoadResult(read_entries(loads, "runs"), read_entries(loads, "cards").where("outcome = 'kept'"))
 
 
-def _record_modes(journal: Journal, entry: Entry, runs: DataFrame, cards: DataFrame) -> DataFrame:
-    """Record the runs with their modes, and the feeds that turn out to hold a date or get their first one."""
-    known = journal.dated_feeds.read()
-    in_doubt = runs.where("NOT is_refused").select("feed", "table_name").distinct().join(known, "feed", "left_anti")
-    dated = known.union(journal.target.store.dated_feeds(in_doubt).select("feed"))
-    runs = entry.record("runs", with_load_mode(runs, cards, dated, loaded="NOT is_refused"))
-    now_dated = runs.where("brings_date OR NOT is_initial").select("feed")
-    entry.record("dated_feeds", now_dated.subtract(known))
-    return runs
+def _with_modes(journal: Journal, runs: DataFrame, cards: DataFrame) -> DataFrame:
+    """Add each run's mode, and whether its feed ``is_newly_dated``: found to hold a date, or getting its first."""
+    known = journal.dated_feeds.read().withColumn("was_known", F.lit(True))
+    runs = runs.join(known, "feed", "left")
+    in_doubt = runs.where("NOT is_refused AND was_known IS NULL").select("feed", "table_name").distinct()
+    dated = known.select("feed").union(journal.target.store.dated_feeds(in_doubt).select("feed")).distinct()
+    return with_load_mode(runs, cards, dated, loaded="NOT is_refused").selectExpr(
+        "* EXCEPT (was_known)", "was_known IS NULL AND (brings_date OR NOT is_initial) AS is_newly_dated"
+    )
 
 
 def _loads(journal: Journal) -> list[Entry]:

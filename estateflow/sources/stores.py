@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +37,7 @@ _FORMAT_DEFAULTS = {
 _FILE_SCHEMA = StructType([*TABLES["listings"], StructField("table_name", StringType())])
 
 
+@runtime_checkable
 class ListingStore(Protocol):
     """What a load needs from a store."""
 
@@ -44,7 +45,7 @@ class ListingStore(Protocol):
         """Whether rows can be appended to the table of this name."""
 
     def dated_feeds(self, feeds: DataFrame) -> DataFrame:
-        """Of rows ``(feed, table_name)``, those whose table holds a listing with a date."""
+        """Each ``feed`` whose table holds a date; at least those among these rows of ``(feed, table_name)``."""
 
     def append(self, rows: DataFrame, batch: str, resumed: bool = False) -> None:
         """Add listings, which come with their ``table_name`` and read the same every time.
@@ -95,7 +96,7 @@ class FileStore:
 
     def dated_feeds(self, feeds: DataFrame) -> DataFrame:
         dated = self.read().where(may_occur_in(feeds, "feed") & F.col("date").isNotNull())
-        return feeds.join(dated.select("feed").distinct(), "feed", "left_semi")
+        return dated.select("feed").distinct()
 
     def append(self, rows: DataFrame, batch: str = "", resumed: bool = False) -> None:
         rows = rows.selectExpr(*_FILE_SCHEMA.names)

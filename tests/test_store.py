@@ -80,6 +80,7 @@ def test_loads_go_on_with_a_rewritten_store(spark, awkward_dir, tmp_path, rewrit
     size = [rewrite(spark, awkward_dir, str(tmp_path)).count() for _ in range(2)][-1]
     store = FileStore(spark, f"{tmp_path}/{name}")
     assert store.read().count() == size and not store.read_table("flats").isEmpty()
+    assert {row.date.month for row in early_year_listings(spark, "unused", store).collect()} == {1, 2}
 
     expected = stated_result(awkward_dir, "load_card_batches")
     assert_same_rows(load_card_batches(spark, awkward_dir, store=store), expected)
