@@ -8,11 +8,22 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 Kernel = Callable[[pa.Array], pa.Array]
 
 
+def bound_arrow_batches() -> None:
+    """Have Spark send Python about one slice at a time, unless the session has chosen a size of its own.
+
+    Spark's default of 64 MB is held several times over outside the heap, by the JVM and by the worker.
+    """
+    settings, key = SparkSession.active().conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if settings.get(key, None) is None:
+        # Spark ends a batch only after the row that takes it past the limit.
+        settings.set(key, SLICE_BYTES * 7 // 8)
+
+
 def whole_text(text: Column | str) -> Column:
     """The text that operators work on: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
@@ -25,6 +36,7 @@ def summarise_texts(text: Column | str, kernel: Kernel, returns: str) -> Column:
     def summarise(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(part) for part in slices(texts)])
 
+    bound_arrow_batches()
     return summarise(whole_text(text))
 
 
@@ -36,6 +48,7 @@ def convert_texts(text: Column | str, kernel: Kernel, returns: str) -> Column:
         for texts in batches:
             yield from map(kernel, slices(texts))
 
+    bound_arrow_batches()
     return convert(whole_text(text))
 
 
@@ -59,6 +72,8 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     while start < len(texts):
         stop = max(start + 1, np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1)
         yield texts[start:stop]
+        # A worker outlives its task, and would otherwise keep the most that any operator has ever used.
+        pa.default_memory_pool().release_unused()
         start = stop
 
 

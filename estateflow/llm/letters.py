@@ -10,7 +10,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estateflow.llm.batches import offsets_of, slices, whole_text
+from estateflow.llm.batches import bound_arrow_batches, offsets_of, slices, whole_text
 
 WORD_END = 0
 
@@ -84,6 +84,7 @@ def count_features(texts: DataFrame, features: Features, shape: tuple[int, int])
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
 
+    bound_arrow_batches()
     partial = texts.select("group", whole_text("text").alias("text")).mapInArrow(count, "cell bigint, n bigint")
     totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(shape, np.int64)

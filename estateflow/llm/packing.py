@@ -4,6 +4,7 @@
 Token ids are kept as binary, four little-endian bytes each, which is how data loaders map them into memory.
 """
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -60,6 +61,8 @@ def cut_pieces(
 
 
 def _tokenizer(definition: str, by_word: bool) -> Kernel:
+    # A task has one core; the library would start a thread, with memory of its own, for each core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from estateflow.llm.batches import Kernel, divided, flat_bytes, slices
 
 MEMO_BYTES = 32 * 2**20
-_FRESH_BYTES = 2**18
+_FRESH_BYTES = 2**16
 # The last two UTF-8 bytes of every white space character outside ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
@@ -35,7 +35,7 @@ class WordMemo:
 
     def __init__(self, kernel: Kernel, returns: pa.DataType, max_bytes: int = MEMO_BYTES) -> None:
         self._kernel, self._max_bytes = kernel, max_bytes
-        self._words, self._results = pa.array([], pa.string()), pa.array([], returns)
+        self._words, self._results = pa.chunked_array([[]], pa.string()), pa.chunked_array([[]], returns)
 
     def __call__(self, words: pa.Array) -> pa.Array:
         coded = words.dictionary_encode()
@@ -50,7 +50,14 @@ class WordMemo:
         recalled = self._results.filter(places.is_valid())
         computed = [self._kernel(part) for part in slices(fresh, _FRESH_BYTES)]
         if sum(part.nbytes for part in (self._words, self._results, fresh, *computed)) <= self._max_bytes:
-            self._words = pa.concat_arrays([self._words, fresh])
-            self._results = pa.concat_arrays([self._results, *computed])
+            self._words = _extended(self._words, [fresh])
+            self._results = _extended(self._results, computed)
         order = np.argsort(np.concatenate((known, np.flatnonzero(is_fresh))))
-        return pa.concat_arrays([recalled, *computed]).take(order)
+        return pa.chunked_array([*recalled.chunks, *computed], recalled.type).combine_chunks().take(order)
+
+
+def _extended(held: pa.ChunkedArray, parts: list[pa.Array]) -> pa.ChunkedArray:
+    """Append without copying what is held, except that a small last chunk takes the new parts in."""
+    *settled, last = held.chunks
+    grown = [pa.concat_arrays([last, *parts])] if last.nbytes < _FRESH_BYTES else [last, *parts]
+    return pa.chunked_array([*settled, *grown])
