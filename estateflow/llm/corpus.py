@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estateflow.sources.tables import spread, table_path
+from estateflow.workspace import materialize
 
 # Keys are 8-byte integers, so a broadcast holds at most 32 MB of them.
 MAX_BROADCAST_KEYS = 4_000_000
@@ -34,6 +35,19 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(_broadcast_if_few(keys), keys.columns, "left_anti")
 
 
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values that an integer column has in several rows. Only that column is shuffled."""
+    counts = rows.select(key).dropna().groupBy(key).count()
+    return materialize(counts.where("count > 1").select(key), "repeated")
+
+
+def distinct_rows(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each row once. Only those with a ``repeated`` key are compared, so a table without any is not shuffled."""
+    if repeated.isEmpty():
+        return rows
+    return without_keys(rows, repeated).unionByName(materialize(with_keys(rows, repeated).distinct(), "distinct"))
+
+
 def _broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Few keys travel to the rows, which saves shuffling whole texts. More keys are joined by a shuffle."""
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estateflow.llm.candidates import CandidateSearch, both_sides, shared_buckets
-from estateflow.llm.corpus import with_keys, without_keys
+from estateflow.llm.corpus import distinct_rows, repeated_keys, with_keys, without_keys
 from estateflow.llm.minmax import Similarity
 from estateflow.operators.components import connected_components
 from estateflow.operators.joins import attach
@@ -21,12 +21,14 @@ def duplicate_classes(
 
     Alike documents are linked. ``component_id`` is the smallest ``doc_id`` that links lead to, and that document
     is ``kept``. A null or blank text is linked with nothing, and neither is a row without ``doc_id``; both are
-    kept. Rows that repeat a ``doc_id`` are one document and get the same class. Texts of any length are
-    compared whole, and an empty table gives no rows.
+    kept. Rows that repeat a ``doc_id`` are one document and get the same class; each of its texts is compared
+    once, however often it repeats. Texts of any length are compared whole, and an empty table gives no rows.
     """
     texts = documents.select("doc_id", "text")
     signed = materialize(texts.select("doc_id", similarity.sign("text").alias("s")).select("doc_id", "s.*"), "signed")
     worded = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
+    repeated = repeated_keys(worded, "doc_id")
+    texts, worded = distinct_rows(texts, repeated), distinct_rows(worded, repeated)
     copies = _equal_sets(worded)
     members = shared_buckets(without_keys(worded, copies.select("doc_id")))
     sketches = with_keys(worded, members.select("doc_id")).select("doc_id", "n_shingles", "parity").distinct()
@@ -50,16 +52,26 @@ def duplicate_classes(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows, unchanged, that ``duplicate_classes`` keeps. Of rows that repeat a ``doc_id``, one stays."""
+    """The rows, unchanged, that ``duplicate_classes`` keeps.
+
+    Of rows that repeat a ``doc_id``, that with the longest text stays; a tie goes to the greatest row as JSON.
+    """
     classes = duplicate_classes(documents, similarity).where("doc_id IS NOT NULL")
     surplus = materialize(classes.groupBy("doc_id", "kept").count().where("count > 1 OR NOT kept"), "surplus")
     single = without_keys(documents, surplus.select("doc_id"))
     repeated = surplus.where("kept").select("doc_id")
     if not repeated.isEmpty():
-        single = single.unionByName(with_keys(documents, repeated).dropDuplicates(["doc_id"]))
+        single = single.unionByName(_fullest_rows(with_keys(documents, repeated)))
     return single.select([f"`{name.replace('`', '``')}`" for name in documents.columns])
 
 
+def _fullest_rows(documents: DataFrame) -> DataFrame:
+    """One row for each ``doc_id``, chosen by its content so that a retried task chooses the same."""
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    fullest = F.max_by("row", F.struct(F.length("row.text"), F.to_json("row")))
+    return rows.groupBy("doc_id").agg(fullest.alias("row")).select("row.*")
+
+
 def _equal_sets(signed: DataFrame) -> DataFrame:
     """Link each document to the least one with the very same set, which alone goes on to be compared."""
     groups = signed.groupBy("digest").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("last"))

@@ -1,9 +1,11 @@
 """Near-duplicate classes against exact comparison of all documents that share a shingle."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from estateflow.llm import candidates, corpus, minmax, near_duplicates
 from estateflow.llm.minmax import Similarity, min_max_signature
@@ -78,6 +80,22 @@ def test_one_row_of_each_class_stays_as_it_was(spark):
     assert sorted(str(row.doc_id) for row in kept.collect()) == ["2", "7", "8", "9", "None"]
 
 
+def test_the_fullest_row_of_a_repeated_id_stays_in_any_order(spark):
+    texts, langs = [None, "a", "b c", "a c", "b c"], ["z", "z", "x", "z", "y"]
+    for step in (1, -1):
+        rows = documents(spark, texts[::step], [1] * 5, langs[::step]).withColumn("row", F.create_map(*[F.lit(1)] * 2))
+        assert drop_near_duplicates(rows).select("text", "lang", "row").collect() == [("b c", "y", {1: 1})]
+
+
+def test_rows_that_repeat_many_times_are_compared_once(spark, monkeypatch):
+    links, compared = near_duplicates._links, []
+    monkeypatch.setattr(near_duplicates, "_links", lambda rows: compared.append(rows.count()) or links(rows))
+    passage = " ".join(f"w{number}" for number in range(100))
+    rows = duplicate_classes(documents(spark, [passage, passage + " more", "other"] * 300, [4, 5, 6] * 300))
+    assert Counter(rows.select("doc_id", "component_id").collect()) == {(4, 4): 300, (5, 4): 300, (6, 6): 300}
+    assert compared == [1]
+
+
 def test_signatures_estimate_similarity_without_bias():
     rng = np.random.default_rng(0)
     shingles = rng.integers(2**64, size=3000, dtype=np.uint64)
