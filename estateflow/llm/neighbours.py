@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from estateflow.llm.batches import nested, offsets_of
+from estateflow.llm.corpus import distinct_rows, repeated_keys
 from estateflow.llm.kdtree import KdTree, Splits, box_distances, split_points
 from estateflow.workspace import materialize
 
@@ -94,11 +95,12 @@ class ProjectionIndex:
     """An index of the ``vec_id`` and ``embedding`` columns of a table.
 
     Rows that ``usable_vectors`` leaves out take no part, neither here nor as queries. A vector shorter than
-    another counts as padded with zeros. Other columns are ignored. An empty index finds nothing.
+    another counts as padded with zeros. A repeated row is indexed once, and different vectors under one id are
+    each indexed. Other columns are ignored. An empty index finds nothing.
     """
 
     def __init__(self, vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> None:
-        vectors = usable_vectors(vectors)
+        vectors = distinct_rows(usable_vectors(vectors), repeated_keys(vectors, "vec_id"))
         size, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
         self._settings = settings
         self._directions = np.random.default_rng(settings.seed).standard_normal((settings.projections, width))
@@ -113,7 +115,7 @@ class ProjectionIndex:
         self._cells = cells["cell"].to_numpy()
         self._low = _matrix(cells["low"].combine_chunks(), settings.projections)
         self._high = _matrix(cells["high"].combine_chunks(), settings.projections)
-        # No cut parts copies of one vector, so a cell well above the usual size is dealt into shards by id.
+        # No cut parts copies of one vector, so a cell well above the usual size is dealt into shards.
         shard_rows = min(settings.shard_rows, 1.5 * size / (len(self._splits.axes) + 1))
         self._shards = np.ceil(cells["size"].to_numpy() / shard_rows).astype(np.int64)
 
@@ -130,11 +132,12 @@ class ProjectionIndex:
         """The ``k`` nearest rows found for each query ``(vec_id, embedding)``: ``query_id, rank, vec_id, score``.
 
         ``score`` is the Euclidean distance of the original vectors in double precision. Each true neighbour is
-        found with a probability of at least ``confidence``. Ties go to the smaller ``vec_id``, a query never finds
-        its own id, and a repeated row is reported once. With fewer than ``k`` other rows, all are returned.
+        found with a probability of at least ``confidence``. Ties go to the smaller ``vec_id``, and a query never
+        finds its own id. Of queries with one id, that with the least vector is answered. With fewer than ``k``
+        other rows, all are returned.
         """
         reach = chi_square_quantile(confidence, self._settings.projections)
-        queries = usable_vectors(queries).dropDuplicates(["vec_id"])
+        queries = usable_vectors(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
         queries = materialize(_locate(queries, self._directions, self._splits), "queries")
         at_home = materialize(_best(self._visit(queries.withColumn("radius", F.lit(math.inf)), k, reach), k), "found")
         radii = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS radius")
@@ -168,7 +171,7 @@ class ProjectionIndex:
         def dealt(table: DataFrame, one: str, every: str, *columns: str) -> DataFrame:
             return table.join(layout, "cell").selectExpr(
                 "cell",
-                f"pmod(xxhash64(vec_id, cell), {one}s) AS {one}",
+                f"pmod(xxhash64(vec_id, embedding, cell), {one}s) AS {one}",
                 f"explode(sequence(0L, {every}s - 1)) AS {every}",
                 *columns,
             )
@@ -213,8 +216,8 @@ def _search_shard(shard: pa.Table, block: pa.Table, directions: np.ndarray, k: i
 
 def _contenders(shard: pa.Table, width: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids and vectors that can be among anyone's ``k`` nearest: of equal vectors, only the first ``k + 1`` can."""
-    ids, firsts = np.unique(shard["vec_id"].to_numpy().astype(np.int64), return_index=True)
-    vectors = _matrix(shard["embedding"].combine_chunks().take(firsts), width)
+    shard = shard.sort_by("vec_id")
+    ids, vectors = shard["vec_id"].to_numpy().astype(np.int64), _matrix(shard["embedding"].combine_chunks(), width)
     contents = vectors.view(f"V{vectors[0].nbytes}").ravel()
     order = np.argsort(contents, kind="stable")
     kept = np.sort(order[np.arange(len(order)) - np.searchsorted(contents, contents[order], sorter=order) <= k])

@@ -54,3 +54,12 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     table = embeddings(spark, *zip(*rows))
     expected = [(7, 1, 9, 1.0), (7, 2, 8, 2.0), (8, 1, 9, 1.0), (8, 2, 7, 2.0), (9, 1, 7, 1.0), (9, 2, 8, 1.0)]
     assert sorted(ProjectionIndex(table).search(table).collect()) == expected
+
+
+def test_a_repeated_row_is_indexed_once_and_every_vector_of_a_repeated_id_is_found(spark):
+    rows = [(1, [9, 9]), (1, [1, 2]), *[(2, [1, 4])] * 500, (3, [1, 1])]
+    table = embeddings(spark, *zip(*rows))
+    index = ProjectionIndex(table)
+    assert index._rows.count() == 4
+    expected = [(1, 1, 3, 1.0), (1, 2, 2, 2.0), (3, 1, 1, 1.0), (3, 2, 2, 3.0), (3, 3, 1, math.sqrt(128))]
+    assert sorted(index.search(table.where("vec_id != 2")).collect()) == expected
