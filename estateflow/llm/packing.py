@@ -10,18 +10,22 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from estateflow.llm.batches import Kernel, chained, convert_texts, divided, nested, offsets_of, once_per_worker, struct
 from estateflow.llm.best_fit import Placement, plan_placements
 from estateflow.llm.words import WordMemo, split_words
+from estateflow.operators.joins import attach
 from estateflow.workspace import materialize
 
 WINDOW = 2048
 ID_TYPE = np.dtype("<u4")
 
+# A stripe is crowded if it has this many pieces more than twice its share.
+_STRIPE_SLACK = 1000
+
 
 def cut_pieces(
     documents: DataFrame, tokenizer_path: str, end_id: int, window: int = WINDOW, by_word: bool = False
@@ -87,11 +91,14 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     The outcome is that of one best-fit decreasing pass over the whole table, however it is partitioned. Only the
     histogram of lengths is collected, and the plan that is broadcast has at most ``(2 * window) ** 1.5`` rows.
 
-    Sequences are numbered from 0 and have no gaps. Pieces of equal length are ordered by a hash of their key.
-    Other columns are carried along, but for an earlier ``sequence_id`` or ``offset``. No pieces give no rows.
+    Sequences are numbered from 0 and have no gaps. Pieces of equal length are ordered by a hash of their key,
+    or by their place in the input where a key repeats very often. Other columns are carried along, but for an
+    earlier ``sequence_id`` or ``offset``. No pieces give no rows.
     """
     spark = pieces.sparkSession
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    whole, serial = F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("serial")
+    pieces = pieces.drop("sequence_id", "offset").select("length", "doc_id", "start", serial, whole)
+    pieces = materialize(pieces, "pieces")
     fitting = F.when(F.col("length").between(1, window), F.col("length"))
     counts = dict(pieces.groupBy(fitting).count().collect())
     if None in counts:
@@ -101,8 +108,8 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         columns = np.array(rows, np.int64).reshape(-1, len(names)).T
         return F.broadcast(spark.createDataFrame(pa.table(dict(zip(names, columns)))))
 
-    keyed = pieces.select("length", "doc_id", "start", F.struct("*").alias("piece"))
-    numbered = _number_within_length(keyed.join(small_table(list(counts.items()), ("length", "peers")), "length"))
+    peers = small_table(list(counts.items()), ("length", "peers"))
+    numbered = _number_within_length(_deal_into_stripes(pieces.join(peers, "length")))
     plan = small_table(list(plan_placements(counts, window)), Placement._fields)
     return (
         numbered.join(plan, "length")
@@ -115,12 +122,30 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
-def _number_within_length(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0. They are dealt into stripes, so ``n`` peers meet ``sqrt(n)`` at most."""
-    striped = pieces.withColumn("stripe", F.expr("pmod(xxhash64(doc_id, start), ceil(sqrt(peers)))"))
+def _deal_into_stripes(pieces: DataFrame) -> DataFrame:
+    """Add a ``stripe``, which about ``sqrt(peers)`` pieces of one length share.
+
+    Dealing by key gives the same stripes in every run. It cannot part repeated rows or rows without an id, so
+    the pieces of a stripe that those have crowded are dealt again by their ``serial`` number.
+    """
+
+    def stripe_by(*columns: str) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.ceil(F.sqrt("peers")))
+
+    striped = pieces.withColumn("stripe", stripe_by("doc_id", "start"))
+    sizes = striped.groupBy("length", "peers", "stripe").agg(F.count("*").alias("crowd"))
+    crowded = materialize(sizes.where(F.col("crowd") > 2 * F.sqrt("peers") + _STRIPE_SLACK).drop("peers"), "stripes")
+    if crowded.isEmpty():
+        return striped
+    dealt_again = F.when(F.col("crowd").isNotNull(), stripe_by("serial")).otherwise(F.col("stripe"))
+    return attach(striped, crowded, ["length", "stripe"], "left").withColumn("stripe", dealt_again)
+
+
+def _number_within_length(striped: DataFrame) -> DataFrame:
+    """Number the pieces of each length from 0, stripe by stripe."""
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("stripe")) - F.col("count")
     stripes = striped.groupBy("length", "stripe").count().select("length", "stripe", earlier.alias("earlier"))
-    place = F.row_number().over(Window.partitionBy("length", "stripe").orderBy("doc_id", "start"))
+    place = F.row_number().over(Window.partitionBy("length", "stripe").orderBy("doc_id", "start", "serial"))
     return striped.join(stripes, ["length", "stripe"]).withColumn("number", F.col("earlier") + place - 1)
 
 

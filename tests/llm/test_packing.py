@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from estateflow.llm import packing
 from estateflow.llm.best_fit import plan_placements
 from estateflow.llm.corpus import tokenizer_file
 from estateflow.llm.packing import assemble_sequences, cut_pieces, pack_pieces
@@ -59,6 +60,17 @@ def test_a_hot_length_and_repeated_rows_are_packed_without_gaps(spark):
     assert sorted(filled.values()) == brute_force.best_fit_decreasing([row["length"] for row in packed], 50)
 
 
+def test_pieces_with_one_key_or_none_are_spread_over_stripes(spark, monkeypatch):
+    number, dealt = packing._number_within_length, []
+    monkeypatch.setattr(packing, "_number_within_length", lambda striped: dealt.append(striped) or number(striped))
+    keys = "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS doc_id"
+    packed = pack_pieces(spark.range(9000).selectExpr(keys, "0 AS start", "5 AS length", "id AS serial"), 50)
+    serials, *places = zip(*packed.select("serial", "sequence_id", "offset").collect())
+    assert sorted(serials) == list(range(9000))
+    assert sorted(zip(*places)) == [(sequence, offset) for sequence in range(900) for offset in range(0, 50, 5)]
+    assert max(Counter(dealt[0].select("stripe").collect()).values()) < 2 * 9000**0.5
+
+
 def test_a_piece_that_fits_no_window_is_refused(spark):
     with pytest.raises(ValueError, match="length of 1 to 8"):
         pack_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS start, 9 AS length"), 8)
