@@ -1,10 +1,10 @@
-"""Doing costly work once for each distinct word instead of once for each occurrence."""
+"""Splitting texts into words, and doing costly work once for each distinct word."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from estateflow.llm.batches import Kernel, divided, flat_bytes, slices
+from estateflow.llm.batches import Kernel, divided, flat_bytes, offsets_of, slices
 
 MEMO_BYTES = 32 * 2**20
 _FRESH_BYTES = 2**16
@@ -30,6 +30,18 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return divided(data, cuts, pa.string()), np.searchsorted(cuts, offsets)
 
 
+def marked_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The longest stretches of bytes that are ``in_word``, and the offsets of each text's stretches among them.
+
+    ``data`` and ``offsets`` are the texts as ``flat_bytes`` gives them.
+    """
+    continues = np.zeros(len(data) + 1, bool)
+    continues[1:-1] = in_word[1:] & in_word[:-1]
+    continues[offsets] = False
+    starts, lasts = np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:])
+    return divided(data[in_word], offsets_of(lasts - starts + 1), pa.string()), np.searchsorted(starts, offsets)
+
+
 class WordMemo:
     """Applies a kernel to words, remembering results up to ``max_bytes``. Frequent words come early and stay."""
 
