@@ -13,7 +13,7 @@ MAX_BROADCAST_KEYS = 4_000_000
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``embeddings``, ``labels`` or ``pages``, ready to be worked on by all cores."""
+    """Read a table such as ``documents``, ``embeddings`` or ``pages``, ready to be worked on by all cores."""
     return spread(spark.read.parquet(table_path(data_dir, name)))
 
 

@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 
 from estateflow.llm.bpe import BytePairCodec, read_ranks
 from estateflow.llm.corpus import read_corpus, tokenizer_file
+from estateflow.llm.exact_duplicates import DigestIndex
 from estateflow.llm.language import fit_language_model
+from estateflow.llm.lexical_search import LexicalIndex
 from estateflow.llm.minmax import Similarity
 from estateflow.llm.near_duplicates import duplicate_classes
 from estateflow.llm.neighbours import ProjectionIndex
 from estateflow.llm.packing import cut_pieces, pack_pieces
+from estateflow.llm.periodic_runs import find_runs
 from estateflow.llm.pii import find_pii
 from estateflow.llm.secret_scan import find_secrets
 from estateflow.llm.spans import listing, of_kinds
 from estateflow.llm.toxicity import THRESHOLD, fit_toxicity_model
+from estateflow.workspace import new_folder
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+BACKLOG_STEPS = 3
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +99,36 @@ def _fold(folds: int) -> Column:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class under links between texts that share 85 percent of their five-word shingles."""
     return duplicate_classes(read_corpus(spark, data_dir, "documents"), Similarity(percent=85))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best, by BM25 over the whole corpus."""
+    return LexicalIndex(read_corpus(spark, data_dir, "documents")).search(read_corpus(spark, data_dir, "benchmark"))
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Each document's group of equal texts and the one that stays, by the index in ``index_dir`` or else a new one."""
+    index = DigestIndex(spark, index_dir or new_folder(spark, "digest_index"))
+    verdicts = index.add(read_corpus(spark, data_dir, "documents"), steps=BACKLOG_STEPS)
+    return verdicts.selectExpr("* EXCEPT (digest)", "lower(hex(digest)) AS text_sha256")
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and digests of all runs and of the collapsed text.
+
+    Of equally long runs the earliest counts, then that of the smallest period. Without a run its columns are null.
+    """
+    return (
+        documents.select("doc_id", find_runs("text").alias("found"))
+        .select("doc_id", "found.*")
+        .selectExpr("*", "get(runs, int(array_position(runs.length, array_max(runs.length))) - 1) AS longest")
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "longest.*",
+            "1000 * longest.length DIV longest.period AS exponent_milli",
+            r"sha2(concat_ws('', transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\n')), 256)"
+            " AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )

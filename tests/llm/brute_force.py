@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import os
 import re
 from collections import Counter, defaultdict
@@ -115,3 +116,65 @@ def nearest(ids, vectors, query_id, k=10):
     vectors = np.asarray(vectors, np.float64)
     distances = np.sqrt(np.square(vectors - vectors[list(ids).index(query_id)]).sum(axis=1))
     return sorted((distance, key) for distance, key in zip(distances.tolist(), ids) if key != query_id)[:k]
+
+
+def terms(text):
+    return re.findall(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").encode().lower())
+
+
+def ranking(documents, items, k=50):
+    """``(item_id, rank, doc_id, score)`` of the best documents; both tables are pairs of id and text."""
+    counted = [(key, Counter(terms(text))) for key, text in documents if terms(text)]
+    size, total = len(counted), sum(counts.total() for _, counts in counted)
+    holders = Counter(term for _, counts in counted for term in counts)
+    norms = [50 + 50 * counts.total() * size // total for _, counts in counted]
+
+    def gain(term, count, norm):
+        weight = math.floor(1000 * math.log((2 * size + 2) / (2 * holders[term] + 1)))
+        return weight * (10**9 * count // (1000 * count + 20 * norm))
+
+    ranked = []
+    for item, wanted in ((item, set(terms(text))) for item, text in items):
+        losses = sorted(
+            (-sum(gain(term, counts[term], norm) for term in wanted & counts.keys()), key)
+            for (key, counts), norm in zip(counted, norms)
+        )
+        ranked += [(item, rank, key, -loss) for rank, (loss, key) in enumerate(losses[:k], 1) if loss]
+    return sorted(ranked)
+
+
+def exact_groups(documents):
+    """``(doc_id, keep_id, group_size, kept, digest)`` for pairs of id and text."""
+    groups = defaultdict(list)
+    for key, text in documents:
+        groups[hashlib.sha256((text or "").encode().lower()).hexdigest()].append(key)
+    return sorted((key, max(ids), len(ids), key == max(ids), digest) for digest, ids in groups.items() for key in ids)
+
+
+def words(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def periodic_runs(words, min_length=6, min_repeats=4):
+    """``(start, length, period)`` of every run, by trying each period at each place."""
+    codes, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_repeats + 1):
+        edges = np.flatnonzero(np.diff(codes[period:] == codes[:-period], prepend=False, append=False))
+        starts, lengths = edges[::2], edges[1::2] - edges[::2] + period
+        is_long = lengths >= max(min_length, min_repeats * period)
+        for extent in zip(starts[is_long].tolist(), lengths[is_long].tolist()):
+            periods.setdefault(extent, period)
+    return sorted(((*extent, period) for extent, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed(words, runs):
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
+def run_summary(words):
+    """The number of runs, the longest with its exponent in thousandths, and the digests of all runs and the rest."""
+    runs = periodic_runs(words)
+    longest = max(runs, key=lambda run: run[1], default=None)
+    described = (*longest, 1000 * longest[1] // longest[2]) if longest else (None,) * 4
+    return len(runs), *described, sha256("".join("%d,%d,%d\n" % run for run in runs)), sha256(collapsed(words, runs))

@@ -7,8 +7,9 @@ ODD_TEXTS = [None, "", " \t\n", "x", "1234 !!", "😀 İstanbul\x00\xa0 ΟΔΟΣ
 ODD_TEXTS += ["z" * 70_000, LONG_TEXT]
 
 # Names that the operators give to columns of their own.
-CLASHING = """block bucket cell count cut digest found group guess ids kept label length number offset other piece
-    point rank s score sequence_id start toxic words""".split()
+CLASHING = """block bucket bundle cell collapsed count cut digest found group group_size guess ids items keep_id kept
+    key label length longest number offset other piece point postings rank row runs s score segment sequence_id stage
+    start term toxic weight words""".split()
 
 
 def with_clashing_columns(table):
