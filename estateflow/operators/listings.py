@@ -16,6 +16,12 @@ def latest_dates(listings: DataFrame) -> DataFrame:
     return listings.groupBy("feed").agg(F.expr("count(*) AS stored_rows"), F.expr("max(date) AS max_date"))
 
 
+def added_up(totals: DataFrame, *keys: str) -> DataFrame:
+    """The ``latest_dates`` of several sets of listings together, from those of each; apart for any further ``keys``."""
+    by_feed = totals.groupBy("feed", *keys)
+    return by_feed.agg(F.expr("sum(stored_rows) AS stored_rows"), F.expr("max(max_date) AS max_date"))
+
+
 def early_in_year(listings: DataFrame, last_month: int = 2) -> DataFrame:
     """The listings dated from January to ``last_month`` of any year."""
     return listings.where(f"month(date) <= {last_month}")

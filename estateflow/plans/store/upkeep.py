@@ -3,7 +3,7 @@
 A second call with the same ``output_dir`` replaces that folder, and keeps the earlier one under ``_replaced``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estateflow.catalog import job
@@ -11,23 +11,24 @@ from estateflow.operators.joins import attach
 from estateflow.schemas import CONTENT_COLUMNS, TEXT_COLUMNS, conform
 from estateflow.session import task_count
 from estateflow.sources.filesystem import replacing
+from estateflow.sources.periods import MONTH
 from estateflow.sources.stores import FileStore
-from estateflow.sources.tables import read_table, read_tables, table_path
-from estateflow.workspace import materialize, new_folder
+from estateflow.sources.tables import read_tables, table_path
+from estateflow.workspace import new_folder
 
 
 def write_store(listings: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Write listings as a new ``FileStore``, which loads can go on with, and return them as written."""
-    spark, rows = listings.sparkSession, listings.withColumn("table_name", F.col("feed"))
+    spark = listings.sparkSession
     parent = output_dir or new_folder(spark, name)
     with replacing(spark, parent, name) as folder:
-        FileStore(spark, folder).write(rows)
-    return spark.read.schema(listings.schema).parquet(f"{parent}/{name}")
+        FileStore(spark, folder).write(listings)
+    return spark.read.schema(listings.schema).parquet(f"{parent}/{name}", recursiveFileLookup=True)
 
 
 def export_by_month(store: FileStore, output_dir: str | None) -> DataFrame:
-    """Copy the store into one folder per month, replacing any earlier export, and describe the written copy."""
-    rows = store.read().selectExpr("*", "coalesce(date_format(date, 'yyyy-MM'), 'undated') AS month")
+    """Copy all rows and columns into one folder per month, replacing any earlier export, and describe the copy."""
+    rows = store.read_whole().selectExpr("*", MONTH)
     # Ranges give few, large files in which each feed lies together, and share a busy month among many tasks.
     clustered = rows.repartitionByRange(task_count(store.spark), "month", "feed", "id")
     parent = output_dir or new_folder(store.spark, "export")
@@ -75,34 +76,34 @@ def migrate_legacy_store(spark: SparkSession, data_dir: str, output_dir: str | N
     return write_store(merged, output_dir, "merged_store").selectExpr("origin", stored_id, *CONTENT_COLUMNS, "author")
 
 
-def drop_copies(listings: DataFrame) -> DataFrame:
-    """The first loaded of each set of listings with equal content, unchanged, and their number as ``copies``.
+def drop_copies(listings: DataFrame, count: str = "copies") -> DataFrame:
+    """The first loaded of each set of listings with equal content, with all its columns, and their ``count``.
 
     Null and empty text count as equal, so the survivor carries along which of its fields were null.
     """
-    was_null = ", ".join(f"{name} IS NULL AS {name}" for name in TEXT_COLUMNS)
+    was_null = F.struct(*(F.isnull(name).alias(name) for name in TEXT_COLUMNS)).alias("_was_null")
+    others = [_column(name) for name in listings.columns if name not in CONTENT_COLUMNS]
     return (
-        listings.selectExpr(*CONTENT_COLUMNS, f"struct(loaded_at, id, struct({was_null}) AS was_null) AS origin")
+        listings.select(*CONTENT_COLUMNS, F.struct(*others, was_null).alias("rest"))
         .fillna("", TEXT_COLUMNS)
         .groupBy(*CONTENT_COLUMNS)
-        .agg(F.expr("min(origin) AS first"), F.expr("count(*) AS copies"))
-        .selectExpr(
-            "first.id",
-            "feed",
-            *(f"if(first.was_null.{name}, NULL, {name}) AS {name}" for name in TEXT_COLUMNS),
-            "date",
-            "first.loaded_at",
-            "copies",
-        )
+        .agg(F.expr("min_by(rest, struct(rest.loaded_at, rest.id)) AS first"), F.count("*").alias(count))
+        .select(*CONTENT_COLUMNS, "first.*", count)
+        .withColumns({name: F.expr(f"if(_was_null.{name}, NULL, {name})") for name in TEXT_COLUMNS})
+        .select(*map(_column, listings.columns), count)
     )
 
 
+def _column(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 @job
 def dedupe_listing_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, store: FileStore | None = None
 ) -> DataFrame:
     """Rewrite the store without the copies that append-only loads left in it, keeping the first of each."""
-    listings = store.read() if store else read_table(spark, data_dir, "listings")
-    survivors = materialize(drop_copies(listings), "survivors")
-    write_store(survivors.drop("copies"), output_dir, "deduplicated_store")
-    return survivors.selectExpr("id", "feed", "date", "loaded_at", "copies")
+    listings = (store or FileStore(spark, table_path(data_dir, "listings"))).read_whole()
+    # As a note in the files, the count is no column of the new store and needs no table of its own.
+    survivors = write_store(drop_copies(listings, "_copies"), output_dir, "deduplicated_store")
+    return survivors.selectExpr("id", "feed", "date", "loaded_at", "_copies AS copies")

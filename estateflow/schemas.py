@@ -5,7 +5,7 @@ holding *cards*. A stored card is a *listing*. Nothing on the site identifies an
 same feed, title, address and area are taken to be posts of one ad.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -40,6 +40,7 @@ def _schema(**columns: DataType) -> StructType:
 
 
 SNAPSHOT_RECORD = _schema(**_LISTING_TEXT, date=_DATE, id=_TEXT)
+FEED_TOTALS = _schema(feed=_TEXT, stored_rows=_LONG, max_date=_DATE)
 
 TABLES = {
     "feeds": _schema(feed=_TEXT, url_template=_TEXT, deal=_TEXT, city=_TEXT, kind=_TEXT),
@@ -68,3 +69,9 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     if faults:
         raise ValueError(f"rows do not fit the {table} schema: {'; '.join(faults)}")
     return rows.select(*TABLES[table].names)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which Spark leaves out of any plan."""
+    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")

@@ -7,7 +7,7 @@ files themselves through ``pyarrow.fs``, which reaches local and mounted disks,
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from itertools import batched, filterfalse
@@ -56,25 +56,71 @@ def complete_file(filesystem: fs.FileSystem, path: str) -> Iterator[pa.NativeFil
     filesystem.move(unfinished, path)
 
 
-def write_files(files: DataFrame, root: str) -> None:
+def write_files(files: DataFrame, root: str, backup_dir: str | None = None) -> None:
     """Write each row as a UTF-8 file below ``root``, unless a file of that name is there already.
 
-    A file gets its name only when it is complete, so retried tasks and restarted jobs simply skip it.
+    A file gets its name only when it is complete, so retried tasks and restarted jobs simply skip it. With a
+    ``backup_dir``, a file that has another content is copied there and then replaced in one step.
     """
-    uri = arrow_uri(files.sparkSession, root)
+    uri, backup_uri = (place and arrow_uri(files.sparkSession, place) for place in (root, backup_dir))
+
+    def back_up_if_other(filesystem: fs.FileSystem, target: str, path: str, content: pa.Buffer) -> bool:
+        with filesystem.open_input_file(target) as stream:
+            if (present := stream.read_buffer()) == content:
+                return False
+        backups, base = fs.FileSystem.from_uri(backup_uri)
+        with complete_file(backups, _below(base, path)) as stream:
+            stream.write(present)
+        return True
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
-            targets = [_below(base, path) for path in batch["path"].to_pylist()]
-            for target, content in zip(filesystem.get_file_info(targets), batch["content"]):
-                if target.type == fs.FileType.NotFound:
+            paths = batch["path"].to_pylist()
+            targets = filesystem.get_file_info([_below(base, path) for path in paths])
+            for path, target, content in zip(paths, targets, batch["content"]):
+                is_new = target.type == fs.FileType.NotFound
+                if is_new or (backup_uri and back_up_if_other(filesystem, target.path, path, content.as_buffer())):
                     with complete_file(filesystem, target.path) as stream:
                         stream.write(content.as_buffer())
             yield batch.select(["path"])
 
-    written = files.select("path", "content").mapInArrow(write_batches, "path string")
-    written.write.format("noop").mode("append").save()
+    _run(files.select("path", "content").mapInArrow(write_batches, "path string"))
+
+
+def move_files(files: DataFrame, root: str, folder: str) -> None:
+    """Move the file at each ``path`` below ``root`` to the same path in its ``folder``, unless it has gone already."""
+    uri = arrow_uri(files.sparkSession, root)
+
+    def move_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                source, target = _below(base, path), _below(base, f"{folder}/{path}")
+                if filesystem.get_file_info(source).is_file:
+                    filesystem.create_dir(posixpath.dirname(target))
+                    filesystem.move(source, target)
+            yield batch
+
+    dealt = files.select("path").repartition(task_count(files.sparkSession), "path")
+    _run(dealt.mapInArrow(move_batches, "path string"))
+
+
+def _run(work: DataFrame) -> None:
+    work.write.format("noop").mode("append").save()
+
+
+def source_path(spark: SparkSession, root: str) -> Column:
+    """In a scan of files below ``root``, the relative path of the one that a row comes from."""
+    _, path = hadoop_path(spark, root)
+    depth = len(re.findall("/[^/]", path.toString()))
+    return unescaped(F.regexp_replace("_metadata.file_path", f"^[^/]*(/+[^/]+){{{depth}}}/", ""))
+
+
+def list_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+    """The ``path`` of each file that a scan of these folders of ``root`` would read. None is opened."""
+    files = spark.read.load([f"{root}/{name}" for name in folders], "binaryFile", recursiveFileLookup=True)
+    return _relative(files, root).select("path")
 
 
 def is_present(spark: SparkSession, root: str, name: Column | str) -> Column:

@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -32,6 +32,19 @@ def mark(spark: SparkSession, folder: str, marker: str) -> None:
     filesystem.createNewFile(path)
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a new, small file."""
+    filesystem, path = hadoop_path(spark, location)
+    with closing(filesystem.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    filesystem, path = hadoop_path(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new name, at which nothing may lie yet."""
     filesystem, new = hadoop_path(spark, target)
@@ -53,10 +66,37 @@ def replacing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     move(spark, f"{parent}/_unfinished/{attempt}", f"{parent}/{name}")
 
 
-def numbered_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names in ``parent`` that start with a number of eight digits, highest first."""
-    filesystem, pattern = hadoop_path(spark, f"{parent}/*")
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.globStatus(pattern))
+@contextmanager
+def staging(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in ``parent`` that Spark's readers pass over. What the block leaves in it is removed."""
+    folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+    filesystem, path = hadoop_path(spark, folder)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(path, True)
+
+
+def matching(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The paths below ``parent`` that match a glob, relative to it and sorted."""
+    filesystem, base = hadoop_path(spark, parent)
+    root = base.toString().rstrip("/")
+    glob = re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", root) + f"/{pattern}"
+    matches = filesystem.globStatus(getattr(spark._jvm, "org.apache.hadoop.fs.Path")(glob))
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
     # The paths cross to Python as the one string "{path,path}", since every call into the JVM is a slow one.
     listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return sorted(re.findall(r"/([0-9]{8}-[\w-]+)[,}]", listing), reverse=True)
+    return sorted(f",{listing[1:-1]}".split(f",{root}/")[1:])
+
+
+def names_in(spark: SparkSession, location: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist. A file stands for itself."""
+    if names := matching(spark, location, "*"):
+        return names
+    filesystem, path = hadoop_path(spark, location)
+    return [path.getName()] if filesystem.isFile(path) else []
+
+
+def numbered_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The names in ``parent`` that start with a number of eight digits, highest first."""
+    return [name for name in reversed(matching(spark, parent, "*")) if re.fullmatch(r"[0-9]{8}-[\w-]+", name)]

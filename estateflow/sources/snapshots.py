@@ -28,11 +28,14 @@ _WHOLE_RECORD = rf"(?s)\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD}){{{len(SNAPSHOT_RECO
 _NEXT_FIELD = rf"(?s)\G{_CLOSED_FIELD},"
 
 
-def write_snapshots(listings: DataFrame, runs: DataFrame, root: str) -> None:
+def write_snapshots(listings: DataFrame, runs: DataFrame, root: str, backup_dir: str | None = None) -> None:
     """Write the listings of each run, in page order, to the folder named by their ``snapshot_name``.
 
     A long run is split into one file per block of pages, and a run without listings gets a header alone. File
     names follow from the rows, so writing the same rows again only adds the files that are missing.
+
+    With a ``backup_dir``, files whose rows have changed are copied there and replaced. ``runs`` then names a
+    ``page_num`` in each block that may have a file, so that one which has lost all its rows is emptied.
     """
     line = F.to_csv(
         F.expr(f"struct({', '.join(SNAPSHOT_RECORD.names)})"),
@@ -41,7 +44,8 @@ def write_snapshots(listings: DataFrame, runs: DataFrame, root: str) -> None:
     lines = with_page_block(listings.withColumn("line", line)).selectExpr(
         "snapshot_name", "feed", "page_block", "struct(page_num, card_pos, line) AS record"
     )
-    headers = runs.selectExpr("snapshot_name", "feed", "0L AS page_block")
+    pages = runs if backup_dir else runs.withColumn("page_num", F.lit(0))
+    headers = with_page_block(pages).select("snapshot_name", "feed", "page_block")
     path = "format_string('%s/part-%05d-%016x.csv', snapshot_name, page_block, xxhash64(feed)) AS path"
     header = ",".join(SNAPSHOT_RECORD.names)
     files = (
@@ -51,7 +55,7 @@ def write_snapshots(listings: DataFrame, runs: DataFrame, root: str) -> None:
         .groupBy("path")
         .agg(F.expr(rf"concat_ws('\n', '{header}', sort_array(collect_list(record)).line, '') AS content"))
     )
-    write_files(files, root)
+    write_files(files, root, backup_dir)
 
 
 def restore_snapshots(files: DataFrame, root: str) -> None:

@@ -1,26 +1,29 @@
-"""Listing stores: the append-only tables, one per feed, that loads write to."""
+"""Listing stores: the tables, one per feed, that loads append to and analysts read."""
 
-from collections.abc import Callable, Iterable, Mapping
+import hashlib
+import json
+import re
+import uuid
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
-from functools import reduce
-from typing import Protocol, runtime_checkable
-from urllib.parse import unquote
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
+from typing import ClassVar, Protocol, runtime_checkable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from estateflow.operators.joins import may_occur_in
-from estateflow.operators.listings import latest_dates
-from estateflow.schemas import LISTING_COLUMNS, TABLES
-from estateflow.sources.filesystem import exists, move, replacing
+from estateflow.operators.listings import added_up, latest_dates
+from estateflow.schemas import FEED_TOTALS, LISTING_COLUMNS, TABLES, no_rows
+from estateflow.sources.files import list_files, move_files, source_path
+from estateflow.sources.filesystem import exists, matching, move, names_in, read_text, staging, write_text
+from estateflow.sources.footers import row_group_totals
+from estateflow.sources.periods import MONTH, Period
 from estateflow.workspace import materialize
 
-# The first commit algorithm parks finished tasks in a folder that all writers to a path share, from where the
-# next append would publish the leftovers of a killed job a second time.
-_COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
-
 # Spark's own CSV defaults would split records at line breaks in a title, trim text, and confuse '' with null.
 _FORMAT_DEFAULTS = {
     "csv": {
@@ -34,12 +37,29 @@ _FORMAT_DEFAULTS = {
     },
 }
 
-_FILE_SCHEMA = StructType([*TABLES["listings"], StructField("table_name", StringType())])
+_FILE_SCHEMA = StructType([*TABLES["listings"]]).add("table_name", "string")
+_BATCH, _UPDATE, _COLUMNS, _OUTDATED = "batch=", "batch=update_", "_columns-", "_outdated"
 
 
 @runtime_checkable
 class ListingStore(Protocol):
-    """What a load needs from a store."""
+    """What loads and readers need from a store."""
+
+    # Which of a feed's two names, 'feed' or 'table_name', comes back in the column ``feed``.
+    feed_key: ClassVar[str]
+
+    @property
+    def address(self) -> str:
+        """Text that tells this store from any other."""
+
+    def read(self, period: Period | None = None) -> DataFrame:
+        """The listings of all feeds, or those of a period, each with its ``feed``."""
+
+    def read_table(self, name: str, period: Period | None = None) -> DataFrame:
+        """Like ``read``, for one feed's table."""
+
+    def latest_dates(self) -> DataFrame:
+        """``feed, stored_rows, max_date`` for each feed that has rows, worked out where they lie."""
 
     def has_table(self, name: Column) -> Column:
         """Whether rows can be appended to the table of this name."""
@@ -60,13 +80,25 @@ def _not_yet_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
     return materialize(rows.join(landed, "id", "left_anti"), "unstored")
 
 
+def _folder_name(batch: str) -> str:
+    return batch if re.fullmatch(r"[a-z0-9-]{1,80}", batch) else hashlib.sha256(batch.encode()).hexdigest()
+
+
+def _with_table_names(rows: DataFrame) -> DataFrame:
+    """Listings that do not name their table lie in that of their feed's name."""
+    return rows if "table_name" in rows.columns else rows.withColumn("table_name", F.col("feed"))
+
+
 @dataclass(frozen=True)
 class FileStore:
-    """The tables of all feeds in one folder of files, in any of Spark's formats.
+    """The tables of all feeds in one folder, as ``batch=<name>/month=<yyyy-MM>/<files>`` in any of Spark's formats.
+
+    A batch is written aside and enters by one rename, so readers see all of it or none. Most feeds add a few rows a
+    day, so the tables share their files, in which they are sorted by ``table_name``; a new store that is made with
+    ``folder_per_table`` gives each a folder within the month, which suits a few large feeds.
 
-    Most feeds add a few rows a day, so by default the tables share their files, in which they are sorted by
-    ``table_name``. ``folder_per_table`` gives each a folder ``table_name=<name>`` instead, which suits a few
-    large feeds. ``history`` holds the listings that the store starts with; they are read in place, not copied.
+    The store may start with files that something else wrote to ``path``, and with the listings in ``history``.
+    Both are read in place and never changed. A column that only some of the rows have is null in the others.
     """
 
     spark: SparkSession
@@ -76,79 +108,215 @@ class FileStore:
     history: DataFrame | None = None
     folder_per_table: bool = False
 
-    def read(self) -> DataFrame:
-        """Every listing of every feed."""
-        return self._named_rows().drop("table_name")
+    feed_key: ClassVar[str] = "feed"
 
-    def read_table(self, name: str) -> DataFrame:
-        """One feed's table."""
-        return self._named_rows().where(F.col("table_name") == name).select(*LISTING_COLUMNS)
+    @property
+    def address(self) -> str:
+        return self.path
 
-    def latest_dates(self) -> DataFrame:
-        return latest_dates(self.read())
+    def read(self, period: Period | None = None) -> DataFrame:
+        """The listings of all feeds with all their columns. Only the months of a ``period`` are opened."""
+        return self.read_whole(period).drop("table_name")
+
+    def read_table(self, name: str, period: Period | None = None) -> DataFrame:
+        return _with_table_names(self.read_whole(period)).where(F.col("table_name") == name).select(*LISTING_COLUMNS)
 
     def read_appended(self) -> DataFrame:
         """The listings that have been added to the ``history``."""
-        return self._files().drop("table_name")
+        return replace(self, history=None).read()
+
+    def read_whole(self, period: Period | None = None) -> DataFrame:
+        """Like ``read``, but with ``table_name`` if any file records it: all that a copy of the store has to keep."""
+        names = names_in(self.spark, self.path)
+        parts = [*self._foreign_parts(names, period), *self._batch_parts(names)]
+        if any(name.startswith(_UPDATE) for name in set(names_in(self.spark, self.path)) - set(names)):
+            # An update came in meanwhile, and may have moved files away before they were listed.
+            return self.read_whole(period)
+        if period:
+            parts = [rows.where(period.may_touch(F.col("month")) & period.holds(F.col("date"))) for rows in parts]
+        if any("table_name" in rows.columns for rows in parts):
+            parts = [_with_table_names(rows) for rows in parts]
+        unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return reduce(unite, parts, no_rows(self.spark, TABLES["listings"])).drop("month", "_file")
+
+    def find(self, keys: DataFrame) -> DataFrame:
+        """The appended listings for rows of ``id, date``, with their ``table_name``. Other months are not opened."""
+        return self._in_months_of(keys).join(keys.select("id"), "id", "left_semi").drop("month", "_file")
+
+    def latest_dates(self) -> DataFrame:
+        """Appended Parquet is summed up from its footers; only where feeds share a row group are two columns read."""
+        return added_up(self.tallies())
+
+    def contents(self) -> list[str]:
+        """The names of the batches and of any other data. Every change of the store changes them."""
+        return [name for name in names_in(self.spark, self.path) if not name.startswith(("_", "."))]
+
+    def tallies(self, earlier: DataFrame | None = None, contents: Collection[str] = ()) -> DataFrame:
+        """Rows that add up to ``latest_dates``, each saying whether it ``is_appended``.
+
+        What still holds of the ``earlier`` tallies, taken when the store had these ``contents``, is not read again.
+        """
+        names = self.contents()
+        came, went = set(names).difference(contents), set(contents).difference(names)
+        if earlier is None or not all(name.startswith(_BATCH) for name in came | went):
+            parts = [latest_dates(rows).withColumn("is_appended", F.lit(False)) for rows in self._foreign_parts(names)]
+        elif went or any(name.startswith(_UPDATE) for name in came):
+            parts = [earlier.where("NOT is_appended")]
+        else:
+            parts, names = [earlier], came
+        return reduce(DataFrame.unionByName, parts, self._batch_totals(names).withColumn("is_appended", F.lit(True)))
 
     def has_table(self, name: Column) -> Column:
         return F.lit(True)
 
     def dated_feeds(self, feeds: DataFrame) -> DataFrame:
-        dated = self.read().where(may_occur_in(feeds, "feed") & F.col("date").isNotNull())
-        return dated.select("feed").distinct()
+        return self.latest_dates().where("max_date IS NOT NULL")
 
     def append(self, rows: DataFrame, batch: str = "", resumed: bool = False) -> None:
-        rows = rows.selectExpr(*_FILE_SCHEMA.names)
-        self.write(_not_yet_in(self.read(), rows) if resumed else rows)
+        """Add listings in one step. A named ``batch`` that is in the store already is not added again."""
+        rows = rows.select(*_FILE_SCHEMA.names)
+        # An object store renames a folder file by file, so there a stop can leave even a named batch incomplete.
+        if resumed and (not batch or exists(self.spark, f"{self.path}/{_BATCH}{_folder_name(batch)}")):
+            rows, batch = _not_yet_in(self._in_months_of(rows), rows), ""
+        self.write(rows, batch)
 
-    def write(self, rows: DataFrame) -> None:
-        """Add listings with their ``table_name``. Further columns go into the files too, for other readers."""
-        writer = rows.hint("rebalance", "table_name").sortWithinPartitions("table_name").write
-        folders = "table_name" if self.folder_per_table else None
-        writer.save(self.path, self.format, "append", folders, **{**_COMMIT_PER_TASK, **self._options})
+    def write(self, rows: DataFrame, batch: str = "") -> None:
+        """Like ``append``, but further columns of the rows become columns of the store.
+
+        One whose name starts with ``_`` only goes into the files, as a note for other readers.
+        """
+        folder = f"{self.path}/{_BATCH}{_folder_name(batch or uuid.uuid4().hex)}"
+        if not exists(self.spark, folder):
+            with self._staged(_with_table_names(rows)) as staged:
+                if matching(self.spark, staged, "month=*"):
+                    move(self.spark, staged, folder)
 
     def update(self, values: DataFrame, batch: str) -> None:
-        """Give appended listings the ``values`` that are not null, by ``id``. Repeating a ``batch`` is safe.
+        """Give the appended listings with these ``id, date`` the other ``values`` that are not null."""
+
+        def revise(stored: DataFrame) -> DataFrame:
+            new = {name: F.coalesce(F.col("_new")[name], name) for name in values.columns if name != "id"}
+            matched = stored.join(values.select("id", F.struct("*").alias("_new")), "id", "left")
+            return matched.withColumns(new).drop("_new")
+
+        self._rewrite(values, batch, revise)
+
+    def exchange(self, outdated: DataFrame, rows: DataFrame, batch: str) -> None:
+        """Take out the appended listings with the ``id, date`` of ``outdated``, and add ``rows``, in one step."""
+
+        def revise(stored: DataFrame) -> DataFrame:
+            staying = stored.join(outdated.select("id"), "id", "left_anti")
+            return staying.unionByName(rows.select(*_FILE_SCHEMA.names), allowMissingColumns=True)
+
+        self._rewrite(outdated, batch, revise)
+
+    def _rewrite(self, keys: DataFrame, batch: str, revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Let a new batch take the place of the files that hold these ids. Repeating a ``batch`` is safe.
 
-        Only the files that hold those ids are written anew. The old ones are kept under ``_updates``, where
-        readers of the store do not look.
+        The batch enters together with the list of those files, which readers leave out until tasks have moved them
+        to ``_replaced``. So wherever the job stops, the store reads wholly as before or wholly as after.
         """
-        folder, columns = f"{self.path}/_updates/{batch}", StructType([*_FILE_SCHEMA]).add("file", "string")
-        if not exists(self.spark, f"{folder}/rows"):
-            stored = self._files().selectExpr("*", "_metadata.file_path AS file")
-            touched = materialize(stored.join(values, "id", "left_semi").select("file").distinct(), "files")
-            new = {name: F.coalesce(values[name], stored[name]) for name in values.columns if name != "id"}
-            rows = stored.join(touched, "file", "left_semi").join(values, "id", "left")
-            rows = rows.select([new.get(name, F.col(name)).alias(name) for name in columns.names])
-            with replacing(self.spark, folder, "rows") as unfinished:
-                rows.write.parquet(unfinished)
-
-        rows = self.spark.read.schema(columns).parquet(f"{folder}/rows")
-        for number, (uri,) in enumerate(rows.select("file").distinct().orderBy("file").toLocalIterator()):
-            if exists(self.spark, unquote(uri)):
-                move(self.spark, unquote(uri), f"{folder}/replaced/{number}-{unquote(uri).rpartition('/')[2]}")
-        self.append(rows, resumed=True)
+        folder = f"{self.path}/{_UPDATE}{_folder_name(batch)}"
+        if not exists(self.spark, folder):
+            stored = self._in_months_of(keys)
+            files = materialize(stored.join(keys.select("id"), "id", "left_semi").select("_file").distinct(), "files")
+            rows = stored.where(may_occur_in(files, "_file")).join(files, "_file", "left_semi")
+            with self._staged(revise(rows.drop("month", "_file"))) as staged:
+                files.write.parquet(f"{staged}/{_OUTDATED}/files")
+                move(self.spark, staged, folder)
+        for name, files in self._outdated_files(self.contents()).items():
+            move_files(files.toDF("path"), self.path, "_replaced")
+            move(self.spark, f"{self.path}/{name}/{_OUTDATED}", f"{self.path}/_replaced/{name}/{_OUTDATED}")
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """A folder, unseen by readers, that holds the rows as a batch. New columns are declared before it can enter."""
+        if taken := {"batch", "month"} & {name.lower() for name in rows.columns}:
+            raise ValueError(f"the store uses the column name {min(taken)!r} for its folders")
+        names = names_in(self.spark, self.path)
+        known = self._columns(names)
+        new = [column for column in rows.schema.toNullable() if column.name not in known.names]
+        declared = StructType([*known, *(column for column in new if not column.name.startswith("_"))])
+        notes = [column for column in new if column.name.startswith("_")]
+        rows = rows.select("*", *(F.lit(None).alias(name) for name in known.names if name not in rows.columns))
+        # Ranges give few files, each of few feeds, and share a busy month or feed among many tasks.
+        rows = rows.to(StructType([*declared, *notes])).selectExpr("*", MONTH).orderBy("month", "table_name", "id")
+        with staging(self.spark, self.path) as folder:
+            rows.write.save(f"{folder}/batch", self.format, partitionBy=self._folder_columns(names), **self._options)
+            if len(declared) > len(known):
+                write_text(self.spark, f"{folder}/columns", declared.json())
+                move(self.spark, f"{folder}/columns", f"{self.path}/{_COLUMNS}{len(declared):04d}.json")
+            yield f"{folder}/batch"
 
     @property
     def _options(self) -> dict[str, str]:
         return {**_FORMAT_DEFAULTS.get(self.format.lower(), {}), **self.options}
 
-    def _files(self) -> DataFrame:
-        if exists(self.spark, self.path):
-            return self.spark.read.load(self.path, self.format, _FILE_SCHEMA, **self._options)
-        return self.spark.createDataFrame([], _FILE_SCHEMA).limit(0)
-
-    def _named_rows(self) -> DataFrame:
-        rows = self._files()
-        if self.history is not None:
-            rows = self.history.withColumn("table_name", F.col("feed")).unionByName(rows)
-        return rows
+    def _columns(self, names: Iterable[str]) -> StructType:
+        """The columns of the batches. They are only ever added at the end, so older files of any format still fit."""
+        latest = max((name for name in names if name.startswith(_COLUMNS)), default=None)
+        if latest is None:
+            return _FILE_SCHEMA
+        return StructType.fromJson(json.loads(read_text(self.spark, f"{self.path}/{latest}")))
+
+    def _folder_columns(self, names: Iterable[str]) -> list[str]:
+        """All batches have to be laid out alike, so later ones follow the first."""
+        batch = next((name for name in names if name.startswith(_BATCH) and not name.startswith(_UPDATE)), None)
+        by_table = matching(self.spark, self.path, f"{batch}/*/table_name=*") if batch else self.folder_per_table
+        return ["month", "table_name"] if by_table else ["month"]
+
+    def _batch_parts(self, names: Collection[str]) -> list[DataFrame]:
+        """One scan of the batches among ``names``, if there are any, with each row's ``month`` and ``_file``."""
+        if not (folders := [f"{self.path}/{name}" for name in names if name.startswith(_BATCH)]):
+            return []
+        outdated = self._outdated_files(names)
+        schema = StructType([*self._columns(names)]).add("batch", "string").add("month", "string")
+        rows = self.spark.read.load(folders, self.format, schema, basePath=self.path, **self._options)
+        rows = rows.withColumn("_file", source_path(self.spark, self.path)).drop("batch")
+        return [reduce(lambda kept, files: kept.join(files, "_file", "left_anti"), outdated.values(), rows)]
+
+    def _foreign_parts(self, names: Collection[str], period: Period | None = None) -> list[DataFrame]:
+        """The ``history`` and the files outside of batches, each with its ``month`` if its folders tell it.
+
+        Only their footers tell the columns of such files, so folders outside the ``period`` are left out beforehand.
+        """
+        parts = [] if self.history is None else [self.history]
+        others = {name for name in names if name.startswith(_BATCH)}
+        if period and (months := [name for name in names if name.startswith("month=")]):
+            folders = self.spark.range(1).select(F.explode(F.lit(months)).alias("name"))
+            others |= {row.name for row in folders.where(~period.may_touch(F.expr("substr(name, 7)"))).collect()}
+        if loose := [f"{self.path}/{name}" for name in names if name not in others and name[0] not in "_."]:
+            reader = self.spark.read.format(self.format).options(**{"mergeSchema": "true", **self._options})
+            load = partial(reader.load, loose, basePath=self.path) if others else partial(reader.load, self.path)
+            found = [column for column in load().schema if not column.name.startswith("_")]
+            columns = {column.name: column for column in (*found, *TABLES["listings"])}
+            parts.append(load(schema=StructType(list(columns.values()))))
+        return [rows if "month" in rows.columns else rows.selectExpr("*", "string(NULL) AS month") for rows in parts]
+
+    def _in_months_of(self, rows: DataFrame) -> DataFrame:
+        """The appended listings of the months in which some row has its ``date``."""
+        if parts := self._batch_parts(names_in(self.spark, self.path)):
+            return parts[0].where(may_occur_in(rows.selectExpr(MONTH), "month"))
+        return no_rows(self.spark, StructType([*_FILE_SCHEMA]).add("_file", "string"))
+
+    def _outdated_files(self, names: Collection[str]) -> dict[str, DataFrame]:
+        """For each update among ``names`` that has not been tidied up after, every ``_file`` that it stands in for."""
+        updates = {path.partition("/")[0] for path in matching(self.spark, self.path, f"{_UPDATE}*/{_OUTDATED}")}
+        reader = self.spark.read.schema("_file string")
+        return {name: reader.parquet(f"{self.path}/{name}/{_OUTDATED}/files") for name in updates.intersection(names)}
+
+    def _batch_totals(self, names: Collection[str]) -> DataFrame:
+        """Rows of ``feed, stored_rows, max_date`` that add up to those of the batches among ``names``."""
+        if not (batches := [name for name in names if name.startswith(_BATCH)]):
+            return no_rows(self.spark, FEED_TOTALS)
+        if self.format.lower() == "parquet" and not self._outdated_files(batches):
+            return row_group_totals(list_files(self.spark, self.path, batches), self.path)
+        return latest_dates(*self._batch_parts(names))
 
 
 @dataclass(frozen=True)
 class ConnectorStore:
-    """Existing tables of the nine listing columns behind any Spark connector, such as Cassandra's.
+    """Existing tables of at least the nine listing columns behind any Spark connector, such as Cassandra's.
 
     ``tables`` maps the name of each feed's table to the connector options that reach it. Make ``id`` the primary
     key of a database table, so that a retried task writes over its own rows.
@@ -159,14 +327,26 @@ class ConnectorStore:
     tables: Mapping[str, Mapping[str, str]]
     tables_at_once: int = 8
 
-    def read_table(self, name: str) -> DataFrame:
-        """One feed's table."""
-        return self.spark.read.load(format=self.format, **self.tables[name]).select(*LISTING_COLUMNS)
+    feed_key: ClassVar[str] = "table_name"
+
+    @property
+    def address(self) -> str:
+        return json.dumps([self.format, self.tables], sort_keys=True, default=dict)
+
+    def read(self, period: Period | None = None) -> DataFrame:
+        """The rows of all tables with their table's name as ``feed``. A column that a table lacks is null."""
+        return self._union(self.tables, period)
 
-    def read(self, names: Iterable[str] | None = None) -> DataFrame:
-        """The rows of some tables, by default all, each with its table's name as ``feed``."""
-        tables = (self.read_table(name).withColumn("feed", F.lit(name)) for name in names or self.tables)
-        return reduce(DataFrame.unionByName, tables)
+    def read_table(self, name: str, period: Period | None = None) -> DataFrame:
+        return self._scan(name, period).select(*LISTING_COLUMNS)
+
+    def summary(self, name: str) -> DataFrame:
+        """One table's ``stored_rows`` and ``max_date``, as an aggregate that Spark can hand to the connector."""
+        return self._scan(name).selectExpr("count(*) AS stored_rows", "max(date) AS max_date")
+
+    def latest_dates(self) -> DataFrame:
+        summaries = self._for_each(list(self.tables), lambda name: (name, *self.summary(name).first()))
+        return self.spark.createDataFrame(summaries, FEED_TOTALS).where("stored_rows > 0")
 
     def has_table(self, name: Column) -> Column:
         return name.isin(*self.tables)
@@ -179,7 +359,7 @@ class ConnectorStore:
     def append(self, rows: DataFrame, batch: str = "", resumed: bool = False) -> None:
         names = self._tables_in(rows)
         if resumed and names:
-            rows = _not_yet_in(self.read(names), rows)
+            rows = _not_yet_in(self._union(names), rows)
         # Sorted by table, the rows are read about once in all, although each table is a job of its own.
         rows = materialize(rows.hint("rebalance", "table_name").sortWithinPartitions("table_name"), "by_table")
 
@@ -189,6 +369,14 @@ class ConnectorStore:
 
         self._for_each(names, append_table)
 
+    def _scan(self, name: str, period: Period | None = None) -> DataFrame:
+        rows = self.spark.read.load(format=self.format, **self.tables[name])
+        return rows.where(period.holds(F.col("date"))) if period else rows
+
+    def _union(self, names: Iterable[str], period: Period | None = None) -> DataFrame:
+        tables = (self._scan(name, period).withColumn("feed", F.lit(name)) for name in names)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
     def _tables_in(self, rows: DataFrame) -> list[str]:
         """The tables that rows name. A load touches these alone."""
         names = [name for (name,) in rows.select("table_name").distinct().limit(len(self.tables) + 1).collect()]

@@ -4,17 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estateflow.schemas import TABLES
 from estateflow.sources.files import ANY_FILE_AGE
+from estateflow.sources.stores import FileStore
 
 # A backlog is streamed in batches of about this much input per core.
 STREAM_BYTES_PER_CORE = 256 * 2**20
 
 
+class LiveListings(str):
+    """A ``data_dir`` whose table ``listings`` is read from a store as it stands. It aims any report at that store."""
+
+    store: FileStore
+
+    def __new__(cls, data_dir: str, store: FileStore) -> "LiveListings":
+        tables = super().__new__(cls, data_dir)
+        tables.store = store
+        return tables
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
+    if name == "listings" and isinstance(data_dir, LiveListings):
+        return data_dir.store.read().select(*TABLES[name].names)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 

@@ -3,9 +3,10 @@
 Lineage is cut by writing Parquet there, so a lost executor never takes the only copy of anything with it.
 """
 
+import hashlib
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -34,6 +35,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/estateflow/{label}-{uuid.uuid4().hex}"
 
 
+def folder_for(spark: SparkSession, label: str, owner: str) -> str:
+    """A path in the workspace that is the same whenever it is asked for with the same ``owner``."""
+    return f"{shared_root(spark)}/estateflow/{label}-{hashlib.sha256(owner.encode()).hexdigest()[:32]}"
+
+
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a new workspace table, and read that table (in ``spark``, if given).
 
@@ -42,12 +48,17 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     spark = spark or rows.sparkSession
     folder = new_folder(spark, label)
     rows.write.parquet(folder)
+    discard_later(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def discard_later(spark: SparkSession, folder: str) -> None:
+    """Give a folder that this application has just made the lifetime of a table from ``materialize``."""
     if (folders := _short_lived.get()) is not None:
         folders.append(folder)
     else:
         filesystem, path = hadoop_path(spark, folder)
         filesystem.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
@@ -60,5 +71,28 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _short_lived.reset(token)
         for folder in folders:
-            filesystem, path = hadoop_path(spark, folder)
-            filesystem.delete(path, True)
+            _remove(spark, folder)
+
+
+def in_stages(rows: DataFrame, stages: Mapping[str, Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply named steps in turn, each to the written result of the one before.
+
+    The workspace holds at most two results and one step's own tables at a time. The last result lasts like a table
+    from ``materialize``.
+    """
+    spark, previous = rows.sparkSession, None
+    for name, stage in stages.items():
+        folder = new_folder(spark, name)
+        with short_lived_tables(spark):
+            result = stage(rows)
+            result.write.parquet(folder)
+        discard_later(spark, folder)
+        if previous:
+            _remove(spark, previous)
+        rows, previous = spark.read.schema(result.schema).parquet(folder), folder
+    return rows
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    filesystem, path = hadoop_path(spark, folder)
+    filesystem.delete(path, True)

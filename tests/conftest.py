@@ -3,6 +3,7 @@ import os
 import pytest
 
 from estateflow.session import build_session
+from estateflow.sources.database import open_database
 from tests import awkward
 from tests.support import write_tables
 
@@ -44,3 +45,9 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample", "awkward"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def database(spark):
+    with open_database(spark) as opened:
+        yield opened

@@ -3,15 +3,19 @@
 import math
 from contextlib import contextmanager
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from estateflow.catalog import result_statements
-from estateflow.schemas import TABLES
+from estateflow.plans.ingest.journal import Journal, LoadTarget
+from estateflow.schemas import SNAPSHOT_RECORD, TABLES
+from estateflow.sources.stores import ConnectorStore
 
 
 def arrow_table(name, rows):
@@ -30,6 +34,32 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def connector_store(spark, folder, names):
+    """A store of one Parquet folder for each of these tables, which are empty unless they exist already."""
+    tables = {name: {"path": f"{folder}/tables/{name}"} for name in names}
+    for path in (Path(options["path"]) for options in tables.values()):
+        path.mkdir(parents=True, exist_ok=True)
+        pq.write_table(to_arrow_schema(SNAPSHOT_RECORD).empty_table(), path / "empty.parquet")
+    return ConnectorStore(spark, "parquet", tables)
+
+
+def journal_in(spark, output_dir):
+    return Journal(spark, LoadTarget.in_folder(spark, str(output_dir)))
+
+
+def file_states(folder):
+    """Every file below a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def spoil(files):
+    """Overwrite data files with made-up rubbish, so that a job which opens one fails."""
+    files = list(files)
+    assert files
+    for path in files:
+        path.write_text("spoilt for the test")
+
+
 @cache
 def table_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -120,3 +150,18 @@ def stop_after(monkeypatch, owner, name, at, condition):
         raise Stopped
 
     monkeypatch.setattr(owner, name, write_some)
+
+
+@contextmanager
+def stopping_at(owner, name, when=lambda *args: True):
+    """Expect the block to be stopped just before it calls a function with arguments that meet a condition."""
+    function = getattr(owner, name)
+
+    def stop(*args, **kwargs):
+        if when(*args):
+            raise Stopped
+        return function(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(owner, name, stop)
+        yield

@@ -7,9 +7,9 @@ from pyspark.sql.types import StructType
 
 from estateflow.operators.cutoff import DAILY_CUTOFF
 from estateflow.plans.ingest.card_order import sort_newest_first
-from estateflow.plans.ingest.loads import load_card_batches
+from estateflow.plans.ingest.loads import ingest_all_feeds, load_card_batches
 from estateflow.plans.store.current_ads import CurrentAds
-from estateflow.plans.store.lookups import early_year_listings, sort_by_date
+from estateflow.plans.store.lookups import early_year_listings, scan_listing_table, sort_by_date
 from estateflow.plans.store.upkeep import (
     dedupe_listing_store,
     drop_copies,
@@ -18,6 +18,7 @@ from estateflow.plans.store.upkeep import (
     migrate_legacy_store,
 )
 from estateflow.plans.store.warehouse import build_price_warehouse, build_warehouse
+from estateflow.schemas import CONTENT_COLUMNS
 from estateflow.sources import versioned
 from estateflow.sources.stores import FileStore
 from estateflow.sources.tables import read_table, read_tables
@@ -88,6 +89,22 @@ def test_loads_go_on_with_a_rewritten_store(spark, awkward_dir, tmp_path, rewrit
     assert sum(row.row_count for row in manifest.collect()) == size + expected.num_rows
 
 
+def test_authors_and_table_names_survive_migration_load_deduplication_and_export(spark, awkward_dir, tmp_path):
+    authors = migrate_legacy_store(spark, awkward_dir, str(tmp_path)).where("author IS NOT NULL")
+    merged, deduplicated, export = (
+        FileStore(spark, f"{tmp_path}/{name}") for name in ("merged_store", "deduplicated_store", "export")
+    )
+    loaded = ingest_all_feeds(spark, awkward_dir, store=merged).where("feed = 'rent_flats'")
+    assert scan_listing_table(spark, "unused", merged).where("author IS NOT NULL").count() == authors.count() > 0
+    dedupe_listing_store(spark, "unused", str(tmp_path), merged)
+    export_listing_store(spark, "unused", str(tmp_path), deduplicated)
+
+    assert_same_rows(export.read_whole(), merged.read_whole().join(deduplicated.read(), "id", "left_semi"))
+    signed, content = [*CONTENT_COLUMNS, "author"], CONTENT_COLUMNS[1:]
+    assert_same_rows(export.read().where("author IS NOT NULL")[signed], authors[signed].distinct())
+    assert_same_rows(deduplicated.read_table("other_name")[content], loaded[content].distinct())
+
+
 def test_a_warehouse_is_replaced_whole_and_only_by_a_sound_one(spark, awkward_dir, tmp_path):
     (tmp_path / "warehouse" / "earlier").mkdir(parents=True)
     build_price_warehouse(spark, awkward_dir, str(tmp_path))
