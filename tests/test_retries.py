@@ -2,8 +2,9 @@
 
 from pyspark import TaskContext
 
-from estateflow.sources.database import SqlStore, open_database
+from estateflow.sources.database import open_database
 from estateflow.sources.files import read_files, write_files
+from estateflow.sources.sql_tables import SqlStore
 from estateflow.sources.stores import FileStore
 from estateflow.sources.tables import read_table
 from estateflow.sources.versioned import publish

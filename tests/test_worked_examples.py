@@ -1,5 +1,6 @@
 """Reports on a few rows that sit on the edges of their rules, against results that were worked out by hand."""
 
+from collections import ChainMap
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -243,3 +244,27 @@ def test_listing_quality_report(check):
         ("toilets", 1, 0, 1, 4),
     ]
     check("listing_quality_report", "field missing unreadable distinct_values max_length", expected, rows)
+
+
+def test_sync_feed_tables(check):
+    plain = dict(title="é", address=None, price="", area=None)
+    legacy = [listing(**plain), listing(**plain, date=None), listing(**plain, feed="old", date=day(59))]
+    stored = [*[listing(**plain)] * 3, listing(**plain | {"title": "É"}), listing(**plain, feed="new", date=None)]
+    expected = [("s", 3, 5, 4, day(0), 10), ("old", 0, 1, 0, day(59), 2), ("new", 1, 1, 0, None, 2)]
+    columns = "feed appended_rows row_count early_year_rows max_date text_bytes"
+    check("sync_feed_tables", columns, expected, stored, legacy_listings=legacy)
+
+
+def test_build_price_warehouse(check):
+    faults = [dict(price="?"), dict(address="Nowhere at all"), dict(date=None), dict(feed="retired")]
+    ever_worse = [listing(**ChainMap(*faults[:count])) for count in (1, 2, 3, 4, 4)]
+    usual = [listing(100, title=f"usual {number}") for number in range(30)]
+    rejects = ["unpriced", "no_district", "undated", "unknown_feed", "copy", "outlier"]
+    expected = [
+        *((f"{number:02}", status, None, None, None) for number, status in enumerate(rejects)),
+        ("06", "corrected", "sale", 7, 110_000),
+        *((f"{number:02}", "clean", "sale", 7, 100_000) for number in range(7, 37)),
+    ]
+    rows = [*ever_worse, listing(3200), listing(110_000), *usual]
+    districts = [dict(district_id=7, district="A", city=SAIGON)]
+    check("build_price_warehouse", "id status deal district_id unit_price", expected, rows, districts=districts)
