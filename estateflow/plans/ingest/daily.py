@@ -1,4 +1,7 @@
-"""The scheduled load of one day, and the ledger that accounts for its cards."""
+"""The scheduled load of one day, and the ledger that accounts for its cards.
+
+A day's work follows that day's pages: it opens neither the store's history nor what the journal holds of other days.
+"""
 
 import datetime
 
@@ -8,65 +11,91 @@ from pyspark.sql.types import StructType
 
 from estateflow.catalog import job
 from estateflow.operators.cutoff import Cutoff
-from estateflow.operators.listings import latest_dates
-from estateflow.plans.ingest.journal import LOAD, Journal, LoadTarget, read_entries
-from estateflow.plans.ingest.loader import load_pages
-from estateflow.sources.stores import FileStore
+from estateflow.plans.ingest.journal import Journal, LoadTarget
+from estateflow.plans.ingest.loader import checked_cards, load_pages, run_days, with_totals
+from estateflow.schemas import RUN_KEY
+from estateflow.sources.stores import ListingStore
 from estateflow.sources.tables import read_captures, read_tables
 from estateflow.sources.versioned import VersionedTable
+from estateflow.workspace import materialize, short_lived_tables
 
 _LEDGER = """feed string, run_date date, mode string, cards bigint, quarantined bigint, cut_off bigint, appended bigint,
-             stored_rows bigint, max_date date"""
+             stored_rows bigint, max_date date, is_refused boolean"""
 
 
 def ledger_of(spark: SparkSession, target: LoadTarget) -> VersionedTable:
-    """A row for each feed and loaded day: what became of the run's cards, and the state of the table afterwards.
+    """A row for each feed and day: what became of the run's cards, and the state of the table afterwards.
 
-    ``mode`` is 'first' or 'later' for a loaded run, 'no_run' if nothing was captured, and 'refused' if the run
-    was turned away. Every card is ``quarantined``, ``cut_off`` or ``appended``.
+    ``mode`` is 'first' or 'later', or 'no_run' if nothing was captured. Every card is ``quarantined``, ``cut_off``
+    or ``appended``. A run ``is_refused`` if its table is missing or some other load has left its snapshot folder;
+    its cards are counted all the same, but none is appended or goes into the quarantine.
     """
-    return VersionedTable(spark, f"{target.work_dir}/ledger", StructType.fromDDL(_LEDGER))
+    return VersionedTable(spark, f"{target.work_dir}/ledger", StructType.fromDDL(_LEDGER), RUN_KEY)
 
 
 def load_day(
     captures: DataFrame, feeds: DataFrame, target: LoadTarget, run_date: datetime.date | None = None, lanes: int = 2
 ) -> None:
-    """Load the runs of one day, by default today, and enter them in the ledger. A day that is there is left alone."""
+    """Load the runs of one day, by default today, and enter them in the ledger.
+
+    The day may be called again: runs that have arrived since are loaded, and nothing else changes.
+    """
     spark, day = captures.sparkSession, run_date or datetime.date.today()
     ledger, on_day = ledger_of(spark, target), F.col("run_date") == day
-    if not ledger.read().where(on_day).isEmpty():
-        return
-    appended = load_pages(captures.where(on_day), target, feeds, cutoff=Cutoff(lanes)).listings
-    totals = _update_totals(target, appended)
-
-    # An earlier call may have loaded the day and stopped before it got to the ledger, so the journal is asked.
-    loads = Journal(spark, target).finished(LOAD)
-    mode = "CASE WHEN is_refused THEN 'refused' WHEN is_initial THEN 'first' ELSE 'later' END AS mode"
-    runs = read_entries(loads, "runs").where(on_day).groupBy("feed")
-    runs = runs.agg(F.expr(f"min(struct(is_refused, {mode}, if(is_refused, 0, card_rows) AS cards)) AS run"))
-    outcomes = read_entries(loads, "cards").where(on_day).groupBy("feed").pivot("outcome", ["rejected", "kept"]).count()
-    entries = (
-        feeds.select("feed", F.lit(day).alias("run_date"))
-        .join(runs.select("feed", "run.*"), "feed", "left")
-        .join(outcomes.toDF("feed", "quarantined", "appended"), "feed", "left")
-        .join(totals, "feed", "left")
-        .fillna({"mode": "no_run"} | dict.fromkeys(["cards", "quarantined", "appended", "stored_rows"], 0))
+    captures = captures.where(on_day)
+    with short_lived_tables(spark):
+        due = materialize(_due_feeds(feeds, captures, ledger.read().where(on_day)), "feeds")
+        (revises,) = due.selectExpr("bool_or(is_entered)").first()
+        if revises is None:
+            return
+        runs = load_pages(captures, target, due, cutoff=Cutoff(lanes)).runs.where(on_day)
+        # An earlier call may have loaded a run and stopped before it got to the ledger, so the journal is asked.
+        journal = Journal(spark, target)
+        tallies = _loaded_runs(journal, day)
+        if not (refused := runs.where("is_refused")).isEmpty():
+            tallies = tallies.unionByName(_refused_runs(refused.join(tallies, "feed", "left_anti"), captures))
+        entries = (
+            with_totals(due, target.store, journal.totals())
+            .join(tallies, "feed", "left")
+            .fillna({"cards": 0, "quarantined": 0, "appended": 0, "is_refused": False})
+            .withColumn("mode", F.expr("if(is_initial IS NULL, 'no_run', if(is_initial, 'first', 'later'))"))
+            .withColumns({"run_date": F.lit(day), "cut_off": F.expr("cards - quarantined - appended")})
+        )
+        if not revises:
+            ledger.merge(ledger.next_version(), entries)
+        elif not (entries := entries.where("NOT (is_refused AND was_refused)")).isEmpty():
+            ledger.upsert(ledger.next_version(), entries)
+
+
+def _due_feeds(feeds: DataFrame, captures: DataFrame, entered: DataFrame) -> DataFrame:
+    """The feeds that the day's ledger lacks, and those with a run that it does not show as loaded."""
+    return (
+        feeds.select("feed", "url_template")
+        .join(captures.selectExpr("feed", "true AS has_run").distinct(), "feed", "left")
+        .join(entered.select("feed", "mode", "is_refused"), "feed", "left")
+        .where("mode IS NULL OR has_run AND (mode = 'no_run' OR is_refused)")
+        .selectExpr("feed", "url_template", "mode IS NOT NULL AS is_entered", "is_refused IS TRUE AS was_refused")
     )
-    ledger.merge(ledger.next_version(), entries.selectExpr("*", "cards - quarantined - appended AS cut_off"))
 
 
-def _update_totals(target: LoadTarget, appended: DataFrame) -> DataFrame:
-    """Each feed's ``stored_rows`` and ``max_date``, carried forward from the day before.
+def _loaded_runs(journal: Journal, day: datetime.date) -> DataFrame:
+    outcomes = journal.origins([day]).groupBy("feed").agg(
+        F.expr("count_if(outcome = 'rejected') AS quarantined"), F.expr("count_if(outcome = 'kept') AS appended")
+    )
+    runs = journal.runs([day]).selectExpr("feed", "is_initial", "card_rows AS cards", "false AS is_refused")
+    return runs.join(outcomes, "feed", "left")
 
-    They are counted anew only if they do not add up to the size of the store, as after another job's append.
-    """
-    schema = StructType.fromDDL("feed string, stored_rows bigint, max_date date")
-    table = VersionedTable(appended.sparkSession, f"{target.work_dir}/store_totals", schema)
-    stored, carried = target.store.read(), table.read().unionByName(latest_dates(appended))
-    if carried.selectExpr("coalesce(sum(stored_rows), 0)").first()[0] != stored.count():
-        carried = latest_dates(stored)
-    totals = F.expr("sum(stored_rows) AS stored_rows"), F.expr("max(max_date) AS max_date")
-    return table.replace(carried.groupBy("feed").agg(*totals))
+
+def _refused_runs(runs: DataFrame, captures: DataFrame) -> DataFrame:
+    """Like ``_loaded_runs``. The load has not read these pages, so they are read for the count."""
+    counts = checked_cards(captures, runs).groupBy("feed").agg(
+        F.expr("count(*) AS cards"),
+        F.expr("count_if(rejects_first_load) AS if_first"),
+        F.expr("count(reject_reason) AS if_later"),
+    )
+    return runs.join(counts, "feed", "left").selectExpr(
+        "feed", "is_initial", "cards", "is_refused", "if(is_initial, if_first, if_later) AS quarantined", "0L appended"
+    )
 
 
 @job
@@ -74,15 +103,31 @@ def load_run_day(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    store: FileStore | None = None,
+    store: ListingStore | None = None,
     snapshot_dir: str | None = None,
     run_date: datetime.date | None = None,
     lanes: int = 2,
 ) -> DataFrame:
-    """Load one day's runs, or catch up on every captured day in turn, and return the ledger of all loaded days."""
+    """Load the runs of one day, by default today, and return the ledger of all days."""
+    feeds, listings = read_tables(spark, data_dir, "feeds", "listings")
+    target = LoadTarget.in_folder(spark, output_dir, listings, store, snapshot_dir)
+    load_day(read_captures(spark, data_dir), feeds, target, run_date, lanes)
+    return ledger_of(spark, target).read().drop("is_refused")
+
+
+@job
+def load_captured_days(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store: ListingStore | None = None,
+    snapshot_dir: str | None = None,
+    lanes: int = 2,
+) -> DataFrame:
+    """Catch up by doing the scheduled load for every captured day in turn, and return the ledger of all days."""
     feeds, listings = read_tables(spark, data_dir, "feeds", "listings")
     captures = read_captures(spark, data_dir)
     target = LoadTarget.in_folder(spark, output_dir, listings, store, snapshot_dir)
-    for (day,) in [(run_date,)] if run_date else sorted(captures.select("run_date").distinct().collect()):
+    for day in run_days(captures):
         load_day(captures, feeds, target, day, lanes)
-    return ledger_of(spark, target).read()
+    return ledger_of(spark, target).read().drop("is_refused")

@@ -2,28 +2,48 @@
 
 Quarantine, snapshots and store cannot be changed in one step. A job therefore first writes everything that it has
 decided, random ids included, to an entry of the journal, and then copies from there to each output in a way that
-is safe to repeat. Every job begins by finishing the entry that an earlier one may have left open.
+is safe to repeat. Every job begins by finishing the entry that an earlier one may have left open. The journal's place
+follows from the store, so a restart finds it without being told.
 
-Finished entries stay: they say which card of which capture each stored listing came from.
+An entry's copy of the rows is let go once it has been delivered. What stays is filed under ``days/<run_date>``: how
+each run was loaded, and which card of which capture each id stands for, without any of its text.
 """
 
+import datetime
+import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from estateflow.schemas import CARD_FIELDS, CARD_KEY, TEXT_COLUMNS
-from estateflow.sources.filesystem import exists, mark, numbered_folders
+from estateflow.operators.joins import attach
+from estateflow.operators.listings import added_up
+from estateflow.operators.ordering import first_per_group
+from estateflow.schemas import CARD_FIELDS, CARD_KEY, FEED_TOTALS, RUN_KEY, SNAPSHOT_RECORD, TEXT_COLUMNS, no_rows
+from estateflow.sources.filesystem import (
+    exists,
+    mark,
+    matching,
+    move,
+    numbered_folders,
+    read_text,
+    replacing,
+    staging,
+    write_text,
+)
 from estateflow.sources.snapshots import write_snapshots
 from estateflow.sources.stores import FileStore, ListingStore
 from estateflow.sources.versioned import VersionedTable
-from estateflow.workspace import new_folder
+from estateflow.workspace import discard_later, folder_for, new_folder, short_lived_tables
 
-LOAD, RELEASE, MEND = "load", "release", "mend"
+LOAD, RELEASE, MEND, RELOAD = "load", "release", "mend", "reload"
+# For so many days after a run, late pages can still be loaded into it and its listings mended.
+RETENTION_DAYS = 90
 
 _STAGED, _DONE = "_STAGED", "_DONE"
 _CARD = "feed string, run_date date, page_num int, card_pos int"
@@ -32,15 +52,23 @@ _QUARANTINE = f"""
     table_name string, is_initial boolean, is_before_stop boolean, reject_reason string,
     status string, address string, date date, id string
 """
+_FILED = {
+    "runs": "feed string, run_date date, mode string, is_initial boolean, card_rows bigint, captures decimal(38)",
+    "origins": f"{_CARD}, capture_id bigint, outcome string, id string, date date",
+}
 
 
 @dataclass(frozen=True)
 class LoadTarget:
-    """Where a load writes. ``work_dir`` holds its journal and quarantine, and belongs to this store alone."""
+    """Where a load writes. A place for snapshots serves one store, since it is what bars loading a run twice."""
 
     store: ListingStore
     snapshot_dir: str
-    work_dir: str
+
+    @property
+    def work_dir(self) -> str:
+        """The folder of journal, quarantine and logs: in the store if that is a folder, else beside the snapshots."""
+        return f"{self.store.path if isinstance(self.store, FileStore) else self.snapshot_dir}/_loads"
 
     @classmethod
     def in_folder(
@@ -51,10 +79,18 @@ class LoadTarget:
         store: ListingStore | None = None,
         snapshot_dir: str | None = None,
     ) -> "LoadTarget":
-        """All that is not given lies in one folder, by default a new one. The default store starts as ``history``."""
-        folder = folder or new_folder(spark, "load")
-        store = store or FileStore(spark, f"{folder}/store", history=history)
-        return cls(store, snapshot_dir or f"{folder}/snapshots", folder)
+        """The store and the snapshots lie in ``folder`` unless they are given. The default store starts as ``history``.
+
+        Without a folder, one follows from what is given, so the same call always means the same target. Only if
+        nothing is given is it a new one in the workspace.
+        """
+        if folder is None and isinstance(store, FileStore):
+            folder = f"{store.path}/_loads"
+        elif folder is None and snapshot_dir:
+            folder = f"{snapshot_dir}/_loads"
+        elif folder is None:
+            folder = folder_for(spark, "load", store.address) if store else new_folder(spark, "load")
+        return cls(store or FileStore(spark, f"{folder}/store", history=history), snapshot_dir or f"{folder}/snapshots")
 
 
 @dataclass(frozen=True)
@@ -70,6 +106,10 @@ class Entry:
     def folder(self) -> str:
         return f"{self.parent}/{self.name}"
 
+    @property
+    def tables(self) -> str:
+        return f"{self.folder}/tables"
+
     @property
     def number(self) -> int:
         return int(self.name.split("-")[0])
@@ -82,88 +122,179 @@ class Entry:
         return exists(self.spark, f"{self.folder}/{marker}")
 
     def record(self, table: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{self.folder}/{table}")
+        rows.write.parquet(f"{self.tables}/{table}")
         self._schemas[table] = rows.schema
         return self.read(table)
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.load(f"{self.folder}/{table}", "parquet", self._schemas.get(table))
-
-
-def read_entries(entries: Iterable[Entry], table: str) -> DataFrame:
-    """One table of at least one entry, in a single scan."""
-    entries = list(entries)
-    reader = entries[-1].spark.read.schema(entries[-1].read(table).schema)
-    return reader.parquet(*(f"{entry.folder}/{table}" for entry in entries))
+        return self.spark.read.load(f"{self.tables}/{table}", "parquet", self._schemas.get(table))
 
 
 class Journal:
-    """One job's use of a target. ``delivered`` lists the entries that it has finished, an inherited one included."""
+    """One job's use of a target. Making one only reads; ``open`` is for jobs that write."""
 
     def __init__(self, spark: SparkSession, target: LoadTarget) -> None:
         self.spark, self.target = spark, target
-        self.delivered: list[Entry] = []
         self.quarantine = self._table("quarantine", _QUARANTINE, CARD_KEY)
         self.change_log = self._table("change_log", f"id string, {_CARD}, field string, new_value string")
-        # The store only grows, so a feed that once held a date is never looked up in it again.
-        self.dated_feeds = self._table("dated_feeds", "feed string")
-        self._folder = f"{target.work_dir}/journal"
+        self.reload_log = self._table("reload_log", f"{_CARD}, change string, {SNAPSHOT_RECORD.toDDL()}")
+        self._folder, self._days = f"{target.work_dir}/journal", f"{target.work_dir}/days"
         self._entries = [Entry(spark, self._folder, name) for name in numbered_folders(spark, self._folder)]
+        self._own: list[Entry] = []
+        self._delivered: list[Entry] = []
 
     @classmethod
-    def open(cls, spark: SparkSession, target: LoadTarget) -> "Journal":
-        """The target's journal, with the last entry finished if its job was stopped."""
+    @contextmanager
+    def open(cls, spark: SparkSession, target: LoadTarget) -> Iterator["Journal"]:
+        """The target's journal, with the last entry finished if its job was stopped.
+
+        The tables of the entries that the block makes and delivers then last only as long as workspace tables do.
+        """
         journal = cls(spark, target)
-        if stopped := journal.unfinished():
-            journal._deliver(stopped, resumed=True)
-        return journal
+        with short_lived_tables(spark):
+            if stopped := journal.unfinished():
+                journal._deliver(stopped, resumed=True)
+            yield journal
+        for entry in journal._own:
+            discard_later(spark, entry.tables)
 
     def unfinished(self) -> Entry | None:
         last = next((entry for entry in self._entries if entry.has(_STAGED)), None)
         return last if last and not last.has(_DONE) else None
 
-    def finished(self, kind: str) -> list[Entry]:
-        return [entry for entry in self._entries if entry.kind == kind and entry.has(_DONE)]
-
     def new_entry(self, kind: str) -> Entry:
         number = self._entries[0].number + 1 if self._entries else 0
-        self._entries.insert(0, Entry(self.spark, self._folder, f"{number:08d}-{kind}-{uuid.uuid4().hex}"))
-        return self._entries[0]
+        self._own.append(Entry(self.spark, self._folder, f"{number:08d}-{kind}-{uuid.uuid4().hex}"))
+        self._entries.insert(0, self._own[-1])
+        return self._own[-1]
 
     def commit(self, entry: Entry) -> None:
         """Make what an entry has recorded binding, and carry it out."""
         mark(self.spark, entry.folder, _STAGED)
         self._deliver(entry, resumed=False)
 
+    def delivered(self, kind: str, table: str) -> DataFrame | None:
+        """One table of the entries that this job has carried out, an inherited one included; None without any."""
+        if not (entries := [entry for entry in self._delivered if entry.kind == kind]):
+            return None
+        reader = self.spark.read.schema(entries[-1].read(table).schema)
+        return reader.parquet(*(f"{entry.tables}/{table}" for entry in entries))
+
+    def runs(self, days: Sequence[datetime.date]) -> DataFrame:
+        """How each run of these days was last loaded, with the number of that ``entry``. No other day is opened."""
+        return first_per_group(self._filed("runs", days), RUN_KEY, ["entry DESC"])
+
+    def origins(self, days: Sequence[datetime.date]) -> DataFrame:
+        """The cards of ``runs`` that were 'kept' or 'rejected', each with its capture, ``id`` and ``date``."""
+        return attach(self._filed("origins", days), self.runs(days).select(*RUN_KEY, "entry"), [*RUN_KEY, "entry"])
+
+    def totals(self) -> DataFrame:
+        """The store's ``latest_dates``. Those of a ``FileStore`` are carried on, so only its new batches are opened."""
+        store, folder = self.target.store, f"{self.target.work_dir}/totals"
+        if not isinstance(store, FileStore):
+            return store.latest_dates()
+        contents, reader = store.contents(), self.spark.read.schema(f"{FEED_TOTALS.toDDL()}, is_appended boolean")
+        counted = json.loads(read_text(self.spark, f"{folder}/_counted")) if exists(self.spark, folder) else None
+        if counted != contents:
+            tallies = store.tallies() if counted is None else store.tallies(reader.parquet(folder), counted)
+            with replacing(self.spark, self.target.work_dir, "totals") as unfinished:
+                added_up(tallies, "is_appended").write.parquet(unfinished)
+                write_text(self.spark, f"{unfinished}/_counted", json.dumps(contents))
+        return added_up(reader.parquet(folder))
+
+    def dated_feeds(self, feeds: DataFrame) -> DataFrame:
+        """Each ``feed`` whose table holds a date; at least those among these rows of ``(feed, table_name)``."""
+        if isinstance(self.target.store, FileStore):
+            return self.totals().where("max_date IS NOT NULL").select("feed")
+        return self.target.store.dated_feeds(feeds.select("feed", "table_name").distinct()).select("feed").distinct()
+
+    def expired(self, today: datetime.date | None = None, retention_days: int = RETENTION_DAYS) -> list[str]:
+        """The folders that no job needs any more. Removing them is left to the caller.
+
+        They are the days beyond the retention, superseded totals and snapshots, and the tables of killed jobs.
+        A run whose day has gone is still refused by loads and stays in the ledger, but repairs pass it over.
+        """
+        work_dir, limit = self.target.work_dir, (today or datetime.date.today()) - datetime.timedelta(retention_days)
+        # Anything newer than the last finished entry may be in use.
+        settled = next((entry.name for entry in self._entries if entry.has(_DONE)), "")
+        days = [path for path in matching(self.spark, work_dir, "days/*") if path < f"days/{limit}"]
+        tables = [path for path in matching(self.spark, work_dir, "journal/*/tables") if path.split("/")[1] <= settled]
+        return [f"{work_dir}/{path}" for path in (*days, *tables, *matching(self.spark, work_dir, "_replaced/*"))]
+
     def _deliver(self, entry: Entry, resumed: bool) -> None:
-        {LOAD: self._load, RELEASE: self._release, MEND: self._mend}[entry.kind](entry, resumed)
+        {LOAD: self._load, RELEASE: self._release, MEND: self._mend, RELOAD: self._reload}[entry.kind](entry, resumed)
         mark(self.spark, entry.folder, _DONE)
-        self.delivered.append(entry)
+        self._delivered.append(entry)
 
     def _load(self, entry: Entry, resumed: bool) -> None:
         """Snapshots precede the append, as they are what bars a second load."""
-        runs, cards = entry.read("runs"), entry.read("cards")
+        runs, cards = entry.read("runs").where("NOT is_refused"), entry.read("cards")
         rejected, kept = cards.where("outcome = 'rejected'"), cards.where("outcome = 'kept'")
-        additions = {self.quarantine: rejected.withColumn("status", F.lit("quarantined"))}
-        if "is_newly_dated" in runs.columns:
-            additions[self.dated_feeds] = runs.where("is_newly_dated").select("feed").distinct()
-        with ThreadPoolExecutor() as alongside:
-            merges = [alongside.submit(table.merge, entry.number, rows) for table, rows in additions.items()]
-            write_snapshots(kept, runs.where("NOT is_refused"), self.target.snapshot_dir)
-        for merge in merges:
-            merge.result()
-        self.target.store.append(kept, entry.name, resumed)
+        with _alongside(
+            lambda: self.quarantine.merge(entry.number, rejected.withColumn("status", F.lit("quarantined"))),
+            lambda: self._file(entry, "runs", runs),
+            lambda: self._file(entry, "origins", cards),
+        ):
+            write_snapshots(kept, runs, self.target.snapshot_dir)
+            self.target.store.append(kept, entry.name, resumed)
 
     def _release(self, entry: Entry, resumed: bool) -> None:
         cards = entry.read("cards")
-        self.target.store.append(cards.where("status = 'released'"), entry.name, resumed)
+        self.target.store.append(cards.where("status = 'released'").fillna("", TEXT_COLUMNS), entry.name, resumed)
         self.quarantine.upsert(entry.number, cards)
 
     def _mend(self, entry: Entry, resumed: bool) -> None:
         changes = entry.read("changes")
-        values = changes.groupBy("id").pivot("field", list(TEXT_COLUMNS)).agg(F.first("new_value"))
+        values = changes.groupBy("id", "date").pivot("field", list(TEXT_COLUMNS)).agg(F.first("new_value"))
         self.target.store.update(values, entry.name)
         self.change_log.merge(entry.number, changes)
 
+    def _reload(self, entry: Entry, resumed: bool) -> None:
+        runs, places, rejected = entry.read("runs"), entry.read("places"), entry.read("quarantine")
+        changes, kept = places.where("change IS NOT NULL"), places.where("change IS DISTINCT FROM 'removed'")
+        waiting = rejected.where("status <> 'released'").withColumn("outcome", F.lit("rejected"))
+        cards = kept.withColumn("outcome", F.lit("kept")).unionByName(waiting, allowMissingColumns=True)
+        withdrawn = attach(self.quarantine.read(), runs.select(*RUN_KEY), RUN_KEY, "left_semi")
+        changed = changes.select(*RUN_KEY).union(runs.where("is_new").select(*RUN_KEY)).distinct()
+        pages = places.unionByName(runs.withColumn("page_num", F.lit(0)), allowMissingColumns=True)
+        with _alongside(
+            lambda: self.quarantine.merge(entry.number, rejected, withdrawn),
+            lambda: self.reload_log.merge(entry.number, changes),
+            lambda: self._file(entry, "runs", runs),
+            lambda: self._file(entry, "origins", cards),
+        ):
+            listings, pages = (attach(rows, changed, RUN_KEY, "left_semi") for rows in (kept, pages))
+            write_snapshots(listings, pages, self.target.snapshot_dir, f"{self.target.work_dir}/_replaced/{entry.name}")
+            outdated = changes.where("change <> 'added'").selectExpr("id", "stored_date AS date")
+            if not changes.isEmpty():
+                self.target.store.exchange(outdated, changes.where("change <> 'removed'"), entry.name)
+
+    def _file(self, entry: Entry, table: str, rows: DataFrame) -> None:
+        """Put what stays of an entry into the folders of its days, unless an earlier attempt has."""
+        names = StructType.fromDDL(_FILED[table]).names
+        rows = rows.selectExpr(*names, f"{entry.number}L AS entry", "string(run_date) AS day")
+        with staging(self.spark, self.target.work_dir) as folder:
+            rows.write.parquet(folder, partitionBy="day")
+            for name in matching(self.spark, folder, "day=*"):
+                place = f"{self._days}/{name.removeprefix('day=')}/{table}/{entry.name}"
+                if not exists(self.spark, place):
+                    move(self.spark, f"{folder}/{name}", place)
+
+    def _filed(self, table: str, days: Sequence[datetime.date]) -> DataFrame:
+        schema = StructType.fromDDL(f"{_FILED[table]}, entry bigint")
+        if folders := [folder for day in days if exists(self.spark, folder := f"{self._days}/{day}/{table}")]:
+            return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        return no_rows(self.spark, schema)
+
     def _table(self, name: str, schema: str, keys: tuple[str, ...] = ()) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.target.work_dir}/{name}", StructType.fromDDL(schema), keys)
+
+
+@contextmanager
+def _alongside(*steps: Callable[[], None]) -> Iterator[None]:
+    """Run small steps while the block runs. All have ended when it is left, however it is."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(step) for step in steps]
+        yield
+    for step in running:
+        step.result()

@@ -1,9 +1,10 @@
 """The load itself: from checked cards to a quarantine, dated CSV snapshots and the store.
 
-Its cost follows the runs that it loads. Pages of other runs are not parsed, and the store is read only for feeds
-that are not yet known to hold a date.
+Its cost follows the runs that it loads. Pages of other runs are not parsed, and of a store of files only the batches
+that came after the last load are looked at.
 """
 
+import datetime
 from enum import Enum
 from typing import NamedTuple
 
@@ -11,13 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estateflow.functions.feeds import feed_slug, snapshot_name, table_name, template_slug
-from estateflow.operators.cards import captured_cards, flag_faults, interpret_cards, once_each, received_cards
+from estateflow.operators.cards import (
+    captured_cards,
+    delivered_cards,
+    flag_faults,
+    interpret_cards,
+    once_each,
+    received_cards,
+)
 from estateflow.operators.cutoff import DAILY_CUTOFF, Cutoff, with_load_mode
 from estateflow.operators.joins import attach, may_occur_in, narrow
-from estateflow.plans.ingest.journal import LOAD, Entry, Journal, LoadTarget, read_entries
-from estateflow.schemas import RUN_KEY, conform
+from estateflow.plans.ingest.journal import LOAD, Journal, LoadTarget
+from estateflow.schemas import CARD_KEY, RUN_KEY, conform
 from estateflow.sources.files import is_present
 from estateflow.sources.filesystem import exists
+from estateflow.sources.stores import ListingStore
 from estateflow.workspace import materialize, short_lived_tables
 
 
@@ -33,7 +42,8 @@ class LoadResult(NamedTuple):
     """What one call loaded, an earlier load that it finished included.
 
     ``runs`` has each run's ``snapshot_name``, ``is_initial``, ``is_refused`` and the reason as ``refusal``.
-    ``listings`` are the appended rows, with the key of the card that each came from.
+    ``listings`` are the appended rows, with the key of the card that each came from. Both can be read until the
+    application ends.
     """
 
     runs: DataFrame
@@ -53,10 +63,9 @@ def load_pages(
     lacks its table, and a later load takes it once the table is there.
     """
     spark, captures = captures.sparkSession, conform(captures, "page_snapshots")
-    with short_lived_tables(spark):
-        journal = Journal.open(spark, target)
+    with Journal.open(spark, target) as journal:
         runs, captures = _open_runs(journal, captures, feeds)
-        cards = materialize(flag_faults(interpret_cards(captured_cards(captures))), "cards")
+        cards = materialize(checked_cards(captures), "cards")
         return _load(journal, cards, runs, mode, cutoff, has_repeats=False)
 
 
@@ -69,28 +78,84 @@ def load_cards(
 ) -> LoadResult:
     """Like ``load_pages``, for cards that the crawler has extracted itself."""
     spark, raw_cards = raw_cards.sparkSession, conform(raw_cards, "raw_cards")
-    with short_lived_tables(spark):
-        journal = Journal.open(spark, target)
+    with Journal.open(spark, target) as journal:
         runs, raw_cards = _open_runs(journal, raw_cards, feeds)
         cards = flag_faults(received_cards(raw_cards)).selectExpr("*", "bigint(NULL) AS capture_id")
         return _load(journal, cards, runs, mode, cutoff, has_repeats=True)
 
 
+def append_delivery(raw_cards: DataFrame, store: ListingStore, batch: str | None = None) -> None:
+    """Append all cards of a delivery to their feeds' tables, with no cutoff or snapshot, and only once.
+
+    The delivery is known by the name ``batch``, or else by its cards, in whatever order they come. Each id is a UUID
+    made from that name and the card's place, so even a store that knows no batches sees which rows it has.
+    """
+    with short_lived_tables(raw_cards.sparkSession):
+        cards = materialize(delivered_cards(raw_cards), "delivery")
+        if batch is None:
+            size, checksum = cards.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
+            batch = f"{size} cards, checksum {checksum}"
+        digest = F.md5(F.to_json(F.struct(F.lit(batch), *CARD_KEY)))
+        name_based = F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
+        rows = cards.withColumns({"id": name_based, "loaded_at": F.col("fetched_at"), "table_name": F.col("feed")})
+        store.append(rows, batch, resumed=True)
+
+
+def checked_cards(captures: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """The cards of captured pages, interpreted and with their faults flagged; with ``runs``, at least theirs."""
+    if runs is not None:
+        captures = narrow(captures, runs.select(*RUN_KEY))
+    return flag_faults(interpret_cards(captured_cards(captures)))
+
+
 def list_runs(rows: DataFrame, feeds: DataFrame | None = None) -> DataFrame:
-    """The runs that captures or cards belong to, each with its ``table_name`` and ``snapshot_name``."""
-    runs, slug = rows.select(*RUN_KEY).distinct(), feed_slug("feed")
+    """The runs that captures or cards belong to, each with its ``table_name`` and ``snapshot_name``.
+
+    ``captures`` is a checksum that changes when the run gets another capture; for cards it is null.
+    """
+    capture = "xxhash64(capture_id)" if "capture_id" in rows.columns else "NULL"
+    runs, slug = rows.groupBy(*RUN_KEY).agg(F.expr(f"sum({capture}::DECIMAL(28)) AS captures")), feed_slug("feed")
     if feeds is not None:
-        runs, slug = runs.join(feeds, "feed"), template_slug("url_template")
-    return runs.select(
-        *RUN_KEY, table_name(slug).alias("table_name"), snapshot_name(slug, "run_date").alias("snapshot_name")
-    )
+        runs, slug = runs.join(feeds.select("feed", "url_template"), "feed"), template_slug("url_template")
+    named = runs.withColumns({"table_name": table_name(slug), "snapshot_name": snapshot_name(slug, "run_date")})
+    return named.drop("url_template")
+
+
+def run_days(rows: DataFrame) -> list[datetime.date]:
+    """The distinct values of ``run_date``, ascending."""
+    return sorted(day for (day,) in rows.select("run_date").distinct().collect())
+
+
+def with_stored(feeds: DataFrame, store: ListingStore, facts: DataFrame) -> DataFrame:
+    """Add to configured feeds what a store says about each ``feed``; some stores know only the table's name."""
+    key = F.col("feed") if store.feed_key == "feed" else table_name(template_slug("url_template"))
+    return feeds.join(facts.withColumnRenamed("feed", "_stored"), key == F.col("_stored"), "left").drop("_stored")
+
+
+def with_totals(feeds: DataFrame, store: ListingStore, totals: DataFrame) -> DataFrame:
+    """Add to configured feeds their ``stored_rows`` and ``max_date`` from the store's ``latest_dates``."""
+    return with_stored(feeds, store, totals).fillna({"stored_rows": 0})
+
+
+def next_modes(feeds: DataFrame, target: LoadTarget) -> DataFrame:
+    """Add to configured feeds ``stored_rows``, ``max_date`` and whether the next run ``is_initial``. Only reads.
+
+    The next load begins by finishing one that was stopped, so the dates that such a load will bring count for the mode.
+    """
+    states = with_totals(feeds, target.store, target.store.latest_dates())
+    stopped = Journal(feeds.sparkSession, target).unfinished()
+    if stopped is None or stopped.kind != LOAD:
+        return states.withColumn("is_initial", F.isnull("max_date"))
+    coming = stopped.read("cards").where("outcome = 'kept'").groupBy("feed").agg(F.max("date").alias("coming"))
+    states = states.join(coming, "feed", "left")
+    return states.selectExpr("* EXCEPT (coming)", "coalesce(max_date, coming) IS NULL AS is_initial")
 
 
 def _open_runs(journal: Journal, rows: DataFrame, feeds: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """The runs that a stopped load did not hold, each with its ``refusal``, and the rows that are worth reading."""
     spark, target, runs = journal.spark, journal.target, list_runs(rows, feeds)
-    if inherited := _loads(journal):
-        runs = runs.join(read_entries(inherited, "runs"), list(RUN_KEY), "left_anti")
+    if (inherited := journal.delivered(LOAD, "runs")) is not None:
+        runs = runs.join(inherited, list(RUN_KEY), "left_anti")
     refusal = F.when(~target.store.has_table(F.col("table_name")), "no_table")
     if has_snapshots := exists(spark, target.snapshot_dir):
         refusal = refusal.when(is_present(spark, target.snapshot_dir, "snapshot_name"), "loaded_before")
@@ -106,31 +171,18 @@ def _load(
     journal: Journal, cards: DataFrame, runs: DataFrame, mode: LoadMode, cutoff: Cutoff, has_repeats: bool
 ) -> LoadResult:
     """Decide the fate of every run and card, record it in the journal, and deliver it."""
-    entry, runs = journal.new_entry(LOAD), runs.withColumn("loaded_at", F.localtimestamp())
+    entry = journal.new_entry(LOAD)
+    runs = runs.withColumns({"mode": F.lit(mode.value), "loaded_at": F.localtimestamp()})
     if mode is LoadMode.AUTO:
-        runs = _with_modes(journal, runs, cards)
+        dated = journal.dated_feeds(runs.where("refusal IS DISTINCT FROM 'no_table'"))
+        runs = with_load_mode(runs, cards, dated, loaded="NOT is_refused")
     else:
-        runs = runs.withColumns({"is_initial": F.lit(mode is LoadMode.FULL), "card_rows": F.lit(None).cast("bigint")})
+        sizes = cards.groupBy(*RUN_KEY).agg(F.count("*").alias("card_rows"))
+        runs = runs.join(sizes, list(RUN_KEY), "left").withColumn("is_initial", F.lit(mode is LoadMode.FULL))
     runs = entry.record("runs", runs)
 
     accepted = runs.where("NOT is_refused").select(*RUN_KEY, "table_name", "snapshot_name", "is_initial", "loaded_at")
     cards = cutoff.decide(attach(cards, accepted, RUN_KEY)).where("outcome <> 'cut'")
     entry.record("cards", (once_each(cards) if has_repeats else cards).withColumn("id", F.uuid()))
     journal.commit(entry)
-    loads = _loads(journal)
-    return LoadResult(read_entries(loads, "runs"), read_entries(loads, "cards").where("outcome = 'kept'"))
-
-
-def _with_modes(journal: Journal, runs: DataFrame, cards: DataFrame) -> DataFrame:
-    """Add each run's mode, and whether its feed ``is_newly_dated``: found to hold a date, or getting its first."""
-    known = journal.dated_feeds.read().withColumn("was_known", F.lit(True))
-    runs = runs.join(known, "feed", "left")
-    in_doubt = runs.where("NOT is_refused AND was_known IS NULL").select("feed", "table_name").distinct()
-    dated = known.select("feed").union(journal.target.store.dated_feeds(in_doubt).select("feed")).distinct()
-    return with_load_mode(runs, cards, dated, loaded="NOT is_refused").selectExpr(
-        "* EXCEPT (was_known)", "was_known IS NULL AND (brings_date OR NOT is_initial) AS is_newly_dated"
-    )
-
-
-def _loads(journal: Journal) -> list[Entry]:
-    return [entry for entry in journal.delivered if entry.kind == LOAD]
+    return LoadResult(journal.delivered(LOAD, "runs"), journal.delivered(LOAD, "cards").where("outcome = 'kept'"))

@@ -13,12 +13,12 @@ from estateflow.operators.extraction import explode_records, find_records
 from estateflow.operators.joins import may_occur_in, narrow
 from estateflow.operators.markup import Field
 from estateflow.plans.crawl.undated import with_inferred_dates
-from estateflow.plans.ingest.journal import LOAD, MEND, RELEASE, Journal, LoadTarget, read_entries
-from estateflow.plans.ingest.loader import load_pages
+from estateflow.plans.ingest.journal import LOAD, MEND, RELEASE, Journal, LoadTarget
+from estateflow.plans.ingest.loader import load_pages, run_days
 from estateflow.schemas import CARD_KEY, TEXT_COLUMNS, conform
 from estateflow.sources.stores import FileStore, ListingStore
 from estateflow.sources.tables import read_captures, read_tables
-from estateflow.workspace import materialize, short_lived_tables
+from estateflow.workspace import materialize
 
 _CAPTURED_CARD = [*CARD_KEY, "capture_id"]
 
@@ -46,9 +46,7 @@ def release_cards(captures: DataFrame, target: LoadTarget, cutoff: Cutoff = DAIL
     inferred. A card of a first load is 'released'. One of a later load is 'cut_off' if it lies behind its lane's
     stop card or is one itself, and else 'held' while it has no date. Repaired cards stop no others.
     """
-    spark = captures.sparkSession
-    with short_lived_tables(spark):
-        journal = Journal.open(spark, target)
+    with Journal.open(captures.sparkSession, target) as journal:
         waiting = journal.quarantine.read().where("status <> 'released'")
         layout = {name: CARD_LAYOUT[name] for name in ("location", "day")}
         reread = _read_again(captures, waiting, layout | {"outer": Field(CARD_LAYOUT["location"].path[:1])})
@@ -69,27 +67,25 @@ def fill_lost_values(
 ) -> DataFrame:
     """Where a loaded listing has '' and ``layout`` finds a value in its card, store that value under the same id.
 
-    Returns the changes, which also go to the change log. The target's store must be a ``FileStore``.
+    Returns the changes, which also go to the change log. The target's store must be a ``FileStore``; only the
+    months in which the days of these captures have put listings are read.
     """
     if strays := layout.keys() - REPAIRED_LAYOUT.keys():
         raise ValueError(f"listings do not store {', '.join(sorted(strays))} as extracted")
-    spark, has_gap = captures.sparkSession, " OR ".join(f"{name} = ''" for name in layout)
-    with short_lived_tables(spark):
-        journal = Journal.open(spark, target)
-        if loads := journal.finished(LOAD):
-            origins = read_entries(loads, "cards").where(f"outcome = 'kept' AND ({has_gap})")
-            stored = target.store.read_appended().where(has_gap).select("id", *layout)
-            gaps = materialize(stored.join(origins.select("id", *_CAPTURED_CARD), "id"), "gaps")
-            reread = _read_again(captures, gaps, layout).select(*_CAPTURED_CARD, F.struct(*layout).alias("new"))
-            pairs = ", ".join(f"'{name}', if({name} = '', new.{name}, NULL)" for name in layout)
-            changes = gaps.join(reread, _CAPTURED_CARD).selectExpr(
-                "id", *CARD_KEY, f"stack({len(layout)}, {pairs}) AS (field, new_value)"
-            )
-            entry = journal.new_entry(MEND)
-            if not entry.record("changes", changes.where("new_value <> ''")).isEmpty():
-                journal.commit(entry)
-    mends = [entry for entry in journal.delivered if entry.kind == MEND]
-    return read_entries(mends, "changes") if mends else journal.change_log.read().limit(0)
+    has_gap = " OR ".join(f"{name} = ''" for name in layout)
+    with Journal.open(captures.sparkSession, target) as journal:
+        origins = journal.origins(run_days(captures)).where("outcome = 'kept'").select("id", "date", *_CAPTURED_CARD)
+        gaps = materialize(target.store.find(origins).where(has_gap).select("id", *layout).join(origins, "id"), "gaps")
+        reread = _read_again(captures, gaps, layout).select(*_CAPTURED_CARD, F.struct(*layout).alias("new"))
+        pairs = ", ".join(f"'{name}', if({name} = '', new.{name}, NULL)" for name in layout)
+        changes = gaps.join(reread, _CAPTURED_CARD).selectExpr(
+            "id", "date", *CARD_KEY, f"stack({len(layout)}, {pairs}) AS (field, new_value)"
+        )
+        entry = journal.new_entry(MEND)
+        if not entry.record("changes", changes.where("new_value <> ''")).isEmpty():
+            journal.commit(entry)
+    changes = journal.delivered(MEND, "changes")
+    return journal.change_log.read().limit(0) if changes is None else changes.drop("date")
 
 
 def _loaded_target(

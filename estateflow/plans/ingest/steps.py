@@ -10,11 +10,11 @@ from estateflow.functions import feeds as urls
 from estateflow.operators.cards import captured_cards, delivered_cards, flag_faults, interpret_cards, page_counts
 from estateflow.operators.cutoff import DAILY_CUTOFF
 from estateflow.operators.joins import attach
-from estateflow.plans.ingest.loader import list_runs
+from estateflow.plans.ingest.loader import append_delivery, list_runs
 from estateflow.schemas import CARD_FIELDS, CARD_KEY, CONTENT_COLUMNS, PAGE_KEY, RUN_KEY, TEXT_COLUMNS
 from estateflow.sources.files import is_present, read_files
 from estateflow.sources.snapshots import parse_snapshots, write_snapshots
-from estateflow.sources.stores import ConnectorStore, FileStore
+from estateflow.sources.stores import FileStore, ListingStore
 from estateflow.sources.tables import read_captures, read_table, read_tables
 from estateflow.workspace import materialize, new_folder
 
@@ -151,8 +151,13 @@ def sink_csv_snapshot(spark: SparkSession, data_dir: str, snapshot_dir: str | No
 
 
 @job
-def sink_table_append(spark: SparkSession, data_dir: str, store: FileStore | ConnectorStore | None = None) -> DataFrame:
-    """Append every delivered card to a store, by default a trial one on top of the listings, and read it back."""
+def sink_table_append(
+    spark: SparkSession, data_dir: str, store: ListingStore | None = None, batch: str | None = None
+) -> DataFrame:
+    """Append every delivered card to a store, by default a trial one on top of the listings, and read it back.
+
+    A delivery is known by the name ``batch``, or else by its content, so one that is tried again arrives once.
+    """
     store = store or FileStore(spark, new_folder(spark, "store"), history=read_table(spark, data_dir, "listings"))
-    store.append(_identified(spark, data_dir).selectExpr("*", "fetched_at AS loaded_at", "feed AS table_name"))
+    append_delivery(read_table(spark, data_dir, "raw_cards"), store, batch)
     return store.read().selectExpr(*CONTENT_COLUMNS)

@@ -178,6 +178,28 @@ def page_html(cards=(), labels=()):
     return f"<!DOCTYPE html>\r\n<main>{''.join(map(card_html, cards))}</main><nav>{links}</nav>{decoys}"
 
 
+def captures_of(*fetches):
+    """Captures in the order of their fetching, from ``(feed, day of March 2024, page, cards or None)``.
+
+    A card is given by its title and the day of March that it shows, as in "a9", or in full.
+    """
+
+    def card(short):
+        return dict(title=short[0], location=f"A, {HANOI}", day=f"{short[1:]}/03/2024")
+
+    return [
+        dict(
+            capture_id=number,
+            feed=name,
+            run_date=date(2024, 3, day),
+            page_num=page,
+            fetched_at=datetime(2024, 3, day, 0, number),
+            html=cards and page_html([card(each) if isinstance(each, str) else each for each in cards]),
+        )
+        for number, (name, day, page, cards) in enumerate(fetches)
+    ]
+
+
 def _captures(rng):
     labels = [["1", "2", "1.030"], ["9", " <b>1</b>&#50;\xa0"], ["7"], ["8"], ["0"]]
     labels += [["3", "»"], ["1 <b>2</b>"], ["1" * 10], []]

@@ -5,6 +5,7 @@ from datetime import date
 from functools import cache
 from html.parser import HTMLParser
 from itertools import takewhile
+from pathlib import Path
 
 from estateflow.operators.markup import VOID_TAGS, Field, Selector
 from estateflow.schemas import CARD_FIELDS, LISTING_COLUMNS, PAGE_KEY, RUN_KEY, TEXT_COLUMNS
@@ -158,6 +159,25 @@ def load_all_feeds(data_dir):
     return appended, is_initial
 
 
+def earliest_captures(data_dir):
+    pages = grouped(table_rows(data_dir, "page_snapshots"), *PAGE_KEY).values()
+    return [min(captures, key=lambda row: (row["fetched_at"], row["capture_id"])) for captures in pages]
+
+
+def changes_between(old_dir, new_dir):
+    """The places in which the loads of two sets of tables differ."""
+    place = [*PAGE_KEY, "card_pos"]
+    old, new = (
+        {key_of(card, place): pick(card, *place, *LISTING_COLUMNS[:-1]) for card in load_all_feeds(data_dir)[0]}
+        for data_dir in (old_dir, new_dir)
+    )
+    return [
+        dict(row, change="added" if key not in old else "replaced" if key in new else "removed")
+        for key, row in (old | new).items()
+        if old.get(key) != new.get(key)
+    ]
+
+
 def page_totals(data_dir):
     totals = {}
     for page in latest_pages(data_dir):
@@ -219,3 +239,10 @@ def records_by_id(files):
     sound = [row for row in snapshot_records(files) if not row["reject_reason"]]
     ranked = sorted(sound, key=lambda row: (*key_of(row, ["path", *TEXT_COLUMNS]), row["date"] or date.min))
     return {row["id"]: pick(row, *RUN_KEY, *LISTING_COLUMNS) for row in reversed(ranked)}
+
+
+def saved_listings(snapshot_dir):
+    """The records of all snapshots in a place."""
+    contents = [path.read_bytes().decode() for path in Path(snapshot_dir).glob("*/*.csv")]
+    files = [dict(path="any 2024-01-01/file", content=content) for content in contents]
+    return [pick(row, *LISTING_COLUMNS) for row in snapshot_records(files)]

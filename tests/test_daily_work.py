@@ -7,12 +7,25 @@ import pytest
 
 from estateflow.operators.markup import Field, Selector
 from estateflow.plans.ingest import daily
-from estateflow.plans.ingest.journal import Journal, LoadTarget
+from estateflow.plans.ingest.journal import Journal
 from estateflow.plans.ingest.repairs import reextract_stored_listings, release_quarantined_cards
 from estateflow.schemas import CARD_KEY, PAGE_KEY, RUN_KEY
+from estateflow.sources import stores
 from estateflow.sources.stores import FileStore
 from tests import awkward, brute_force
-from tests.support import Stopped, assert_same_rows, grouped, key_of, pick, stop_after, table_rows, write_tables
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    grouped,
+    journal_in,
+    key_of,
+    pick,
+    records,
+    stop_after,
+    stopping_at,
+    table_rows,
+    write_tables,
+)
 
 
 def expected_ledger(data_dir):
@@ -40,17 +53,17 @@ def expected_ledger(data_dir):
 
 
 def test_the_ledger_accounts_for_every_card_and_a_loaded_day_is_left_alone(spark, sample_dir, tmp_path):
-    assert_same_rows(daily.load_run_day(spark, sample_dir, str(tmp_path)), expected_ledger(sample_dir))
+    assert_same_rows(daily.load_captured_days(spark, sample_dir, str(tmp_path)), expected_ledger(sample_dir))
     files = set(tmp_path.rglob("*"))
-    daily.load_run_day(spark, sample_dir, str(tmp_path))
+    daily.load_captured_days(spark, sample_dir, str(tmp_path))
     assert set(tmp_path.rglob("*")) == files
 
 
 def test_a_day_that_stopped_between_load_and_ledger_is_finished(spark, awkward_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_after(patch, daily, "_update_totals", 1, "true")
-        daily.load_run_day(spark, awkward_dir, str(tmp_path))
-    assert_same_rows(daily.load_run_day(spark, awkward_dir, str(tmp_path)), expected_ledger(awkward_dir))
+        stop_after(patch, daily, "with_totals", 0, "true")
+        daily.load_captured_days(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(daily.load_captured_days(spark, awkward_dir, str(tmp_path)), expected_ledger(awkward_dir))
 
 
 def one_page_for_each_mode(folder, html):
@@ -134,23 +147,17 @@ def test_lost_values_of_the_sample_are_filled_in(spark, sample_dir):
     assert_same_rows(reextract_stored_listings(spark, sample_dir), expected)
 
 
-def test_a_stopped_update_is_finished_under_the_same_ids(spark, tmp_path, monkeypatch):
+def test_a_stopped_update_is_finished_under_the_same_ids(spark, tmp_path):
     cards = [dict(title="a", price="1 tỷ", day="10/03/2024"), dict(title="b", day="10/03/2024")]
     html = awkward.page_html(cards).replace("re__card-config-price ", "big re__card-config-price ")
     data_dir, output = one_page_for_each_mode(tmp_path, html), f"{tmp_path}/with space and 100%"
-    store, before = FileStore(spark, f"{output}/store"), []
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        update = FileStore.update
-
-        def update_some(*args):
-            before.extend(store.read().toArrow().to_pylist())
-            stop_after(patch, FileStore, "append", 1, "feed = 'flats'")
-            update(*args)
-
-        patch.setattr(FileStore, "update", update_some)
+    store = FileStore(spark, f"{output}/store")
+    with stopping_at(stores, "move", lambda spark, source, target: "batch=update" in target):
         reextract_stored_listings(spark, data_dir, output)
+    before = records(store.read())
+    assert [row["price"] for row in before] == [""] * 4
 
     assert [reextract_stored_listings(spark, data_dir, output).count() for _ in range(2)] == [2, 0]
     assert_same_rows(store.read(), [dict(row, price="1 tỷ" if row["title"] == "a" else "") for row in before])
-    log = Journal(spark, LoadTarget.in_folder(spark, output)).change_log.read().select("id", "field")
+    log = journal_in(spark, output).change_log.read().select("id", "field")
     assert_same_rows(log, [dict(id=row["id"], field="price") for row in before if row["title"] == "a"])
