@@ -1,4 +1,4 @@
-"""The command line: ``python -m estateflow list`` and ``python -m estateflow run <job> <data_dir>``."""
+"""The command line: ``python -m estateflow list``, ``run <job> <data_dir>`` and ``expired --store <store>``."""
 
 import argparse
 import datetime
@@ -10,12 +10,16 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from estateflow.catalog import Job, all_jobs
+from estateflow.plans.ingest.journal import RETENTION_DAYS, Journal, LoadTarget
 from estateflow.session import build_session
 from estateflow.sources.database import Database
 from estateflow.sources.feed_tables import FeedTables
+from estateflow.sources.sql_tables import SqlStore
 from estateflow.sources.stores import ConnectorStore, FileStore, ListingStore
+from estateflow.sources.tables import LiveListings
 
-_JOB_OPTIONS = ("output_dir", "database", "store", "snapshot_dir", "run_date", "lanes", "batch")
+_DATABASES = ("database", "source_database")
+_JOB_OPTIONS = (*_DATABASES, *"output_dir table source_table store snapshot_dir run_date lanes batch".split())
 
 
 def _day(text: str) -> datetime.date:
@@ -27,29 +31,40 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _places() -> argparse.ArgumentParser:
+    places = argparse.ArgumentParser(add_help=False)
+    places.add_argument("--output-dir", help="where the job keeps its tables; give the same one again to resume")
+    places.add_argument(
+        "--store",
+        help="a folder of listing files, or a JSON file: the options of each table behind a connector or, with "
+        "--store-format jdbc, the settings of a database that has one table per feed unless the option 'table' is set",
+    )
+    places.add_argument("--store-format", default="parquet", help="the store's format (default: %(default)s)")
+    places.add_argument("--store-option", type=_setting, action="append", default=[], metavar="NAME=VALUE")
+    places.add_argument("--snapshot-dir", help="where the dated CSV snapshots go")
+    places.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    return places
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="estateflow", description="Load and analyse property listings on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
-    run = commands.add_parser("run", help="run one job")
+    expired = commands.add_parser("expired", parents=[_places()], help="name the journal's folders that may be removed")
+    expired.add_argument("--retention-days", type=int, default=RETENTION_DAYS, help="default: %(default)s")
+    run = commands.add_parser("run", parents=[_places()], help="run one job")
     run.add_argument("job")
     run.add_argument("data_dir", help="folder that holds the input tables as <name>.parquet")
-    run.add_argument("--output-dir", help="where the job keeps its tables; give the same one again to resume")
+    run.add_argument("--listings-from", metavar="FOLDER", help="read the table 'listings' from this store of files")
     run.add_argument("--database", type=Path, help="JSON file with a JDBC 'url' and its 'properties'")
-    run.add_argument(
-        "--store",
-        help="a folder of listing files, or a JSON file: the options of each table behind a connector or, "
-        "with --store-format jdbc, the settings of a database with one table per feed",
-    )
-    run.add_argument("--store-format", default="parquet", help="the store's format (default: %(default)s)")
-    run.add_argument("--store-option", type=_setting, action="append", default=[], metavar="NAME=VALUE")
-    run.add_argument("--snapshot-dir", help="where the dated CSV snapshots go")
-    run.add_argument("--run-date", type=_day, help="load only the runs of this day: yyyy-mm-dd or 'today'")
+    run.add_argument("--table", help="the table of that database to read or append to")
+    run.add_argument("--source-database", type=Path, help="like --database, for the one that a copy reads")
+    run.add_argument("--source-table", help="the table that a copy reads")
+    run.add_argument("--run-date", type=_day, help="the day to load or to plan: yyyy-mm-dd or 'today'")
     run.add_argument("--lanes", type=int, help="how many lanes the crawler read each feed in")
     run.add_argument("--batch", help="a name for this delivery, under which it is appended once")
     run.add_argument("--save", metavar="PATH", help="write the result to this new folder instead of showing its head")
     run.add_argument("--format", default="parquet", help="format for --save (default: %(default)s)")
-    run.add_argument("--master", help="Spark master, unless spark-submit sets it")
     return parser
 
 
@@ -64,35 +79,50 @@ def _database(spark: SparkSession, path: Path) -> Database:
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> ListingStore:
     if args.store_format == "jdbc":
-        return FeedTables(_database(spark, Path(args.store)))
+        database, table = _database(spark, Path(args.store)), dict(args.store_option).get("table")
+        return SqlStore(database, table) if table else FeedTables(database)
     if args.store.endswith(".json"):
         return ConnectorStore(spark, args.store_format, json.loads(Path(args.store).read_text(encoding="utf-8")))
     return FileStore(spark, args.store, args.store_format, dict(args.store_option))
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser, jobs = _parser(), all_jobs()
-    args = parser.parse_args(argv)
-    if args.command == "list":
-        _print_jobs(jobs)
-        return
+def _print_expired(args: argparse.Namespace) -> None:
+    spark = build_session(args.master)
+    target = LoadTarget.in_folder(spark, args.output_dir, None, args.store and _store(spark, args), args.snapshot_dir)
+    for folder in Journal(spark, target).expired(retention_days=args.retention_days):
+        print(folder)
 
-    if args.job not in jobs:
-        parser.error(f"there is no job {args.job!r}; 'estateflow list' names them all")
+
+def _run(parser: argparse.ArgumentParser, job: Job, args: argparse.Namespace) -> None:
     options = {name: getattr(args, name) for name in _JOB_OPTIONS if getattr(args, name) is not None}
-    parameters = inspect.signature(jobs[args.job]).parameters
+    parameters = inspect.signature(job).parameters
     for name in options.keys() - parameters.keys():
         parser.error(f"{args.job} takes no --{name.replace('_', '-')}")
 
-    spark = build_session(args.master)
-    if args.database:
-        options["database"] = _database(spark, args.database)
+    spark, data_dir = build_session(args.master), args.data_dir
+    options |= {name: _database(spark, options[name]) for name in _DATABASES if name in options}
     if args.store:
         options["store"] = _store(spark, args)
         if not isinstance(options["store"], parameters["store"].annotation):
             parser.error(f"{args.job} cannot work on that kind of store")
-    result = jobs[args.job](spark, args.data_dir, **options)
+    if args.listings_from:
+        live = FileStore(spark, args.listings_from, args.store_format, dict(args.store_option))
+        data_dir = LiveListings(data_dir, live)
+    result = job(spark, data_dir, **options)
     if args.save:
         result.write.save(args.save, args.format, header=True)
     else:
         result.show(truncate=40)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser, jobs = _parser(), all_jobs()
+    args = parser.parse_args(argv)
+    if args.command == "list":
+        _print_jobs(jobs)
+    elif args.command == "expired":
+        _print_expired(args)
+    elif args.job in jobs:
+        _run(parser, jobs[args.job], args)
+    else:
+        parser.error(f"there is no job {args.job!r}; 'estateflow list' names them all")

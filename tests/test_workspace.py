@@ -1,5 +1,6 @@
 """The shared workspace and the command line."""
 
+import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +10,7 @@ import pytest
 from estateflow.cli import main
 from estateflow.session import default_settings
 from estateflow.sources.database import open_database
-from estateflow.workspace import materialize, shared_root, short_lived_tables
+from estateflow.workspace import in_stages, materialize, shared_root, short_lived_tables
 from tests.support import assert_same_rows, settings, stated_result
 
 CLUSTER = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
@@ -24,6 +25,21 @@ def test_tables_go_to_the_configured_folder_and_only_short_lived_ones_are_remove
     assert [path.name.split("-")[0] for path in (tmp_path / "estateflow").iterdir()] == ["lasting"]
 
 
+def test_each_stage_releases_its_input_and_its_own_tables(spark, tmp_path):
+    def labels():
+        return sorted(path.name.split("-")[0] for path in tmp_path.glob("estateflow/*"))
+
+    def double(rows):
+        seen.append(labels())
+        return materialize(rows, "scratch").selectExpr("2 * id AS id")
+
+    seen = []
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            assert in_stages(spark.range(1, 2), dict.fromkeys("abc", double)).collect() == [(8,)]
+    assert [*seen, labels()] == [[], ["a"], ["b"], ["c"]]
+
+
 def test_a_cluster_gets_no_machine_local_defaults():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(CLUSTER)
@@ -48,7 +64,7 @@ def test_the_command_line_runs_a_job(spark, awkward_dir, tmp_path):
     assert Path(tmp_path, "tables", "ad_price_history").is_dir()
 
 
-def test_the_command_line_loads_one_day_into_the_callers_store(spark, awkward_dir, tmp_path):
+def test_the_command_line_loads_one_day_into_the_callers_store(spark, awkward_dir, tmp_path, capsys):
     store = ["--store", f"{tmp_path}/store", "--store-format", "json", "--store-option", "compression=gzip"]
     run = ["--snapshot-dir", f"{tmp_path}/csv", "--run-date", "2024-03-10", "--lanes", "3"]
     main(["run", "load_card_batches", awkward_dir, *store, *run, "--save", f"{tmp_path}/result"])
@@ -57,6 +73,22 @@ def test_the_command_line_loads_one_day_into_the_callers_store(spark, awkward_di
     assert {path.name.split()[1] for path in (tmp_path / "csv").iterdir()} == {"2024-03-10"}
     assert spark.read.json(f"{tmp_path}/store", pathGlobFilter="*.gz").count() == len(loaded)
 
+    live = ["--listings-from", f"{tmp_path}/store", "--store-format", "json"]
+    main(["run", "typed_listings", awkward_dir, *live, "--save", f"{tmp_path}/typed"])
+    assert spark.read.parquet(f"{tmp_path}/typed").count() == len(loaded)
+    main(["expired", *store])
+    assert f"{tmp_path}/store/_loads/days/2024-03-10" in capsys.readouterr().out.splitlines()
+
+
+def test_the_command_line_copies_a_table_and_asks_it_for_its_dates(spark, database, tmp_path, capsys):
+    database.execute("CREATE TABLE old (feed VARCHAR(9), date DATE)", "INSERT INTO old VALUES ('f', '2024-02-03')")
+    (tmp_path / "database.json").write_text(json.dumps({"url": database.url}))
+    source = ["--source-database", f"{tmp_path}/database.json", "--source-table", "old"]
+    main(["run", "copy_sql_table", "unused", *source, "--database", source[1], "--table", "copied"])
+    capsys.readouterr()
+    main(["run", "max_date", "unused", "--store", source[1], "--store-format=jdbc", "--store-option", "table=copied"])
+    assert "f|2024-02-03" in capsys.readouterr().out
+
 
 @pytest.mark.parametrize("arguments", [["no_such_job", "data"], ["load_mode", "data", "--output-dir", "tables"]])
 def test_the_command_line_refuses_what_it_cannot_do(arguments):
