@@ -1,7 +1,12 @@
-"""Language identification by multinomial naive Bayes over hashed character n-grams."""
+"""Language identification by multinomial naive Bayes over hashed character n-grams.
+
+The matrix of log probabilities is counted and broadcast in blocks of a few dozen languages. Each block gives a text's
+best language and the sum of its languages' likelihoods, and these combine to the exact posterior over all of them.
+"""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,49 +15,41 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estateflow.llm.batches import struct, summarise_texts
+from estateflow.llm.batches import struct, summarise_texts, whole_text
 from estateflow.llm.letters import count_features, feature_blocks, previous
+from estateflow.operators.joins import attach
 
 UNDETERMINED = "und"
 MAX_ORDER = 4
-MAX_MATRIX_CELLS = 2**24
+BLOCK_CELLS = 2**23
 MIN_CONFIDENCE = 0.5
 
 # This share of each language's probability is spread evenly over all buckets, whatever the size of the corpus.
 _SMOOTHING = 0.1
 _MULTIPLIER = 0x9E3779B1
+# Logarithms of odds against "none of these": those of the best language, and those of all together.
+_EVIDENCE = "struct<lang: string, best: double, total: double>"
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """The learned languages, their log priors, and the broadcast matrix of log P(bucket | language)."""
+class LanguageBlock:
+    """Some languages, their log priors, and the broadcast matrix of log P(bucket | language)."""
 
-    languages: list[str]
+    languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: Broadcast
     bucket_bits: int
 
-    def predict(self, text: Column | str) -> Column:
-        """A struct of the whole text's likeliest ``lang`` and that language's posterior probability, ``score``.
+    def evidence(self, text: Column | str) -> Column:
+        return summarise_texts(text, self._weigh, _EVIDENCE)
 
-        Evenly spread n-grams compete in the posterior as "none of these", so a script that was never learned
-        scores near 0. Ties go to the first language by name. A text that is null or has no letter is ``und``
-        with score 0, as is every text if nothing was learned. No other row or column affects a prediction.
-        """
-        return summarise_texts(text, self._predict, "struct<lang: string, score: double>")
-
-    def _predict(self, texts: pa.Array) -> pa.Array:
-        if not self.languages:
-            return struct(lang=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
+    def _weigh(self, texts: pa.Array) -> pa.Array:
         likelihoods, grams = self._log_likelihoods(texts)
         # Each character is seen once in every order, so the evidence is scaled back by their number.
-        joint = likelihoods / MAX_ORDER + self.log_priors[:, None]
-        unknown = -grams * self.bucket_bits * np.log(2) / MAX_ORDER + self.log_priors.min()
-        best = joint.max(axis=0)
-        score = np.exp(-np.logaddexp.reduce(np.vstack((joint, unknown)) - best, axis=0))
-        has_letter = np.array([bool(found) for found in map(regex.compile(r"\p{L}").search, texts.to_pylist())])
-        choice = np.where(has_letter, joint.argmax(axis=0), len(self.languages))
-        return struct(lang=pa.array([*self.languages, UNDETERMINED]).take(choice), score=score * has_letter)
+        odds = (likelihoods + grams * self.bucket_bits * np.log(2)) / MAX_ORDER + self.log_priors[:, None]
+        odds[:, [not found for found in map(regex.compile(r"\p{L}").search, texts.to_pylist())]] = -np.inf
+        names = pa.array(self.languages).take(odds.argmax(axis=0))
+        return struct(lang=names, best=odds.max(axis=0), total=np.logaddexp.reduce(odds, axis=0))
 
     def _log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The product of the model with the texts' sparse count matrix, and each text's number of n-grams."""
@@ -67,6 +64,55 @@ class LanguageModel:
         return totals, grams
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The learned languages, in blocks by name."""
+
+    blocks: list[LanguageBlock]
+
+    def predict(self, text: Column | str) -> Column:
+        """A struct of the whole text's likeliest ``lang`` and that language's posterior probability, ``score``.
+
+        Evenly spread n-grams compete in the posterior as "none of these", with the prior of the rarest language, so
+        a script that was never learned scores near 0. Ties go to the first language by name. A text that is null or
+        has no letter is ``und`` with score 0, as is every text if nothing was learned. No other row or column affects
+        a prediction. A task holds all blocks at once; for many languages use ``identify``.
+        """
+        return _posterior(F.array(*(block.evidence(text) for block in self.blocks)).cast(f"array<{_EVIDENCE}>"))
+
+    def identify(self, documents: DataFrame) -> DataFrame:
+        """Each row as the struct ``row``, beside the ``guess`` that ``predict`` makes for its ``text``.
+
+        No task holds more than one block: each block scans the texts by itself, and their evidence meets by digest.
+        """
+        if len(self.blocks) < 2:
+            return documents.select(F.struct("*").alias("row"), self.predict("text").alias("guess"))
+        digest = F.unhex(F.sha2(whole_text("text"), 256)).alias("digest")
+        scans = (
+            documents.select(digest, F.lit(number).alias("block"), block.evidence("text").alias("evidence"))
+            for number, block in enumerate(self.blocks)
+        )
+        distinct = reduce(DataFrame.union, scans).groupBy("digest", "block").agg(F.min("evidence").alias("evidence"))
+        in_order = F.sort_array(F.collect_list(F.struct("block", "evidence")))["evidence"]
+        guesses = distinct.groupBy("digest").agg(_posterior(in_order).alias("guess"))
+        return attach(documents.select(F.struct("*").alias("row"), digest), guesses, ["digest"]).drop("digest")
+
+
+def _posterior(evidence: Column) -> Column:
+    """The prediction from an array of the blocks' evidence."""
+
+    def add(seen: Column, block: Column) -> Column:
+        high, low = F.greatest(seen["total"], block["total"]), F.least(seen["total"], block["total"])
+        leader = F.when(block["best"] > seen["best"], block).otherwise(seen)
+        return leader.withField("total", high + F.log1p(F.exp(low - high)))
+
+    def finish(seen: Column) -> Column:
+        return F.struct(seen["lang"].alias("lang"), F.exp(seen["best"] - seen["total"]).alias("score"))
+
+    none_of_these = F.struct(F.lit(UNDETERMINED), F.lit(-np.inf), F.lit(0.0)).cast(_EVIDENCE)
+    return F.aggregate(evidence, none_of_these, add, finish)
+
+
 def _hashed_ngrams(stream: np.ndarray, bits: int) -> np.ndarray:
     """For each order, the bucket of the n-gram that ends at each position."""
     hashes = np.zeros((MAX_ORDER + 1, len(stream)), np.uint32)
@@ -80,29 +126,34 @@ def fit_language_model(documents: DataFrame, bucket_bits: int = 18) -> LanguageM
     """Learn from the whole ``text`` of every row with a ``lang``; other columns are ignored.
 
     Repeated rows count each time, a null text counts only towards the prior, and an empty table teaches no
-    language. Raises ``ValueError`` if the matrix would outgrow ``MAX_MATRIX_CELLS``, which is 64 languages at the
-    default; use fewer bits for more.
+    language. There may be any number of languages.
     """
     labelled = documents.select("lang", "text").where("lang IS NOT NULL")
-    most = MAX_MATRIX_CELLS >> bucket_bits
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").limit(most + 1).collect())
-    if len(sizes) > most:
-        raise ValueError(f"more than {most} languages need fewer than {bucket_bits} bucket bits")
+    sizes = dict(labelled.groupBy("lang").count().collect())
+    features, rarest = partial(_hashed_ngrams, bits=bucket_bits), min(sizes.values(), default=1)
+
+    def fit(languages: tuple[str, ...]) -> LanguageBlock:
+        group = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
+        texts = labelled.where(F.col("lang").isin(*languages)).select(group.alias("group"), "text")
+        counts = count_features(texts, features, (len(languages), 2**bucket_bits))
+        shares = ((1 - _SMOOTHING) * row / max(row.sum(), 1) + _SMOOTHING / len(row) for row in counts)
+        matrix = np.array([np.log(row).astype(np.float32) for row in shares])
+        priors = np.log([sizes[language] / rarest for language in languages])
+        return LanguageBlock(languages, priors, documents.sparkSession.sparkContext.broadcast(matrix), bucket_bits)
 
-    group = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("lang")) - 1
-    features = partial(_hashed_ngrams, bits=bucket_bits)
-    counts = count_features(labelled.select(group.alias("group"), "text"), features, (len(sizes), 2**bucket_bits))
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    matrix = np.log((1 - _SMOOTHING) * shares + _SMOOTHING / 2**bucket_bits).astype(np.float32)
-    priors = np.log([size / sum(sizes.values()) for size in sizes.values()])
-    return LanguageModel(list(sizes), priors, documents.sparkSession.sparkContext.broadcast(matrix), bucket_bits)
+    return LanguageModel([fit(languages) for languages in batched(sorted(sizes), max(BLOCK_CELLS >> bucket_bits, 1))])
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """The rows, unchanged, whose ``text`` is likely enough to be in one learned language.
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE, label: str | None = None
+) -> DataFrame:
+    """The rows whose ``text`` is likely enough to be in one learned language, which goes into the column ``label``.
 
-    A model that has learned no language cannot judge; it rejects only the texts that have no letter.
+    Other columns are unchanged. A model that has learned no language cannot judge; it rejects only the texts that
+    have no letter, and labels the others ``und``.
     """
-    if not model.languages:
-        return documents.where(F.col("text").rlike(r"\p{L}"))
-    return documents.where(model.predict("text")["score"] >= min_confidence)
+    is_identified = F.col("guess.score") >= min_confidence if model.blocks else F.col("row.text").rlike(r"\p{L}")
+    row = F.col("row").withField(label, F.col("guess.lang")) if label else F.col("row")
+    # Coming out of a generator, a guess that both filters and labels is made only once.
+    guessed = model.identify(documents).withColumn("guess", F.explode_outer(F.array("guess")))
+    return guessed.where(is_identified).select(row.alias("row")).select("row.*")

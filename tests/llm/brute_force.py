@@ -1,4 +1,4 @@
-"""Slow and obvious versions of the operators, which share no code with them."""
+"""Slow and obvious versions of the operators, which share only constants with them."""
 
 import base64
 import hashlib
@@ -7,12 +7,16 @@ import os
 import re
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 import numpy as np
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
+from estateflow.llm.fingerprints import GEAR, Chunking
+
 
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
@@ -178,3 +182,48 @@ def run_summary(words):
     longest = max(runs, key=lambda run: run[1], default=None)
     described = (*longest, 1000 * longest[1] // longest[2]) if longest else (None,) * 4
     return len(runs), *described, sha256("".join("%d,%d,%d\n" % run for run in runs)), sha256(collapsed(words, runs))
+
+
+def plain_chunks(data, sizes):
+    gear, start, state = GEAR.tolist(), 0, 0
+    for at, byte in enumerate(data):
+        state, length = (2 * state + gear[byte]) % 65536, at + 1 - start
+        limit = 65536 // (2 * sizes.normal) if length <= sizes.normal else 65536 * 2 // sizes.normal
+        if (length >= sizes.least and state < limit) or length == sizes.most or at + 1 == len(data):
+            yield data[start : at + 1]
+            start, state = at + 1, 0
+
+
+def containment(part, whole):
+    own, other = (set(plain_chunks(text.encode(), Chunking())) for text in (part, whole))
+    return sum(map(len, own & other)) / sum(map(len, own)) if own else float(not other)
+
+
+def letter_grams(text, bits):
+    """How often each bucket is hit by the last one to four characters at each place of a word, which ends in NUL."""
+    buckets = Counter()
+    for word in regex.findall(r"[\p{L}\p{M}]+", text.lower()):
+        for end, length in product(range(1, len(word) + 2), (1, 2, 3, 4)):
+            gram, state = f"{word}\0"[:end][-length:], 0
+            for order, character in enumerate(gram, length - len(gram) + 1):
+                state = ((state ^ state >> 15) + ord(character) + (order << 24)) * 0x9E3779B1 % 2**32
+            buckets[state >> 32 - bits] += 1
+    return buckets
+
+
+def naive_bayes(examples, texts, bits):
+    """From pairs of language and text, the likeliest language of each text and its posterior probability."""
+    sizes, seen = Counter(lang for lang, _ in examples), defaultdict(Counter)
+    for lang, text in examples:
+        seen[lang] += letter_grams(text, bits)
+    totals = {lang: buckets.total() for lang, buckets in seen.items()}
+
+    def joint(lang, grams):
+        chances = {bucket: 0.9 * seen[lang][bucket] / totals[lang] + 0.1 / 2**bits for bucket in grams}
+        return math.log(sizes[lang]) + sum(count * math.log(chances[bucket]) for bucket, count in grams.items()) / 4
+
+    for grams in (letter_grams(text, bits) for text in texts):
+        joints = {lang: joint(lang, grams) for lang in sorted(sizes)}
+        unknown = math.log(min(sizes.values())) - grams.total() * math.log(2**bits) / 4
+        best = max(joints, key=joints.get)
+        yield best, math.exp(joints[best] - np.logaddexp.reduce([*joints.values(), unknown]))

@@ -6,20 +6,12 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from estateflow.llm.fingerprints import GEAR, Chunking, containment, fingerprint
+from estateflow.llm.fingerprints import Chunking, containment, fingerprint
+from tests.llm import brute_force
+from tests.llm.brute_force import plain_chunks
 from tests.llm.support import ODD_TEXTS, evaluate, invented_words
 
 
-def plain_chunks(data, sizes):
-    gear, start, state = GEAR.tolist(), 0, 0
-    for at, byte in enumerate(data):
-        state, length = (2 * state + gear[byte]) % 65536, at + 1 - start
-        limit = 65536 // (2 * sizes.normal) if length <= sizes.normal else 65536 * 2 // sizes.normal
-        if (length >= sizes.least and state < limit) or length == sizes.most or at + 1 == len(data):
-            yield data[start : at + 1]
-            start, state = at + 1, 0
-
-
 @pytest.mark.parametrize("sizes", [Chunking(), Chunking(64, 200, 300)])
 def test_chunks_are_those_of_a_rolling_gear_hash(spark, sizes):
     def packed(chunk):
@@ -36,6 +28,7 @@ def test_containment_follows_the_shared_length_wherever_it_moves(spark):
     expected = dict.fromkeys(moved, 1) | {text[:half] + other: 0.5, other: 0}
     found = evaluate(spark, expected, containment(fingerprint(F.lit(text)), fingerprint("text")))
     assert found == pytest.approx(list(expected.values()), abs=0.02)
+    assert found == pytest.approx([brute_force.containment(text, whole) for whole in expected])
 
 
 def test_an_empty_text_is_like_only_another_empty_one(spark):

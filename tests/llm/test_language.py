@@ -4,8 +4,11 @@ import random
 
 import pytest
 
-from estateflow.llm.language import fit_language_model, keep_identified
+from estateflow.llm import language
+from estateflow.llm.language import BLOCK_CELLS, fit_language_model, keep_identified
+from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, evaluate, invented_words
+from tests.support import executed_plan
 
 SYLLABLES = {"north": "sk ör ny ål ke ta", "south": "ci ón lla ra ke ta", "east": "ка ли мо ну"}
 
@@ -53,6 +56,31 @@ def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark
     assert [row.text for row in keep_identified(rows, blank).collect()] == ["words"]
 
 
-def test_a_matrix_too_large_to_broadcast_is_refused(spark):
-    with pytest.raises(ValueError, match="more than 2 languages"):
-        fit_language_model(documents(spark, "abc", langs=list("abc")), bucket_bits=23)
+def test_two_hundred_languages_in_bounded_blocks_give_the_posterior_of_plain_naive_bayes(spark):
+    rng = random.Random(0)
+    syllables = [first + second for first in "kmnrstд" for second in "aeiouя"]
+    languages = {f"l{number}": " ".join(rng.sample(syllables, 8)) for number in range(200)}
+    examples = [(lang, " ".join(invented_words(rng, 40, languages[lang]))) for lang in [*languages, "l7", "l7", "l99"]]
+    texts = [" ".join(invented_words(rng, rng.choice([1, 2, 9]), own)) for own in languages.values()] * 2
+    model = fit_language_model(documents(spark, [text for _, text in examples], langs=[lang for lang, _ in examples]))
+    assert [len(block.languages) << block.bucket_bits for block in model.blocks] == [BLOCK_CELLS] * 6 + [8 << 18]
+
+    rows = documents(spark, [*texts, None, "123"])
+    guessed = sorted(model.identify(rows).collect())
+    expected = [(lang, pytest.approx(score, rel=1e-4)) for lang, score in brute_force.naive_bayes(examples, texts, 18)]
+    assert [tuple(each.guess) for each in guessed] == [*expected, ("und", 0), ("und", 0)]
+    assert [each.row for each in guessed] == rows.collect()
+
+
+def test_a_tie_between_blocks_goes_to_the_first_and_labels_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(language, "BLOCK_CELLS", 1)
+    rows = documents(spark, ["same words", "same words", None], langs=["b", "a", None])
+    twins = fit_language_model(rows)
+    assert evaluate(spark, ["same words"], twins.predict("text")) == [dict(lang="a", score=pytest.approx(0.5))]
+    labelled = keep_identified(rows, twins, min_confidence=0.4, label="lang")
+    assert labelled.columns == rows.columns and [row.lang for row in labelled.collect()] == ["a", "a"]
+
+
+def test_filtering_and_labelling_score_each_text_once(spark, model):
+    labelled = keep_identified(documents(spark, [prose("east", 9)]), model, label="lang")
+    assert executed_plan(labelled).count("ArrowEvalPython") == 1 and labelled.first().lang == "east"
