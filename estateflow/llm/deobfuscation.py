@@ -46,7 +46,6 @@ _NOTHING = -1
 _PRIOR_WEIGHT = 8.0
 _LATIN_END = 0x1F00
 _MIN_SPACED_RUN = 3
-_MAX_LATTICE = 256
 
 
 class Deobfuscator:
@@ -88,7 +87,7 @@ def _surprisals(counts: np.ndarray) -> np.ndarray:
     return surprisals.astype(np.float32)
 
 
-class _Lattice(NamedTuple):
+class Lattice(NamedTuple):
     """A row for each character: its readings, their costs within a word, and their costs at the start of one."""
 
     readings: np.ndarray
@@ -111,14 +110,8 @@ class Decoder:
     def _restore_units(self, units: pa.Array) -> pa.Array:
         plain = [unicodedata.normalize("NFKC", unit).lower().strip() + " " for unit in units.to_pylist()]
         codes, offsets = code_points("".join(plain)).astype(np.int32), offsets_of([len(unit) for unit in plain])
-        lattice = _lattice(codes, offsets)
-
-        # Only units with a choice need decoding. An overlong one is decoded in stretches.
-        has_choice = np.logical_or.reduceat(np.isfinite(lattice.costs[:, 1:]).any(axis=1), offsets[:-1])
-        lengths = np.diff(offsets)
-        is_first = (np.arange(len(codes)) - np.repeat(offsets[:-1], lengths)) % _MAX_LATTICE == 0
-        starts = np.flatnonzero(is_first & np.repeat(has_choice, lengths))
-        chosen = lattice.readings[np.arange(len(codes)), self._viterbi(lattice, starts, np.roll(is_first, -1))]
+        lattice = build_lattice(codes, offsets)
+        chosen = lattice.readings[np.arange(len(codes)), self.viterbi(lattice)]
 
         written = np.flatnonzero(chosen != _NOTHING)
         is_letter = chosen[written] != WORD_END
@@ -127,15 +120,30 @@ class Decoder:
         bounds = np.searchsorted(written, offsets).tolist()
         return pa.array([text[start:stop] for start, stop in zip(bounds, bounds[1:])], pa.string())
 
-    def _viterbi(self, lattice: _Lattice, starts: np.ndarray, is_last: np.ndarray) -> np.ndarray:
-        """The number of the best path's reading at each position, for all stretches at once.
+    def _stretches(self, lattice: Lattice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start and first state of each stretch that has a choice, and whether each position ends a stretch.
+
+        After a sure end of a word, or after as many sure letters as a state remembers, all paths are in one state.
+        The best path goes through it, so what lies between two such places can be decoded by itself.
+        """
+        is_sure = ~np.isfinite(lattice.costs[:, 1:]).any(axis=1)
+        symbols = self._symbols.take(lattice.readings[:, 0], mode="clip").astype(np.int64)
+        is_known = np.logical_and.reduce([np.roll(is_sure & (symbols != WORD_END), back) for back in range(ORDER - 1)])
+        is_last = is_known | (is_sure & (symbols == WORD_END))
+        states = is_known * sum(np.roll(symbols, back) * SYMBOLS**back for back in range(ORDER - 1))
+        starts = np.flatnonzero(np.roll(is_last, 1))
+        starts = starts[~np.logical_and.reduceat(is_sure, starts)]
+        return starts, states[starts - 1], is_last
+
+    def viterbi(self, lattice: Lattice) -> np.ndarray:
+        """The number of the best path's reading at each position, for all stretches at once and of any length.
 
         A path's state is its last few symbols. Each step extends the paths by every reading of their next
         character, and keeps the cheapest of those that arrive at the same position in the same state.
         """
         readings, costs, opening_costs = lattice
-        place, state, cost = starts, np.zeros(len(starts), np.int64), np.zeros(len(starts))
-        alive, steps = np.arange(len(starts)), []
+        place, state, is_last = self._stretches(lattice)
+        cost, alive, steps = np.zeros(len(place)), np.arange(len(place)), []
         while len(place):
             parent, reading = np.nonzero(np.isfinite(costs[place]))
             place, state = place[parent], state[parent]
@@ -143,11 +151,11 @@ class Decoder:
             gram = state * SYMBOLS + self._symbols.take(code, mode="clip")
             disguise = np.where(state == 0, opening_costs[place, reading], costs[place, reading])
             cost = cost[parent] + disguise + self._surprisals[gram] * (code != _NOTHING)
-            state = np.where(code == _NOTHING, state, gram % _STATES) * ((code != WORD_END) & ~is_last[place])
+            state = np.where(code == _NOTHING, state, gram % _STATES) * (code != WORD_END)
             arrival = place * _STATES + state
             order = np.lexsort((cost, arrival))
             best = order[np.diff(arrival[order], prepend=-1) != 0]
-            steps.append((place[best], reading[best], alive[parent[best]]))
+            steps.append(np.array([place[best], reading[best], alive[parent[best]]], np.int32))
             alive = np.flatnonzero(~is_last[place[best]])
             place, state, cost = place[best[alive]] + 1, state[best[alive]], cost[best[alive]]
 
@@ -173,7 +181,7 @@ def _split_units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return divided(data, cuts[kept], pa.string()), np.searchsorted(kept, offsets)
 
 
-def _lattice(codes: np.ndarray, offsets: np.ndarray) -> _Lattice:
+def build_lattice(codes: np.ndarray, offsets: np.ndarray) -> Lattice:
     """Four readings of each character, and their costs: as written, as nothing, and as up to two letters.
 
     As written, anything but a letter ends the word. A reading that is not on offer has an infinite cost. No word
@@ -209,4 +217,4 @@ def _lattice(codes: np.ndarray, offsets: np.ndarray) -> _Lattice:
     readings = np.column_stack((codes * is_letter, np.full_like(codes, _NOTHING), alike))
     as_first_letter = np.where(has_letter_after[:, None], as_letter, np.inf)
     costs = (np.column_stack((as_written, as_nothing, each)) for each in (as_letter, as_first_letter))
-    return _Lattice(readings, *costs)
+    return Lattice(readings, *costs)

@@ -1,9 +1,13 @@
 """Deobfuscation and toxicity scores. The insults and their disguises are made up for the tests."""
 
 import random
+from itertools import product
 
+import numpy as np
 import pytest
 
+from estateflow.llm.deobfuscation import ORDER, SYMBOLS, Decoder, build_lattice
+from estateflow.llm.letters import code_points
 from estateflow.llm.toxicity import drop_toxic, fit_toxicity_model
 from tests.llm.support import ODD_TEXTS, documents, evaluate, invented_words
 
@@ -30,6 +34,54 @@ def model(spark):
     return fit_toxicity_model(documents(spark, [*texts, *flood, None]), labels(spark, known), max_rows_per_label=400)
 
 
+SURPRISALS = np.random.default_rng(0).uniform(0, 6, [SYMBOLS] * ORDER)
+SYMBOL_OF = np.array([0] * ord("a") + [*range(1, 28)])
+FRESH = (0,) * (ORDER - 1)
+
+
+def decoded(unit):
+    """The unit's lattice, the readings on offer at each place, and those that the decoder takes."""
+    lattice = build_lattice(code_points(f"{unit} ").astype(np.int32), np.array([0, len(unit) + 1]))
+    offers = [np.flatnonzero(np.isfinite(costs)).tolist() for costs in lattice.costs]
+    return lattice, offers, Decoder(SYMBOL_OF, SURPRISALS.ravel()).viterbi(lattice)
+
+
+def read_on(lattice, history, place, reading):
+    """The last symbols after one more reading, and what it costs."""
+    code = lattice.readings[place, reading]
+    disguise = (lattice.opening_costs if history == FRESH else lattice.costs)[place, reading]
+    if code < 0:
+        return history, disguise
+    return (*history[1:], SYMBOL_OF[code]) if code else FRESH, disguise + SURPRISALS[*history, SYMBOL_OF[code]]
+
+
+def path_cost(lattice, path):
+    history, total = FRESH, 0
+    for place, reading in enumerate(path):
+        history, cost = read_on(lattice, history, place, reading)
+        total += cost
+    return total
+
+
+def test_the_decoded_path_is_the_cheapest_of_all_paths_through_a_small_lattice():
+    rng = random.Random(0)
+    for _ in range(300):
+        lattice, offers, chosen = decoded("".join(rng.choices("abcdeoo10$!. ", k=rng.randint(1, 10))))
+        assert path_cost(lattice, chosen) == pytest.approx(min(path_cost(lattice, path) for path in product(*offers)))
+
+
+@pytest.mark.parametrize("parts", [["a1", "o.", "0", "!"], ["abc", "d", "1", "oo", "."]])
+def test_a_very_long_unit_is_decoded_as_one_lattice(parts):
+    lattice, offers, chosen = decoded("".join(random.Random(0).choices(parts, k=700)))
+    cheapest = {FRESH: 0}
+    for place, readings in enumerate(offers):
+        earlier, cheapest = cheapest, {}
+        for history, reading in product(earlier, readings):
+            reached, cost = read_on(lattice, history, place, reading)
+            cheapest[reached] = min(earlier[history] + cost, cheapest.get(reached, np.inf))
+    assert path_cost(lattice, chosen) == pytest.approx(cheapest[FRESH])
+
+
 def test_disguises_are_undone_and_plain_words_left_alone(spark, model):
     expected = {
         "You 1d10t!!!": "you idiot ",
