@@ -172,6 +172,27 @@ RECOGNIZERS = (
     ),
 )
 
+# Credentials, for redacting them in the same pass: assigned values, access keys, long hexadecimal strings, private
+# keys, and the published prefixes of widely used tokens.
+CREDENTIALS = (
+    Recognizer(
+        "secret",
+        r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?[a-z0-9+/_.=-]++""",
+        hint="[:=]",
+        score=0.9,
+        is_valid=lambda value: value.rlike(r"""^[^:=]*+[:=][ "']*+.{6}"""),
+    ),
+    Recognizer("secret", r"AKIA[A-Z0-9]{16,}+", hint="AKIA", score=0.9),
+    Recognizer("secret", r"[0-9a-f]{24,}+", hint="[0-9a-f]{24}", score=0.9),
+    Recognizer(
+        "secret",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]++-----END [A-Z ]*PRIVATE KEY-----)?",
+        hint="-----BEGIN",
+        score=0.9,
+    ),
+    Recognizer("secret", r"(?:gh[oprsu]|github_pat|[rs]k_live)_\w{24,}+", hint="_", score=0.9),
+)
+
 
 def find_pii(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE) -> Column:
     """The spans ``(kind, start, end, score)`` of personal data in the whole text, by recognizer and then by start.
@@ -195,24 +216,23 @@ def _recognize(text: Column, recognizer: Recognizer) -> Column:
     Spark reports no match positions, so they are summed up from the lengths of the matches and the gaps between.
     """
 
-    def locate(parts: Column) -> Column:
-        matches, gaps = parts["matches"], parts["gaps"]
-
-        def span(match: Column, at: Column, end: Column) -> Column:
-            is_valid = recognizer.is_valid(match) if recognizer.is_valid else F.lit(True)
-            return F.struct(
-                F.lit(recognizer.kind).alias("kind"),
-                (end - F.length(match)).alias("start"),
-                end.alias("end"),
-                F.when(is_valid, _score(recognizer, gaps[at], gaps[at + 1])).alias("score"),
-            )
-
-        strides = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
-        return let(
-            running(strides, operator.add),
-            lambda ends: F.transform(matches, lambda match, at: span(match, at, ends[at])),
+    def span(found: Column, end: Column) -> Column:
+        match = found["match"]
+        is_valid = recognizer.is_valid(match) if recognizer.is_valid else F.lit(True)
+        return F.struct(
+            F.lit(recognizer.kind).alias("kind"),
+            (end - F.length(match)).alias("start"),
+            end.alias("end"),
+            F.when(is_valid, _score(recognizer, found["before"], found["after"])).alias("score"),
         )
 
+    def locate(parts: Column) -> Column:
+        matches = parts["matches"]
+        before, after = (F.slice(parts["gaps"], first, F.size(matches)) for first in (1, 2))
+        strides = F.zip_with(before, matches, lambda gap, match: F.length(gap) + F.length(match))
+        found = F.arrays_zip(before, matches, after).cast("array<struct<before: string, match: string, after: string>>")
+        return F.zip_with(found, running(strides, operator.add), span)
+
     matches = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
     parts = F.struct(matches.alias("matches"), F.split(text, recognizer.pattern).alias("gaps"))
     return F.when(text.rlike(recognizer.hint), let(parts, locate)).otherwise(F.array())

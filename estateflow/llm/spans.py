@@ -1,6 +1,9 @@
 """Built-in column expressions on spans: arrays of structs with ``kind``, ``start`` and ``end``.
 
 Positions count code points from 0, and ``end`` is exclusive.
+
+No lambda here mentions a variable of an enclosing one. Spark cannot plan a Python function whose argument does that,
+so whatever an inner lambda needs is zipped to its array instead.
 """
 
 from codecs import BOM_UTF32_BE
@@ -19,8 +22,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """Running totals of an array under an associative ``combine``, in a logarithmic number of passes."""
 
     def widen(totals: Column, step: Column) -> Column:
-        reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(totals, lambda own, at: F.when(at < reach, own).otherwise(combine(totals[at - reach], own)))
+        padding = F.array_repeat(F.lit(None), F.call_function("shiftleft", F.lit(1), step))
+        earlier = F.slice(F.concat(padding, totals), 1, F.size(totals))
+        return F.zip_with(earlier, totals, lambda before, own: F.coalesce(combine(before, own), own))
 
     def scan(first: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(first) + 1).cast("int")), first, widen)
@@ -54,19 +58,16 @@ def redact(text: Column, spans: Column) -> Column:
 def _replace(text: Column, ordered: Column) -> Column:
     """Cuts the text as UTF-32, where a position is found at once; in UTF-8 each cut would count from the start."""
     covered = F.concat(F.array(F.lit(0)), running(ordered["end"], F.greatest))
-
-    def join(parts: Column) -> Column:
-        wide, ends = parts["wide"], parts["covered"]
-
-        def between(start: Column, stop: Column) -> Column:
-            # The decoder swallows a leading byte order mark, which must not be one of the text's own.
-            piece = F.substring(wide, 4 * start + 1, 4 * (stop - start))
-            return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
-
-        def up_to(span: Column, at: Column) -> Column:
-            placeholder = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-            return F.when(span["start"] >= ends[at], F.concat(between(ends[at], span["start"]), placeholder))
-
-        return F.concat(F.array_join(F.transform(ordered, up_to), ""), between(F.element_at(ends, -1), F.length(text)))
-
-    return let(F.struct(F.encode(F.make_valid_utf8(text), "UTF-32").alias("wide"), covered.alias("covered")), join)
+    # The last piece comes without a span. All pieces share the text; it is not copied.
+    pieces = F.zip_with(covered, ordered, lambda begin, span: F.struct(begin.alias("begin"), span.alias("span")))
+    wide = F.array_repeat(F.encode(F.make_valid_utf8(text), "UTF-32"), F.size(ordered) + 1)
+    return F.array_join(F.zip_with(wide, pieces, _up_to_span), "")
+
+
+def _up_to_span(wide: Column, piece: Column) -> Column:
+    """The text from ``begin`` to the ``span``, with its placeholder; null if earlier spans reach beyond its start."""
+    begin, span = piece["begin"], piece["span"]
+    stop = F.coalesce(4 * span["start"], F.length(wide))
+    # The decoder swallows a leading byte order mark, which must not be one of the text's own.
+    plain = F.decode(F.concat(F.lit(BOM_UTF32_BE), F.substring(wide, 4 * begin + 1, stop - 4 * begin)), "UTF-32")
+    return F.when(stop >= 4 * begin, F.concat_ws("", plain, F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))))
