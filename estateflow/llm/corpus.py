@@ -3,13 +3,13 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from estateflow.sources.tables import spread, table_path
 from estateflow.workspace import materialize
 
-# Keys are 8-byte integers, so a broadcast holds at most 32 MB of them.
-MAX_BROADCAST_KEYS = 4_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
+# Spark's hash table of scattered integers takes up to so many bytes for each; its arrays grow by doubling.
+_BYTES_PER_KEY = 128
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,4 +50,5 @@ def distinct_rows(rows: DataFrame, repeated: DataFrame) -> DataFrame:
 
 def _broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Few keys travel to the rows, which saves shuffling whole texts. More keys are joined by a shuffle."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    # Left to itself, Spark would judge by the size of the compressed files, which is a small fraction of the table's.
+    return keys.hint("broadcast" if keys.count() * _BYTES_PER_KEY <= MAX_BROADCAST_BYTES else "merge")
