@@ -18,7 +18,8 @@ from estateflow.llm.periodic_runs import find_runs
 from estateflow.llm.pii import find_pii
 from estateflow.llm.secret_scan import find_secrets
 from estateflow.llm.spans import listing, of_kinds
-from estateflow.llm.toxicity import THRESHOLD, fit_toxicity_model
+from estateflow.llm.toxicity import MAX_ROWS_PER_LABEL, THRESHOLD, fit_toxicity_model
+from estateflow.llm.warc import normalise_archives, page_id_of, read_index, read_records, write_archives
 from estateflow.workspace import new_folder
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -80,14 +81,14 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter are ``held_out`` from learning, to measure the model by."""
     documents, held_out = read_corpus(spark, data_dir, "documents"), _fold(4) == 2
     model = fit_language_model(documents.where(~held_out))
-    predicted = documents.select("doc_id", model.predict("text").alias("guess"))
+    predicted = model.identify(documents).select("row.doc_id", "guess")
     return predicted.select("doc_id", held_out.alias("held_out"), F.col("guess.lang").alias("lang_pred"), "guess.score")
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, max_rows_per_label: int = MAX_ROWS_PER_LABEL) -> DataFrame:
     """Each document's toxicity. The labels of a fifth are ``held_out`` from learning, to measure the model by."""
     documents, held_out = read_corpus(spark, data_dir, "documents"), _fold(5) == 0
-    model = fit_toxicity_model(documents, read_corpus(spark, data_dir, "labels").where(~held_out))
+    model = fit_toxicity_model(documents, read_corpus(spark, data_dir, "labels").where(~held_out), max_rows_per_label)
     scored = documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
@@ -132,3 +133,19 @@ def run_report(documents: DataFrame) -> DataFrame:
             "sha2(collapsed, 256) AS collapsed_sha256",
         )
     )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive every page, normalise the archives, and read each record back through the offset index."""
+    folder = output_dir or new_folder(spark, "warc")
+    monolithic, normalised = f"{folder}/monolithic", f"{folder}/normalised"
+    report = normalise_archives(write_archives(read_corpus(spark, data_dir, "pages"), monolithic), normalised)
+    if damaged := report.where("error IS NOT NULL").first():
+        raise ValueError(f"{damaged.path}: {damaged.error}")
+    return read_records(read_index(spark, normalised), normalised).select(
+        page_id_of("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page_id_of("refers_to").alias("refers_to"),
+    )
