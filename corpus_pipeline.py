@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all rows of ``docs``; `
 tables. All stages but the last return the columns that they were given, extra ones included. No rows give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,19 +14,21 @@ from estateflow.llm.jobs import token_pieces
 from estateflow.llm.language import fit_language_model, keep_identified
 from estateflow.llm.near_duplicates import drop_near_duplicates
 from estateflow.llm.packing import pack_pieces
-from estateflow.llm.pii import redact_pii
-from estateflow.llm.toxicity import drop_toxic, fit_toxicity_model
-from estateflow.workspace import materialize
+from estateflow.llm.pii import CREDENTIALS, RECOGNIZERS, redact_pii
+from estateflow.llm.toxicity import MAX_ROWS_PER_LABEL, drop_toxic, fit_toxicity_model
+from estateflow.workspace import in_stages
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not clearly in one of the corpus's languages; null and letterless texts go too."""
-    return keep_identified(docs, fit_language_model(docs))
+    """Set ``lang`` to the predicted language. Documents without a clear one go, as do null and letterless texts."""
+    return keep_identified(docs, fit_language_model(docs), label="lang")
 
 
-def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def filter_toxic(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, max_rows_per_label: int = MAX_ROWS_PER_LABEL
+) -> DataFrame:
     """Drop documents that score as toxic under a model learned from ``labels``. Null and empty texts stay."""
-    return drop_toxic(docs, fit_toxicity_model(docs, read_corpus(spark, sf_dir, "labels")))
+    return drop_toxic(docs, fit_toxicity_model(docs, read_corpus(spark, sf_dir, "labels"), max_rows_per_label))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +37,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and bring ``n_chars`` up to date. Every row stays; null stays null."""
-    return docs.withColumn("text", redact_pii(F.col("text"))).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Put placeholders for personal data and credentials, and update ``n_chars``. Every row stays; null stays null."""
+    redacted = docs.withColumn("text", redact_pii(F.col("text"), RECOGNIZERS + CREDENTIALS))
+    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +59,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared workspace and read by the next stage."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, max_rows_per_label: int = MAX_ROWS_PER_LABEL) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to the shared workspace and read by the next stage.
+
+    Once a stage has written its result, its input and its own tables are removed. ``max_rows_per_label`` bounds the
+    sample that the toxicity classifier learns from.
+    """
+    options = {"toxicity": {"max_rows_per_label": max_rows_per_label}}
+    stages = {name: partial(stage, spark, sf_dir=sf_dir, **options.get(name, {})) for name, stage in STAGES}
+    return in_stages(read_corpus(spark, sf_dir, "documents"), stages)
