@@ -16,7 +16,7 @@ from estateflow.operators.joins import attach
 from estateflow.operators.ordering import first_per_group
 from estateflow.session import default_settings, task_count
 from estateflow.sources.filesystem import hadoop_path, make_folder, numbered_folders
-from estateflow.workspace import materialize
+from estateflow.workspace import materialize, short_lived_tables
 
 # The first commit algorithm would let an append publish the leftovers of a killed one, and so repeat their digests.
 _COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
@@ -58,7 +58,8 @@ class DigestIndex:
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """From rows of ``doc_id, digest``, each digest that the index lacks with its greatest id as ``keep_id``."""
-        return self._groups(digests, F.max("doc_id").alias("keep_id")).join(self._merged(), "digest", "left_anti")
+        # Unless the aggregate is written down, Spark may move the anti-join below it and shuffle every copy.
+        return self._merge(materialize(digests.groupBy("digest").agg(F.expr("max(doc_id) AS keep_id")), "new"), "anti")
 
     def add(self, documents: DataFrame, steps: int = 1) -> DataFrame:
         """Admit rows of ``doc_id, text``, and return ``doc_id, keep_id, group_size, kept, digest`` for each of them.
@@ -74,18 +75,15 @@ class DigestIndex:
         digests = documents.select(F.col("doc_id").cast("bigint"), text_digest("text").alias("digest"))
         digests = materialize(digests, "digests")
         for step in _descending_ranges(digests, steps):
-            with default_settings(self.spark, _COMMIT_PER_TASK):
+            with short_lived_tables(self.spark), default_settings(self.spark, _COMMIT_PER_TASK):
                 self.unseen(digests.where(step)).write.insertInto(self.table)
-        groups = self._groups(digests, F.count("*").alias("group_size")).join(self._merged(), "digest")
+        groups = self._merge(digests.groupBy("digest").agg(F.count("*").alias("group_size")), "inner")
         verdicts = attach(digests, groups, ["digest"])
         return verdicts.selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "digest")
 
-    def _groups(self, digests: DataFrame, summary: Column) -> DataFrame:
-        """One row for each digest, partitioned like the index. Copies are merged before they are shuffled."""
-        return digests.groupBy("digest").agg(summary).repartition(self.buckets, "digest")
-
-    def _merged(self) -> DataFrame:
-        return self.read().hint("merge")
+    def _merge(self, groups: DataFrame, how: str) -> DataFrame:
+        """Join one row for each digest with the index, by sorting them into its buckets."""
+        return groups.repartition(self.buckets, "digest").join(self.read().hint("merge"), "digest", how)
 
 
 def _descending_ranges(digests: DataFrame, count: int) -> list[Column]:

@@ -69,6 +69,13 @@ def test_a_huge_group_of_copies_is_split_among_tasks(spark, tmp_path):
         assert "skew=true" in final_plan(DigestIndex(spark, str(tmp_path), buckets=4).add(rows))
 
 
+def test_copies_are_merged_before_they_meet_the_index(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path))
+    index.add(documents(spark, ["old"]))
+    digests = spark.range(1000).selectExpr("id AS doc_id", "binary(string(id DIV 999)) AS digest")
+    assert "Aggregate" not in final_plan(index.unseen(digests)).split("SortMergeJoin")[0]
+
+
 def test_a_killed_append_is_completed_without_repeating_a_digest(spark, tmp_path):
     index, rows = DigestIndex(spark, str(tmp_path), buckets=2), documents(spark, map(str, range(20)))
     expected = verdicts(index.add(rows))
