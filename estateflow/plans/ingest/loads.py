@@ -13,14 +13,14 @@ from estateflow.catalog import job
 from estateflow.operators.cards import received_cards
 from estateflow.operators.cutoff import Cutoff
 from estateflow.operators.joins import attach_summary
-from estateflow.operators.listings import early_in_year
+from estateflow.operators.listings import early_in_year, latest_dates
 from estateflow.operators.ordering import first_per_group
 from estateflow.plans.ingest.journal import LoadTarget
 from estateflow.plans.ingest.loader import LoadMode, load_cards, load_pages, next_modes
 from estateflow.schemas import CARD_KEY, CONTENT_COLUMNS, RUN_KEY, TEXT_COLUMNS
 from estateflow.sources.snapshots import restore_snapshots
 from estateflow.sources.stores import FileStore, ListingStore
-from estateflow.sources.tables import read_captures, read_checked, read_table, read_tables, table_path
+from estateflow.sources.tables import read_captures, read_checked, read_table, read_tables
 from estateflow.sources.versioned import VersionedTable
 from estateflow.workspace import new_folder
 
@@ -125,10 +125,13 @@ def load_mode(
     spark: SparkSession, data_dir: str, store: ListingStore | None = None, snapshot_dir: str | None = None
 ) -> DataFrame:
     """Each configured feed's size and latest date, and whether its next run will be a first load."""
-    store = store or FileStore(spark, table_path(data_dir, "listings"))
-    target = LoadTarget.in_folder(spark, None, store=store, snapshot_dir=snapshot_dir)
-    modes = next_modes(read_table(spark, data_dir, "feeds"), target)
-    return modes.select("feed", "stored_rows", "max_date", "is_initial")
+    feeds = read_table(spark, data_dir, "feeds")
+    if store:
+        modes = next_modes(feeds, LoadTarget.in_folder(spark, None, store=store, snapshot_dir=snapshot_dir))
+        return modes.select("feed", "stored_rows", "max_date", "is_initial")
+    return feeds.join(latest_dates(read_table(spark, data_dir, "listings")), "feed", "left").selectExpr(
+        "feed", "coalesce(stored_rows, 0) AS stored_rows", "max_date", "max_date IS NULL AS is_initial"
+    )
 
 
 def missed_cards(raw_cards: DataFrame, stored_dates: DataFrame) -> DataFrame:
