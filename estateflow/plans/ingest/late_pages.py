@@ -83,7 +83,8 @@ def _redo(journal: Journal, captures: DataFrame, runs: DataFrame, cutoff: Cutoff
     origins, quarantine = (
         attach(rows, runs.select(*RUN_KEY), RUN_KEY) for rows in (journal.origins(days), journal.quarantine.read())
     )
-    if lost := origins.select(*RUN_KEY, "capture_id").distinct().join(captures, "capture_id", "left_anti").first():
+    used = materialize(origins.select(*RUN_KEY, "capture_id").distinct(), "captures")
+    if lost := used.join(captures.select("capture_id").distinct(), "capture_id", "left_anti").first():
         raise ValueError(f"the run of {lost.feed} on {lost.run_date} lacks its loaded capture {lost.capture_id}")
 
     entry, cards = journal.new_entry(RELOAD), materialize(checked_cards(captures, runs), "cards")

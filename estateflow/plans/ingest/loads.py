@@ -22,7 +22,6 @@ from estateflow.sources.snapshots import restore_snapshots
 from estateflow.sources.stores import FileStore, ListingStore
 from estateflow.sources.tables import read_captures, read_checked, read_table, read_tables
 from estateflow.sources.versioned import VersionedTable
-from estateflow.workspace import new_folder
 
 
 def _of_day(rows: DataFrame, run_date: datetime.date | None) -> DataFrame:
@@ -158,9 +157,11 @@ def backfill(raw_cards: DataFrame, store: FileStore, work_dir: str) -> DataFrame
 
 
 @job
-def backfill_missed_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def backfill_missed_days(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, store: FileStore | None = None
+) -> DataFrame:
     """Catch up after missed runs: append, once each, all cards newer than their feed's latest stored date."""
-    folder = output_dir or new_folder(spark, "backfill")
     raw_cards, listings = read_tables(spark, data_dir, "raw_cards", "listings")
-    appended = backfill(raw_cards, FileStore(spark, f"{folder}/store", history=listings), folder)
+    target = LoadTarget.in_folder(spark, output_dir, listings, store)
+    appended = backfill(raw_cards, target.store, target.work_dir)
     return appended.drop("id", "loaded_at", "table_name")

@@ -46,11 +46,13 @@ def repair_store(files: DataFrame, store: FileStore, work_dir: str) -> DataFrame
 
 
 @job
-def repair_failed_appends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def repair_failed_appends(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, store: FileStore | None = None
+) -> DataFrame:
     """Add to the store, under their own ids, the snapshot rows that an interrupted load never appended."""
     folder = output_dir or new_folder(spark, "repair")
     files, listings = read_tables(spark, data_dir, "snapshot_files", "listings")
-    return repair_store(files, FileStore(spark, f"{folder}/store", history=listings), folder)
+    return repair_store(files, store or FileStore(spark, f"{folder}/store", history=listings), folder)
 
 
 def compare_with_store(files: DataFrame, listings: DataFrame) -> DataFrame:

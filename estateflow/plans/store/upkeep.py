@@ -13,7 +13,7 @@ from estateflow.session import task_count
 from estateflow.sources.filesystem import replacing
 from estateflow.sources.periods import MONTH
 from estateflow.sources.stores import FileStore
-from estateflow.sources.tables import read_tables, table_path
+from estateflow.sources.tables import listings_store, read_tables
 from estateflow.workspace import new_folder
 
 
@@ -49,7 +49,7 @@ def export_listing_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, store: FileStore | None = None
 ) -> DataFrame:
     """Rewrite the store's many small appends as monthly folders, and return a manifest by feed and month."""
-    return export_by_month(store or FileStore(spark, table_path(data_dir, "listings")), output_dir)
+    return export_by_month(store or listings_store(spark, data_dir), output_dir)
 
 
 def merge_legacy(listings: DataFrame, legacy: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def dedupe_listing_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, store: FileStore | None = None
 ) -> DataFrame:
     """Rewrite the store without the copies that append-only loads left in it, keeping the first of each."""
-    listings = (store or FileStore(spark, table_path(data_dir, "listings"))).read_whole()
+    listings = (store or listings_store(spark, data_dir)).read_whole()
     # As a note in the files, the count is no column of the new store and needs no table of its own.
     survivors = write_store(drop_copies(listings, "_copies"), output_dir, "deduplicated_store")
     return survivors.selectExpr("id", "feed", "date", "loaded_at", "_copies AS copies")

@@ -29,8 +29,7 @@ class Period:
     def may_touch(self, month: Column) -> Column:
         """Whether a folder named by ``MONTH`` has to be opened. One that is named in another way has to."""
         whole_months = replace(self, first=self.first and self.first.replace(day=1))
-        name = month.cast("string")
-        return F.coalesce(whole_months.holds(F.try_to_date(name, "yyyy-MM")), ~name.eqNullSafe("undated"))
+        return F.coalesce(whole_months.holds(F.try_to_date(month, "yyyy-MM")), ~month.eqNullSafe("undated"))
 
     def sql(self, date: str) -> str:
         """The condition in the escape syntax that JDBC translates for every database."""

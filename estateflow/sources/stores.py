@@ -128,16 +128,18 @@ class FileStore:
     def read_whole(self, period: Period | None = None) -> DataFrame:
         """Like ``read``, but with ``table_name`` if any file records it: all that a copy of the store has to keep."""
         names = names_in(self.spark, self.path)
-        parts = [*self._foreign_parts(names, period), *self._batch_parts(names)]
+        batches = self._batch_parts(names)
         if any(name.startswith(_UPDATE) for name in set(names_in(self.spark, self.path)) - set(names)):
             # An update came in meanwhile, and may have moved files away before they were listed.
             return self.read_whole(period)
         if period:
-            parts = [rows.where(period.may_touch(F.col("month")) & period.holds(F.col("date"))) for rows in parts]
+            batches = [rows.where(period.may_touch(F.col("month"))) for rows in batches]
+        parts = [*self._foreign_parts(names, period), *(rows.drop("month", "_file") for rows in batches)]
         if any("table_name" in rows.columns for rows in parts):
             parts = [_with_table_names(rows) for rows in parts]
         unite = partial(DataFrame.unionByName, allowMissingColumns=True)
-        return reduce(unite, parts, no_rows(self.spark, TABLES["listings"])).drop("month", "_file")
+        rows = reduce(unite, parts, no_rows(self.spark, TABLES["listings"]))
+        return rows.where(period.holds(F.col("date"))) if period else rows
 
     def find(self, keys: DataFrame) -> DataFrame:
         """The appended listings for rows of ``id, date``, with their ``table_name``. Other months are not opened."""
@@ -276,13 +278,13 @@ class FileStore:
         return [reduce(lambda kept, files: kept.join(files, "_file", "left_anti"), outdated.values(), rows)]
 
     def _foreign_parts(self, names: Collection[str], period: Period | None = None) -> list[DataFrame]:
-        """The ``history`` and the files outside of batches, each with its ``month`` if its folders tell it.
+        """The ``history`` and the files outside of batches, which may lie in folders by month too.
 
         Only their footers tell the columns of such files, so folders outside the ``period`` are left out beforehand.
         """
         parts = [] if self.history is None else [self.history]
         others = {name for name in names if name.startswith(_BATCH)}
-        if period and (months := [name for name in names if name.startswith("month=")]):
+        if (months := [name for name in names if name.startswith("month=")]) and period:
             folders = self.spark.range(1).select(F.explode(F.lit(months)).alias("name"))
             others |= {row.name for row in folders.where(~period.may_touch(F.expr("substr(name, 7)"))).collect()}
         if loose := [f"{self.path}/{name}" for name in names if name not in others and name[0] not in "_."]:
@@ -290,8 +292,9 @@ class FileStore:
             load = partial(reader.load, loose, basePath=self.path) if others else partial(reader.load, self.path)
             found = [column for column in load().schema if not column.name.startswith("_")]
             columns = {column.name: column for column in (*found, *TABLES["listings"])}
-            parts.append(load(schema=StructType(list(columns.values()))))
-        return [rows if "month" in rows.columns else rows.selectExpr("*", "string(NULL) AS month") for rows in parts]
+            rows = load(schema=StructType(list(columns.values())))
+            parts.append(rows.drop("month") if months else rows)
+        return parts
 
     def _in_months_of(self, rows: DataFrame) -> DataFrame:
         """The appended listings of the months in which some row has its ``date``."""

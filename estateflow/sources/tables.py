@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estateflow.schemas import TABLES
 from estateflow.sources.files import ANY_FILE_AGE
+from estateflow.sources.filesystem import exists
 from estateflow.sources.stores import FileStore
 
 # A backlog is streamed in batches of about this much input per core.
@@ -36,6 +37,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def listings_store(spark: SparkSession, data_dir: str) -> FileStore:
+    """The table ``listings`` as a store to read, with whatever further columns its files have."""
+    if isinstance(data_dir, LiveListings):
+        return data_dir.store
+    if not exists(spark, path := table_path(data_dir, "listings")):
+        raise FileNotFoundError(path)
+    return FileStore(spark, path)
+
+
 def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table that another team delivers, failing if it lacks a declared column instead of reading null."""
     delivered = spark.read.parquet(table_path(data_dir, name)).columns

@@ -107,9 +107,15 @@ def test_later_batches_are_laid_out_like_the_first(spark, tmp_path):
 def test_only_january_and_february_are_opened_in_a_store_and_in_its_export(spark, store, tmp_path):
     export_by_month(store, str(tmp_path))
     spoil(path for path in tmp_path.rglob("month=*/part-*") if path.parent.name[-2:] not in ("01", "02"))
-    for each in (store, FileStore(spark, f"{tmp_path}/export")):
-        early = filter_month(spark, "unused", each)
-        assert ids_of(early) == "ade" and "PartitionFilters: [coalesce(" in executed_plan(early)
+    early, exported = (filter_month(spark, "unused", each) for each in (store, FileStore(spark, f"{tmp_path}/export")))
+    assert ids_of(early) == ids_of(exported) == "ade"
+    assert "PartitionFilters: [coalesce(" in executed_plan(early)
+    assert {path.split("/")[-2] for path in exported.inputFiles()} == {"month=2023-01", "month=2024-02"}
+
+
+def test_a_missing_listings_table_is_no_empty_store(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        filter_month(spark, str(tmp_path))
 
 
 def test_a_period_may_start_and_end_within_months(store, tmp_path):

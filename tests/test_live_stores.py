@@ -87,7 +87,8 @@ def test_a_connector_that_can_aggregate_is_asked_to(spark, tmp_path):
 def expected_plan(data_dir):
     day = max(row["run_date"] for row in table_rows(data_dir, "page_snapshots")) + timedelta(1)
     stored = table_rows(data_dir, "listings") + brute_force.load_all_feeds(data_dir)[0]
-    totals = {feed: total for (feed, _), total in sorted(brute_force.page_totals(data_dir).items()) if total is not None}
+    announced = sorted(brute_force.page_totals(data_dir).items())
+    totals = {feed: total for (feed, _), total in announced if total is not None}
     for row in table_rows(data_dir, "feeds"):
         dates, total = Counter(each["date"] for each in stored if each["feed"] == row["feed"]), totals.get(row["feed"])
         latest, peak = max(filter(None, dates), default=None), max(dates[day - timedelta(n)] for n in range(1, 29))
