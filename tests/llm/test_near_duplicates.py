@@ -47,7 +47,7 @@ def test_odd_texts_and_links_exactly_at_the_threshold(spark):
 
 
 def test_crowded_buckets_lose_no_link_when_nothing_fits_one_task(spark, monkeypatch):
-    monkeypatch.setattr(corpus, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(near_duplicates, "LINKS_PER_TASK", 100)
     assert_exact(spark, tangled_corpus(), tile_rows=8)
 
