@@ -52,7 +52,7 @@ def page_url(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def snapshot_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot folder and the table that each delivered run of a configured feed goes to."""
-    return list_runs(*read_tables(spark, data_dir, "raw_cards", "feeds"))
+    return list_runs(*read_tables(spark, data_dir, "raw_cards", "feeds")).drop("captures")
 
 
 @job
