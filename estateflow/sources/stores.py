@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from estateflow.operators.joins import may_occur_in
 from estateflow.operators.listings import added_up, latest_dates
 from estateflow.schemas import FEED_TOTALS, LISTING_COLUMNS, TABLES, no_rows
+from estateflow.sources.evolution import evolved
 from estateflow.sources.files import list_files, move_files, source_path
 from estateflow.sources.filesystem import exists, matching, move, names_in, read_text, staging, write_text
 from estateflow.sources.footers import row_group_totals
@@ -183,14 +184,15 @@ class FileStore:
         self.write(rows, batch)
 
     def write(self, rows: DataFrame, batch: str = "") -> None:
-        """Like ``append``, but further columns of the rows become columns of the store.
+        """Like ``append``, but further columns of the rows become columns of the store, or widen them.
 
         One whose name starts with ``_`` only goes into the files, as a note for other readers.
         """
         folder = f"{self.path}/{_BATCH}{_folder_name(batch or uuid.uuid4().hex)}"
         if not exists(self.spark, folder):
             with self._staged(_with_table_names(rows)) as staged:
-                if matching(self.spark, staged, "month=*"):
+                # Another attempt at the same batch may have got there meanwhile.
+                if matching(self.spark, staged, "month=*") and not exists(self.spark, folder):
                     move(self.spark, staged, folder)
 
     def update(self, values: DataFrame, batch: str) -> None:
@@ -237,17 +239,18 @@ class FileStore:
             raise ValueError(f"the store uses the column name {min(taken)!r} for its folders")
         names = names_in(self.spark, self.path)
         known = self._columns(names)
-        new = [column for column in rows.schema.toNullable() if column.name not in known.names]
-        declared = StructType([*known, *(column for column in new if not column.name.startswith("_"))])
-        notes = [column for column in new if column.name.startswith("_")]
-        rows = rows.select("*", *(F.lit(None).alias(name) for name in known.names if name not in rows.columns))
+        notes = [column for column in rows.schema.toNullable() if column.name.startswith("_")]
+        declared = evolved(known, rows.drop(*(note.name for note in notes)).schema, fixed=_FILE_SCHEMA.names)
+        given = {name.lower() for name in rows.columns}
+        rows = rows.select("*", *(F.lit(None).alias(name) for name in known.names if name.lower() not in given))
         # Ranges give few files, each of few feeds, and share a busy month or feed among many tasks.
         rows = rows.to(StructType([*declared, *notes])).selectExpr("*", MONTH).orderBy("month", "table_name", "id")
         with staging(self.spark, self.path) as folder:
             rows.write.save(f"{folder}/batch", self.format, partitionBy=self._folder_columns(names), **self._options)
-            if len(declared) > len(known):
+            if declared != known:
+                numbers = (int(re.sub(r"\D", "", name)) for name in names if name.startswith(_COLUMNS))
                 write_text(self.spark, f"{folder}/columns", declared.json())
-                move(self.spark, f"{folder}/columns", f"{self.path}/{_COLUMNS}{len(declared):04d}.json")
+                move(self.spark, f"{folder}/columns", f"{self.path}/{_COLUMNS}{max(numbers, default=0) + 1:04d}.json")
             yield f"{folder}/batch"
 
     @property
@@ -255,7 +258,7 @@ class FileStore:
         return {**_FORMAT_DEFAULTS.get(self.format.lower(), {}), **self.options}
 
     def _columns(self, names: Iterable[str]) -> StructType:
-        """The columns of the batches. They are only ever added at the end, so older files of any format still fit."""
+        """The columns of the batches. They are only widened or added at the end, so older files of any format fit."""
         latest = max((name for name in names if name.startswith(_COLUMNS)), default=None)
         if latest is None:
             return _FILE_SCHEMA

@@ -172,3 +172,21 @@ def test_an_update_opens_only_its_months_and_keeps_all_other_values(spark, store
     found = store.find(listings(spark, "fx")).select("id", "title", "price", "author")
     assert sorted(found.collect()) == [("f", "old", None, None), ("x", None, "1 tỷ", "me")]
     assert [path.parts[-3] for path in tmp_path.glob("*/_replaced/*/month=*/part-*")] == ["batch=second"]
+
+
+@pytest.mark.parametrize("format", ["parquet", "orc", "json", "csv"])
+def test_a_column_is_widened_for_values_that_would_not_fit_it(spark, tmp_path, format):
+    store = FileStore(spark, str(tmp_path), format)
+    store.write(listings(spark, "a").selectExpr("*", "3 AS floors", "7S AS views", "NULL AS unknown"))
+    store.write(listings(spark, "b").selectExpr("*", "2.5D AS Floors", f"{2**40} AS views"))
+    store.write(listings(spark, "c").selectExpr("*", "NULL AS floors", "1Y AS views"))
+    rows = store.read().orderBy("id")
+    assert rows.dtypes[11:] == [("floors", "double"), ("views", "bigint")]
+    assert [row[11:] for row in rows.collect()] == [(3, 7), (2.5, 2**40), (None, 1)]
+
+
+def test_a_batch_whose_values_no_common_type_holds_is_refused_whole(spark, store):
+    store.write(listings(spark, "x").selectExpr("*", f"{2**60 + 1} AS views"))
+    with pytest.raises(ValueError, match="'views' holds bigint, and cannot take double"):
+        store.write(listings(spark, "y").selectExpr("*", "0.5D AS views", "'me' AS author"))
+    assert ids_of(store.read()) == "abcdefx" and "author" not in store.read().columns
