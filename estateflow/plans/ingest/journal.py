@@ -5,6 +5,9 @@ decided, random ids included, to an entry of the journal, and then copies from t
 is safe to repeat. Every job begins by finishing the entry that an earlier one may have left open. The journal's place
 follows from the store, so a restart finds it without being told.
 
+An entry becomes binding by claiming the place after the last one that its job has seen. So when jobs overlap, as when
+a scheduler retries a call that is still running, only one acts on what both saw; the other changes no output.
+
 An entry's copy of the rows is let go once it has been delivered. What stays is filed under ``days/<run_date>``: how
 each run was loaded, and which card of which capture each id stands for, without any of its text.
 """
@@ -26,6 +29,8 @@ from estateflow.operators.listings import added_up
 from estateflow.operators.ordering import first_per_group
 from estateflow.schemas import CARD_FIELDS, CARD_KEY, FEED_TOTALS, RUN_KEY, SNAPSHOT_RECORD, TEXT_COLUMNS, no_rows
 from estateflow.sources.filesystem import (
+    claim,
+    claimant,
     exists,
     mark,
     matching,
@@ -45,7 +50,7 @@ LOAD, RELEASE, MEND, RELOAD = "load", "release", "mend", "reload"
 # For so many days after a run, late pages can still be loaded into it and its listings mended.
 RETENTION_DAYS = 90
 
-_STAGED, _DONE = "_STAGED", "_DONE"
+_NEXT, _DONE = "_NEXT", "_DONE"
 _CARD = "feed string, run_date date, page_num int, card_pos int"
 _QUARANTINE = f"""
     {_CARD}, {", ".join(f"{name} string" for name in CARD_FIELDS)}, fetched_at timestamp_ntz, capture_id bigint,
@@ -58,6 +63,10 @@ _FILED = {
 }
 
 
+class OvertakenError(RuntimeError):
+    """Another job changed the target while this one was deciding. Calling it again does whatever is left to do."""
+
+
 @dataclass(frozen=True)
 class LoadTarget:
     """Where a load writes. A place for snapshots serves one store, since it is what bars loading a run twice."""
@@ -142,6 +151,9 @@ class Journal:
         self._entries = [Entry(spark, self._folder, name) for name in numbered_folders(spark, self._folder)]
         self._own: list[Entry] = []
         self._delivered: list[Entry] = []
+        self._last = next((entry for entry in self._entries if entry.has(_DONE)), None)
+        while name := claimant(spark, self._next_place):
+            self._last = Entry(spark, self._folder, name)
 
     @classmethod
     @contextmanager
@@ -159,18 +171,20 @@ class Journal:
             discard_later(spark, entry.tables)
 
     def unfinished(self) -> Entry | None:
-        last = next((entry for entry in self._entries if entry.has(_STAGED)), None)
-        return last if last and not last.has(_DONE) else None
+        return self._last if self._last and not self._last.has(_DONE) else None
 
     def new_entry(self, kind: str) -> Entry:
-        number = self._entries[0].number + 1 if self._entries else 0
+        number = max((entry.number + 1 for entry in (*self._entries[:1], self._last) if entry), default=0)
         self._own.append(Entry(self.spark, self._folder, f"{number:08d}-{kind}-{uuid.uuid4().hex}"))
         self._entries.insert(0, self._own[-1])
         return self._own[-1]
 
     def commit(self, entry: Entry) -> None:
         """Make what an entry has recorded binding, and carry it out."""
-        mark(self.spark, entry.folder, _STAGED)
+        if not claim(self.spark, self._next_place, entry.name):
+            discard_later(self.spark, entry.tables)
+            raise OvertakenError(f"another job has written to {self._folder} since this one began; call it again")
+        self._last = entry
         self._deliver(entry, resumed=False)
 
     def delivered(self, kind: str, table: str) -> DataFrame | None:
@@ -221,6 +235,10 @@ class Journal:
         tables = [path for path in matching(self.spark, work_dir, "journal/*/tables") if path.split("/")[1] <= settled]
         return [f"{work_dir}/{path}" for path in (*days, *tables, *matching(self.spark, work_dir, "_replaced/*"))]
 
+    @property
+    def _next_place(self) -> str:
+        return f"{self._last.folder if self._last else self._folder}/{_NEXT}"
+
     def _deliver(self, entry: Entry, resumed: bool) -> None:
         {LOAD: self._load, RELEASE: self._release, MEND: self._mend, RELOAD: self._reload}[entry.kind](entry, resumed)
         mark(self.spark, entry.folder, _DONE)

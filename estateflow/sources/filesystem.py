@@ -1,5 +1,6 @@
 """Bookkeeping on whichever file system Spark itself is configured to reach."""
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
@@ -77,6 +78,24 @@ def staging(spark: SparkSession, parent: str) -> Iterator[str]:
         filesystem.delete(path, True)
 
 
+def claim(spark: SparkSession, location: str, owner: str) -> bool:
+    """Make a folder that names its ``owner``, unless it has one already, and tell whether it is this one's.
+
+    Of several who try at once, one rename makes the folder; the others fail or end up inside it.
+    """
+    filesystem, path = hadoop_path(spark, location)
+    with staging(spark, posixpath.dirname(location)) as folder:
+        write_text(spark, f"{folder}/owner", owner)
+        if not filesystem.exists(path):
+            filesystem.rename(hadoop_path(spark, folder)[1], path)
+    return claimant(spark, location) == owner
+
+
+def claimant(spark: SparkSession, location: str) -> str | None:
+    """The owner of a folder made by ``claim``; None if nobody has made it."""
+    return read_text(spark, f"{location}/owner") if exists(spark, f"{location}/owner") else None
+
+
 def matching(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     """The paths below ``parent`` that match a glob, relative to it and sorted."""
     filesystem, base = hadoop_path(spark, parent)

@@ -165,3 +165,18 @@ def stopping_at(owner, name, when=lambda *args: True):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(owner, name, stop)
         yield
+
+
+@contextmanager
+def overtaken_at(owner, name, other_job):
+    """Let another job run to its end just before the block first calls a function."""
+    function = getattr(owner, name)
+
+    def wait_for_the_other(*args, **kwargs):
+        patch.undo()
+        other_job()
+        return function(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, wait_for_the_other)
+        yield
