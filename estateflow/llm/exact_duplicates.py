@@ -3,6 +3,8 @@
 The index is a Parquet table with one row for each distinct text, bucketed and sorted by the text's digest. New
 documents are reduced to their digests, merged against the index, and what it lacks is appended. Only the new digests
 are shuffled: the index, which soon outweighs any delivery, is read bucket by bucket where it lies.
+
+Every append adds a file to each bucket. Compacting merges them again, and lets the index grow into more buckets.
 """
 
 import hashlib
@@ -15,11 +17,16 @@ from pyspark.sql import functions as F
 from estateflow.operators.joins import attach
 from estateflow.operators.ordering import first_per_group
 from estateflow.session import default_settings, task_count
-from estateflow.sources.filesystem import hadoop_path, make_folder, numbered_folders
+from estateflow.sources.filesystem import hadoop_path, make_folder, move, numbered_folders, staging
 from estateflow.workspace import materialize, short_lived_tables
 
-# The first commit algorithm would let an append publish the leftovers of a killed one, and so repeat their digests.
-_COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+_WRITE_SETTINGS = {
+    # The first commit algorithm would let an append publish the leftovers of a killed one, and so repeat their digests.
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    # A bucket is one task's input, and while each is a single sorted file the index is not sorted again.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+}
 
 
 def text_digest(text: Column | str) -> Column:
@@ -38,19 +45,12 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
-        # Files read with the wrong number of buckets would silently fail to match, so their folder states it.
-        built = [int(name[:8]) for name in numbered_folders(spark, path) if re.fullmatch(r"\d+-buckets", name)]
-        if built and buckets not in (None, built[0]):
-            raise ValueError(f"the index at {path} has {built[0]} buckets, not {buckets}")
-        self.spark, self.buckets = spark, built[0] if built else buckets or task_count(spark)
-        folder = hadoop_path(spark, f"{path}/{self.buckets:08d}-buckets")[1].toString()
-        make_folder(spark, folder)
-        self.table = f"digest_index_{hashlib.sha256(folder.encode()).hexdigest()[:24]}"
-        location = folder.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT) USING parquet
-            CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'
-        """)
+        self.spark, self.path = spark, path
+        if not self._generations():
+            make_folder(spark, self._folder(0, buckets or task_count(spark)))
+        self._open()
+        if buckets not in (None, self.buckets):
+            raise ValueError(f"the index at {path} has {self.buckets} buckets, not {buckets}")
 
     def read(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.table)
@@ -72,20 +72,69 @@ class DigestIndex:
         Null and empty texts are equal. A null id is less than any other, and rows that repeat both id and text get
         the same verdict. Other columns are ignored, and an empty table gives no rows.
         """
+        self._open()
         digests = documents.select(F.col("doc_id").cast("bigint"), text_digest("text").alias("digest"))
         digests = materialize(digests, "digests")
         for step in _descending_ranges(digests, steps):
-            with short_lived_tables(self.spark), default_settings(self.spark, _COMMIT_PER_TASK):
+            with short_lived_tables(self.spark), default_settings(self.spark, _WRITE_SETTINGS):
                 self.unseen(digests.where(step)).write.insertInto(self.table)
         groups = self._merge(digests.groupBy("digest").agg(F.count("*").alias("group_size")), "inner")
         verdicts = attach(digests, groups, ["digest"])
         return verdicts.selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "digest")
 
+    def compact(self, buckets: int | None = None) -> None:
+        """Make each bucket one sorted file. Digests are shuffled only if the number of ``buckets`` changes.
+
+        The new generation is written aside and enters by one rename, so a stop leaves the index as it was.
+        """
+        self._open()
+        buckets = buckets or self.buckets
+        with staging(self.spark, self.path) as folder, default_settings(self.spark, _WRITE_SETTINGS):
+            table = _bucketed_table(self.spark, f"{folder}/index", buckets)
+            try:
+                rows = self.read() if buckets == self.buckets else self.read().repartition(buckets, "digest")
+                rows.write.insertInto(table)
+            finally:
+                self.spark.sql(f"DROP TABLE {table}")
+            move(self.spark, f"{folder}/index", self._folder(self._generation + 1, buckets))
+        self._open()
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier generations, which the caller may remove once no query reads them."""
+        return [self._folder(*generation) for generation in self._generations()[1:]]
+
+    def _folder(self, generation: int, buckets: int) -> str:
+        # Files read with the wrong number of buckets would silently fail to match, so their folder states it.
+        return f"{self.path}/{generation:08d}-{buckets}-buckets"
+
+    def _generations(self) -> list[tuple[int, int]]:
+        """The number of each generation and that of its buckets, newest first."""
+        names = (re.fullmatch(r"(\d+)-(\d+)-buckets", name) for name in numbered_folders(self.spark, self.path))
+        return [(int(name[1]), int(name[2])) for name in names if name]
+
+    def _open(self) -> None:
+        """Turn to the newest generation, which another session may have made."""
+        self._generation, self.buckets = self._generations()[0]
+        self.table = _bucketed_table(self.spark, self._folder(self._generation, self.buckets), self.buckets)
+
     def _merge(self, groups: DataFrame, how: str) -> DataFrame:
         """Join one row for each digest with the index, by sorting them into its buckets."""
         return groups.repartition(self.buckets, "digest").join(self.read().hint("merge"), "digest", how)
 
 
+def _bucketed_table(spark: SparkSession, folder: str, buckets: int) -> str:
+    """The name of an external table over a folder of digests, so that Spark knows how they are bucketed."""
+    folder = hadoop_path(spark, folder)[1].toString()
+    make_folder(spark, folder)
+    table = f"digest_index_{hashlib.sha256(folder.encode()).hexdigest()[:24]}"
+    location = folder.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"""
+        CREATE TABLE IF NOT EXISTS {table} (digest BINARY, keep_id BIGINT) USING parquet
+        CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'
+    """)
+    return table
+
+
 def _descending_ranges(digests: DataFrame, count: int) -> list[Column]:
     """Conditions that divide the rows into about equal ranges of ``doc_id``; null ids lie in the last."""
     if count == 1:

@@ -3,14 +3,16 @@
 import random
 import re
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from estateflow.llm import exact_duplicates
 from estateflow.llm.exact_duplicates import DigestIndex, drop_exact_duplicates, text_digest
 from tests.llm import brute_force
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents
-from tests.support import executed_plan, settings
+from tests.support import executed_plan, settings, stopping_at
 
 
 def verdicts(rows):
@@ -98,3 +100,30 @@ def test_one_unchanged_row_stays_for_each_new_text(spark, tmp_path):
 
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     assert DigestIndex(spark, str(tmp_path)).add(documents(spark, []), steps=2).collect() == []
+
+
+@pytest.mark.parametrize("buckets", [3, 5])
+def test_a_compacted_index_has_one_sorted_file_a_bucket_and_is_merged_without_sorting(spark, tmp_path, buckets):
+    index, rows = DigestIndex(spark, str(tmp_path), buckets=3), documents(spark, map(str, range(200)))
+    expected = verdicts(index.add(rows, steps=2))
+    index.compact(buckets)
+    files = [pq.read_table(path)["digest"].to_pylist() for path in tmp_path.glob("00000001-*/part-*")]
+    assert len(files) == index.buckets == buckets and all(digests == sorted(digests) for digests in files)
+    assert [Path(folder).name for folder in index.superseded()] == ["00000000-3-buckets"]
+
+    with settings(spark, exact_duplicates._WRITE_SETTINGS):
+        unseen = index.unseen(documents(spark, ["7", "new"]).select("doc_id", text_digest("text").alias("digest")))
+        assert final_plan(unseen).count("Sort [digest") == 1
+    assert verdicts(index.add(rows)) == expected and index.read().count() == 200
+
+
+def test_neither_a_stopped_compaction_nor_a_handle_from_before_one_loses_a_digest(spark, tmp_path):
+    earlier, index = (DigestIndex(spark, str(tmp_path), buckets=2) for _ in range(2))
+    index.compact()
+    index.add(documents(spark, ["a"], ids=[1]))
+    with stopping_at(exact_duplicates, "move"):
+        index.compact(4)
+    assert DigestIndex(spark, str(tmp_path), buckets=2).read().count() == 1
+    index.compact(4)
+    earlier.add(documents(spark, ["A", "b"], ids=[2, 3]))
+    assert sorted(row.keep_id for row in index.read().collect()) == [1, 3]
