@@ -5,9 +5,11 @@ The index holds each term's postings in *segments* of a few thousand documents.
 accumulators are cogrouped with the postings that the stage owns, and move on with the contributions added. The
 common terms, which touch nearly every document, come last, and there only the best documents leave the task.
 
-A group is one bundle and one segment, so neither a frequent term nor a large corpus makes it any larger.
+A group is one bundle and one segment, so neither a frequent term nor a large corpus makes it any larger. Segments
+hold no statistic of the corpus, so a stored index grows by adding those of each new delivery and rewrites nothing.
 """
 
+import hashlib
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -16,13 +18,14 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estateflow.llm.batches import bound_arrow_batches, divided, flat_bytes, offsets_of, whole_text
 from estateflow.llm.words import marked_words
 from estateflow.operators.joins import attach
 from estateflow.operators.ordering import top_per_group
+from estateflow.sources.filesystem import exists, make_folder, move, staging
 from estateflow.workspace import materialize
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -37,32 +40,16 @@ _NUMBER = np.dtype("<u2")
 _LONG = np.dtype("<i8")
 # The empty term's row lists the segment's ids and then its lengths instead. Every stage of every bundle gets it.
 _ROSTER = ""
-_INDEX = "segment bigint, term string, documents bigint, occurrences bigint, postings binary"
-_ACCUMULATORS = "bundle bigint, segment bigint, item_id bigint, numbers binary, scores binary"
+_INDEX = "segment {}, term string, documents bigint, occurrences bigint, postings binary"
+_ACCUMULATORS = "bundle bigint, segment {}, item_id bigint, numbers binary, scores binary"
 _HITS = "item_id bigint, doc_id bigint, score bigint"
 
 
-class LexicalIndex:
-    """The postings of every whole ``text``, written to the workspace once for any number of searches.
-
-    A term is a longest stretch of ASCII letters, digits and characters beyond ASCII; only A to Z are lower-cased.
-    Null and empty texts have none and count in no statistic, nor do rows without ``doc_id``. Every other row is a
-    document of its own, even a repeated one. Other columns are ignored, and an empty table gives an empty index.
-    """
+class Postings:
+    """A written table of segments, with the statistics of their corpus; what every index is searched through."""
 
-    def __init__(self, documents: DataFrame, segment_documents: int = SEGMENT_DOCUMENTS) -> None:
-        if not 0 < segment_documents <= np.iinfo(_NUMBER).max:
-            raise ValueError(f"a segment holds from 1 to {np.iinfo(_NUMBER).max} documents")
-
-        def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            first = TaskContext.get().partitionId() << 32
-            for segment, rows in enumerate(_segments(batches, segment_documents), first):
-                yield from _invert(segment, rows).to_batches(2**15)
-                pa.default_memory_pool().release_unused()
-
-        bound_arrow_batches()
-        texts = documents.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text")).dropna()
-        self.postings = materialize(texts.mapInArrow(index, _INDEX), "postings")
+    def __init__(self, postings: DataFrame) -> None:
+        self.postings = postings
         rosters = self.postings.where(F.col("term") == _ROSTER)
         self.n_documents, self.n_terms = rosters.agg(F.sum("documents"), F.sum("occurrences")).fillna(0).first()
 
@@ -94,9 +81,10 @@ class LexicalIndex:
             groups = bundles.groupBy("bundle", "segment").cogroup(own.groupBy("bundle", "segment"))
             return groups.applyInArrow(lambda arrived, owned: work(scorer, arrived, owned), returns)
 
-        bundles = items.sparkSession.createDataFrame([], _ACCUMULATORS).limit(0)
+        accumulators = _ACCUMULATORS.format(dict(self.postings.dtypes)["segment"])
+        bundles = items.sparkSession.createDataFrame([], accumulators).limit(0)
         for stage in range(len(stage_bounds)):
-            bundles = visit(stage, bundles, _Scorer.carry, _ACCUMULATORS)
+            bundles = visit(stage, bundles, _Scorer.carry, accumulators)
         hits = visit(len(stage_bounds), bundles, _Scorer.select, _HITS)
         best = top_per_group(hits, ["item_id"], ["score DESC", "doc_id"], k, "rank")
         return best.select("item_id", "rank", "doc_id", "score")
@@ -112,6 +100,55 @@ class LexicalIndex:
         return terms.where("weight > 0").drop("df").unionByName(rosters, allowMissingColumns=True)
 
 
+class LexicalIndex(Postings):
+    """The postings of every whole ``text``, written to the workspace once for any number of searches.
+
+    A term is a longest stretch of ASCII letters, digits and characters beyond ASCII; only A to Z are lower-cased.
+    Null and empty texts have none and count in no statistic, nor do rows without ``doc_id``. Every other row is a
+    document of its own, even a repeated one. Other columns are ignored, and an empty table gives an empty index.
+    """
+
+    def __init__(self, documents: DataFrame, segment_documents: int = SEGMENT_DOCUMENTS) -> None:
+        super().__init__(materialize(_postings(documents, segment_documents), "postings"))
+
+
+@dataclass(frozen=True)
+class StoredLexicalIndex:
+    """An index in the folder ``path`` that grows by deliveries, and ranks as a ``LexicalIndex`` of them all would."""
+
+    spark: SparkSession
+    path: str
+
+    def add(self, documents: DataFrame, delivery: str, segment_documents: int = SEGMENT_DOCUMENTS) -> None:
+        """Index a named delivery, unless the index has it already. It enters whole, by one rename."""
+        name = hashlib.sha256(delivery.encode()).hexdigest()[:16]
+        if not exists(self.spark, f"{self.path}/{name}"):
+            postings = _postings(documents, segment_documents).withColumn("segment", F.expr(f"'{name}-' || segment"))
+            with staging(self.spark, self.path) as folder:
+                postings.write.parquet(folder)
+                move(self.spark, folder, f"{self.path}/{name}")
+
+    def read(self) -> Postings:
+        """All deliveries so far, ready for any number of searches."""
+        make_folder(self.spark, self.path)
+        return Postings(self.spark.read.schema(_INDEX.format("string")).parquet(self.path, recursiveFileLookup=True))
+
+
+def _postings(documents: DataFrame, segment_documents: int) -> DataFrame:
+    if not 0 < segment_documents <= np.iinfo(_NUMBER).max:
+        raise ValueError(f"a segment holds from 1 to {np.iinfo(_NUMBER).max} documents")
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for segment, rows in enumerate(_segments(batches, segment_documents), first):
+            yield from _invert(segment, rows).to_batches(2**15)
+            pa.default_memory_pool().release_unused()
+
+    bound_arrow_batches()
+    texts = documents.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text")).dropna()
+    return texts.mapInArrow(index, _INDEX.format("bigint"))
+
+
 def _bundled_terms(items: DataFrame, bundle_items: int) -> DataFrame:
     """For each bundle of about ``bundle_items`` items and each of its terms, the ``items`` that have the term."""
     text = F.translate(whole_text("text"), ascii_uppercase, ascii_lowercase)

@@ -6,10 +6,10 @@ import pyarrow as pa
 import pytest
 
 from estateflow.llm import lexical_search
-from estateflow.llm.lexical_search import LexicalIndex
+from estateflow.llm.lexical_search import LexicalIndex, StoredLexicalIndex
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, invented_words
-from tests.support import executed_plan, settings
+from tests.support import executed_plan, file_states, settings, stopping_at
 
 
 def items(spark, texts, ids=None):
@@ -71,3 +71,25 @@ def test_segments_are_bounded_in_rows_and_bytes(monkeypatch):
     batches = [pa.record_batch({"text": texts}) for texts in (["a"] * 5, ["b" * 8, "c", "d" * 99], ["e"])]
     segments = lexical_search._segments(iter(batches), max_rows=4)
     assert ["".join(text[0] for text in rows["text"].to_pylist()) for rows in segments] == ["aaaa", "abc", "d", "e"]
+
+
+def test_a_stored_index_ranks_by_the_statistics_of_all_its_deliveries_and_rewrites_none(spark, corpus, tmp_path):
+    index, queries = StoredLexicalIndex(spark, str(tmp_path)), corpus[:10]
+    index.add(documents(spark, corpus[:250]), "first", segment_documents=100)
+    files = file_states(tmp_path)
+    index.add(documents(spark, corpus[250:], range(250, len(corpus))), "../second")
+    index.add(documents(spark, []), "empty")
+    assert files.items() < file_states(tmp_path).items()
+    ranked = StoredLexicalIndex(spark, str(tmp_path)).read().search(items(spark, queries), 10)
+    assert sorted(ranked.collect()) == brute_force.ranking(enumerate(corpus), enumerate(queries), 10)
+
+
+def test_a_delivery_that_was_stopped_or_is_repeated_counts_once(spark, tmp_path):
+    index, rows = StoredLexicalIndex(spark, f"{tmp_path}/index"), documents(spark, ["a b", "c", None])
+    with stopping_at(lexical_search, "move"):
+        index.add(rows, "crawl")
+    assert index.read().search(items(spark, ["a"])).collect() == []
+    for _ in range(2):
+        index.add(rows, "crawl")
+    postings = index.read()
+    assert (postings.n_documents, postings.n_terms) == (2, 3)
