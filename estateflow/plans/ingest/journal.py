@@ -46,7 +46,7 @@ from estateflow.sources.stores import FileStore, ListingStore
 from estateflow.sources.versioned import VersionedTable
 from estateflow.workspace import discard_later, folder_for, new_folder, short_lived_tables
 
-LOAD, RELEASE, MEND, RELOAD = "load", "release", "mend", "reload"
+LOAD, RELEASE, MEND, RELOAD, COMPACT = "load", "release", "mend", "reload", "compact"
 # For so many days after a run, late pages can still be loaded into it and its listings mended.
 RETENTION_DAYS = 90
 
@@ -240,7 +240,14 @@ class Journal:
         return f"{self._last.folder if self._last else self._folder}/{_NEXT}"
 
     def _deliver(self, entry: Entry, resumed: bool) -> None:
-        {LOAD: self._load, RELEASE: self._release, MEND: self._mend, RELOAD: self._reload}[entry.kind](entry, resumed)
+        steps = {
+            LOAD: self._load,
+            RELEASE: self._release,
+            MEND: self._mend,
+            RELOAD: self._reload,
+            COMPACT: self._compact,
+        }
+        steps[entry.kind](entry, resumed)
         mark(self.spark, entry.folder, _DONE)
         self._delivered.append(entry)
 
@@ -287,6 +294,9 @@ class Journal:
             if not changes.isEmpty():
                 self.target.store.exchange(outdated, changes.where("change <> 'removed'"), entry.name)
 
+    def _compact(self, entry: Entry, resumed: bool) -> None:
+        self.target.store.merge(entry.read("files"), entry.name)
+
     def _file(self, entry: Entry, table: str, rows: DataFrame) -> None:
         """Put what stays of an entry into the folders of its days, unless an earlier attempt has."""
         names = StructType.fromDDL(_FILED[table]).names

@@ -118,9 +118,9 @@ def source_path(spark: SparkSession, root: str) -> Column:
 
 
 def list_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """The ``path`` of each file that a scan of these folders of ``root`` would read. None is opened."""
+    """The ``path`` and ``length`` of each file that a scan of these folders of ``root`` would read. None is opened."""
     files = spark.read.load([f"{root}/{name}" for name in folders], "binaryFile", recursiveFileLookup=True)
-    return _relative(files, root).select("path")
+    return _relative(files, root, "length")
 
 
 def is_present(spark: SparkSession, root: str, name: Column | str) -> Column:
@@ -142,9 +142,9 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
 
 
-def _relative(files: DataFrame, root: str) -> DataFrame:
+def _relative(files: DataFrame, root: str, value: str = "CAST(content AS STRING)") -> DataFrame:
     _, path = hadoop_path(files.sparkSession, root)
-    return files.selectExpr(f"substr(path, {len(path.toString()) + 2}) AS path", "CAST(content AS STRING)")
+    return files.selectExpr(f"substr(path, {len(path.toString()) + 2}) AS path", value)
 
 
 def read_files(spark: SparkSession, root: str, depth: int) -> DataFrame:

@@ -203,7 +203,7 @@ class FileStore:
             matched = stored.join(values.select("id", F.struct("*").alias("_new")), "id", "left")
             return matched.withColumns(new).drop("_new")
 
-        self._rewrite(values, batch, revise)
+        self._rewrite(self._files_with(values), batch, revise)
 
     def exchange(self, outdated: DataFrame, rows: DataFrame, batch: str) -> None:
         """Take out the appended listings with the ``id, date`` of ``outdated``, and add ``rows``, in one step."""
@@ -212,24 +212,42 @@ class FileStore:
             staying = stored.join(outdated.select("id"), "id", "left_anti")
             return staying.unionByName(rows.select(*_FILE_SCHEMA.names), allowMissingColumns=True)
 
-        self._rewrite(outdated, batch, revise)
+        self._rewrite(self._files_with(outdated), batch, revise)
 
-    def _rewrite(self, keys: DataFrame, batch: str, revise: Callable[[DataFrame], DataFrame]) -> None:
-        """Let a new batch take the place of the files that hold these ids. Repeating a ``batch`` is safe.
+    def files(self) -> DataFrame:
+        """``path, batch, month, bytes`` of every appended file. None is opened."""
+        if not (batches := [name for name in self.contents() if name.startswith(_BATCH)]):
+            return no_rows(self.spark, StructType.fromDDL("path string, batch string, month string, bytes bigint"))
+        folders = (f"regexp_extract(path, '{name}=([^/]*)') AS {name}" for name in ("batch", "month"))
+        return list_files(self.spark, self.path, batches).selectExpr("path", *folders, "length AS bytes")
+
+    def read_files(self, files: DataFrame) -> DataFrame:
+        """The listings, with their ``month``, in some of the store's ``files``; a table that is cheap to read."""
+        paths = files.selectExpr("path AS _file")
+        return self._in_months(files).where(may_occur_in(paths, "_file")).join(paths, "_file", "semi").drop("_file")
+
+    def merge(self, files: DataFrame, batch: str) -> None:
+        """Write the rows of some of the store's ``files`` anew as one batch, which takes their place in one step."""
+        self._rewrite(files, batch, lambda rows: rows)
+
+    def _files_with(self, keys: DataFrame) -> DataFrame:
+        found = self._in_months_of(keys).join(keys.select("id"), "id", "left_semi")
+        return found.selectExpr("_file AS path", "month").distinct()
+
+    def _rewrite(self, files: DataFrame, batch: str, revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Let a new batch take the place of the files with these ``path, month``. Repeating a ``batch`` is safe.
 
         The batch enters together with the list of those files, which readers leave out until tasks have moved them
         to ``_replaced``. So wherever the job stops, the store reads wholly as before or wholly as after.
         """
         folder = f"{self.path}/{_UPDATE}{_folder_name(batch)}"
         if not exists(self.spark, folder):
-            stored = self._in_months_of(keys)
-            files = materialize(stored.join(keys.select("id"), "id", "left_semi").select("_file").distinct(), "files")
-            rows = stored.where(may_occur_in(files, "_file")).join(files, "_file", "left_semi")
-            with self._staged(revise(rows.drop("month", "_file"))) as staged:
-                files.write.parquet(f"{staged}/{_OUTDATED}/files")
+            files = materialize(files.select("path", "month"), "files")
+            with self._staged(revise(self.read_files(files).drop("month"))) as staged:
+                files.selectExpr("path AS _file").write.parquet(f"{staged}/{_OUTDATED}/files")
                 move(self.spark, staged, folder)
-        for name, files in self._outdated_files(self.contents()).items():
-            move_files(files.toDF("path"), self.path, "_replaced")
+        for name, outdated in self._outdated_files(self.contents()).items():
+            move_files(outdated.toDF("path"), self.path, "_replaced")
             move(self.spark, f"{self.path}/{name}/{_OUTDATED}", f"{self.path}/_replaced/{name}/{_OUTDATED}")
 
     @contextmanager
@@ -301,9 +319,12 @@ class FileStore:
 
     def _in_months_of(self, rows: DataFrame) -> DataFrame:
         """The appended listings of the months in which some row has its ``date``."""
+        return self._in_months(rows.selectExpr(MONTH))
+
+    def _in_months(self, months: DataFrame) -> DataFrame:
         if parts := self._batch_parts(names_in(self.spark, self.path)):
-            return parts[0].where(may_occur_in(rows.selectExpr(MONTH), "month"))
-        return no_rows(self.spark, StructType([*_FILE_SCHEMA]).add("_file", "string"))
+            return parts[0].where(may_occur_in(months, "month"))
+        return no_rows(self.spark, StructType([*_FILE_SCHEMA]).add("month", "string").add("_file", "string"))
 
     def _outdated_files(self, names: Collection[str]) -> dict[str, DataFrame]:
         """For each update among ``names`` that has not been tidied up after, every ``_file`` that it stands in for."""
