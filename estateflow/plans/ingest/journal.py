@@ -261,6 +261,9 @@ class Journal:
             lambda: self._file(entry, "origins", cards),
         ):
             write_snapshots(kept, runs, self.target.snapshot_dir)
+            if resumed and isinstance(self.target.store, FileStore):
+                # Since the stop, a repair may have restored some of the rows from their snapshots.
+                kept = self.target.store.lacking(kept)
             self.target.store.append(kept, entry.name, resumed)
 
     def _release(self, entry: Entry, resumed: bool) -> None:

@@ -146,6 +146,10 @@ class FileStore:
         """The appended listings for rows of ``id, date``, with their ``table_name``. Other months are not opened."""
         return self._in_months_of(keys).join(keys.select("id"), "id", "left_semi").drop("month", "_file")
 
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """Those of these listings that have not been appended, in any batch. Other months are not opened."""
+        return _not_yet_in(self._in_months_of(rows), rows)
+
     def latest_dates(self) -> DataFrame:
         """Appended Parquet is summed up from its footers; only where feeds share a row group are two columns read."""
         return added_up(self.tallies())
@@ -180,7 +184,7 @@ class FileStore:
         rows = rows.select(*_FILE_SCHEMA.names)
         # An object store renames a folder file by file, so there a stop can leave even a named batch incomplete.
         if resumed and (not batch or exists(self.spark, f"{self.path}/{_BATCH}{_folder_name(batch)}")):
-            rows, batch = _not_yet_in(self._in_months_of(rows), rows), ""
+            rows, batch = self.lacking(rows), ""
         self.write(rows, batch)
 
     def write(self, rows: DataFrame, batch: str = "") -> None:

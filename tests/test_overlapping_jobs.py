@@ -6,8 +6,10 @@ import pytest
 
 from estateflow.plans.ingest.journal import Journal, OvertakenError
 from estateflow.plans.ingest.loads import ingest_all_feeds
+from estateflow.plans.ingest.snapshots import repair_store
 from estateflow.schemas import LISTING_COLUMNS
 from estateflow.sources.filesystem import claim, claimant
+from estateflow.sources.snapshots import read_snapshots
 from estateflow.sources.stores import FileStore
 from tests.awkward import FEEDS, captures_of
 from tests.brute_force import saved_listings
@@ -50,6 +52,15 @@ def test_a_load_that_another_took_for_stopped_and_finished_repeats_nothing(spark
     assert_loaded_once(spark, data_dir)
 
 
+def test_a_restart_does_not_append_what_a_repair_has_restored_from_the_snapshots(spark, data_dir):
+    with stopping_at(FileStore, "append"):
+        ingest_all_feeds(spark, data_dir, data_dir)
+    files, store = read_snapshots(spark, f"{data_dir}/snapshots"), FileStore(spark, f"{data_dir}/store")
+    assert repair_store(files, store, f"{data_dir}/repair").count() == 2
+    ingest_all_feeds(spark, data_dir, data_dir)
+    assert_loaded_once(spark, data_dir)
+
+
 def test_exactly_one_of_many_simultaneous_claims_holds(spark, tmp_path):
     with ThreadPoolExecutor(8) as pool:
         for place in (f"{tmp_path}/{number}" for number in range(10)):
