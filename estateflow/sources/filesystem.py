@@ -1,5 +1,6 @@
 """Bookkeeping on whichever file system Spark itself is configured to reach."""
 
+import datetime
 import posixpath
 import re
 import uuid
@@ -54,6 +55,22 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def move_first(spark: SparkSession, source: str, target: str) -> bool:
+    """Like ``move``, for a folder of which several jobs may bring a copy. Tells whether this one came first.
+
+    Hadoop puts a folder inside one that has the new name already, so a copy that loses by a hair is taken back.
+    """
+    (filesystem, old), new = hadoop_path(spark, source), hadoop_path(spark, target)[1]
+    filesystem.mkdirs(new.getParent())
+    if not filesystem.exists(new) and filesystem.rename(old, new):
+        if not exists(spark, nested := f"{target}/{old.getName()}"):
+            return True
+        move(spark, nested, source)
+    if not filesystem.exists(new):
+        raise OSError(f"cannot move {source} to {target}")
+    return False
+
+
 @contextmanager
 def replacing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     """A new folder to write in, which takes the place of ``parent/name`` if the block ends well.
@@ -78,6 +95,17 @@ def staging(spark: SparkSession, parent: str) -> Iterator[str]:
         filesystem.delete(path, True)
 
 
+def abandoned(spark: SparkSession, parent: str, before: datetime.date) -> list[str]:
+    """The ``staging`` folders that killed jobs have left in ``parent``, as far as they date from before a day."""
+
+    def last_changed(folder: str) -> datetime.date:
+        filesystem, path = hadoop_path(spark, folder)
+        return datetime.date.fromtimestamp(filesystem.getFileStatus(path).getModificationTime() / 1000)
+
+    folders = (f"{parent}/{name}" for name in matching(spark, parent, "_staging-*"))
+    return [folder for folder in folders if last_changed(folder) < before]
+
+
 def claim(spark: SparkSession, location: str, owner: str) -> bool:
     """Make a folder that names its ``owner``, unless it has one already, and tell whether it is this one's.
 

@@ -20,7 +20,7 @@ from estateflow.operators.listings import added_up, latest_dates
 from estateflow.schemas import FEED_TOTALS, LISTING_COLUMNS, TABLES, no_rows
 from estateflow.sources.evolution import evolved
 from estateflow.sources.files import list_files, move_files, source_path
-from estateflow.sources.filesystem import exists, matching, move, names_in, read_text, staging, write_text
+from estateflow.sources.filesystem import exists, matching, move, move_first, names_in, read_text, staging, write_text
 from estateflow.sources.footers import row_group_totals
 from estateflow.sources.periods import MONTH, Period
 from estateflow.workspace import materialize
@@ -195,9 +195,8 @@ class FileStore:
         folder = f"{self.path}/{_BATCH}{_folder_name(batch or uuid.uuid4().hex)}"
         if not exists(self.spark, folder):
             with self._staged(_with_table_names(rows)) as staged:
-                # Another attempt at the same batch may have got there meanwhile.
-                if matching(self.spark, staged, "month=*") and not exists(self.spark, folder):
-                    move(self.spark, staged, folder)
+                if matching(self.spark, staged, "month=*"):
+                    move_first(self.spark, staged, folder)
 
     def update(self, values: DataFrame, batch: str) -> None:
         """Give the appended listings with these ``id, date`` the other ``values`` that are not null."""
@@ -249,7 +248,7 @@ class FileStore:
             files = materialize(files.select("path", "month"), "files")
             with self._staged(revise(self.read_files(files).drop("month"))) as staged:
                 files.selectExpr("path AS _file").write.parquet(f"{staged}/{_OUTDATED}/files")
-                move(self.spark, staged, folder)
+                move_first(self.spark, staged, folder)
         for name, outdated in self._outdated_files(self.contents()).items():
             move_files(outdated.toDF("path"), self.path, "_replaced")
             move(self.spark, f"{self.path}/{name}/{_OUTDATED}", f"{self.path}/_replaced/{name}/{_OUTDATED}")
@@ -268,12 +267,14 @@ class FileStore:
         # Ranges give few files, each of few feeds, and share a busy month or feed among many tasks.
         rows = rows.to(StructType([*declared, *notes])).selectExpr("*", MONTH).orderBy("month", "table_name", "id")
         with staging(self.spark, self.path) as folder:
-            rows.write.save(f"{folder}/batch", self.format, partitionBy=self._folder_columns(names), **self._options)
+            # Under this name, a copy that loses a race and lands inside the winner's stays unseen there too.
+            staged = f"{folder}/_{uuid.uuid4().hex}"
+            rows.write.save(staged, self.format, partitionBy=self._folder_columns(names), **self._options)
             if declared != known:
                 numbers = (int(re.sub(r"\D", "", name)) for name in names if name.startswith(_COLUMNS))
                 write_text(self.spark, f"{folder}/columns", declared.json())
                 move(self.spark, f"{folder}/columns", f"{self.path}/{_COLUMNS}{max(numbers, default=0) + 1:04d}.json")
-            yield f"{folder}/batch"
+            yield staged
 
     @property
     def _options(self) -> dict[str, str]:
