@@ -3,7 +3,7 @@
 Quarantine, snapshots and store cannot be changed in one step. A job therefore first writes everything that it has
 decided, random ids included, to an entry of the journal, and then copies from there to each output in a way that
 is safe to repeat. Every job begins by finishing the entry that an earlier one may have left open. The journal's place
-follows from the store, so a restart finds it without being told.
+follows from the store, so a restart finds it without being told, and learns there where the snapshots go.
 
 An entry becomes binding by claiming the place after the last one that its job has seen. So when jobs overlap, as when
 a scheduler retries a call that is still running, only one acts on what both saw; the other changes no output.
@@ -29,12 +29,14 @@ from estateflow.operators.listings import added_up
 from estateflow.operators.ordering import first_per_group
 from estateflow.schemas import CARD_FIELDS, CARD_KEY, FEED_TOTALS, RUN_KEY, SNAPSHOT_RECORD, TEXT_COLUMNS, no_rows
 from estateflow.sources.filesystem import (
+    abandoned,
     claim,
     claimant,
     exists,
+    hadoop_path,
     mark,
     matching,
-    move,
+    move_first,
     numbered_folders,
     read_text,
     replacing,
@@ -47,10 +49,18 @@ from estateflow.sources.versioned import VersionedTable
 from estateflow.workspace import discard_later, folder_for, new_folder, short_lived_tables
 
 LOAD, RELEASE, MEND, RELOAD, COMPACT = "load", "release", "mend", "reload", "compact"
+BACKFILL, RESTORE = "backfill", "restore"
 # For so many days after a run, late pages can still be loaded into it and its listings mended.
 RETENTION_DAYS = 90
 
-_NEXT, _DONE = "_NEXT", "_DONE"
+_NEXT, _DONE, _SNAPSHOTS = "_NEXT", "_DONE", "_SNAPSHOTS"
+# For the kinds of entry that only add to the store, the table that holds the new listings and which rows they are.
+_ADDED = {
+    LOAD: ("cards", "outcome = 'kept'"),
+    RELEASE: ("cards", "status = 'released'"),
+    BACKFILL: ("listings", "true"),
+    RESTORE: ("listings", "true"),
+}
 _CARD = "feed string, run_date date, page_num int, card_pos int"
 _QUARANTINE = f"""
     {_CARD}, {", ".join(f"{name} string" for name in CARD_FIELDS)}, fetched_at timestamp_ntz, capture_id bigint,
@@ -91,7 +101,8 @@ class LoadTarget:
         """The store and the snapshots lie in ``folder`` unless they are given. The default store starts as ``history``.
 
         Without a folder, one follows from what is given, so the same call always means the same target. Only if
-        nothing is given is it a new one in the workspace.
+        nothing is given is it a new one in the workspace. If the folder has no snapshots, a store of files goes on
+        with the place that its last load used.
         """
         if folder is None and isinstance(store, FileStore):
             folder = f"{store.path}/_loads"
@@ -99,7 +110,11 @@ class LoadTarget:
             folder = f"{snapshot_dir}/_loads"
         elif folder is None:
             folder = folder_for(spark, "load", store.address) if store else new_folder(spark, "load")
-        return cls(store or FileStore(spark, f"{folder}/store", history=history), snapshot_dir or f"{folder}/snapshots")
+        store = store or FileStore(spark, f"{folder}/store", history=history)
+        target = cls(store, snapshot_dir or f"{folder}/snapshots")
+        if snapshot_dir or exists(spark, target.snapshot_dir):
+            return target
+        return cls(store, Journal(spark, target).last_snapshot_dir() or target.snapshot_dir)
 
 
 @dataclass(frozen=True)
@@ -173,6 +188,18 @@ class Journal:
     def unfinished(self) -> Entry | None:
         return self._last if self._last and not self._last.has(_DONE) else None
 
+    def coming(self) -> DataFrame | None:
+        """The listings that a stopped job has yet to append, if there is such a job."""
+        if (entry := self.unfinished()) is None or entry.kind not in _ADDED:
+            return None
+        table, is_added = _ADDED[entry.kind]
+        return entry.read(table).where(is_added)
+
+    def last_snapshot_dir(self) -> str | None:
+        """Where the latest load has put its snapshots, or was about to."""
+        entry = next((entry for entry in self._entries if entry.has(_SNAPSHOTS)), None)
+        return entry and read_text(self.spark, f"{entry.folder}/{_SNAPSHOTS}")
+
     def new_entry(self, kind: str) -> Entry:
         number = max((entry.number + 1 for entry in (*self._entries[:1], self._last) if entry), default=0)
         self._own.append(Entry(self.spark, self._folder, f"{number:08d}-{kind}-{uuid.uuid4().hex}"))
@@ -181,12 +208,26 @@ class Journal:
 
     def commit(self, entry: Entry) -> None:
         """Make what an entry has recorded binding, and carry it out."""
+        if entry.kind in (LOAD, RELOAD):
+            place = hadoop_path(self.spark, self.target.snapshot_dir)[1].toString()
+            write_text(self.spark, f"{entry.folder}/{_SNAPSHOTS}", place)
         if not claim(self.spark, self._next_place, entry.name):
             discard_later(self.spark, entry.tables)
             raise OvertakenError(f"another job has written to {self._folder} since this one began; call it again")
         self._last = entry
         self._deliver(entry, resumed=False)
 
+    def append(self, kind: str, listings: DataFrame) -> None:
+        """Add listings that need no snapshot to the store, as one entry. Those whose table it lacks are left out."""
+        entry = self.new_entry(kind)
+        entry.record("listings", listings.where(self.target.store.has_table(F.col("table_name"))))
+        self.commit(entry)
+
+    def appended(self, kind: str) -> DataFrame | None:
+        """Like ``delivered``, for the listings that those entries have added to the store."""
+        table, is_added = _ADDED[kind]
+        return None if (rows := self.delivered(kind, table)) is None else rows.where(is_added)
+
     def delivered(self, kind: str, table: str) -> DataFrame | None:
         """One table of the entries that this job has carried out, an inherited one included; None without any."""
         if not (entries := [entry for entry in self._delivered if entry.kind == kind]):
@@ -225,7 +266,7 @@ class Journal:
     def expired(self, today: datetime.date | None = None, retention_days: int = RETENTION_DAYS) -> list[str]:
         """The folders that no job needs any more. Removing them is left to the caller.
 
-        They are the days beyond the retention, superseded totals and snapshots, and the tables of killed jobs.
+        They are the days beyond the retention, superseded totals, snapshots and listings, and what killed jobs left.
         A run whose day has gone is still refused by loads and stays in the ledger, but repairs pass it over.
         """
         work_dir, limit = self.target.work_dir, (today or datetime.date.today()) - datetime.timedelta(retention_days)
@@ -233,7 +274,11 @@ class Journal:
         settled = next((entry.name for entry in self._entries if entry.has(_DONE)), "")
         days = [path for path in matching(self.spark, work_dir, "days/*") if path < f"days/{limit}"]
         tables = [path for path in matching(self.spark, work_dir, "journal/*/tables") if path.split("/")[1] <= settled]
-        return [f"{work_dir}/{path}" for path in (*days, *tables, *matching(self.spark, work_dir, "_replaced/*"))]
+        folders = [f"{work_dir}/{path}" for path in (*days, *tables)]
+        for parent in [work_dir, *([self.target.store.path] if isinstance(self.target.store, FileStore) else [])]:
+            replaced = [] if self.unfinished() else matching(self.spark, parent, "_replaced/*")
+            folders += [*(f"{parent}/{path}" for path in replaced), *abandoned(self.spark, parent, limit)]
+        return folders
 
     @property
     def _next_place(self) -> str:
@@ -246,6 +291,8 @@ class Journal:
             MEND: self._mend,
             RELOAD: self._reload,
             COMPACT: self._compact,
+            BACKFILL: self._append,
+            RESTORE: self._append,
         }
         steps[entry.kind](entry, resumed)
         mark(self.spark, entry.folder, _DONE)
@@ -261,11 +308,11 @@ class Journal:
             lambda: self._file(entry, "origins", cards),
         ):
             write_snapshots(kept, runs, self.target.snapshot_dir)
-            if resumed and isinstance(self.target.store, FileStore):
-                # Since the stop, a repair may have restored some of the rows from their snapshots.
-                kept = self.target.store.lacking(kept)
             self.target.store.append(kept, entry.name, resumed)
 
+    def _append(self, entry: Entry, resumed: bool) -> None:
+        self.target.store.append(entry.read("listings"), entry.name, resumed)
+
     def _release(self, entry: Entry, resumed: bool) -> None:
         cards = entry.read("cards")
         self.target.store.append(cards.where("status = 'released'").fillna("", TEXT_COLUMNS), entry.name, resumed)
@@ -308,8 +355,7 @@ class Journal:
             rows.write.parquet(folder, partitionBy="day")
             for name in matching(self.spark, folder, "day=*"):
                 place = f"{self._days}/{name.removeprefix('day=')}/{table}/{entry.name}"
-                if not exists(self.spark, place):
-                    move(self.spark, f"{folder}/{name}", place)
+                move_first(self.spark, f"{folder}/{name}", place)
 
     def _filed(self, table: str, days: Sequence[datetime.date]) -> DataFrame:
         schema = StructType.fromDDL(f"{_FILED[table]}, entry bigint")

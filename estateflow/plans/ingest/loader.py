@@ -140,14 +140,12 @@ def with_totals(feeds: DataFrame, store: ListingStore, totals: DataFrame) -> Dat
 def next_modes(feeds: DataFrame, target: LoadTarget) -> DataFrame:
     """Add to configured feeds ``stored_rows``, ``max_date`` and whether the next run ``is_initial``. Only reads.
 
-    The next load begins by finishing one that was stopped, so the dates that such a load will bring count for the mode.
+    The next load begins by finishing a job that was stopped, so the dates which that job brings count for the mode.
     """
     states = with_totals(feeds, target.store, target.store.latest_dates())
-    stopped = Journal(feeds.sparkSession, target).unfinished()
-    if stopped is None or stopped.kind != LOAD:
+    if (coming := Journal(feeds.sparkSession, target).coming()) is None:
         return states.withColumn("is_initial", F.isnull("max_date"))
-    coming = stopped.read("cards").where("outcome = 'kept'").groupBy("feed").agg(F.max("date").alias("coming"))
-    states = states.join(coming, "feed", "left")
+    states = states.join(coming.groupBy("feed").agg(F.max("date").alias("coming")), "feed", "left")
     return states.selectExpr("* EXCEPT (coming)", "coalesce(max_date, coming) IS NULL AS is_initial")
 
 
@@ -185,4 +183,4 @@ def _load(
     cards = cutoff.decide(attach(cards, accepted, RUN_KEY)).where("outcome <> 'cut'")
     entry.record("cards", (once_each(cards) if has_repeats else cards).withColumn("id", F.uuid()))
     journal.commit(entry)
-    return LoadResult(journal.delivered(LOAD, "runs"), journal.delivered(LOAD, "cards").where("outcome = 'kept'"))
+    return LoadResult(journal.delivered(LOAD, "runs"), journal.appended(LOAD))

@@ -15,13 +15,12 @@ from estateflow.operators.cutoff import Cutoff
 from estateflow.operators.joins import attach_summary
 from estateflow.operators.listings import early_in_year, latest_dates
 from estateflow.operators.ordering import first_per_group
-from estateflow.plans.ingest.journal import LoadTarget
+from estateflow.plans.ingest.journal import BACKFILL, Journal, LoadTarget
 from estateflow.plans.ingest.loader import LoadMode, load_cards, load_pages, next_modes
 from estateflow.schemas import CARD_KEY, CONTENT_COLUMNS, RUN_KEY, TEXT_COLUMNS
 from estateflow.sources.snapshots import restore_snapshots
-from estateflow.sources.stores import FileStore, ListingStore
+from estateflow.sources.stores import ListingStore
 from estateflow.sources.tables import read_captures, read_checked, read_table, read_tables
-from estateflow.sources.versioned import VersionedTable
 
 
 def _of_day(rows: DataFrame, run_date: datetime.date | None) -> DataFrame:
@@ -141,27 +140,28 @@ def missed_cards(raw_cards: DataFrame, stored_dates: DataFrame) -> DataFrame:
     return firsts.selectExpr(*CARD_KEY, *TEXT_COLUMNS, "date")
 
 
-def backfill(raw_cards: DataFrame, store: FileStore, work_dir: str) -> DataFrame:
-    """Append ``missed_cards`` to the store under new ids, and return them.
+def backfill(raw_cards: DataFrame, target: LoadTarget) -> DataFrame:
+    """Append ``missed_cards`` to the store under new ids, and return them with those of a backfill that was stopped.
 
-    Half an append would raise the feed's latest date and hide the rest for good. So the rows are put aside
-    first, and those of the previous backfill are completed before the store is asked for its dates.
+    Half an append would raise the feed's latest date and hide the rest for good, and the cards of a stopped load
+    would pass for missed. So the store is asked for its dates only once the journal has finished whatever was open.
     """
-    staged = VersionedTable(raw_cards.sparkSession, f"{work_dir}/backfill")
-    if staged.next_version() > 0:
-        store.append(staged.read(), resumed=True)
-    missed = missed_cards(raw_cards, store.latest_dates())
-    rows = staged.replace(missed.selectExpr("*", "uuid() AS id", "localtimestamp() AS loaded_at", "feed AS table_name"))
-    store.append(rows)
-    return rows
+    with Journal.open(raw_cards.sparkSession, target) as journal:
+        missed = missed_cards(raw_cards, journal.totals())
+        stamps = {"id": F.uuid(), "loaded_at": F.localtimestamp(), "table_name": F.col("feed")}
+        journal.append(BACKFILL, missed.withColumns(stamps))
+    return journal.appended(BACKFILL)
 
 
 @job
 def backfill_missed_days(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, store: FileStore | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store: ListingStore | None = None,
+    snapshot_dir: str | None = None,
 ) -> DataFrame:
     """Catch up after missed runs: append, once each, all cards newer than their feed's latest stored date."""
     raw_cards, listings = read_tables(spark, data_dir, "raw_cards", "listings")
-    target = LoadTarget.in_folder(spark, output_dir, listings, store)
-    appended = backfill(raw_cards, target.store, target.work_dir)
+    appended = backfill(raw_cards, LoadTarget.in_folder(spark, output_dir, listings, store, snapshot_dir))
     return appended.drop("id", "loaded_at", "table_name")

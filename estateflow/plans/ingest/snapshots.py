@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estateflow.catalog import job
 from estateflow.operators.joins import attach_summary
+from estateflow.plans.ingest.journal import LOAD, RESTORE, Journal, LoadTarget
 from estateflow.schemas import CONTENT_COLUMNS, RUN_KEY, TEXT_COLUMNS
 from estateflow.sources.snapshots import (
     accepted_records,
@@ -13,8 +14,8 @@ from estateflow.sources.snapshots import (
     rejected_records,
     with_run,
 )
-from estateflow.sources.stores import FileStore
-from estateflow.sources.tables import read_table, read_tables
+from estateflow.sources.stores import ConnectorStore, FileStore
+from estateflow.sources.tables import read_table
 from estateflow.sources.versioned import publish
 from estateflow.workspace import materialize, new_folder
 
@@ -36,23 +37,40 @@ def read_csv_snapshots(spark: SparkSession, data_dir: str, output_dir: str | Non
     return screen_snapshots(read_snapshots(spark, f"{folder}/snapshots"), folder).drop("record")
 
 
-def repair_store(files: DataFrame, store: FileStore, work_dir: str) -> DataFrame:
-    """Append the sound snapshot records whose ids the store lacks, and return them. Safe to repeat."""
-    records = accepted_records(screen_snapshots(files, work_dir))
-    missing = records.join(store.read().select("id"), "id", "left_anti").selectExpr(*RESTORED_COLUMNS)
-    missing = materialize(missing, "missing")
-    store.append(missing.selectExpr("*", "CAST(run_date AS TIMESTAMP_NTZ) AS loaded_at", "feed AS table_name"))
-    return missing
+def repair_store(files: DataFrame, target: LoadTarget, report_dir: str | None = None) -> DataFrame:
+    """Append the sound snapshot records whose ids the store lacks, and return them. Safe to repeat.
+
+    A load or repair that was stopped is finished first, and its rows are returned too. Damaged records go to
+    ``report_dir``, by default beside the journal.
+    """
+    with Journal.open(files.sparkSession, target) as journal:
+        records = accepted_records(screen_snapshots(files, report_dir or target.work_dir))
+        missing = records.join(target.store.read().select("id"), "id", "left_anti")
+        stamps = ("CAST(run_date AS TIMESTAMP_NTZ) AS loaded_at", "feed AS table_name")
+        journal.append(RESTORE, missing.selectExpr(*RESTORED_COLUMNS, *stamps))
+    restored, finished = journal.appended(RESTORE).select(*RESTORED_COLUMNS), journal.appended(LOAD)
+    return restored if finished is None else restored.unionByName(finished.select(*RESTORED_COLUMNS))
+
+
+def _snapshot_files(spark: SparkSession, data_dir: str, snapshot_dir: str | None) -> DataFrame:
+    return read_snapshots(spark, snapshot_dir) if snapshot_dir else read_table(spark, data_dir, "snapshot_files")
 
 
 @job
 def repair_failed_appends(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, store: FileStore | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    store: FileStore | ConnectorStore | None = None,
+    snapshot_dir: str | None = None,
 ) -> DataFrame:
-    """Add to the store, under their own ids, the snapshot rows that an interrupted load never appended."""
-    folder = output_dir or new_folder(spark, "repair")
-    files, listings = read_tables(spark, data_dir, "snapshot_files", "listings")
-    return repair_store(files, store or FileStore(spark, f"{folder}/store", history=listings), folder)
+    """Add to the store, under their own ids, the snapshot rows that an interrupted load never appended.
+
+    The snapshots are those in ``snapshot_dir``, or else the archived ones.
+    """
+    listings = None if store else read_table(spark, data_dir, "listings")
+    target = LoadTarget.in_folder(spark, output_dir, listings, store, snapshot_dir)
+    return repair_store(_snapshot_files(spark, data_dir, snapshot_dir), target, output_dir)
 
 
 def compare_with_store(files: DataFrame, listings: DataFrame) -> DataFrame:
@@ -84,6 +102,12 @@ def compare_with_store(files: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 @job
-def reconcile_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every id on which the CSV snapshots and the store disagree."""
-    return compare_with_store(*read_tables(spark, data_dir, "snapshot_files", "listings"))
+def reconcile_snapshots(
+    spark: SparkSession, data_dir: str, store: FileStore | None = None, snapshot_dir: str | None = None
+) -> DataFrame:
+    """List every id on which the CSV snapshots and the store disagree.
+
+    By default they are the archived snapshots and the table ``listings``. Nothing is written.
+    """
+    listings = store.read() if store else read_table(spark, data_dir, "listings")
+    return compare_with_store(_snapshot_files(spark, data_dir, snapshot_dir), listings)

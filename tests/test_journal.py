@@ -1,15 +1,16 @@
 """The journal: how a restart finds it, what it keeps, and how little of it a day's load opens."""
 
 import shutil
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from estateflow.plans.ingest import daily, loads
+from estateflow.plans.ingest import daily, journal, loads
 from estateflow.plans.ingest.late_pages import reload_late_pages
+from estateflow.plans.store.compaction import compact_listing_store
 from estateflow.schemas import LISTING_COLUMNS
 from estateflow.sources.stores import FileStore
 from tests.awkward import FEEDS, HANOI, captures_of
@@ -18,6 +19,7 @@ from tests.support import (
     assert_same_rows,
     connector_store,
     file_states,
+    frame,
     journal_in,
     spoil,
     stopping_at,
@@ -69,6 +71,15 @@ def test_a_store_alone_is_enough_to_restart_and_to_refuse(spark, tmp_path):
     assert store.read().count() == 2
 
 
+def test_a_store_remembers_where_its_snapshots_go(spark, tmp_path):
+    data_dir, store = tables(tmp_path, FETCHES[0]), FileStore(spark, f"{tmp_path}/store")
+    snapshot_dir = f"{tmp_path}/bản sao 100%"
+    with stopping_at(journal, "write_snapshots"):
+        loads.ingest_full(spark, data_dir, store=store, snapshot_dir=snapshot_dir)
+    assert [loads.ingest_full(spark, data_dir, store=store).count() for _ in range(2)] == [2, 0]
+    assert_same_rows(store.read().select(*LISTING_COLUMNS), saved_listings(snapshot_dir))
+
+
 def test_a_day_called_too_early_is_loaded_later_and_then_left_alone(spark, tmp_path):
     places = dict(store=FileStore(spark, f"{tmp_path}/out/store"), snapshot_dir=f"{tmp_path}/out/snapshots")
     no_run, flats, houses = ("no_run", 0, 0, 0, 0, 0), ("first", 3, 0, 0, 3, 3), ("first", 1, 0, 0, 1, 1)
@@ -129,3 +140,18 @@ def test_the_journal_keeps_no_text_and_loads_go_on_without_what_has_expired(spar
     assert sorted(daily.load_captured_days(spark, data_dir, data_dir).collect()) == sorted(entered)
     assert reload_late_pages(spark, tables(tmp_path, *FETCHES, ("flats", 9, 2, ["g9"])), data_dir).isEmpty()
     assert FileStore(spark, f"{tmp_path}/store").read().count() == 4
+
+
+def test_merged_files_and_the_staging_folders_of_killed_jobs_expire(spark, tmp_path):
+    store = FileStore(spark, f"{tmp_path}/store")
+    for name in "ab":
+        store.write(frame(spark, "listings", [dict(id=name, feed="flats", date=NINTH)]), name)
+    compact_listing_store(spark, "unused", store=store)
+    left_behind = tmp_path / "store/_staging-0"
+    left_behind.mkdir()
+    assert str(left_behind) not in journal_in(spark, tmp_path).expired(retention_days=1)
+
+    expired = [Path(folder) for folder in journal_in(spark, tmp_path).expired(date.today() + timedelta(2), 1)]
+    assert {"batch=a", "batch=b", left_behind.name} <= {path.name for path in expired}
+    spoil(path for folder in expired for path in folder.rglob("part-*"))
+    assert sorted(row.id for row in store.read().collect()) == ["a", "b"]

@@ -7,7 +7,7 @@ from uuid import UUID
 import pytest
 
 from estateflow.plans.crawl.planning import plan_next_runs
-from estateflow.plans.ingest import loads, steps
+from estateflow.plans.ingest import loads, snapshots, steps
 from estateflow.plans.store import lookups
 from estateflow.sources.feed_tables import FeedTables
 from estateflow.sources.sql_tables import SqlStore
@@ -65,6 +65,35 @@ def test_a_stopped_load_is_finished_and_every_answer_follows_the_store(spark, st
     assert sorted(first_loads.collect()) == [("flats", True), ("houses", True)]
 
 
+def test_a_stopped_backfill_counts_for_the_mode_and_is_finished_once(spark, store, tmp_path):
+    card = dict(feed="flats", run_date=date(2024, 3, 9), page_num=1, location=HANOI)
+    cards = [dict(card, card_pos=at, title=title, day="7/3/2024") for at, title in enumerate("aab")]
+    data_dir = write_tables(tmp_path, feeds=FEEDS[1:2], raw_cards=cards)
+    places = dict(store=store, snapshot_dir=f"{tmp_path}/snapshots")
+
+    with stopping_at(type(store), "append"):
+        loads.backfill_missed_days(spark, data_dir, **places)
+    assert loads.load_mode(spark, data_dir, **places).collect() == [("flats", 0, None, False)]
+    assert sorted(row.card_pos for row in loads.backfill_missed_days(spark, data_dir, **places).collect()) == [0, 2]
+    assert sorted(row.title for row in store.read().collect()) == ["a", "b"]
+
+
+def test_a_lost_store_is_rebuilt_from_the_live_snapshots_as_far_as_it_has_tables(spark, tmp_path):
+    captures = captures_of(("flats", 9, 1, ["a9", "b9"]), ("houses", 9, 1, ["c9"]))
+    data_dir, snapshot_dir = write_tables(tmp_path, page_snapshots=captures), f"{tmp_path}/snapshots"
+    loads.ingest_full(spark, data_dir, data_dir)
+    loaded, lost = (FileStore(spark, f"{tmp_path}/{name}") for name in ("store", "lost"))
+    assert snapshots.reconcile_snapshots(spark, "unused", loaded, snapshot_dir).isEmpty()
+    findings = snapshots.reconcile_snapshots(spark, "unused", lost, snapshot_dir)
+    assert [row.finding for row in findings.collect()] == ["not_stored"] * 3
+
+    for names, titles in [(["flats"], ["a", "b"]), (["flats", "houses"], ["c"])]:
+        rebuilt = connector_store(spark, tmp_path, names)
+        restored = snapshots.repair_failed_appends(spark, "unused", store=rebuilt, snapshot_dir=snapshot_dir)
+        assert sorted(row.title for row in restored.collect()) == titles
+    assert_same_rows(rebuilt.read(), loaded.read().drop("loaded_at"))
+
+
 def test_a_retried_delivery_arrives_once(spark, store, tmp_path):
     def deliver(title, batch=None):
         card = dict(feed="flats", run_date=date(2024, 3, 1), page_num=1, card_pos=0, title=title)

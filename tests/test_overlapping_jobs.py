@@ -1,24 +1,27 @@
 """Two jobs at once on one store, as when a scheduler retries a call that is in fact still running."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 
-from estateflow.plans.ingest.journal import Journal, OvertakenError
-from estateflow.plans.ingest.loads import ingest_all_feeds
-from estateflow.plans.ingest.snapshots import repair_store
+from estateflow.plans.ingest.journal import Journal, LoadTarget, OvertakenError
+from estateflow.plans.ingest.loads import backfill_missed_days, ingest_all_feeds
+from estateflow.plans.ingest.snapshots import repair_failed_appends, repair_store
 from estateflow.schemas import LISTING_COLUMNS
-from estateflow.sources.filesystem import claim, claimant
+from estateflow.sources.filesystem import claim, claimant, move_first
 from estateflow.sources.snapshots import read_snapshots
 from estateflow.sources.stores import FileStore
-from tests.awkward import FEEDS, captures_of
+from tests.awkward import FEEDS, HANOI, captures_of
 from tests.brute_force import saved_listings
 from tests.support import assert_same_rows, overtaken_at, stopping_at, write_tables
 
 
 @pytest.fixture
 def data_dir(tmp_path):
-    return write_tables(tmp_path, feeds=FEEDS[1:3], page_snapshots=captures_of(("flats", 9, 1, ["a9", "b9"])))
+    card = dict(feed="flats", run_date=date(2024, 3, 9), page_num=1, card_pos=0, location=HANOI, day="9/3/2024")
+    captures = captures_of(("flats", 9, 1, ["a9", "b9"]))
+    return write_tables(tmp_path, feeds=FEEDS[1:3], page_snapshots=captures, raw_cards=[dict(card, title="a")])
 
 
 def assert_loaded_once(spark, folder):
@@ -55,12 +58,45 @@ def test_a_load_that_another_took_for_stopped_and_finished_repeats_nothing(spark
 def test_a_restart_does_not_append_what_a_repair_has_restored_from_the_snapshots(spark, data_dir):
     with stopping_at(FileStore, "append"):
         ingest_all_feeds(spark, data_dir, data_dir)
-    files, store = read_snapshots(spark, f"{data_dir}/snapshots"), FileStore(spark, f"{data_dir}/store")
-    assert repair_store(files, store, f"{data_dir}/repair").count() == 2
+    target = LoadTarget.in_folder(spark, data_dir)
+    assert repair_store(read_snapshots(spark, target.snapshot_dir), target).count() == 2
     ingest_all_feeds(spark, data_dir, data_dir)
     assert_loaded_once(spark, data_dir)
 
 
+def test_a_backfill_does_not_take_the_cards_of_a_stopped_load_for_missed(spark, data_dir):
+    with stopping_at(FileStore, "append"):
+        ingest_all_feeds(spark, data_dir, data_dir)
+    assert backfill_missed_days(spark, data_dir, data_dir).isEmpty()
+    assert_loaded_once(spark, data_dir)
+
+
+def test_of_two_backfills_only_one_appends(spark, data_dir):
+    with overtaken_at(Journal, "commit", lambda: backfill_missed_days(spark, data_dir, data_dir)):
+        with pytest.raises(OvertakenError):
+            backfill_missed_days(spark, data_dir, data_dir)
+    assert FileStore(spark, f"{data_dir}/store").read().count() == 1
+
+
+def test_of_two_repairs_only_one_restores_an_id(spark, data_dir):
+    places = dict(output_dir=data_dir, snapshot_dir=f"{data_dir}/snapshots")
+    ingest_all_feeds(spark, data_dir, **places, store=FileStore(spark, f"{data_dir}/lost"))
+    with overtaken_at(Journal, "commit", lambda: repair_failed_appends(spark, data_dir, **places)):
+        with pytest.raises(OvertakenError):
+            repair_failed_appends(spark, data_dir, **places)
+    assert_loaded_once(spark, data_dir)
+
+
+def test_of_many_copies_of_a_folder_that_are_published_at_once_one_enters(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        for folder in (tmp_path / str(number) for number in range(10)):
+            for name in "abcdefgh":
+                (folder / name / f"from {name}").mkdir(parents=True)
+            moves = {name: pool.submit(move_first, spark, f"{folder}/{name}", f"{folder}/in") for name in "abcdefgh"}
+            (first,) = (name for name, came_first in moves.items() if came_first.result())
+            assert [path.name for path in (folder / "in").iterdir()] == [f"from {first}"]
+
+
 def test_exactly_one_of_many_simultaneous_claims_holds(spark, tmp_path):
     with ThreadPoolExecutor(8) as pool:
         for place in (f"{tmp_path}/{number}" for number in range(10)):
