@@ -13,13 +13,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from estateflow.llm.batches import convert_texts, flat_bytes, nested, offsets_of, struct
+from estateflow.llm.batches import convert_texts, divided, flat_bytes, nested, offsets_of, struct
 from estateflow.llm.convolution import occurrences
 from estateflow.llm.words import marked_words
 
 _RUN = "struct<start: bigint, length: bigint, period: bigint>"
 _RESULT = f"struct<n_words: bigint, runs: array<{_RUN}>, collapsed: string>"
+_CUT = "struct<text: string, spans: array<struct<start: bigint, end: bigint>>>"
 # Blocks are convolved so many words at a time, which keeps the transforms within the processor's cache.
 _WORDS_AT_ONCE = 2**14
 
@@ -44,6 +46,17 @@ def collapse_runs(text: Column | str, min_length: int = 6, min_repeats: int = 4)
     return find_runs(text, min_length, min_repeats)["collapsed"]
 
 
+def cut_runs(text: Column | str, min_length: int = 6, min_repeats: int = 4) -> Column:
+    """A struct of the ``text`` without the words that ``collapse_runs`` drops, and the ``spans`` that were cut out.
+
+    Each such word goes with the white space before it and all else stays, so lines and paragraphs survive and a
+    text without runs comes back unchanged. Spans count code points of the original, with an exclusive ``end``; they
+    ascend and do not touch. A null text stays null and has no spans. Other odd rows are as for ``find_runs``.
+    """
+    cut = convert_texts(text, RunFinder(min_length, min_repeats).cut, _CUT)
+    return cut.withField("text", F.when(F.isnotnull(text), cut["text"]))
+
+
 @dataclass(frozen=True)
 class RunFinder:
     """What a task does with a slice of texts. They are searched together, divided by words that equal no other."""
@@ -57,7 +70,31 @@ class RunFinder:
 
     def analyse(self, texts: pa.Array) -> pa.Array:
         data, bounds = flat_bytes(texts)
-        words, offsets = marked_words(data, bounds, (data != 32) & ((data < 9) | (data > 13)))
+        words, offsets = marked_words(data, bounds, _in_word(data))
+        runs, is_kept = self._judge(words, offsets)
+        kept = np.flatnonzero(is_kept)
+        collapsed = pc.binary_join(nested(words.take(kept), np.searchsorted(kept, offsets)), " ")
+        return struct(n_words=np.diff(offsets), runs=runs, collapsed=collapsed)
+
+    def cut(self, texts: pa.Array) -> pa.Array:
+        data, bounds = flat_bytes(texts)
+        words, offsets = marked_words(data, bounds, in_word := _in_word(data))
+        _, is_kept = self._judge(words, offsets)
+        # A text's first word always stays, so cuts begin and end in turn behind the words after which that changes.
+        turns = np.flatnonzero(np.diff(is_kept, append=True))
+        edges = np.flatnonzero(in_word)[flat_bytes(words)[1][turns + 1] - 1] + 1
+        starts, ends = edges[::2], edges[1::2]
+        firsts = np.searchsorted(starts, bounds)
+
+        stays = np.repeat(np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, prepend=0, append=len(data)))
+        rest = divided(data[stays], bounds - offsets_of(ends - starts)[firsts], pa.string())
+        trailing = np.flatnonzero(data & 0xC0 == 0x80)
+        starts, ends, origins = (places - np.searchsorted(trailing, places) for places in (starts, ends, bounds))
+        origins = np.repeat(origins[:-1], np.diff(firsts))
+        return struct(text=rest, spans=nested(struct(start=starts - origins, end=ends - origins), firsts))
+
+    def _judge(self, words: pa.Array, offsets: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
+        """The runs of each text, and for every word whether it lies beyond the first period of none."""
         coded, numbers = words.dictionary_encode(), np.arange(len(offsets))
         stream = np.insert(coded.indices.to_numpy(), offsets, len(coded.dictionary) + numbers)
         places, lengths, periods = self._runs(stream, dividers=offsets + numbers)
@@ -65,13 +102,8 @@ class RunFinder:
         owners = np.searchsorted(offsets + numbers, places) - 1
         firsts = places - owners - 1
         opened, closed = (np.bincount(firsts + step, minlength=len(words) + 1) for step in (periods, lengths))
-        kept = np.flatnonzero(np.cumsum(opened - closed)[:-1] == 0)
         runs = struct(start=firsts - offsets[owners], length=lengths, period=periods)
-        return struct(
-            n_words=np.diff(offsets),
-            runs=nested(runs, np.searchsorted(owners, numbers)),
-            collapsed=pc.binary_join(nested(words.take(kept), np.searchsorted(kept, offsets)), " "),
-        )
+        return nested(runs, np.searchsorted(owners, numbers)), np.cumsum(opened - closed)[:-1] == 0
 
     def _runs(self, stream: np.ndarray, dividers: np.ndarray) -> np.ndarray:
         """The start, length and period of all runs, as three rows."""
@@ -98,6 +130,10 @@ class RunFinder:
             block *= 2
 
 
+def _in_word(data: np.ndarray) -> np.ndarray:
+    return (data != 32) & ((data < 9) | (data > 13))
+
+
 def _seeds(stream: np.ndarray, places: np.ndarray, block: int) -> np.ndarray:
     """The places of blocks and the distances at which they recur, as two rows; at most two for each block."""
     ahead = stream.take(places + np.arange(3 * block)[:, None], mode="clip")

@@ -1,6 +1,8 @@
 """Periodic runs, and the convolution that finds them."""
 
 import random
+import re
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from hypothesis import strategies as st
 from estateflow.llm import periodic_runs
 from estateflow.llm.convolution import PRIMES, occurrences, squared_differences
 from estateflow.llm.jobs import run_report
-from estateflow.llm.periodic_runs import RunFinder, collapse_runs, find_runs
+from estateflow.llm.periodic_runs import RunFinder, collapse_runs, cut_runs, find_runs
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, evaluate
 from tests.support import executed_plan
@@ -90,6 +92,40 @@ def test_collapsing_keeps_the_first_period_of_every_run(spark):
     assert evaluate(spark, expected, collapse_runs("text")) == list(expected.values())
 
 
+def cut_by_hand(text):
+    words = list(re.finditer(r"[ \t-\r]*([^ \t-\r]+)", text))
+    runs = brute_force.periodic_runs([word[1] for word in words])
+    dropped = {words[at] for start, length, period in runs for at in range(start + period, start + length)}
+    stretches = (list(stretch) for goes, stretch in groupby(words, dropped.__contains__) if goes)
+    spans = [dict(start=stretch[0].start(), end=stretch[-1].end()) for stretch in stretches]
+    for span in reversed(spans):
+        text = text[: span["start"]] + text[span["end"] :]
+    return dict(text=text, spans=spans)
+
+
+def test_cuts_are_those_made_word_by_word():
+    rng = random.Random(0)
+
+    def laid_out(words):
+        gaps = rng.choices([" ", "\n", " \t", "\r\n\r\n"], k=len(words))
+        text = "".join(gap + word for gap, word in zip(gaps, words)).translate({ord("b"): "é", ord("c"): "😀x"})
+        return rng.choice([text, text.lstrip(), text + "\n"])
+
+    for count in (1, 1, 2, 3, 300):
+        texts = [laid_out(nested_loops(rng, rng.randint(0, 3))) for _ in range(count)]
+        assert RunFinder(6, 4).cut(pa.array(["skipped", *texts])[1:]).to_pylist() == list(map(cut_by_hand, texts))
+
+
+def test_cutting_keeps_the_layout_and_leaves_other_texts_alone(spark):
+    looping = "Café\n\n" + "buy now\n" * 5 + "\n  Signed"
+    expected = [dict(text="Café\n\nbuy now\n\n  Signed", spans=[dict(start=13, end=45)])]
+    expected += [dict(text=text, spans=[]) for text in ODD_TEXTS]
+    assert evaluate(spark, [looping, *ODD_TEXTS], cut_runs("text")) == expected
+    assert evaluate(spark, [], cut_runs("text")) == []
+    (step,) = set(re.findall("ArrowEvalPython.*", executed_plan(documents(spark, [None]).select(cut_runs("text")))))
+    assert step.count("convert(") == 1
+
+
 def test_the_report_covers_odd_rows_and_prefers_the_earliest_of_equal_runs(spark):
     texts = [*ODD_TEXTS, "a b " * 4 + "c " * 8, "é😀 " * 6]
     report = run_report(documents(spark, texts, ids=[None, *[7] * (len(texts) - 1)]))
