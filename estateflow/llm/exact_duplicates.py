@@ -73,36 +73,55 @@ class DigestIndex:
         the same verdict. Other columns are ignored, and an empty table gives no rows.
         """
         self._open()
-        digests = documents.select(F.col("doc_id").cast("bigint"), text_digest("text").alias("digest"))
-        digests = materialize(digests, "digests")
+        digests = _digests(documents)
         for step in _descending_ranges(digests, steps):
             with short_lived_tables(self.spark), default_settings(self.spark, _WRITE_SETTINGS):
                 self.unseen(digests.where(step)).write.insertInto(self.table)
-        groups = self._merge(digests.groupBy("digest").agg(F.count("*").alias("group_size")), "inner")
-        verdicts = attach(digests, groups, ["digest"])
-        return verdicts.selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "digest")
+        return self._verdicts(digests)
 
-    def compact(self, buckets: int | None = None) -> None:
-        """Make each bucket one sorted file. Digests are shuffled only if the number of ``buckets`` changes.
+    def known(self, documents: DataFrame) -> DataFrame:
+        """Like ``add``, but nothing is admitted, and only the rows whose text the index has already are returned."""
+        self._open()
+        return self._verdicts(_digests(documents))
+
+    def withdraw(self, documents: DataFrame) -> None:
+        """Forget each text for which one of these rows of ``doc_id, text`` stays, so that its next copy is admitted.
 
-        The new generation is written aside and enters by one rename, so a stop leaves the index as it was.
+        This is for documents that have left the corpus. Rows that were dropped as copies, or never added, change
+        nothing; nulls and repeats are as for ``add``. The index is compacted on the way, without being shuffled.
         """
+        with short_lived_tables(self.spark), default_settings(self.spark, _WRITE_SETTINGS):
+            gone = materialize(self.known(documents).where("kept").select("digest").distinct(), "withdrawn")
+            if not gone.isEmpty():
+                gone = gone.repartition(self.buckets, "digest").hint("merge")
+                self._renew(self.read().join(gone, "digest", "anti"), self.buckets)
+
+    def compact(self, buckets: int | None = None) -> None:
+        """Make each bucket one sorted file. Digests are shuffled only if the number of ``buckets`` changes."""
         self._open()
         buckets = buckets or self.buckets
+        self._renew(self.read() if buckets == self.buckets else self.read().repartition(buckets, "digest"), buckets)
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier generations, which the caller may remove once no query reads them."""
+        return [self._folder(*generation) for generation in self._generations()[1:]]
+
+    def _verdicts(self, digests: DataFrame) -> DataFrame:
+        groups = self._merge(digests.groupBy("digest").agg(F.count("*").alias("group_size")), "inner")
+        verdicts = attach(digests, groups, ["digest"])
+        return verdicts.selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "digest")
+
+    def _renew(self, rows: DataFrame, buckets: int) -> None:
+        """Make rows the next generation. It is written aside and enters by one rename, so a stop changes nothing."""
         with staging(self.spark, self.path) as folder, default_settings(self.spark, _WRITE_SETTINGS):
             table = _bucketed_table(self.spark, f"{folder}/index", buckets)
             try:
-                rows = self.read() if buckets == self.buckets else self.read().repartition(buckets, "digest")
                 rows.write.insertInto(table)
             finally:
                 self.spark.sql(f"DROP TABLE {table}")
             move(self.spark, f"{folder}/index", self._folder(self._generation + 1, buckets))
         self._open()
 
-    def superseded(self) -> list[str]:
-        """The folders of earlier generations, which the caller may remove once no query reads them."""
-        return [self._folder(*generation) for generation in self._generations()[1:]]
-
     def _folder(self, generation: int, buckets: int) -> str:
         # Files read with the wrong number of buckets would silently fail to match, so their folder states it.
         return f"{self.path}/{generation:08d}-{buckets}-buckets"
@@ -122,6 +141,10 @@ class DigestIndex:
         return groups.repartition(self.buckets, "digest").join(self.read().hint("merge"), "digest", how)
 
 
+def _digests(documents: DataFrame) -> DataFrame:
+    return materialize(documents.select(F.col("doc_id").cast("bigint"), text_digest("text").alias("digest")), "digests")
+
+
 def _bucketed_table(spark: SparkSession, folder: str, buckets: int) -> str:
     """The name of an external table over a folder of digests, so that Spark knows how they are bucketed."""
     folder = hadoop_path(spark, folder)[1].toString()

@@ -127,3 +127,26 @@ def test_neither_a_stopped_compaction_nor_a_handle_from_before_one_loses_a_diges
     index.compact(4)
     earlier.add(documents(spark, ["A", "b"], ids=[2, 3]))
     assert sorted(row.keep_id for row in index.read().collect()) == [1, 3]
+
+
+def test_asking_what_is_known_admits_nothing(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path), buckets=2)
+    index.add(documents(spark, ["a", None], ids=[1, 2]))
+    known = index.known(documents(spark, ["A", "a", "", "new"], ids=[1, 5, 6, 7]))
+    assert [row[:-1] for row in verdicts(known)] == [(1, 1, 2, True), (5, 1, 2, False), (6, 2, 1, False)]
+    assert index.read().count() == 2
+
+
+def test_the_next_copy_of_a_withdrawn_document_is_admitted(spark, tmp_path):
+    index, others = DigestIndex(spark, str(tmp_path), buckets=3), range(100, 200)
+    index.add(documents(spark, ["a", "b", "b", None, *map(str, others)], ids=[1, 2, 3, None, *others]), steps=2)
+    leaving = documents(spark, ["a", "a", "b", "", "never added"], ids=[1, 1, 2, None, 3])
+    with stopping_at(exact_duplicates, "move"):
+        index.withdraw(leaving)
+    assert index.read().count() == 103
+
+    for rows in (leaving, leaving, documents(spark, [])):
+        index.withdraw(rows)
+    assert len(index.superseded()) == 1 and len(list(tmp_path.glob("00000001-*/part-*"))) == 3
+    added = index.add(documents(spark, ["A", "b", "", "100"], ids=[7, 8, 9, 10]))
+    assert [row[:2] for row in verdicts(added)] == [(7, 7), (8, 3), (9, 9), (10, 100)]
