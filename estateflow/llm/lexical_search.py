@@ -11,8 +11,12 @@ hold no statistic of the corpus, so a stored index grows by adding those of each
 
 import hashlib
 import math
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
+from operator import or_
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -23,9 +27,9 @@ from pyspark.sql import functions as F
 
 from estateflow.llm.batches import bound_arrow_batches, divided, flat_bytes, offsets_of, whole_text
 from estateflow.llm.words import marked_words
-from estateflow.operators.joins import attach
+from estateflow.operators.joins import MAX_FILTER_VALUES, attach
 from estateflow.operators.ordering import top_per_group
-from estateflow.sources.filesystem import exists, make_folder, move, staging
+from estateflow.sources.filesystem import exists, make_folder, move, move_first, staging
 from estateflow.workspace import materialize
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -35,6 +39,8 @@ BUNDLE_ITEMS = 256
 # The shares of all documents at which one stage's terms end and the next one's begin.
 STAGE_BOUNDS = (1 / 128, 1 / 8)
 
+# Stored postings are sorted by term, and in pages this short a search can pass over most of those of other terms.
+_STORED_LAYOUT = {"parquet.page.row.count.limit": "512"}
 # In a segment, documents are known by number. A term's ``postings`` name one for each of its occurrences.
 _NUMBER = np.dtype("<u2")
 _LONG = np.dtype("<i8")
@@ -53,6 +59,10 @@ class Postings:
         rosters = self.postings.where(F.col("term") == _ROSTER)
         self.n_documents, self.n_terms = rosters.agg(F.sum("documents"), F.sum("occurrences")).fillna(0).first()
 
+    def of_terms(self, terms: DataFrame) -> DataFrame:
+        """The rows of the index for a table of ``term`` that is cheap to read."""
+        return self.postings.join(terms, "term", "left_semi")
+
     def search(
         self,
         items: DataFrame,
@@ -72,7 +82,7 @@ class Postings:
         """
         wanted = materialize(_bundled_terms(items, bundle_items), "terms")
         terms = wanted.select("term").union(items.sparkSession.range(1).select(F.lit(_ROSTER)))
-        postings = materialize(self.postings.join(terms, "term", "left_semi"), "postings")
+        postings = materialize(self.of_terms(terms), "postings")
         routes = materialize(self._routes(wanted, postings, stage_bounds), "routes")
         scorer = _Scorer(self.n_documents, self.n_terms, k)
 
@@ -112,6 +122,18 @@ class LexicalIndex(Postings):
         super().__init__(materialize(_postings(documents, segment_documents), "postings"))
 
 
+class _SortedPostings(Postings):
+    """Postings in files that are sorted by term, so that it pays to tell the scan which terms are wanted."""
+
+    def of_terms(self, terms: DataFrame) -> DataFrame:
+        rows = super().of_terms(terms)
+        named = [term for (term,) in terms.distinct().limit(MAX_FILTER_VALUES + 1).collect()]
+        if len(named) > MAX_FILTER_VALUES:
+            return rows
+        # Parquet looks up each of at most ten values, but takes a longer list for the whole range that it spans.
+        return rows.where(reduce(or_, (F.col("term").isin(*few) for few in batched(named, 10)), F.lit(False)))
+
+
 @dataclass(frozen=True)
 class StoredLexicalIndex:
     """An index in the folder ``path`` that grows by deliveries, and ranks as a ``LexicalIndex`` of them all would."""
@@ -121,17 +143,28 @@ class StoredLexicalIndex:
 
     def add(self, documents: DataFrame, delivery: str, segment_documents: int = SEGMENT_DOCUMENTS) -> None:
         """Index a named delivery, unless the index has it already. It enters whole, by one rename."""
-        name = hashlib.sha256(delivery.encode()).hexdigest()[:16]
+        name = _folder_name(delivery)
         if not exists(self.spark, f"{self.path}/{name}"):
             postings = _postings(documents, segment_documents).withColumn("segment", F.expr(f"'{name}-' || segment"))
             with staging(self.spark, self.path) as folder:
-                postings.write.parquet(folder)
-                move(self.spark, folder, f"{self.path}/{name}")
+                postings.sortWithinPartitions("term").write.options(**_STORED_LAYOUT).parquet(folder)
+                move_first(self.spark, folder, f"{self.path}/{name}")
+
+    def withdraw(self, delivery: str) -> None:
+        """Take a delivery, if the index has it, out of later reads and their statistics. It goes to ``_replaced``."""
+        name = _folder_name(delivery)
+        if exists(self.spark, f"{self.path}/{name}"):
+            move(self.spark, f"{self.path}/{name}", f"{self.path}/_replaced/{name}-{uuid.uuid4().hex}")
 
     def read(self) -> Postings:
         """All deliveries so far, ready for any number of searches."""
         make_folder(self.spark, self.path)
-        return Postings(self.spark.read.schema(_INDEX.format("string")).parquet(self.path, recursiveFileLookup=True))
+        reader = self.spark.read.schema(_INDEX.format("string"))
+        return _SortedPostings(reader.parquet(self.path, recursiveFileLookup=True))
+
+
+def _folder_name(delivery: str) -> str:
+    return hashlib.sha256(delivery.encode()).hexdigest()[:16]
 
 
 def _postings(documents: DataFrame, segment_documents: int) -> DataFrame:

@@ -9,7 +9,7 @@ from estateflow.llm import lexical_search
 from estateflow.llm.lexical_search import LexicalIndex, StoredLexicalIndex
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, documents, invented_words
-from tests.support import executed_plan, file_states, settings, stopping_at
+from tests.support import executed_plan, file_states, overtaken_at, settings, stopping_at
 
 
 def items(spark, texts, ids=None):
@@ -86,10 +86,40 @@ def test_a_stored_index_ranks_by_the_statistics_of_all_its_deliveries_and_rewrit
 
 def test_a_delivery_that_was_stopped_or_is_repeated_counts_once(spark, tmp_path):
     index, rows = StoredLexicalIndex(spark, f"{tmp_path}/index"), documents(spark, ["a b", "c", None])
-    with stopping_at(lexical_search, "move"):
+    with stopping_at(lexical_search, "move_first"):
         index.add(rows, "crawl")
     assert index.read().search(items(spark, ["a"])).collect() == []
     for _ in range(2):
         index.add(rows, "crawl")
     postings = index.read()
     assert (postings.n_documents, postings.n_terms) == (2, 3)
+
+
+def test_a_delivery_that_two_jobs_bring_at_once_counts_once(spark, tmp_path):
+    index, rows = StoredLexicalIndex(spark, str(tmp_path)), documents(spark, ["a b", "c"])
+    with overtaken_at(lexical_search, "move_first", lambda: index.add(rows, "crawl")):
+        index.add(rows, "crawl")
+    assert index.read().n_documents == 2
+
+
+def test_a_withdrawn_delivery_leaves_no_trace_in_the_ranking_and_may_come_anew(spark, corpus, tmp_path):
+    index, queries = StoredLexicalIndex(spark, str(tmp_path)), corpus[:5]
+    index.add(documents(spark, corpus[:100]), "first")
+    index.add(documents(spark, corpus[200:300], range(200, 300)), "second")
+    for delivery in ("second", "second", "unknown"):
+        index.withdraw(delivery)
+    index.add(documents(spark, corpus[100:150], range(100, 150)), "second")
+    ranked = index.read().search(items(spark, queries), 10)
+    assert sorted(ranked.collect()) == brute_force.ranking(enumerate(corpus[:150]), enumerate(queries), 10)
+
+
+def test_few_terms_read_little_of_a_stored_index(spark, tmp_path):
+    index = StoredLexicalIndex(spark, str(tmp_path))
+    index.add(documents(spark, [" ".join(f"w{at * 7919 % 50_000}" for at in range(50_000))]), "crawl")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = index.read().of_terms(spark.range(0, 50_000, 4000).selectExpr("'w' || id AS term"))
+        assert len(found.collect()) == 13
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 10_000
+    for count in (0, 1000, 1001):
+        assert index.read().of_terms(spark.range(count).selectExpr("'w' || id AS term")).count() == count
