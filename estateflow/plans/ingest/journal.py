@@ -235,6 +235,10 @@ class Journal:
         reader = self.spark.read.schema(entries[-1].read(table).schema)
         return reader.parquet(*(f"{entry.tables}/{table}" for entry in entries))
 
+    def days(self) -> list[datetime.date]:
+        """The run dates that have been loaded and not removed since, ascending."""
+        return [datetime.date.fromisoformat(name) for name in matching(self.spark, self._days, "????-??-??")]
+
     def runs(self, days: Sequence[datetime.date]) -> DataFrame:
         """How each run of these days was last loaded, with the number of that ``entry``. No other day is opened."""
         return first_per_group(self._filed("runs", days), RUN_KEY, ["entry DESC"])

@@ -147,10 +147,11 @@ def _relative(files: DataFrame, root: str, value: str = "CAST(content AS STRING)
     return files.selectExpr(f"substr(path, {len(path.toString()) + 2}) AS path", value)
 
 
-def read_files(spark: SparkSession, root: str, depth: int) -> DataFrame:
+def read_files(spark: SparkSession, root: str, depth: int, wanted: Column | None = None) -> DataFrame:
     """Every complete file that lies ``depth`` folders below ``root``, whole, whatever its name.
 
     Tasks list the tree level by level, and each level's entries are dealt out anew, so no process holds them all.
+    A folder or file whose ``path`` is not ``wanted`` is not opened.
     """
     if not exists(spark, root):
         return spark.createDataFrame([], "path string, content string").limit(0)
@@ -177,7 +178,8 @@ def read_files(spark: SparkSession, root: str, depth: int) -> DataFrame:
 
     paths = spark.sql("SELECT '' AS path")
     for kind in [*[fs.FileType.Directory] * depth, fs.FileType.File]:
-        paths = paths.mapInArrow(partial(list_entries, kind=kind), "path string").repartition(task_count(spark), "path")
+        paths = paths.mapInArrow(partial(list_entries, kind=kind), "path string")
+        paths = (paths if wanted is None else paths.where(wanted)).repartition(task_count(spark), "path")
     files = paths.mapInArrow(read_batches, "path string, content binary")
     return files.selectExpr("path", "CAST(content AS STRING) AS content")
 

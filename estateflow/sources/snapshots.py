@@ -5,6 +5,9 @@ Snapshots get cut short and edited by hand, and Spark's CSV reader would quietly
 closes, so records are told apart and checked with regular expressions.
 """
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,9 +72,11 @@ def lay_out_snapshots(files: DataFrame, root: str) -> None:
     write_files(with_run(files).withColumn("path", escaped("path")), root)
 
 
-def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """The files in the snapshot folders below ``root``, as ``(path, content)``."""
-    return read_files(spark, root, depth=1).withColumn("path", unescaped("path"))
+def read_snapshots(spark: SparkSession, root: str, days: Sequence[datetime.date] | None = None) -> DataFrame:
+    """The files in the snapshot folders below ``root``, or in those of some ``days``, as ``(path, content)``."""
+    day = F.substring_index(F.substring_index("path", "/", 1), " ", -1)
+    wanted = None if days is None else day.isin(*map(str, days))
+    return read_files(spark, root, depth=1, wanted=wanted).withColumn("path", unescaped("path"))
 
 
 def stream_snapshots(spark: SparkSession, root: str) -> DataFrame:
