@@ -152,7 +152,7 @@ def test_a_stopped_update_is_finished_under_the_same_ids(spark, tmp_path):
     html = awkward.page_html(cards).replace("re__card-config-price ", "big re__card-config-price ")
     data_dir, output = one_page_for_each_mode(tmp_path, html), f"{tmp_path}/with space and 100%"
     store = FileStore(spark, f"{output}/store")
-    with stopping_at(stores, "move", lambda spark, source, target: "batch=update" in target):
+    with stopping_at(stores, "move_first", lambda spark, source, target: "batch=update" in target):
         reextract_stored_listings(spark, data_dir, output)
     before = records(store.read())
     assert [row["price"] for row in before] == [""] * 4

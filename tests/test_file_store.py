@@ -46,7 +46,7 @@ def test_readers_see_all_of_a_batch_or_none(spark, store):
     failing = rows.selectExpr("* EXCEPT (title)", "if(id = 'z', raise_error('made-up failure'), title) AS title")
     with pytest.raises(SparkRuntimeException):
         store.append(failing, "second")
-    with stopping_at(stores, "move"):
+    with stopping_at(stores, "move_first"):
         store.append(rows, "second")
     assert ids_of(store.read()) == ids_of(spark.read.parquet(store.path)) == "abcdef"
 
@@ -152,7 +152,7 @@ def test_a_stopped_update_shows_the_old_rows_or_the_new_and_never_a_mixture(spar
         (size,) = store.latest_dates().select("stored_rows").first()
         return size, " ".join(row.id + row.title[0] for row in sorted(store.read().collect()))
 
-    with stopping_at(stores, "move"):
+    with stopping_at(stores, "move_first"):
         exchange()
     assert state() == (6, "ao bo co do eo fo")
     for moved in ("false", "path LIKE '%undated%'", "true"):

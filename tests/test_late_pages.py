@@ -93,7 +93,7 @@ def test_a_late_stop_card_empties_other_pages_and_every_stop_is_survived(spark,
     parsed, parse = set(), loader.captured_cards
     monkeypatch.setattr(loader, "captured_cards", lambda rows: parsed.update(rows[RUN_KEY].collect()) or parse(rows))
 
-    stops = [(journal, "claim", "abz"), (journal, "write_snapshots", "abz"), (stores, "move", "abz")]
+    stops = [(journal, "claim", "abz"), (journal, "write_snapshots", "abz"), (stores, "move_first", "abz")]
     for owner, step, visible in [*stops, (stores, "move_files", "cez"), (journal, "mark", "cez")]:
         with stopping_at(owner, step):
             reload(spark, tmp_path, *late)
