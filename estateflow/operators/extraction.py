@@ -6,14 +6,30 @@ Documents are read where they are scanned, in Arrow batches, and only the extrac
 
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
+from itertools import chain
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from estateflow.operators.markup import Field, RecordReader, Selector
+from estateflow.session import limit_arrow_batches
+
+# As Python objects, records can take many times the room of their pages, so they are handed back in small lots.
+SLICE_BYTES = 2**19
+
+
+def _slices(pages: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive runs of whole pages, each ending with the page that takes it to ``SLICE_BYTES``."""
+    start = held = 0
+    for stop, length in enumerate(pc.binary_length(pages["html"]).to_pylist(), 1):
+        held += length or 0
+        if held >= SLICE_BYTES or stop == len(pages):
+            yield pages[start:stop]
+            start, held = stop, 0
 
 
 def read_documents(
@@ -27,10 +43,11 @@ def read_documents(
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = make_reader()
-        for batch in batches:
+        for batch in chain.from_iterable(map(_slices, batches)):
             records = [read(html.as_py()) if html.is_valid else None for html in batch["html"]]
             yield batch.select(names).append_column("records", pa.array(records, arrow_type))
 
+    limit_arrow_batches(pages.sparkSession)
     return pages.mapInArrow(read_batches, StructType([*kept, StructField("records", records_type)]))
 
 

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# A little under 2 MB, since Spark ends a batch only after the row that takes it past the limit.
+ARROW_BATCH_BYTES = 7 * 2**18
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,6 +36,16 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send Python small batches from now on, unless the session has chosen a size of its own.
+
+    Spark's default of 64 MB is held several times over by every worker.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, ARROW_BATCH_BYTES)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``settings`` that the user has not chosen."""
