@@ -22,6 +22,9 @@ from estateflow.session import task_count
 from estateflow.workspace import materialize
 
 _BINS_PER_LOG_UNIT = 4096
+_BEYOND_ALL_BINS = 2**31
+# So few that a task sorts its bundles in memory.
+_BUNDLES_PER_TASK = 16
 _PERIOD = ["place", "period"]
 _RESULT = "id string, comparable_count int, nearest_id string, estimate_vnd double"
 
@@ -42,20 +45,20 @@ class ComparableSearch:
         """
         compact = ("unix_date(date) AS day", "unhex(sha2(title, 256)) AS title")
         rows = materialize(listings.selectExpr("id", "place", *compact, "exact_area", "area_m2", "unit_price"), "sized")
-        served = f"explode(sequence(floor((day + 1) / {self.days}), floor(day / {self.days}) + 1)) AS period"
-        subjects = rows.selectExpr("*", f"floor(day / {self.days}) AS period", "true AS is_subject")
-        offers = rows.where("unit_price IS NOT NULL").selectExpr("*", served, "false AS is_subject")
+        places = materialize(self._place_sizes(rows), "places")
+        largest, total = places.selectExpr("max(largest_period)", "sum(size)").first()
 
-        both = subjects.union(offers)
-        largest, total = both.groupBy(*_PERIOD).count().selectExpr("max(count)", "sum(count)").first()
+        # Most tiles are small, so a task searches a bundle of them at once.
+        cores, count, days = task_count(rows.sparkSession), self.count, self.days
+        bundles = max(4 * cores, (total or 0) // self.tile_rows)
+        tasks = max(cores, bundles // _BUNDLES_PER_TASK)
         if (largest or 0) > self.tile_rows:
-            tiled = self._split_periods(subjects, offers)
+            crowded = places.where(f"largest_period > {self.tile_rows}").select("place", "largest_day")
+            split = self._split_periods(attach(rows, crowded, ["place"]), tasks)
+            whole = self._whole_periods(attach(rows, crowded, ["place"], "left_anti"))
+            tiled = whole.union(split.select(*whole.columns))
         else:
-            tiled = both.selectExpr("*", "0 AS band", "0 AS shard")
-
-        # Most tiles are small, so a task searches a bundle of them at once.
-        tasks, count, days = task_count(rows.sparkSession), self.count, self.days
-        bundles = max(4 * tasks, (total or 0) // self.tile_rows)
+            tiled = self._whole_periods(rows)
         return (
             tiled.selectExpr(
                 "id",
@@ -74,26 +77,54 @@ class ComparableSearch:
             .applyInArrow(lambda bundle: search_tiles(bundle, count, days), _RESULT)
         )
 
-    def _split_periods(self, subjects: DataFrame, offers: DataFrame) -> DataFrame:
-        """Give every row a ``band`` and a ``shard``, copying offers to all tiles that may need them."""
-        offers = self._contenders(offers, [*_PERIOD, "day", "exact_area"], ["id"])
-        rows = subjects.union(offers).selectExpr("*", f"floor(ln(area_m2) * {_BINS_PER_LOG_UNIT}) AS bin")
-        by_area = over(_PERIOD, ["bin"])
-        bins = (
-            rows.groupBy(*_PERIOD, "bin")
-            .agg(F.expr("count_if(is_subject) AS subjects"), F.expr("count_if(NOT is_subject) AS offers"))
-            .selectExpr("*", f"(sum(offers) {by_area} - offers) DIV {self.tile_rows} AS band")
-            .selectExpr("*", "max(band) OVER (PARTITION BY place, period) AS last_band")
+    def _subjects(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"floor(day / {self.days}) AS period", "true AS is_subject")
+
+    def _offers(self, rows: DataFrame) -> DataFrame:
+        served = f"explode(sequence(floor((day + 1) / {self.days}), floor(day / {self.days}) + 1)) AS period"
+        return rows.where("unit_price IS NOT NULL").selectExpr("*", served, "false AS is_subject")
+
+    def _whole_periods(self, rows: DataFrame) -> DataFrame:
+        return self._subjects(rows).union(self._offers(rows)).selectExpr("*", "0 AS band", "0 AS shard")
+
+    def _place_sizes(self, rows: DataFrame) -> DataFrame:
+        """How many subjects and offers each place has: its ``size``, its ``largest_period`` and its ``largest_day``."""
+        days = self._whole_periods(rows).groupBy(*_PERIOD, "day").count()
+        periods = days.groupBy(*_PERIOD).agg(F.expr("sum(count) AS size"), F.expr("max(count) AS largest"))
+        return periods.groupBy("place").agg(
+            F.expr("sum(size) AS size"), F.expr("max(size) AS largest_period"), F.expr("max(largest) AS largest_day")
         )
-        bins = materialize(bins, "bins")
-        rows = attach(rows, bins.drop("subjects", "offers"), [*_PERIOD, "bin"]).drop("bin")
-        rows = materialize(rows, "banded")
-        banded_offers = rows.where("NOT is_subject AND last_band > 0")
-        rows = rows.unionByName(self._halo(banded_offers, 1)).unionByName(self._halo(banded_offers, -1))
-
-        shards = bins.groupBy(*_PERIOD, "band").agg(F.expr(f"ceil(sum(subjects) / {self.tile_rows}) AS shards"))
-        return attach(rows, shards.where("shards > 0"), [*_PERIOD, "band"]).selectExpr(
-            "*", "explode(if(is_subject, array(pmod(xxhash64(id), shards)), sequence(0, shards - 1))) AS shard"
+
+    def _split_periods(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Subjects and offers with a ``band`` and a ``shard``, the offers copied to all tiles that may need them."""
+        rows = rows.selectExpr("*", f"floor(ln(area_m2) * {_BINS_PER_LOG_UNIT}) AS bin")
+        bands = materialize(self._bands(rows), "bands")
+        band_of = "size(filter(borders, border -> border <= {}))".format
+        subjects = (
+            attach(self._subjects(rows), bands, _PERIOD)
+            .selectExpr("*", f"{band_of('bin')} AS band")
+            .selectExpr("*", "pmod(xxhash64(id), shards[band]) AS shard")
+        )
+        offers = (
+            attach(self._offers(self._with_reach(rows, tasks)), bands, _PERIOD)
+            .selectExpr("*", f"explode(sequence({band_of('lowest')}, {band_of('highest')})) AS band")
+            .where("shards[band] > 0")
+            .selectExpr("*", "explode(sequence(0, shards[band] - 1)) AS shard")
+        )
+        return subjects.union(offers.select(*subjects.columns))
+
+    def _bands(self, rows: DataFrame) -> DataFrame:
+        """For each period, the bins at which further bands begin as ``borders``, and every band's ``shards``."""
+        return (
+            self._whole_periods(rows)
+            .groupBy(*_PERIOD, "bin")
+            .agg(F.expr("count_if(is_subject) AS subjects"), F.expr("count_if(NOT is_subject) AS offers"))
+            .selectExpr("*", f"(sum(offers) {over(_PERIOD, ['bin'])} - offers) DIV {self.tile_rows} AS band")
+            .groupBy(*_PERIOD, "band")
+            .agg(F.expr(f"struct(min(bin) AS bin, ceil(sum(subjects) / {self.tile_rows}) AS shards) AS extent"))
+            .groupBy(*_PERIOD)
+            .agg(F.expr("sort_array(collect_list(extent)) AS bands"))
+            .selectExpr(*_PERIOD, "slice(bands.bin, 2, size(bands)) AS borders", "bands.shards AS shards")
         )
 
     def _contenders(self, offers: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -101,25 +132,25 @@ class ComparableSearch:
         per_title = top_per_group(offers, [*keys, "title"], order, self.count, "_rank").drop("_rank")
         return top_per_group(per_title, keys, order, 2 * self.count, "_rank").drop("_rank")
 
-    def _halo(self, offers: DataFrame, direction: int) -> DataFrame:
-        """Copies of offers for the bands above (``direction`` 1) or below (-1) their own.
+    def _with_reach(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """The offers that can be chosen at all, with the ``lowest`` and ``highest`` bin in which they can be.
 
-        An offer travels on until it has passed, on its own day, ``count`` offers with its title or twice as
-        many changes of title. From there on every listing has ``count`` better choices.
+        An offer reaches on until it has passed, on its own day, ``count`` offers with its title or twice as
+        many changes of title. From there on every listing has ``count`` better choices. What a part of the day's
+        offers rules out, all of them do, so a crowded day is taken in parts and one shuffle serves all windows.
         """
-        day, toward = [*_PERIOD, "day"], f"{direction} * band"
-        nearest_first, travelled = ("DESC", "ASC") if direction > 0 else ("ASC", "DESC")
-        edges = self._contenders(offers, [*day, "band"], [f"exact_area {nearest_first}", "id"])
-        path = [f"exact_area {travelled}", "id DESC"]
+        day, part = ["place", "day", "part"], f"pmod(xxhash64(id), ceil(largest_day / {self.tile_rows})) AS part"
+        offers = rows.where("unit_price IS NOT NULL").selectExpr("*", part).repartition(tasks, *day)
+        offers = self._contenders(offers, [*day, "exact_area"], ["id"])
         ahead = f"RANGE BETWEEN {2 * self.count} FOLLOWING AND {2 * self.count} FOLLOWING"
-        reach = f"""least(lead({toward}, {self.count}) {over([*day, "title"], path)},
-                          min({toward}) {over(day, [f"title_changes {ahead}"])},
-                          greatest({direction} * last_band, 0))"""
-        return (
-            edges.selectExpr("*", f"title <> lag(title) {over(day, path)} AS is_change")
-            .selectExpr("*", f"count_if(is_change) {over(day, path)} AS title_changes")
-            .selectExpr("*", f"{direction} * {reach} AS reach")
-            .where("reach <> band")
-            .withColumn("band", F.expr(f"explode(sequence(band + {direction}, reach))"))
-            .select(*offers.columns)
-        )
+        for name, direction, travelled in [("highest", 1, "ASC"), ("lowest", -1, "DESC")]:
+            path, toward = [f"exact_area {travelled}", "id DESC"], f"{direction} * bin"
+            reach = f"""least(lead({toward}, {self.count}) {over([*day, "title"], path)},
+                              min({toward}) {over(day, [f"title_changes {ahead}"])},
+                              {_BEYOND_ALL_BINS})"""
+            offers = (
+                offers.selectExpr("*", f"title <> lag(title) {over(day, path)} AS is_change")
+                .selectExpr("*", f"count_if(is_change) {over(day, path)} AS title_changes")
+                .selectExpr(*offers.columns, f"{direction} * {reach} AS {name}")
+            )
+        return offers

@@ -17,7 +17,7 @@ from estateflow.operators.similarity import SetMatcher
 from estateflow.plans.market.valuation import value_by_comparables
 from estateflow.sources.tables import read_tables
 from tests import awkward
-from tests.support import assert_same_rows, grouped, stated_result, write_tables
+from tests.support import assert_same_rows, executed_plan, grouped, stated_result, write_tables
 
 
 def test_quantiles_are_exact(spark):
@@ -148,6 +148,12 @@ def test_comparables_do_not_depend_on_the_tiling(spark, request, folder, tile_ro
     assert_same_rows(valued, stated_result(data_dir, "comparable_listings"))
 
 
+def test_offers_of_a_crowded_place_are_shuffled_only_twice(spark, dense_dir):
+    valued = value_by_comparables(*read_tables(spark, dense_dir, "listings", "feeds"), ComparableSearch(tile_rows=300))
+    plan = executed_plan(valued).split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_clusters_are_never_empty_while_points_differ(spark):
     groups = {
         "single": [(0.1, 0.1)] * 3,
