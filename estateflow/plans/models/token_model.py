@@ -1,7 +1,8 @@
 """Models on rows that describe themselves by a unique ``id``, an array of ``tokens`` and a few numbers.
 
 What a model knows of each token lies in a table keyed by token, and rows are scored by a join with it. So the
-vocabulary can grow with the data: no token is dropped, and none is collected.
+vocabulary can grow with the data, and no token is dropped. A linear model's table is sent to the tasks instead while
+it is small enough to broadcast, which spares the rows a shuffle in every step.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -10,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from estateflow.workspace import materialize
 
 # This share of a class's tokens is taken to be drawn from those of all classes.
 CLASS_SMOOTHING = 0.02
+MAX_BROADCAST_TOKENS = 100_000
 
 _ANY_ROW = "*"
 _DAMPING = 1e-5
@@ -45,6 +48,26 @@ def _known_tokens(rows: DataFrame, table: DataFrame) -> DataFrame:
     return attach(rows.selectExpr("id", "explode(tokens) AS token"), table, ["token"])
 
 
+def _with_sums(rows: DataFrame, table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the named columns of ``table``, each summed over a row's tokens. The result is cheap to read again."""
+    table = table.select("token", *names)
+    few = table.limit(MAX_BROADCAST_TOKENS + 1).toArrow()
+    if len(few) > MAX_BROADCAST_TOKENS:
+        sums = _known_tokens(rows, table).groupBy("id").agg(*(F.sum(name).alias(name) for name in names))
+        return materialize(rows.join(sums, "id", "left").fillna(0, list(names)), "sums")
+    shared = rows.sparkSession.sparkContext.broadcast(few.combine_chunks())
+
+    @F.arrow_udf(table.drop("token").schema.toNullable())
+    def add_up(tokens: pa.Array) -> pa.Array:
+        held, owners = tokens.flatten().dictionary_encode("encode"), pc.list_parent_indices(tokens).to_numpy()
+        known = shared.value.filter(pc.is_in(shared.value["token"], held.dictionary))
+        known, codes = known.take(pc.index_in(held.dictionary, known["token"])), held.indices.to_numpy().astype(np.intp)
+        sums = (np.bincount(owners, known[name].fill_null(0).to_numpy()[codes], len(tokens)) for name in names)
+        return pa.StructArray.from_arrays([pa.array(each, pa.float64()) for each in sums], names)
+
+    return rows.withColumn("_sums", add_up("tokens")).select(*rows.columns, "_sums.*")
+
+
 class Loss(NamedTuple):
     """In SQL on ``label`` and ``score``: how hard a row pulls the score up, and how firmly it holds it."""
 
@@ -70,9 +93,8 @@ class LinearModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the column ``score``. Tokens that training never saw count for nothing."""
-        sums = _known_tokens(rows, self.weights).groupBy("id").agg(F.expr("sum(weight) AS weight"))
-        score = f"coalesce(weight, 0) + {_combination(self.slopes)} AS score"
-        return rows.join(sums, "id", "left").selectExpr("* EXCEPT (weight)", score)
+        score = f"weight + {_combination(self.slopes)} AS score"
+        return _with_sums(rows, self.weights, ["weight"]).selectExpr("* EXCEPT (weight)", score)
 
 
 def fit_linear(
@@ -82,19 +104,18 @@ def fit_linear(
 
     A step proposes for every token the shrunken mean residual of its rows. Tokens of different ``families`` explain
     the same residuals, so a small Newton system decides how far to follow each family's proposals, how to rescale
-    what the family has learned so far, and how to change the slopes. Only that system is collected.
+    what the family has learned so far, and how to change the slopes. The rows are never collected.
     """
     slopes = dict.fromkeys(["1", *numbers], 0.0)
     parts = {f"{name}_{part}": f"if(family = '{name}', {part}, 0)" for name in families for part in ("old", "new")}
+    train = materialize(train.select("id", "label", "tokens", *numbers), "examples")
     weights = train.selectExpr("'' AS token", "0D AS weight").limit(0)
     scored = train.withColumn("score", F.lit(0.0))
     for _ in range(0 if train.isEmpty() else steps):
         proposals = materialize(_proposals(scored, weights, loss, penalty), "proposals")
         proposals = proposals.selectExpr("token", "old", *(f"{value} AS {name}" for name, value in parts.items()))
-        sums = _known_tokens(train, proposals).groupBy("id").agg(*(F.sum(name).alias(name) for name in parts))
-        rows = train.select("id", "label", "tokens", *numbers).join(sums, "id", "left").fillna(0, list(parts))
         so_far = _combination(slopes | {f"{family}_old": 1.0 for family in families})
-        rows = materialize(rows.withColumn("score", F.expr(so_far)), "examples")
+        rows = _with_sums(train, proposals, list(parts)).withColumn("score", F.expr(so_far))
 
         # The penalty acts like one more row for each token, which pulls that token's weight towards zero.
         fit = rows.selectExpr(*parts, *slopes, loss.pull, loss.firmness)
