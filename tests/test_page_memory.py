@@ -1,9 +1,12 @@
 """What a Python worker holds of the pages at a time. All pages here are made up for the tests."""
 
+import pytest
 from pyspark.sql.types import StringType
 
+from estateflow.catalog import all_jobs
 from estateflow.operators.extraction import read_documents
-from tests.support import settings
+from tests.awkward import FEEDS, captures_of
+from tests.support import settings, write_tables
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -28,3 +31,12 @@ def test_records_are_let_go_a_few_pages_at_a_time(spark):
         assert spark.conf.get(BATCH_BYTES) == "64m"
     assert [page for page in range(200) if found[page] is None] == [49, 99, 149, 199]
     assert max(int(records[0]) for records in found.values() if records) <= 15
+
+
+@pytest.mark.parametrize("name", ["load_captured_days"])
+def test_jobs_ask_for_their_pages_in_small_batches(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, feeds=FEEDS, page_snapshots=captures_of(("flats", 9, 1, ["a9", "b99"])))
+    with settings(spark, {BATCH_BYTES: "64m"}):
+        spark.conf.unset(BATCH_BYTES)
+        assert all_jobs()[name](spark, data_dir).collect()
+        assert int(spark.conf.get(BATCH_BYTES).rstrip("b")) <= 2**21
