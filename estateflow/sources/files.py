@@ -4,6 +4,7 @@ Spark's writers choose their own file names. Where the name carries meaning, the
 files themselves through ``pyarrow.fs``, which reaches local and mounted disks, HDFS, S3, GCS and Azure.
 """
 
+import math
 import posixpath
 import re
 import uuid
@@ -21,6 +22,7 @@ from pyspark.sql.types import BooleanType
 
 from estateflow.session import default_settings, task_count
 from estateflow.sources.filesystem import exists, hadoop_path, make_folder
+from estateflow.workspace import materialize, short_lived_tables
 
 FILES_PER_CORE_AND_BATCH = 2000
 # By default a file stream passes over a file that arrives with a timestamp a week older than the newest.
@@ -29,6 +31,7 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _UNFINISHED = re.compile(r"\.[0-9a-f]{32}\.partial")
 _ESCAPES = {"%": "%25", ":": "%3A", r"\x00": "%00", r"(?<![^/])\.": "%2E", r"(?<![^/])_|_\z": "%5F"}
+_HIDDEN = r"(?<![^/])(?:\.|_[^/=]*+\z)|\._COPYING_\z"
 _FILES_AT_ONCE = 64
 _BUFFER_BYTES = 2**16
 
@@ -155,6 +158,10 @@ def read_files(spark: SparkSession, root: str, depth: int, wanted: Column | None
     """
     if not exists(spark, root):
         return spark.createDataFrame([], "path string, content string").limit(0)
+    return _with_contents(_list_tree(spark, root, depth, wanted), root)
+
+
+def _list_tree(spark: SparkSession, root: str, depth: int, wanted: Column | None) -> DataFrame:
     uri = arrow_uri(spark, root)
 
     def list_entries(batches: Iterator[pa.RecordBatch], kind: fs.FileType) -> Iterator[pa.RecordBatch]:
@@ -165,6 +172,16 @@ def read_files(spark: SparkSession, root: str, depth: int, wanted: Column | None
                 names = filterfalse(_UNFINISHED.fullmatch, (entry.base_name for entry in entries if entry.type == kind))
                 yield pa.record_batch({"path": pa.array([posixpath.join(folder, name) for name in names], pa.string())})
 
+    paths = spark.sql("SELECT '' AS path")
+    for kind in [*[fs.FileType.Directory] * depth, fs.FileType.File]:
+        paths = paths.mapInArrow(partial(list_entries, kind=kind), "path string")
+        paths = (paths if wanted is None else paths.where(wanted)).repartition(task_count(spark), "path")
+    return paths
+
+
+def _with_contents(paths: DataFrame, root: str) -> DataFrame:
+    uri = arrow_uri(paths.sparkSession, root)
+
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = fs.FileSystem.from_uri(uri)
 
@@ -176,10 +193,6 @@ def read_files(spark: SparkSession, root: str, depth: int, wanted: Column | None
             for paths in batched(batch["path"].to_pylist(), _FILES_AT_ONCE):
                 yield pa.record_batch({"path": paths, "content": pa.array(map(content, paths), pa.binary())})
 
-    paths = spark.sql("SELECT '' AS path")
-    for kind in [*[fs.FileType.Directory] * depth, fs.FileType.File]:
-        paths = paths.mapInArrow(partial(list_entries, kind=kind), "path string")
-        paths = (paths if wanted is None else paths.where(wanted)).repartition(task_count(spark), "path")
     files = paths.mapInArrow(read_batches, "path string, content binary")
     return files.selectExpr("path", "CAST(content AS STRING) AS content")
 
@@ -206,3 +219,22 @@ def stream_files(spark: SparkSession, root: str) -> DataFrame:
     with default_settings(spark, listing_settings(spark)):
         files = spark.readStream.load(root, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, **options)
     return _relative(files, root)
+
+
+def stream_arrivals(spark: SparkSession, root: str, depth: int, log: str) -> DataFrame:
+    """Like ``stream_files``, for more files, ``depth`` folders below ``root``, than one process should keep track of.
+
+    Spark's file source gathers and remembers the status of every file. Here each call has tasks list the tree and add
+    the paths that are new to the table ``log``. The stream follows that table, and tasks read the files that it names.
+    """
+    make_folder(spark, root)
+    make_folder(spark, log)
+    with short_lived_tables(spark):
+        present = _list_tree(spark, root, depth, ~F.col("path").rlike(_HIDDEN))
+        logged = spark.read.load(log, "parquet", "path string")
+        arrived = materialize(present.join(logged, "path", "left_anti"), "arrivals")
+        if count := arrived.count():
+            arrived.repartition(math.ceil(count / FILES_PER_CORE_AND_BATCH)).write.parquet(log, "append")
+    options = {"maxFilesPerTrigger": spark.sparkContext.defaultParallelism, **ANY_FILE_AGE}
+    paths = spark.readStream.load(log, "parquet", "path string", **options)
+    return _with_contents(paths.repartition(spark.sparkContext.defaultParallelism, "path"), root)

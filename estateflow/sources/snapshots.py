@@ -17,7 +17,7 @@ from estateflow.operators.cards import with_page_block
 from estateflow.operators.ordering import first_per_group
 from estateflow.schemas import LISTING_COLUMNS, RUN_KEY, SNAPSHOT_RECORD, TEXT_COLUMNS
 from estateflow.session import task_count
-from estateflow.sources.files import escaped, read_files, stream_files, unescaped, write_files
+from estateflow.sources.files import escaped, read_files, stream_arrivals, stream_files, unescaped, write_files
 
 # Of several records with one id, the least in this order counts.
 RECORD_ORDER = ("path", *TEXT_COLUMNS, "date")
@@ -79,9 +79,14 @@ def read_snapshots(spark: SparkSession, root: str, days: Sequence[datetime.date]
     return read_files(spark, root, depth=1, wanted=wanted).withColumn("path", unescaped("path"))
 
 
-def stream_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Like ``read_snapshots``, but following the files as they appear."""
-    return stream_files(spark, root).withColumn("path", unescaped("path"))
+def stream_snapshots(spark: SparkSession, root: str, log: str | None = None) -> DataFrame:
+    """Like ``read_snapshots``, but following the files as they appear.
+
+    With a folder for their ``log``, tasks look for new files, once in each call. Without one, Spark looks in every
+    trigger and keeps all names in one process.
+    """
+    files = stream_arrivals(spark, root, depth=1, log=log) if log else stream_files(spark, root)
+    return files.withColumn("path", unescaped("path"))
 
 
 def with_run(files: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from estateflow.operators.joins import attach
 from estateflow.plans.ingest.card_order import KEPT_CARD_COLUMNS
 from estateflow.plans.ingest.snapshots import RESTORED_COLUMNS
 from estateflow.schemas import CARD_FIELDS, CARD_KEY, LANE_KEY, PAGE_KEY, TEXT_COLUMNS
+from estateflow.sources.filesystem import exists
 from estateflow.sources.snapshots import (
     RECORD_ORDER,
     lay_out_snapshots,
@@ -117,6 +118,9 @@ class SnapshotMerge(TableStream):
 def stream_snapshots_to_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore the archived snapshots into a watched folder, and rebuild a store from the files as they appear."""
     merge = SnapshotMerge(spark, output_dir)
-    watched = f"{merge.folder}/snapshots"
+    watched, log = f"{merge.folder}/snapshots", f"{merge.folder}/arrived_files"
+    if exists(spark, merge.progress_dir) and not exists(spark, log):
+        # Progress that was saved without a log names the files themselves, and can only be carried on that way.
+        log = None
     lay_out_snapshots(read_table(spark, data_dir, "snapshot_files"), watched)
-    return merge.drain(stream_snapshots(spark, watched)).selectExpr(*RESTORED_COLUMNS)
+    return merge.drain(stream_snapshots(spark, watched, log)).selectExpr(*RESTORED_COLUMNS)

@@ -68,6 +68,10 @@ class TableStream:
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark, self.folder = spark, folder or new_folder(spark, "stream")
 
+    @property
+    def progress_dir(self) -> str:
+        return f"{self.result.path}_progress"
+
     def table(self, name: str, schema: str, keys: tuple[str, ...] = (), order: tuple[str, ...] = ()) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", StructType.fromDDL(schema), keys, order)
 
@@ -90,7 +94,7 @@ class TableStream:
 
         writer = self.transform(stream).writeStream.foreachBatch(handle).trigger(**trigger)
         with default_settings(self.spark, _STATE_SETTINGS):
-            return writer.start(outputMode="update", checkpointLocation=f"{self.result.path}_progress")
+            return writer.start(outputMode="update", checkpointLocation=self.progress_dir)
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result table."""
