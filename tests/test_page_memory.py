@@ -33,7 +33,7 @@ def test_records_are_let_go_a_few_pages_at_a_time(spark):
     assert max(int(records[0]) for records in found.values() if records) <= 15
 
 
-@pytest.mark.parametrize("name", ["load_captured_days", "ingest_all_feeds"])
+@pytest.mark.parametrize("name", ["load_captured_days", "ingest_all_feeds", "quarantine_cards"])
 def test_jobs_ask_for_their_pages_in_small_batches(spark, tmp_path, name):
     data_dir = write_tables(tmp_path, feeds=FEEDS, page_snapshots=captures_of(("flats", 9, 1, ["a9", "b99"])))
     with settings(spark, {BATCH_BYTES: "64m"}):
