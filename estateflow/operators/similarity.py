@@ -13,6 +13,8 @@ allowance of such differences to a pair, and its ``credit`` is what is left of t
 their credits add up to zero or more, so two in debt are never compared; that disposes of a stock phrase with a
 serial number. The remaining pairs are screened by a 64-bit summary, and only the few that pass have their words
 compared.
+
+Where only links are wanted, a block that fits in a task is shuffled once and screened there, without any splitting.
 """
 
 from dataclasses import dataclass
@@ -22,7 +24,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estateflow.operators.block_links import link_blocks
 from estateflow.operators.joins import attach, attach_summary
+from estateflow.session import task_count
 from estateflow.workspace import materialize
 
 # Each word flips one bit, so two summaries differ in no more bits than their sets do in words.
@@ -31,6 +35,9 @@ _SUMMARY = "aggregate(words, 0L, (bits, word) -> bits ^ shiftleft(1L, hash(word)
 _END = "0L"
 _NONE_SKIPPED = "CAST(array() AS ARRAY<BIGINT>) AS skipped"
 _MEMBER = ("bucket", "members", "creditors", "id", "size", "summary", "skipped", "credit")
+_TILES_PER_WHOLE_BLOCK = 16
+_SETS_PER_BUNDLE = 30_000
+_BUNDLES_PER_TASK = 8
 
 
 def _part_of(count: str, share: Fraction) -> str:
@@ -49,7 +56,8 @@ class SetMatcher:
 
     The other settings change the cost and never the result. A bucket is crowded if it has over ``crowd``
     members in credit for each bucket that splitting would send one to. Buckets are split up to ``max_depth``
-    common words, and are compared in tiles of at most about ``tile`` members a side.
+    common words, and are compared in tiles of at most about ``tile`` members a side. A block of a few such
+    sides is linked whole.
     """
 
     threshold: Fraction = Fraction(4, 5)
@@ -65,11 +73,38 @@ class SetMatcher:
     def links(self, sets: DataFrame) -> DataFrame:
         """Enough matching pairs ``(id_a, id_b, block)`` to connect all sets that a chain of matches connects.
 
-        A crowd of near copies has quadratically many matches but needs only one link each. So equal sets are
-        linked to one of them, the members of a large bucket are tried against a central member first, and two
-        that both match it are not compared with each other.
+        A crowd of near copies has quadratically many matches but needs only one link each.
+        """
+        sets = materialize(sets.selectExpr("id", "block", "words", "xxhash64(block) AS bucket"), "sets")
+        sizes, limit = sets.groupBy("bucket").count(), _TILES_PER_WHOLE_BLOCK * self.tile
+        large = materialize(sizes.where(f"count > {limit}").select("bucket"), "blocks")
+        links = self._link_whole_blocks(attach(sets, large, ["bucket"], "left_anti"), sets.count())
+        if large.isEmpty():
+            return links
+        return links.union(self._link_split_blocks(attach(sets, large, ["bucket"], "left_semi")))
+
+    def _link_whole_blocks(self, sets: DataFrame, count: int) -> DataFrame:
+        """Most blocks are small, so a task links a bundle of them at once. There are at most ``count`` sets."""
+        cores, threshold = task_count(sets.sparkSession), self.threshold
+        bundles = max(4 * cores, count // _SETS_PER_BUNDLE)
+        schema = sets.selectExpr("id AS id_a", "id AS id_b", "block").schema
+        return (
+            sets.where("id IS NOT NULL AND size(words) > 0")
+            .selectExpr("id", "block", "words", f"pmod(bucket, {bundles}) AS bundle")
+            .repartition(max(cores, bundles // _BUNDLES_PER_TASK), "bundle")
+            .selectExpr("*", "dense_rank() OVER (PARTITION BY bundle ORDER BY block) AS block_number")
+            .groupBy("bundle")
+            .applyInArrow(lambda bundle: link_blocks(bundle, threshold), schema)
+            .selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "block")
+        )
+
+    def _link_split_blocks(self, sets: DataFrame) -> DataFrame:
+        """Links in blocks of any size.
+
+        Equal sets are linked to one of them, the members of a large bucket are tried against a central member first,
+        and two that both match it are not compared with each other.
         """
-        sets = materialize(sets.withColumn("words", F.sort_array("words")), "sorted_sets")
+        sets = sets.selectExpr("id", "block", "sort_array(words) AS words")
         distinct = sets.groupBy("block", "words").agg(F.expr("min(id) AS id"), F.expr("count(*) AS copies"))
         distinct = _summarised(distinct)
         copied = distinct.where("copies > 1").selectExpr("block", "words", "id AS id_a")

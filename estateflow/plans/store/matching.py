@@ -49,7 +49,9 @@ def identify_properties(listings: DataFrame, feeds: DataFrame, matcher: SetMatch
     )
     sizes = offers.groupBy("property_id").agg(F.expr("sum(listings) AS listing_count"))
     with_deal = attach(listings, feeds.select("feed", "deal"), ["feed"], "left")
-    return attach(with_deal, attach(offers, sizes, ["property_id"]), OFFER_KEY, "left").selectExpr(
+    # A listing that is alone in its property needs no look-up.
+    shared = attach(offers, sizes.where("listing_count > 1"), ["property_id"])
+    return attach(with_deal, shared, OFFER_KEY, "left").selectExpr(
         "id", "coalesce(property_id, id) AS property_id", "coalesce(listing_count, 1) AS listing_count"
     )
 
