@@ -37,18 +37,17 @@ UNKNOWN_ERROR_FACTOR = 2
 
 _PRICE_FAMILIES = ("market", "kind", "place", "word", "quarter")
 _PRICE_NUMBERS = ("log_area", "months")
+_PRICE_EXAMPLE = ("deal", "city", "kind", "date", "unit_price", "place", "wording", "log_area")
 
 
 def price_features(listings: DataFrame, *keep: str) -> DataFrame:
-    """What the price model sees of listings that have their feed's columns, ``area_m2`` and ``unit_price``."""
+    """What the price model sees of listings that have their feed's columns, ``area_m2`` and ``unit_price``.
+
+    The title's words travel as one text, ``wording``, which is far cheaper to store and compare than their tokens.
+    """
     described = listings.withColumns({"place": folded_place("address"), "words": title_words()})
-    tokens = F.concat(
-        tags(market="array(deal, city)", kind="array(deal, kind)", place="array(city, place)"),
-        F.expr("transform(words, word -> concat('word=', deal, ' ', word))"),
-    )
-    return described.withColumn("tokens", tokens).selectExpr(
-        "id", "deal", "city", "kind", "date", "area_m2", "unit_price", "tokens", "ln(area_m2 / 100) AS log_area", *keep
-    )
+    derived = ("array_join(words, ' ') AS wording", "ln(area_m2 / 100) AS log_area")
+    return described.selectExpr("id", "deal", "city", "kind", "date", "area_m2", "unit_price", "place", *derived, *keep)
 
 
 @dataclass(frozen=True)
@@ -63,7 +62,7 @@ class PriceModel:
     def fit(cls, features: DataFrame, feeds: DataFrame, before: datetime.date) -> "PriceModel":
         """Learn from the priced rows of ``price_features`` that are dated ``before`` a day."""
         known = features.where(f"date < DATE '{before}' AND unit_price IS NOT NULL")
-        train = without_copies(known.select("deal", "city", "kind", "date", "unit_price", "tokens", "log_area"))
+        train = without_copies(known.select(*_PRICE_EXAMPLE))
         medians = exact_quantiles(train, ["deal", "kind"], "unit_price", {"median": 0.5}, "count")
         level = f"coalesce(ln(median), avg(ln(median)) OVER (PARTITION BY deal), ln({UNKNOWN_UNIT_PRICE})) AS level"
         levels = attach(feeds.select("deal", "kind").distinct(), medians, ["deal", "kind"], "left")
@@ -85,7 +84,9 @@ class PriceModel:
         # Each market may depart from the trend, quarter by quarter. The future is taken to be like the last one.
         quarter = tags(quarter="array(deal, city, string(least(-1, floor(months / 3))))")
         dated = attach(features, levels, ["deal", "kind"]).fillna(0, ["log_area"]).selectExpr("*", months)
-        return dated.withColumn("tokens", F.concat("tokens", quarter))
+        facts = tags(market="array(deal, city)", kind="array(deal, kind)", place="array(city, place)")
+        words = F.expr("transform(array_remove(split(wording, ' '), ''), word -> concat('word=', deal, ' ', word))")
+        return dated.withColumn("tokens", F.concat(facts, words, quarter))
 
 
 def _sized_features(listings: DataFrame, feeds: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from estateflow.catalog import all_jobs
 from estateflow.operators import kmeans
 from estateflow.plans.models.bait import SIGNS, score_bait
 from estateflow.plans.models.forecast import forecast_counts
-from estateflow.plans.models.pricing import predict_prices
+from estateflow.plans.models.pricing import predict_prices, price_features
 from estateflow.plans.models.token_model import fit_classifier
 from estateflow.schemas import TEXT_COLUMNS
 from tests import awkward
@@ -38,6 +38,16 @@ def test_prices_are_predicted_for_all_later_listings(spark, data_dir):
     assert np.isfinite(np.log(predicted.predicted_vnd)).all()
 
 
+def test_price_features_keep_the_words_as_one_text(spark):
+    listing = spark.sql(
+        """SELECT 'a' id, 'sale' deal, 'Huế' city, 'flat' kind, DATE '2023-01-01' date, 100D area_m2, 5L unit_price,
+                  'Quận Ba' address, 'Bán nhà 50m2, nhà đẹp' title"""
+    )
+    features = price_features(listing)
+    assert not [name for name, kind in features.dtypes if kind.startswith("array")]
+    assert features.select("place", "wording").collect() == [("ba", "bán nhà đẹp")]
+
+
 def test_predicted_prices_beat_the_median_of_the_deal(spark, sample_dir):
     listings = market(sample_dir)
     rows = result(spark, sample_dir, "asking_price_model").join(listings)
