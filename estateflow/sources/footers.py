@@ -16,19 +16,22 @@ from estateflow.schemas import FEED_TOTALS
 from estateflow.sources.files import arrow_uri
 
 _TOTALS = to_arrow_schema(FEED_TOTALS)
+_ROWS_AT_ONCE = 2**15
+_BUFFER_BYTES = 2**20
 
 
 def row_group_totals(files: DataFrame, root: str) -> DataFrame:
-    """``feed, stored_rows, max_date`` for each feed in each row group of the files at these relative ``path``s."""
+    """Rows of ``feed, stored_rows, max_date`` that add up to the totals of the files at these relative ``path``s."""
     uri = arrow_uri(files.sparkSession, root)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for path in batch["path"].to_pylist():
-                with pq.ParquetFile(f"{base}/{path}", filesystem=filesystem) as file:
+                with pq.ParquetFile(f"{base}/{path}", filesystem=filesystem, buffer_size=_BUFFER_BYTES) as file:
                     for number in range(file.num_row_groups):
-                        yield from (_stated(file.metadata.row_group(number)) or _counted(file, number)).to_batches()
+                        stated = _stated(file.metadata.row_group(number))
+                        yield from stated.to_batches() if stated else _counted(file, number)
 
     return files.select("path").mapInArrow(summarise, FEED_TOTALS)
 
@@ -43,7 +46,8 @@ def _stated(group: pq.RowGroupMetaData) -> pa.Table | None:
     return None
 
 
-def _counted(file: pq.ParquetFile, number: int) -> pa.Table:
-    rows = file.read_row_group(number, ["feed", "date"], use_threads=False)
-    totals = rows.group_by("feed", use_threads=False).aggregate([([], "count_all"), ("date", "max")])
-    return pa.table(totals.select(["feed", "count_all", "date_max"]).columns, schema=_TOTALS)
+def _counted(file: pq.ParquetFile, number: int) -> Iterator[pa.RecordBatch]:
+    """The totals of each stretch of a row group, whose feed names take far more room in memory than in the file."""
+    for rows in file.iter_batches(_ROWS_AT_ONCE, [number], ["feed", "date"], use_threads=False):
+        totals = pa.table(rows).group_by("feed", use_threads=False).aggregate([([], "count_all"), ("date", "max")])
+        yield from pa.table(totals.select(["feed", "count_all", "date_max"]).columns, schema=_TOTALS).to_batches()

@@ -1,10 +1,16 @@
-"""What a Python worker holds of the pages at a time. All pages here are made up for the tests."""
+"""What a Python worker holds of pages and listings at a time. All pages here are made up for the tests."""
 
+import datetime
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StringType
 
 from estateflow.catalog import all_jobs
 from estateflow.operators.extraction import read_documents
+from estateflow.operators.listings import added_up
+from estateflow.sources.footers import row_group_totals
 from tests.awkward import FEEDS, captures_of
 from tests.support import settings, write_tables
 
@@ -40,3 +46,13 @@ def test_jobs_ask_for_their_pages_in_small_batches(spark, tmp_path, name):
         spark.conf.unset(BATCH_BYTES)
         assert all_jobs()[name](spark, data_dir).collect()
         assert int(spark.conf.get(BATCH_BYTES).rstrip("b")) <= 2**21
+
+
+def test_a_row_group_of_several_feeds_is_counted_a_stretch_at_a_time(spark, tmp_path):
+    early, late = datetime.date(2024, 3, 1), datetime.date(2024, 3, 9)
+    feeds = ["flats"] * 200_000 + ["houses"] * 100_000 + [None]
+    dates = [late] + [early] * 199_999 + [None] * 100_000 + [early]
+    pq.write_table(pa.table({"feed": feeds, "date": dates}), tmp_path / "part.parquet", row_group_size=len(feeds))
+    parts = row_group_totals(spark.sql("SELECT 'part.parquet' AS path"), str(tmp_path))
+    assert set(added_up(parts).collect()) == {("flats", 200_000, late), ("houses", 100_000, None), (None, 1, early)}
+    assert max(part.stored_rows for part in parts.collect()) <= 50_000
