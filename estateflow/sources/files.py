@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from estateflow.session import default_settings, task_count
+from estateflow.session import default_settings, limit_arrow_batches, task_count
 from estateflow.sources.filesystem import exists, hadoop_path, make_folder
 from estateflow.workspace import materialize, short_lived_tables
 
@@ -88,6 +88,7 @@ def write_files(files: DataFrame, root: str, backup_dir: str | None = None) -> N
                         stream.write(content.as_buffer())
             yield batch.select(["path"])
 
+    limit_arrow_batches(files.sparkSession)
     _run(files.select("path", "content").mapInArrow(write_batches, "path string"))
 
 

@@ -10,9 +10,10 @@ from pyspark.sql.types import StringType
 from estateflow.catalog import all_jobs
 from estateflow.operators.extraction import read_documents
 from estateflow.operators.listings import added_up
+from estateflow.plans.ingest import journal
 from estateflow.sources.footers import row_group_totals
 from tests.awkward import FEEDS, captures_of
-from tests.support import settings, write_tables
+from tests.support import settings, stopping_at, write_tables
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -56,3 +57,14 @@ def test_a_row_group_of_several_feeds_is_counted_a_stretch_at_a_time(spark, tmp_
     parts = row_group_totals(spark.sql("SELECT 'part.parquet' AS path"), str(tmp_path))
     assert set(added_up(parts).collect()) == {("flats", 200_000, late), ("houses", 100_000, None), (None, 1, early)}
     assert max(part.stored_rows for part in parts.collect()) <= 50_000
+
+
+def test_a_restart_writes_its_snapshots_in_small_batches_before_any_page_is_read(spark, tmp_path):
+    data_dir = write_tables(tmp_path, feeds=FEEDS, page_snapshots=captures_of(("flats", 9, 1, ["a9", "b99"])))
+    with stopping_at(journal, "write_snapshots"):
+        all_jobs()["ingest_all_feeds"](spark, data_dir, f"{tmp_path}/out")
+    with settings(spark, {BATCH_BYTES: "64m"}):
+        spark.conf.unset(BATCH_BYTES)
+        with journal.Journal.open(spark, journal.LoadTarget.in_folder(spark, f"{tmp_path}/out")):
+            assert len(list(tmp_path.glob("out/snapshots/*/*.csv"))) == 1
+        assert int(spark.conf.get(BATCH_BYTES).rstrip("b")) <= 2**21
